@@ -1,0 +1,250 @@
+"""The command line: one subcommand per job. The exit code is 0 on success and 1 on failure."""
+
+import argparse
+import inspect
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame
+
+from squallmark.errors import SquallmarkError
+from squallmark.functions.dates import BUSINESS_ZONE, today
+from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up, fetch_and_digest
+from squallmark.jobs.fetch import PLATFORM_RETRIES, Platform, fetch_weather
+from squallmark.jobs.stores import ClientStore, DigestStore
+from squallmark.jobs.weather import WeatherLoader
+from squallmark.operators.digest.adapters import FEED_TABLES, Feeds
+from squallmark.operators.weather.fields import NEWER_SPELLINGS
+from squallmark.operators.weather.requests import request_table
+from squallmark.operators.weather.scoring import score
+from squallmark.operators.weather.verdicts import LoadSettings
+from squallmark.plans.catalogue import PLANS
+from squallmark.session import build_session
+from squallmark.sources import tables
+from squallmark.sources.http import DEFAULT_RETRIES, HttpSource, RetryPolicy
+from squallmark.sources.inputs import Inputs
+from squallmark.sources.warehouse import Warehouse
+from squallmark.streaming import channels, digest, weather
+
+log = logging.getLogger(__name__)
+
+Options = argparse.Namespace
+
+_FAILED_RUNS_LOGGED = 50
+_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("squallmark").setLevel(logging.INFO)
+    inputs = Inputs(build_session(dict(options.conf)), options.input)
+    try:
+        options.command(inputs, options)
+    except SquallmarkError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+def _warehouse(inputs: Inputs, options: Options) -> Warehouse:
+    return Warehouse(inputs.spark, options.output, options.namespace)
+
+
+def _loader(inputs: Inputs, options: Options, **settings: object) -> WeatherLoader:
+    chosen = LoadSettings(country=options.country, **settings)
+    return WeatherLoader(_warehouse(inputs, options), inputs["locations"], chosen, options.table)
+
+
+def _load(loader: WeatherLoader, responses: DataFrame, mode: str) -> None:
+    if mode == "payloads":
+        loader.load_payloads(responses)
+    elif mode == "new-days":
+        loader.load_new_days(responses)
+    else:
+        failed = loader.load_runs(responses).failed_runs()
+        if examples := failed.take(_FAILED_RUNS_LOGGED):
+            for run_id, status, error in examples:
+                log.error("Run %s ended as %s: %s", run_id, status, error)
+            table = f"{loader.warehouse.namespace}.{tables.LOAD_PROBLEMS.name}"
+            raise SquallmarkError(f"{failed.count()} runs loaded nothing; {table} lists them all.")
+
+
+def _fetch_weather(inputs: Inputs, options: Options) -> None:
+    """Fetch every location's forecast and load it."""
+    run_id = options.run or str(uuid.uuid4())
+    log.info("Starting weather run %s", run_id)
+    retries = RetryPolicy(options.attempts, options.first_wait, options.timeout)
+    loader = _loader(inputs, options, retries=retries)
+    requests = request_table(inputs["locations"], options.past_days)
+    source = HttpSource(retries, options.tasks, options.rate)
+    _load(loader, fetch_weather(requests, options.endpoint, source, loader.warehouse, run_id), options.mode)
+
+
+def _load_weather(inputs: Inputs, options: Options) -> None:
+    """Load the replies in the input folder's landing log."""
+    _load(_loader(inputs, options), inputs["weather_responses"], options.mode)
+
+
+def _replay(inputs: Inputs, options: Options) -> None:
+    """Load the quarantined replies that pass under corrected field names."""
+    results = _loader(inputs, options, spellings=dict(options.spelling) or NEWER_SPELLINGS).replay()
+    results.groupBy("old_rule", "new_rule").count().show(truncate=False)
+
+
+def _digest(inputs: Inputs, options: Options) -> None:
+    """Run the morning digest on the feeds in the input folder."""
+    DigestRun(DigestInputs.read(inputs), _warehouse(inputs, options), options.run).execute()
+
+
+def _fetch_digest(inputs: Inputs, options: Options) -> None:
+    """Fetch the last seven days from the platforms and run the digest on them."""
+    source = HttpSource(PLATFORM_RETRIES, options.tasks, options.rate)
+    platforms = {channel: Platform(endpoint, source) for channel, endpoint in options.platform}
+    if unknown := sorted(platforms.keys() - FEED_TABLES.keys()):
+        raise SquallmarkError(f"There is no adapter for {unknown}.")
+    yesterday = datetime.now(ZoneInfo(BUSINESS_ZONE)).date() - timedelta(1)
+    run_id, period_end = options.run or str(uuid.uuid4()), options.period_end or yesterday
+    log.info("Starting digest run %s", run_id)
+    fetch_and_digest(inputs, platforms, _warehouse(inputs, options), run_id, period_end)
+
+
+def _catch_up(inputs: Inputs, options: Options) -> None:
+    """Copy the snapshot history into the warehouse and fill its missed periods."""
+    warehouse = _warehouse(inputs, options)
+    warehouse.table(tables.METRIC_SNAPSHOTS).append_new(inputs["metric_snapshots"].distinct())
+    catch_up(Feeds.read(inputs), inputs["digest_runs"], warehouse)
+
+
+def _narrate(inputs: Inputs, options: Options) -> None:
+    """Add a three-sentence summary to each stored digest that lacks one."""
+    DigestStore(_warehouse(inputs, options)).add_narratives()
+
+
+def _publish(inputs: Inputs, options: Options) -> None:
+    """Publish the snapshot history so that each client's part can be read alone."""
+    store = ClientStore(_warehouse(inputs, options))
+    store.publish(inputs["workspaces"], inputs["metric_snapshots"])
+
+
+# How to start each stream, given the inputs, the warehouse and the interval between batches.
+_STREAMS = {
+    "weather": lambda inputs, warehouse, every: weather.ingest(
+        inputs.stream("weather_responses"), WeatherLoader(warehouse, inputs["locations"]), every
+    ),
+    "current-risk": lambda inputs, *rest: weather.current_risk(
+        score(inputs.stream("weather_readings")), *rest
+    ),
+    "weekly-risk": lambda inputs, *rest: weather.weekly_risk(
+        score(inputs.stream("weather_readings")), *rest
+    ),
+    "alerts": lambda inputs, *rest: digest.anomaly_alerts(
+        inputs.stream("metric_snapshots"), inputs["anomaly_thresholds"], *rest
+    ),
+    "status": lambda inputs, *rest: digest.channel_status(inputs.stream("channel_fetches"), *rest),
+    "web": lambda inputs, *rest: channels.web_metrics(inputs.stream("web_sessions"), *rest),
+    "leads": lambda inputs, *rest: channels.current_leads(inputs.stream("crm_lead_changes"), *rest),
+}
+
+
+def _stream(inputs: Inputs, options: Options) -> None:
+    """Keep a table current from the files that land in the input folder."""
+    _STREAMS[options.name](inputs, _warehouse(inputs, options), options.every).awaitTermination()
+
+
+def _query(inputs: Inputs, options: Options) -> None:
+    """Run a ready-made query, and show its first rows or save them all."""
+    plan = PLANS[options.name]
+    result = plan(inputs.spark, inputs.folder, **_plan_arguments(plan, dict(options.set)))
+    if options.save:
+        result.write.format(options.format).option("header", True).save(options.save)
+    else:
+        result.show(truncate=False)
+
+
+def _plan_arguments(plan: Callable[..., DataFrame], given: dict[str, str]) -> dict[str, object]:
+    parameters = dict(list(inspect.signature(plan).parameters.items())[2:])
+    if unknown := sorted(given.keys() - parameters.keys()):
+        raise SquallmarkError(f"{plan.__name__} takes {list(parameters)}, not {unknown}.")
+    arguments = {"as_of": today()} if "as_of" in parameters else {}
+    for name, text in given.items():
+        try:
+            arguments[name] = _PARSERS.get(parameters[name].annotation, str)(text)
+        except ValueError as error:
+            raise SquallmarkError(f"Cannot read {name}: {error}") from error
+    return arguments
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    reads, writes, facts, loads, asks = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+
+    reads.add_argument("--input", required=True, help="folder with the input tables")
+    reads.add_argument("--conf", **pairs, help="a Spark setting")
+    writes.add_argument("--output", required=True, help="folder of the warehouse")
+    writes.add_argument("--namespace", default="squallmark", help="catalog name of the warehouse")
+    facts.add_argument("--table", default=tables.DAILY_WEATHER.name, help="the fact table")
+    facts.add_argument("--country", default=LoadSettings.country, help="stamped on every row")
+    loads.add_argument(
+        "--mode",
+        choices=("runs", "payloads", "new-days"),
+        default="runs",
+        help="load whole runs or nothing, every good payload, or only days not stored yet",
+    )
+    asks.add_argument("--run", help="id of a stopped run to finish (default: start a new one)")
+    asks.add_argument("--tasks", type=int, default=HttpSource.tasks, help="parallel connections")
+    asks.add_argument("--rate", type=float, default=float("inf"), help="requests per second")
+
+    parser = argparse.ArgumentParser(prog="squallmark", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Callable, *groups: argparse.ArgumentParser) -> Callable:
+        about = {"help": command.__doc__, "description": command.__doc__}
+        subparser = commands.add_parser(name, parents=[reads, *groups], **about)
+        subparser.set_defaults(command=command)
+        return subparser.add_argument
+
+    option = add("fetch-weather", _fetch_weather, writes, facts, loads, asks)
+    option("--endpoint", required=True, help="URL of the forecast service")
+    option("--past-days", type=int, default=7, help="days to look back")
+    option("--attempts", type=int, default=DEFAULT_RETRIES.max_attempts, help="tries per location")
+    option("--first-wait", type=int, default=DEFAULT_RETRIES.first_wait_seconds, help="in seconds")
+    option("--timeout", type=float, default=DEFAULT_RETRIES.timeout_seconds, help="in seconds")
+
+    add("load-weather", _load_weather, writes, facts, loads)
+
+    option = add("replay", _replay, writes, facts)
+    option("--spelling", **pairs, help="a required field and the member that may stand in for it")
+
+    option = add("digest", _digest, writes)
+    option("--run", help="id of the run (default: the one that started last)")
+
+    option = add("fetch-digest", _fetch_digest, writes, asks)
+    option("--platform", **pairs, required=True, help="a channel and the URL of its feed")
+    option("--period-end", type=date.fromisoformat, help="last day reported (default: yesterday)")
+
+    add("catch-up", _catch_up, writes)
+    add("narrate", _narrate, writes)
+    add("publish", _publish, writes)
+
+    option = add("stream", _stream, writes)
+    option("name", choices=_STREAMS)
+    option("--every", help="keep running at an interval such as '5 minutes' (default: run once)")
+
+    option = add("query", _query)
+    option("name", choices=PLANS, metavar="NAME", help="one of: %(choices)s")
+    option("--set", **pairs, help="a parameter of the query; as_of defaults to today")
+    option("--save", help="a new folder for the result")
+    option("--format", default="parquet", help="any format that Spark writes")
+    return parser

@@ -1,5 +1,7 @@
 """Control over how often an expensive expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(expression: Column) -> Column:
     move below a generator, and a generator over one element leaves the rows as they are.
     """
     return F.explode(F.array(expression))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once, for inside lambdas, where there are no columns."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,13 +1,15 @@
 """The morning digest, and catching up on mornings that were missed."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from squallmark.errors import UnknownRun
+from squallmark.jobs.fetch import ChannelFetch, Platform
 from squallmark.jobs.stores import DigestStore
 from squallmark.operators.digest import cards, changes, freshness, runs
 from squallmark.operators.digest.adapters import Feeds
@@ -137,6 +139,30 @@ def _find_run(calendar: DataFrame, run_id: str | None) -> Row:
     return run
 
 
+def fetch_and_digest(
+    inputs: Inputs,
+    platforms: Mapping[str, Platform],
+    warehouse: Warehouse,
+    run_id: str,
+    period_end: date,
+) -> DataFrame:
+    """A whole morning: enter the run in the calendar, fetch the feeds and digest them.
+
+    A restart keeps the period and start time that the run was first entered with.
+    """
+    own_runs = warehouse.table(tables.DIGEST_RUNS)
+    run = [(run_id, period_end, datetime.now(UTC))]
+    own_runs.append_new(warehouse.spark.createDataFrame(run, tables.DIGEST_RUNS.columns))
+    entered = own_runs.read().filter(F.col("run_id") == run_id).first()
+
+    fetch = ChannelFetch(platforms, warehouse, run_id, entered.period_end)
+    attempts = fetch.execute(inputs["workspaces"], entered.started_at)
+    calendar = inputs["digest_runs"].unionByName(own_runs.read(), allowMissingColumns=True)
+    history, overrides = inputs["metric_snapshots"], inputs["anomaly_thresholds"]
+    fetched = DigestInputs(fetch.feeds(), calendar, attempts, history, overrides)
+    return DigestRun(fetched, warehouse, run_id).execute()
+
+
 def catch_up(
     feeds: Feeds, calendar: DataFrame, warehouse: Warehouse, now: datetime | None = None
 ) -> DataFrame:

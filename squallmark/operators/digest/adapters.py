@@ -27,6 +27,14 @@ from squallmark.sources.inputs import Inputs
 
 QUALIFIED_STAGES = ("mql", "opportunity", "won")
 
+# Each channel's input table, in the order of the fields of ``Feeds``.
+FEED_TABLES = {
+    PAID_SEARCH: "paid_search_feed",
+    PAID_SOCIAL: "paid_social_feed",
+    WEB: "web_sessions",
+    CRM: "crm_lead_changes",
+}
+
 
 def into_periods(days: DataFrame) -> DataFrame:
     """Repeat each row under the ``period_end`` of every seven-day period that holds its ``day``."""
@@ -140,8 +148,7 @@ class Feeds:
     @classmethod
     def read(cls, inputs: Inputs) -> "Feeds":
         """The feeds of an input folder."""
-        names = ("paid_search_feed", "paid_social_feed", "web_sessions", "crm_lead_changes")
-        return cls(*[inputs[name] for name in names])
+        return cls(*[inputs[name] for name in FEED_TABLES.values()])
 
     def for_periods_ending(self, first: date, last: date) -> "Feeds":
         """Only what those periods need, by filters that reach the scans.

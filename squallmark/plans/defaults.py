@@ -11,3 +11,6 @@ PACING_START = date(2025, 5, 1)
 CUSTOM_RANGE_START = date(2025, 5, 24)
 SECOND_LOAD_FROM = datetime(2025, 6, 1, tzinfo=UTC)
 DISPUTED_MOMENT = datetime(2025, 6, 17, 3, 30, tzinfo=UTC)
+
+RANGES_TRAINED_THROUGH = date(2025, 6, 2)
+FORECAST_TRAINED_THROUGH = date(2025, 6, 10)

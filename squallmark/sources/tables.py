@@ -1,5 +1,6 @@
 """The tables that jobs and streams write."""
 
+from squallmark.sources.http import ATTEMPT_COLUMNS
 from squallmark.sources.inputs import SCHEMAS
 from squallmark.sources.warehouse import TableSpec
 
@@ -11,6 +12,7 @@ WEATHER_RESPONSES = TableSpec(
     columns=SCHEMAS["weather_responses"],
     keys=("pipeline_run_id", "location", "attempt"),
     required=("received_at",),
+    partition_by="pipeline_run_id",
 )
 
 DAILY_WEATHER = TableSpec(
@@ -82,6 +84,14 @@ WEEKLY_RISK = TableSpec(
 
 # Digest
 
+DIGEST_RUNS = TableSpec(
+    name="digest_runs",
+    description="The digest runs that fetched their own feeds. The run log says how they ended.",
+    columns="run_id string, period_end date, started_at timestamp",
+    keys=("run_id",),
+    required=("period_end", "started_at"),
+)
+
 METRIC_SNAPSHOTS = TableSpec(
     name="metric_snapshots",
     description="What each digest run measured, one row per run, client, channel and metric.",
@@ -156,6 +166,16 @@ ANOMALY_ALERTS = TableSpec(
 
 # Channels
 
+CHANNEL_PAGES = TableSpec(
+    name="channel_pages",
+    description="Every attempt to fetch a page of a client's feed, with the raw reply.",
+    columns=f"run_id string, client_id bigint, channel string, page int, {ATTEMPT_COLUMNS}",
+    keys=("run_id", "client_id", "channel", "page", "attempt"),
+    required=("received_at",),
+    partition_by="run_id",
+    sort_by=("channel", "page"),
+)
+
 CHANNEL_FETCHES = TableSpec(
     name="channel_fetches",
     description="Every attempt to fetch a client's channel.",
