@@ -9,12 +9,16 @@ from importlib.resources import files
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def names() -> set[str]:
+    """The names of all statements."""
+    found = (entry.name for entry in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in found if name.endswith(".sql")}
+
+
 def statement(name: str) -> str:
     """The file ``name`` as one self-contained statement."""
-    *steps, result = _in_dependency_order(name, {}).items()
-    if not steps:
-        return result[1]
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in (*steps, result))
+    steps = _in_dependency_order(name, {})
+    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 

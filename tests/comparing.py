@@ -1,6 +1,8 @@
-"""Comparing a Spark result with the same thing computed by DuckDB."""
+"""Inspecting Spark results, and comparing them with the same thing computed by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,13 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert _is_close(got, wanted), f"\n{got}\ninstead of\n{wanted}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of ``explain``; after an action on ``frame`` it shows the plan as executed."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _outline(kind: pa.DataType) -> object:
     if pa.types.is_struct(kind):
         return [(field.name, _outline(field.type)) for field in kind]
