@@ -5,14 +5,14 @@ import inspect
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
 from squallmark.errors import SquallmarkError
 from squallmark.functions.dates import BUSINESS_ZONE, today
-from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up, fetch_and_digest
+from squallmark.jobs.digest import DigestInputs, catch_up, fetch_and_digest, run_digest
 from squallmark.jobs.fetch import PLATFORM_RETRIES, Platform, fetch_weather
 from squallmark.jobs.stores import ClientStore, DigestStore
 from squallmark.jobs.weather import WeatherLoader
@@ -98,7 +98,7 @@ def _replay(inputs: Inputs, options: Options) -> None:
 
 def _digest(inputs: Inputs, options: Options) -> None:
     """Run the morning digest on the feeds in the input folder."""
-    DigestRun(DigestInputs.read(inputs), _warehouse(inputs, options), options.run).execute()
+    run_digest(DigestInputs.read(inputs), _warehouse(inputs, options), options.run)
 
 
 def _fetch_digest(inputs: Inputs, options: Options) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.errors import UnknownRun
@@ -21,6 +21,7 @@ from squallmark.operators.digest.fields import (
     SERIES_KEY,
     SNAPSHOT_COLUMNS,
 )
+from squallmark.operators.pruning import distinct_values
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.inputs import Inputs
@@ -46,17 +47,32 @@ class DigestInputs:
         return cls(Feeds.read(inputs), *[inputs[name] for name in names])
 
 
+def run_digest(inputs: DigestInputs, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Execute the named run, or else the one that started last; see ``DigestRun.execute``."""
+    named = inputs.calendar if run_id is None else inputs.calendar.filter(F.col("run_id") == run_id)
+    if run := runs.newest_runs(named, 1).first():
+        return DigestRun(inputs, warehouse, run.run_id, run.period_end).execute()
+    if run_id is not None:
+        raise UnknownRun(f"The run calendar has no run {run_id}.")
+    log.warning("The run calendar is empty, so there is nothing to digest")
+    nothing = inputs.history.limit(0)
+    return _compared(nothing, nothing, inputs.overrides)
+
+
 class DigestRun:
-    """One run of the digest, for all clients: by default the run that started last.
+    """One run of the digest, for all clients.
 
     Each step builds on what the step before has stored and skips what is there already. A restart
     under the same run id therefore finishes the same digest, even if the feeds have moved on.
     """
 
-    def __init__(self, inputs: DigestInputs, warehouse: Warehouse, run_id: str | None = None) -> None:
+    def __init__(
+        self, inputs: DigestInputs, warehouse: Warehouse, run_id: str, period_end: date
+    ) -> None:
         self.inputs = inputs
         self.warehouse = warehouse
-        self.run_id, self.period_end = _find_run(inputs.calendar, run_id)
+        self.run_id = run_id
+        self.period_end = period_end
         self.snapshots = warehouse.table(tables.METRIC_SNAPSHOTS)
         self.run_log = warehouse.keyed_table(tables.RUN_LOG)
         self._is_this_run = F.col("run_id") == self.run_id
@@ -93,12 +109,8 @@ class DigestRun:
     def compare_with_prior_week(self) -> DataFrame:
         """The run's stored rows against the newest stored values of the week before."""
         week_before = F.col("period_end") == self.period_end - timedelta(PERIOD_DAYS)
-        priors = changes.current_versions(self._other_runs().filter(week_before)).select(
-            *SERIES_KEY, F.col("value").alias("prior_value")
-        )
-        rows = self._own_rows().join(priors, list(SERIES_KEY), "left")
-        deltas = changes.with_change(rows.select(*SNAPSHOT_COLUMNS, "prior_value"))
-        return changes.flag_anomalies(deltas, self.inputs.overrides).drop("threshold_source")
+        priors = self._other_runs().filter(week_before)
+        return _compared(self._own_rows(), priors, self.inputs.overrides)
 
     def store_events(self, judged: DataFrame) -> Offer:
         """Add the flagged metrics to the anomaly history."""
@@ -109,9 +121,10 @@ class DigestRun:
         """Store each client's digest. A channel without good data shows its last, marked stale."""
         calendar = self.inputs.calendar
         snapshots = self._other_runs().unionByName(self._own_rows())
-        history = changes.judge_snapshots(snapshots, self.inputs.overrides)
+        behind = cards.snapshots_behind(calendar, snapshots, self.run_id)
+        shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=behind)
         attempts = self.inputs.attempts.filter(self._is_this_run)
-        views = cards.channel_views(calendar, attempts, history, self._is_this_run)
+        views = cards.channel_views(calendar, attempts, shown, self._is_this_run)
         digests = cards.client_digests(calendar, views, changes.anomaly_events(judged))
         return DigestStore(self.warehouse).store(self._run, digests)
 
@@ -121,6 +134,8 @@ class DigestRun:
         self.run_log.upsert(runs.run_log(ended, self._fetches, judged))
 
     def _logged_status(self) -> str | None:
+        if self.run_log.revisions.is_unwritten():
+            return None
         entry = self.run_log.read().filter(self._is_this_run).select("status").first()
         return entry and entry.status
 
@@ -131,12 +146,11 @@ class DigestRun:
         return self.inputs.history.unionByName(self.snapshots.read()).filter(~self._is_this_run)
 
 
-def _find_run(calendar: DataFrame, run_id: str | None) -> Row:
-    candidates = calendar if run_id is None else calendar.filter(F.col("run_id") == run_id)
-    run = runs.newest_runs(candidates, 1).select("run_id", "period_end").first()
-    if run is None:
-        raise UnknownRun(f"The run calendar has no run {run_id or 'at all'}.")
-    return run
+def _compared(rows: DataFrame, priors: DataFrame, overrides: DataFrame) -> DataFrame:
+    newest = changes.current_versions(priors).withColumnRenamed("value", "prior_value")
+    paired = rows.join(newest.select(*SERIES_KEY, "prior_value"), list(SERIES_KEY), "left")
+    deltas = changes.with_change(paired.select(*SNAPSHOT_COLUMNS, "prior_value"))
+    return changes.flag_anomalies(deltas, overrides).drop("threshold_source")
 
 
 def fetch_and_digest(
@@ -160,7 +174,7 @@ def fetch_and_digest(
     calendar = inputs["digest_runs"].unionByName(own_runs.read(), allowMissingColumns=True)
     history, overrides = inputs["metric_snapshots"], inputs["anomaly_thresholds"]
     fetched = DigestInputs(fetch.feeds(), calendar, attempts, history, overrides)
-    return DigestRun(fetched, warehouse, run_id).execute()
+    return DigestRun(fetched, warehouse, run_id, entered.period_end).execute()
 
 
 def catch_up(
@@ -175,7 +189,7 @@ def catch_up(
     snapshots = warehouse.table(tables.METRIC_SNAPSHOTS)
     done = warehouse.table(tables.CATCH_UP_LOG)
     pending = runs.missed_periods(calendar).join(done.read(), "period_end", "left_anti")
-    days = [day for (day,) in pending.collect()]
+    days = distinct_values(pending, "period_end")
     if not days:
         return snapshots.read_partitions([])
 

@@ -51,6 +51,9 @@ def period_metrics(
 
     ``periods`` has the wanted values of ``period_end``. ``formulas`` gives, by channel and metric,
     an aggregate over a period's days, so a rate is a ratio of sums and not a mean of ratios.
+
+    A channel has one total per day, so its days are brought together first and multiply by seven
+    only after the shuffle.
     """
     metrics_of_channel = [
         F.when(
@@ -62,7 +65,7 @@ def period_metrics(
         for channel, metrics in formulas.items()
     ]
     return (
-        into_periods(days)
+        into_periods(days.repartition(*CHANNEL_KEY))
         .join(periods.select("period_end"), "period_end", "left_semi")
         .groupBy(*CHANNEL_KEY, "period_end")
         .agg(F.coalesce(*metrics_of_channel).alias("metrics"))

@@ -12,6 +12,7 @@ from squallmark.operators.digest.fields import (
     RUN_ORDER,
     SERIES_KEY,
 )
+from squallmark.operators.versions import latest
 
 SUMMARY_METRICS = ("spend", "conversions")
 SHOWN_METRICS = sorted({*SUMMARY_METRICS}.union(*HEADLINE_METRICS.values()))
@@ -31,14 +32,17 @@ def shown_values(
     run calendar, which gains about a row a day, is numbered in one task.
     """
     is_shown = F.lit(True) if in_runs is None else in_runs
-    in_order = Window.orderBy(*RUN_ORDER)
+    earlier = Window.orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     calendar = runs.select(
-        *RUN_ORDER,
+        "run_id",
         is_shown.alias("is_shown"),
-        F.count_if(is_shown).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("slot"),
-        F.count_if(is_shown).over(Window.partitionBy()).alias("slots"),
+        F.count("*").over(earlier).alias("position"),
+        F.count_if(is_shown).over(earlier).alias("slot"),
+        F.count_if(is_shown).over(every).alias("slots"),
     )
-    along_series = Window.partitionBy(*SERIES_KEY).orderBy(*RUN_ORDER)
+    slots = calendar.filter("is_shown").select("slot", "run_id")
+    along_series = Window.partitionBy(*SERIES_KEY).orderBy("position")
     values = (
         snapshots.filter(~F.col("is_stale"))
         .join(calendar, "run_id")
@@ -46,20 +50,28 @@ def shown_values(
         .filter(F.col("slot") < F.col("until"))
         .withColumn("slot", F.explode(F.sequence("slot", F.col("until") - 1)))
         .withColumnRenamed("run_id", "source_run_id")
-        .drop("started_at", "is_shown", "slots", "until", "is_stale")
-    )
-    fetched = (
-        attempts.join(calendar.filter("is_shown"), "run_id")
-        .groupBy(*CHANNEL_KEY, "slot")
-        .agg(F.first("run_id").alias("run_id"))
+        .join(slots, "slot")
+        .drop("position", "is_shown", "slot", "slots", "until", "is_stale")
     )
     return (
-        fetched.join(values, [*CHANNEL_KEY, "slot"], "left")
+        attempts.join(slots, "run_id", "left_semi")
+        .select(*FETCH_KEY)
+        .distinct()
+        .join(values, list(FETCH_KEY), "left")
         .withColumn("is_stale", F.col("source_run_id") != F.col("run_id"))
-        .drop("slot")
     )
 
 
+def snapshots_behind(runs: DataFrame, snapshots: DataFrame, run_id: str | None) -> DataFrame:
+    """All that one run's digest draws on: its own rows, and each series' last good row before."""
+    is_that_run, order = F.col("run_id") == run_id, F.struct(*RUN_ORDER)
+    its_order = runs.filter(is_that_run).select(order).scalar()
+    earlier = runs.filter(order < its_order).select(*RUN_ORDER)
+    good = snapshots.filter(~F.col("is_stale")).join(earlier, "run_id")
+    carried = latest(good, SERIES_KEY, RUN_ORDER).drop("started_at")
+    return snapshots.filter(is_that_run).unionByName(carried)
+
+
 def channel_views(
     runs: DataFrame, attempts: DataFrame, judged: DataFrame, in_runs: Column | None = None
 ) -> DataFrame:
@@ -68,25 +80,27 @@ def channel_views(
     ``judged`` comes from ``changes.judge_snapshots``. A channel without headline metrics has a
     null card, but its spend and conversions still count.
     """
-    metric = F.col("metric")
+    metric, share = F.col("metric"), F.struct("value", "prior_value", "is_stale")
     shown = shown_values(runs, attempts, judged.filter(metric.isin(SHOWN_METRICS)), in_runs)
-    headline = F.coalesce(
-        *[F.when(F.col("channel") == name, F.lit(list(top))) for name, top in HEADLINE_METRICS.items()]
-    )
-    position = F.array_position(headline, metric)
-    entry = F.struct("metric", "value", "rel_change", "is_anomaly", "fetched_at").alias("entry")
-    card = F.struct(
-        "channel",
-        (F.count_if((position > 0) & ~F.col("is_stale")) < F.size(headline)).alias("is_stale"),
-        F.sort_array(F.collect_list(F.when(position > 0, F.struct(position, entry))))["entry"].alias(
-            "metrics"
-        ),
-    )
     shares = [
-        F.first(F.when(metric == name, F.struct("value", "prior_value", "is_stale")), True).alias(name)
+        F.first(F.when(metric == name, share), ignorenulls=True).alias(name)
         for name in SUMMARY_METRICS
     ]
-    return shown.groupBy(*FETCH_KEY).agg(F.when(headline.isNotNull(), card).alias("card"), *shares)
+    return shown.groupBy(*FETCH_KEY).agg(_card().alias("card"), *shares)
+
+
+def _card() -> Column:
+    """Aggregate over the values that one fetch shows."""
+    channel = F.col("channel")
+    headline = F.coalesce(
+        *[F.when(channel == name, F.lit(list(top))) for name, top in HEADLINE_METRICS.items()]
+    )
+    place = F.array_position(headline, F.col("metric"))
+    entry = F.struct("metric", "value", "rel_change", "is_anomaly", "fetched_at").alias("entry")
+    entries = F.sort_array(F.collect_list(F.when(place > 0, F.struct(place, entry))))
+    is_stale = F.count_if((place > 0) & ~F.col("is_stale")) < F.size(headline)
+    card = F.struct(channel, is_stale.alias("is_stale"), entries["entry"].alias("metrics"))
+    return F.when(headline.isNotNull(), card)
 
 
 def _totals(metric: str) -> tuple[Column, Column]:

@@ -18,7 +18,9 @@ from squallmark.operators.digest.fields import (
     SNAPSHOT_ORDER,
 )
 from squallmark.operators.joins import lookup
+from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import latest
+from squallmark.session import materialize
 
 DEFAULT_THRESHOLD = Decimal("0.30")
 
@@ -68,11 +70,27 @@ def period_deltas(snapshots: DataFrame) -> DataFrame:
 
 
 def known_deltas(snapshots: DataFrame) -> DataFrame:
-    """Each distinct snapshot against the prior week's value as it stood when it was fetched.
+    """Each distinct snapshot against the prior week's value as it stood when it was fetched."""
+    by_series = distinct_snapshots(snapshots).repartition(*SERIES_KEY)
+    return _against_known_prior(by_series.withColumn("days_on", F.explode(F.lit([0, PERIOD_DAYS]))))
+
+
+def known_deltas_of(chosen: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """As ``known_deltas``, for a ``chosen`` few. Only their prior periods are read."""
+    chosen = materialize(distinct_snapshots(chosen))
+    periods = distinct_values(chosen, F.date_sub("period_end", PERIOD_DAYS))
+    priors = distinct_snapshots(snapshots.filter(F.col("period_end").isin(periods)))
+    filed = chosen.withColumn("days_on", F.lit(0)).unionByName(
+        priors.withColumn("days_on", F.lit(PERIOD_DAYS))
+    )
+    return _against_known_prior(filed)
+
+
+def _against_known_prior(filed: DataFrame) -> DataFrame:
+    """An as-of join without pairs.
 
-    This is an as-of join without pairs. Every row is filed twice: under its own period to be
-    judged, and under the next week's as a possible prior. One pass in fetch order then hands each
-    judged row the last prior before it.
+    Rows are filed ``days_on`` from their period: by 0 to be judged, by a week to serve as a prior.
+    One pass in fetch order then hands each judged row the last prior before it.
     """
     is_judged = F.col("days_on") == 0
     in_fetch_order = (
@@ -81,14 +99,8 @@ def known_deltas(snapshots: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     last_prior = F.last(F.when(~is_judged, F.struct("value")), ignorenulls=True)
-    return with_change(
-        distinct_snapshots(snapshots)
-        .repartition(*SERIES_KEY)
-        .withColumn("days_on", F.explode(F.lit([0, PERIOD_DAYS])))
-        .withColumn("prior_value", last_prior.over(in_fetch_order)["value"])
-        .filter(is_judged)
-        .drop("days_on")
-    )
+    paired = filed.withColumn("prior_value", last_prior.over(in_fetch_order)["value"])
+    return with_change(paired.filter(is_judged).drop("days_on"))
 
 
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -138,9 +150,12 @@ def flag_anomalies(
     )
 
 
-def judge_snapshots(snapshots: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Each distinct snapshot with the change and flag that its own run saw."""
-    return flag_anomalies(known_deltas(snapshots), overrides)
+def judge_snapshots(
+    snapshots: DataFrame, overrides: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """Each distinct snapshot, or ``only`` some, with the change and flag that its own run saw."""
+    deltas = known_deltas(snapshots) if only is None else known_deltas_of(only, snapshots)
+    return flag_anomalies(deltas, overrides)
 
 
 def anomaly_events(judged: DataFrame) -> DataFrame:

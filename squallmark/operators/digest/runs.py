@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squallmark.operators.digest.changes import judge_snapshots
 from squallmark.operators.digest.fields import DIGEST_KEY, FETCH_KEY, RUN_ORDER
 from squallmark.operators.digest.freshness import FAILED, PARTIAL, has_failed
 
@@ -82,7 +83,12 @@ def opening_entries(runs: DataFrame) -> DataFrame:
 
 
 def recent_runs_panel(
-    workspaces: DataFrame, runs: DataFrame, fetches: DataFrame, judged: DataFrame, count: int = 3
+    workspaces: DataFrame,
+    runs: DataFrame,
+    fetches: DataFrame,
+    snapshots: DataFrame,
+    overrides: DataFrame,
+    count: int = 3,
 ) -> DataFrame:
     """Every current client's view of the last ``count`` runs, even of one that passed it by."""
     recent = newest_runs(runs, count).select("run_id", F.isnotnull("completed_at")).collect()
@@ -93,7 +99,8 @@ def recent_runs_panel(
     slot_type = "array<struct<run_id: string, recency: int, is_complete: boolean>>"
     is_recent = F.col("run_id").isin([run_id for run_id, _ in recent])
     fetched = fetches.filter(is_recent).groupBy(*DIGEST_KEY).agg(*_channel_lists())
-    written = judged.filter(is_recent).groupBy(*DIGEST_KEY).agg(*_row_counts())
+    judged = judge_snapshots(snapshots, overrides, only=snapshots.filter(is_recent))
+    written = judged.groupBy(*DIGEST_KEY).agg(*_row_counts())
 
     attempted = F.concat(_or_empty("channels_ok"), _or_empty("channels_failed"))
     missing = F.array_except(F.array_compact(_or_empty("channels")), attempted)
@@ -141,7 +148,8 @@ def missed_periods(runs: DataFrame) -> DataFrame:
     """The ``period_end`` of every day within the calendar's span that no run has completed."""
     span = runs.agg(F.sequence(F.min("period_end"), F.max("period_end")).alias("days"))
     completed = runs.filter(F.isnotnull("completed_at"))
-    return span.select(F.explode("days").alias("period_end")).join(completed, "period_end", "left_anti")
+    days = span.select(F.explode("days").alias("period_end"))
+    return days.join(completed, "period_end", "left_anti")
 
 
 def missed_digests(workspaces: DataFrame, runs: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reading the service's JSON: checking its shape and flattening its parallel arrays.
 
-Bodies are parsed as variants. Unlike a typed schema, these tell an absent member from a null one
-and let one bad element spoil only itself.
+Most bodies are flawless, and a typed schema reads those about ten times faster than anything else.
+The rest are parsed again as variants, which tell an absent member from a null one and let one bad
+element spoil only itself.
 """
 
 from collections.abc import Mapping
@@ -18,24 +19,18 @@ from squallmark.operators.weather.fields import MEASURES, REQUIRED_FIELDS, RESPO
 from squallmark.session import materialize
 
 _OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
-_END_MARK = "end of body"
+_SERIES = "time array<string>, " + ", ".join(f"{field} array<double>" for field in MEASURES)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = '{"end_of_body":true}'
 
 
-def _with_daily(replies: DataFrame) -> DataFrame:
-    """Add the members of the body and of its ``daily`` as maps, each null unless an object.
+def _framed(body: str) -> Column:
+    """The body as the head of a two-element array.
 
-    Spark's parser stops after the first value and ignores any text that follows. Parsing the body
-    as the head of an array with a known last element makes it read to the end.
+    Spark's parsers stop after the first value and ignore any text that follows. Finding the end
+    mark in second place proves that there was none.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    parts = F.col("_parts")
-    is_whole = (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END_MARK)
-    return (
-        replies.withColumn("_parts", once(framed.try_cast(_ARRAY)))
-        .withColumn("_members", F.when(is_whole, F.get(parts, 0).try_cast(_OBJECT)))
-        .withColumn("_daily", once(F.col("_members")["daily"].try_cast(_OBJECT)))
-        .drop("_parts")
-    )
+    return F.concat(F.lit("["), body, F.lit(f",{_END_MARK}]"))
 
 
 def parse(replies: DataFrame, spellings: Mapping[str, str] | None = None) -> DataFrame:
@@ -47,37 +42,79 @@ def parse(replies: DataFrame, spellings: Mapping[str, str] | None = None) -> Dat
     ``shape_fault``
         The first rule of shape that the body breaks, with its details; null if it breaks none.
     ``series``
-        The required arrays as text; null unless the shape is sound.
+        The required arrays, with NaN for a measure that is no number; null if the shape is unsound.
 
     ``spellings`` names, for any required field, a member that stands in where it is absent.
     """
+    is_flawless = F.isnotnull("_flawless")
+    rest = _with_flawless(replies).withColumn("_flawed", F.when(~is_flawless, F.col("body")))
+    return _diagnosed(rest, "_flawed", spellings or {}).select(
+        *replies.columns,
+        (is_flawless | F.col("is_readable")).alias("is_readable"),
+        F.when(~is_flawless, F.col("shape_fault")).alias("shape_fault"),
+        F.coalesce("_flawless", "series").alias("series"),
+    )
+
+
+def _with_flawless(replies: DataFrame) -> DataFrame:
+    """Add ``_flawless``: the series of a sound body that holds only numbers and nulls."""
+    schema = f"array<struct<daily struct<{_SERIES}>, end_of_body boolean>>"
+    parts = F.col("_parts")
+    daily = F.get(parts, 0)["daily"]
+    days = F.array_size(daily["time"])
+    is_sound = (F.array_size(parts) == 2) & F.get(parts, 1)["end_of_body"] & (days > 0)
+    for field in MEASURES:
+        is_sound &= F.array_size(daily[field]) == days
+    return (
+        replies.withColumn("_parts", F.from_json(_framed("body"), schema, _STRICT_JSON))
+        .withColumn("_flawless", once(F.when(is_sound, daily)))
+        .drop("_parts")
+    )
+
+
+def _with_daily(replies: DataFrame, body: str) -> DataFrame:
+    """Add the members of a body and of its ``daily`` as maps, each null unless an object."""
+    parts = F.col("_parts")
+    is_whole = (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END_MARK)
+    return (
+        replies.withColumn("_parts", F.try_parse_json(_framed(body)).try_cast(_ARRAY))
+        .withColumn("_members", F.when(is_whole, F.get(parts, 0).try_cast(_OBJECT)))
+        .withColumn("_daily", once(F.col("_members")["daily"].try_cast(_OBJECT)))
+    )
+
+
+def _diagnosed(replies: DataFrame, body: str, spellings: Mapping[str, str]) -> DataFrame:
+    """Add the three columns of ``parse`` the slow way, which copes with any text."""
     members, daily = F.col("_members"), F.col("_daily")
     names = {field: F.lit(field) for field in REQUIRED_FIELDS}
-    for field, stand_in in (spellings or {}).items():
+    for field, stand_in in spellings.items():
         names[field] = F.when(F.map_contains_key(daily, field), field).otherwise(stand_in)
 
-    layout = [
-        F.struct(
-            F.lit(field).alias("name"),
-            F.map_contains_key(daily, name).alias("is_present"),
-            F.array_size(daily[name].try_cast(_ARRAY)).alias("length"),
+    def describe(field: Column, member: Column) -> Column:
+        return F.struct(
+            field.alias("name"),
+            F.map_contains_key(daily, member).alias("is_present"),
+            F.array_size(daily[member].try_cast(_ARRAY)).alias("length"),
         )
-        for field, name in names.items()
-    ]
+
+    def as_number(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(float("nan"))))
+
+    layout = F.zip_with(F.lit(list(names)), F.array(*names.values()), describe)
     time = F.col("_layout")[0]
     is_readable = (
         F.when(members.isNull(), False)
         .when(daily.isNull(), ~F.map_contains_key(members, "daily"))
         .otherwise(~time["is_present"] | time["length"].isNotNull())
     )
-    arrays = [daily[name].try_cast("array<string>").alias(field) for field, name in names.items()]
-    series = F.when(F.col("shape_fault").isNull(), F.struct(*arrays))
+    texts = {field: daily[name].try_cast("array<string>") for field, name in names.items()}
+    measures = [F.transform(texts[field], as_number).alias(field) for field in MEASURES]
+    series = F.when(F.isnull("shape_fault"), F.struct(texts["time"].alias("time"), *measures))
     return (
-        _with_daily(replies)
-        .withColumn("_layout", F.array(*layout))
+        _with_daily(replies, body)
+        .withColumn("_layout", F.when(daily.isNotNull(), layout))
         .withColumn("shape_fault", once(_first_shape_fault(members, daily, F.col("_layout"))))
         .withColumns({"is_readable": is_readable, "series": series})
-        .drop("_members", "_daily", "_layout")
     )
 
 
@@ -149,7 +186,7 @@ def schema_drift(replies: DataFrame) -> DataFrame:
         ),
     )
     layouts = materialize(
-        _with_daily(replies)
+        _with_daily(replies, "body")
         .filter(F.col("_daily").isNotNull())
         .select(*RESPONSE_KEY, utc_date("received_at").alias("received_on"), members.alias("seen"))
         .distinct()

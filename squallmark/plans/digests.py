@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up
+from squallmark.jobs.digest import DigestInputs, catch_up, run_digest
 from squallmark.jobs.stores import ClientStore, DigestStore
 from squallmark.operators.digest import cards, changes, freshness, portfolio, runs
 from squallmark.operators.digest.adapters import Feeds
@@ -17,29 +17,27 @@ from squallmark.sources.inputs import Inputs
 from squallmark.sources.warehouse import Warehouse
 
 
-def _judged(inputs: Inputs) -> DataFrame:
-    return changes.judge_snapshots(inputs["metric_snapshots"], inputs["anomaly_thresholds"])
+def _judged(inputs: Inputs, only: DataFrame | None = None) -> DataFrame:
+    return changes.judge_snapshots(inputs["metric_snapshots"], inputs["anomaly_thresholds"], only)
 
 
 def _fetches(inputs: Inputs) -> DataFrame:
     return freshness.final_fetches(inputs["channel_fetches"])
 
 
-def _views(inputs: Inputs, in_runs: Column | None = None) -> DataFrame:
-    calendar, attempts = inputs["digest_runs"], inputs["channel_fetches"]
-    return cards.channel_views(calendar, attempts, _judged(inputs), in_runs)
+def _views(inputs: Inputs, judged: DataFrame, in_runs: Column | None = None) -> DataFrame:
+    return cards.channel_views(inputs["digest_runs"], inputs["channel_fetches"], judged, in_runs)
 
 
 def _completed_digests(inputs: Inputs) -> DataFrame:
-    views = _views(inputs, F.isnotnull("completed_at"))
-    events = changes.anomaly_events(_judged(inputs))
-    return cards.client_digests(inputs["digest_runs"], views, events)
+    judged = materialize(_judged(inputs))
+    views = _views(inputs, judged, F.isnotnull("completed_at"))
+    return cards.client_digests(inputs["digest_runs"], views, changes.anomaly_events(judged))
 
 
 def digest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """The metric rows of a whole digest run, from raw feeds to stored digests and run log."""
-    inputs = DigestInputs.read(Inputs(spark, folder))
-    return DigestRun(inputs, Warehouse.scratch(spark), run_id).execute()
+    return run_digest(DigestInputs.read(Inputs(spark, folder)), Warehouse.scratch(spark), run_id)
 
 
 def digest_catch_up(spark: SparkSession, folder: str, now: datetime = REPORT_MOMENT) -> DataFrame:
@@ -61,12 +59,15 @@ def last_good_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def digest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's summary bar per client: spend, conversions and blended CPA with their changes."""
-    return cards.summaries(_views(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    judged = _judged(inputs).filter(F.col("metric").isin(*cards.SUMMARY_METRICS))
+    return cards.summaries(_views(inputs, judged))
 
 
 def channel_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's card per client and channel: headline metrics, movement, flags and freshness."""
-    return cards.channel_cards(_views(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    return cards.channel_cards(_views(inputs, _judged(inputs)))
 
 
 def client_digest(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +102,12 @@ def recent_runs_panel(spark: SparkSession, folder: str, count: int = 3) -> DataF
     """Each current client's view of the last few runs."""
     inputs = Inputs(spark, folder)
     return runs.recent_runs_panel(
-        inputs["workspaces"], inputs["digest_runs"], _fetches(inputs), _judged(inputs), count
+        inputs["workspaces"],
+        inputs["digest_runs"],
+        _fetches(inputs),
+        inputs["metric_snapshots"],
+        inputs["anomaly_thresholds"],
+        count,
     )
 
 
@@ -122,10 +128,13 @@ def missed_digests(spark: SparkSession, folder: str) -> DataFrame:
 def portfolio_health(spark: SparkSession, folder: str) -> DataFrame:
     """All current clients in the latest completed run, ranked by their need for attention."""
     inputs = Inputs(spark, folder)
-    newest = runs.newest_runs(inputs["digest_runs"].filter(F.isnotnull("completed_at")), 1)
-    is_that_run = F.col("run_id").isin([run.run_id for run in newest.collect()])
-    events = changes.anomaly_events(_judged(inputs)).filter(is_that_run)
-    return portfolio.portfolio_health(inputs["workspaces"], _views(inputs, is_that_run), events)
+    calendar, snapshots = inputs["digest_runs"], inputs["metric_snapshots"]
+    newest = runs.newest_runs(calendar.filter(F.isnotnull("completed_at")), 1).first()
+    run_id = newest and newest.run_id
+    is_that_run = F.col("run_id").eqNullSafe(run_id)
+    judged = materialize(_judged(inputs, cards.snapshots_behind(calendar, snapshots, run_id)))
+    views, events = _views(inputs, judged, is_that_run), changes.anomaly_events(judged)
+    return portfolio.portfolio_health(inputs["workspaces"], views, events.filter(is_that_run))
 
 
 def client_scoped_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from squallmark.errors import InvalidRows
 from squallmark.operators.joins import lookup
+from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import latest
 from squallmark.session import scratch_name, shared_folder
 
@@ -211,8 +212,7 @@ class KeyedTable:
         """The current rows that match a row of ``scope``, which has some of the key columns."""
         rows, partition = self.read(), self.spec.partition_by
         if partition in scope.columns:
-            touched = [value for (value,) in scope.select(partition).distinct().collect()]
-            rows = rows.filter(F.col(partition).isin(touched))
+            rows = rows.filter(F.col(partition).isin(distinct_values(scope, partition)))
         return lookup(rows, scope, scope.columns, "left_semi")
 
     def _next_revision(self) -> int:

@@ -10,6 +10,7 @@ from squallmark.functions.numbers import ratio
 from squallmark.operators.digest import adapters, feeds
 from squallmark.operators.digest.fields import PERIOD_DAYS
 from squallmark.operators.joins import lookup
+from squallmark.operators.pruning import distinct_values
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ def web_metrics(sessions: DataFrame, warehouse: Warehouse, every: str | None = N
 
     def update(batch: DataFrame) -> None:
         batch = materialize(feeds.organic_sessions(batch))
-        dates = [day for (day,) in batch.select("day").distinct().collect()]
+        dates = distinct_values(batch, "day")
         if not dates:
             return
         seen.append_new(batch)

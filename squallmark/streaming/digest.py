@@ -1,7 +1,5 @@
 """Live alerts and a live freshness board."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from squallmark.operators.digest import alerts, changes, freshness
 from squallmark.operators.digest.fields import CHANNEL_KEY, DIGEST_KEY, PERIOD_DAYS
 from squallmark.operators.joins import lookup
+from squallmark.operators.pruning import distinct_values
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
@@ -33,16 +32,12 @@ def anomaly_alerts(
         batch = materialize(batch.distinct())
         history.append_new(batch)
 
-        affected = F.explode(F.array("period_end", F.date_add("period_end", PERIOD_DAYS)))
-        scope = materialize(batch.select("client_id", affected.alias("period_end")).distinct())
-        periods = {day for (day,) in scope.select("period_end").distinct().collect()}
-        with_priors = periods | {day - timedelta(PERIOD_DAYS) for day in periods}
-        clients = scope.select("client_id").distinct()
-        known = lookup(history.read_partitions(with_priors), clients, ["client_id"], "left_semi")
-        judged = materialize(
-            lookup(changes.judge_snapshots(known, overrides), scope, _CLIENT_PERIOD, "left_semi")
-        )
-        events.replace(scope, changes.anomaly_events(judged))
+        weeks = materialize(_weeks_around(batch))
+        stored = history.read_partitions(distinct_values(weeks, "period_end"))
+        known = lookup(stored, weeks, _CLIENT_PERIOD)
+        judged = materialize(changes.judge_snapshots(known, overrides).filter("is_affected"))
+        affected = weeks.filter("is_affected").select(*_CLIENT_PERIOD)
+        events.replace(affected, changes.anomaly_events(judged))
 
         digests = judged.select(*DIGEST_KEY).distinct()
         board.replace(digests, alerts.anomaly_alerts(events.read_within(digests)))
@@ -50,6 +45,17 @@ def anomaly_alerts(
     return start(snapshots, update, warehouse.stream_checkpoint(board.spec.name), every)
 
 
+def _weeks_around(batch: DataFrame) -> DataFrame:
+    """Per client, the periods that a batch affects, and those needed only as their priors."""
+    return (
+        batch.select(*_CLIENT_PERIOD)
+        .distinct()
+        .withColumn("shift", F.explode(F.lit([-PERIOD_DAYS, 0, PERIOD_DAYS])))
+        .groupBy("client_id", F.date_add("period_end", "shift").alias("period_end"))
+        .agg((F.max("shift") >= 0).alias("is_affected"))
+    )
+
+
 def channel_status(
     attempts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

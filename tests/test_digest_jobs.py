@@ -3,7 +3,7 @@ import json
 import pytest
 
 from squallmark.errors import UnknownRun
-from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up
+from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up, run_digest
 from squallmark.jobs.stores import ClientStore, DigestStore
 from squallmark.operators.digest.adapters import Feeds
 from squallmark.plans import digests
@@ -32,8 +32,8 @@ def morning(given):
     )
 
 
-def start(inputs, warehouse, run_id=None):
-    return DigestRun(DigestInputs.read(inputs), warehouse, run_id)
+def start(inputs, warehouse, day=20):
+    return DigestRun(DigestInputs.read(inputs), warehouse, f"r{day}", june(day))
 
 
 def stored_rows(warehouse):
@@ -69,7 +69,7 @@ def test_a_later_run_compares_with_what_an_earlier_one_stored(morning, warehouse
     land(morning.folder, "digest_runs", [digest_run(27, completed=False)])
     land(morning.folder, "channel_fetches", [fetch(27)])
     land(morning.folder, "paid_search_feed", [search_day(27, 110)])
-    later = start(morning, warehouse, "r27")
+    later = start(morning, warehouse, 27)
     later.store_snapshots()
     spend = later.compare_with_prior_week().filter("metric = 'spend'")
     assert pick(rows_of(spend), "value", "prior_value", "is_anomaly") == [(110, 100, False)]
@@ -77,7 +77,7 @@ def test_a_later_run_compares_with_what_an_earlier_one_stored(morning, warehouse
 
 def test_an_unknown_run_is_refused(morning, warehouse):
     with pytest.raises(UnknownRun):
-        start(morning, warehouse, "r99")
+        run_digest(DigestInputs.read(morning), warehouse, "r99")
 
 
 def test_catching_up_fills_holes_once_and_logs_them_last(given, warehouse):
