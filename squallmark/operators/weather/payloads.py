@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.dates import utc_date
 from squallmark.functions.evaluation import once
-from squallmark.functions.numbers import total
+from squallmark.functions.numbers import finite, total
 from squallmark.functions.text import parse_date, parse_number
 from squallmark.operators.joins import lookup
 from squallmark.operators.weather.fields import MEASURES, REQUIRED_FIELDS, RESPONSE_KEY
@@ -162,7 +162,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
     typed = {
         "fetch_date": parse_date(cells["time"]),
         "ingested_at": F.col("received_at"),
-        **{column: parse_number(cells[field]) for field, column in MEASURES.items()},
+        **{column: finite(cells[field]) for field, column in MEASURES.items()},
     }
     lost = [cells[field].isNotNull() & F.isnull(column) for field, column in MEASURES.items()]
     return (

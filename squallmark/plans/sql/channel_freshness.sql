@@ -1,11 +1,11 @@
 WITH fetches AS (
-    SELECT DISTINCT ON (run_id, client_id, channel) run_id, client_id, channel, attempt AS attempts,
+    SELECT run_id, client_id, channel, attempt AS attempts,
         scheduled_at, fetched_at, error,
         CASE outcome WHEN 'partial' THEN 'partial'
             WHEN 'ok' THEN if(fetched_at > scheduled_at + INTERVAL 1 HOUR, 'late', 'fresh')
             ELSE 'failed' END AS state
     FROM channel_fetches
-    ORDER BY attempt DESC
+    QUALIFY row_number() OVER (PARTITION BY run_id, client_id, channel ORDER BY attempt DESC) = 1
 )
 SELECT *, state <> 'fresh' AS is_stale,
     max(fetched_at) FILTER (state IN ('fresh', 'late'))

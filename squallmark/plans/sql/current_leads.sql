@@ -1,3 +1,4 @@
 SELECT lead_id, client_id, created_at, updated_at, stage, deal_value
-FROM (SELECT DISTINCT ON (lead_id) * FROM crm_lead_changes ORDER BY updated_at DESC)
-WHERE is_deleted IS NOT TRUE
+FROM crm_lead_changes
+QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY updated_at DESC) = 1
+    AND is_deleted IS NOT TRUE

@@ -1,4 +1,6 @@
 -- uses: scored_readings
-SELECT DISTINCT ON (location, fetch_date) *
+SELECT *
 FROM scored_readings
-ORDER BY ingested_at DESC, pipeline_run_id DESC
+QUALIFY row_number() OVER (
+    PARTITION BY location, fetch_date
+    ORDER BY ingested_at DESC, pipeline_run_id DESC) = 1

@@ -1,4 +1,4 @@
-SELECT DISTINCT ON (channel, campaign_id, report_date) * EXCLUDE (exported_at)
+SELECT * EXCLUDE (exported_at)
 FROM (
     SELECT 'paid_search' AS channel, campaign_id, report_date, client_id, location,
         (cost_micros::DECIMAL(24, 0) * 0.000001)::DECIMAL(24, 6) AS spend, impressions, click_count,
@@ -16,4 +16,6 @@ FROM (
         reach_7d, exported_at
     FROM paid_social_feed
 )
-ORDER BY exported_at DESC
+QUALIFY row_number() OVER (
+    PARTITION BY channel, campaign_id, report_date
+    ORDER BY exported_at DESC) = 1

@@ -1,7 +1,9 @@
 WITH points AS (
-    SELECT DISTINCT ON (client_id, channel, metric, period_end) *
+    SELECT *
     FROM metric_snapshots
-    ORDER BY fetched_at DESC, run_id DESC
+    QUALIFY row_number() OVER (
+        PARTITION BY client_id, channel, metric, period_end
+        ORDER BY fetched_at DESC, run_id DESC) = 1
 )
 SELECT client_id, channel, metric, period_end, run_id, value, is_stale, prior_value,
     (value - prior_value)::DECIMAL(24, 6) AS abs_change,
