@@ -2,6 +2,7 @@
 
 import calendar
 from datetime import UTC, date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def today() -> date:
     return datetime.now(UTC).date()
 
 
+def business_today() -> date:
+    """The current date in the business time zone."""
+    return datetime.now(ZoneInfo(BUSINESS_ZONE)).date()
+
+
 def days_before(day: date | None, days: int) -> date:
     """The date ``days`` before ``day``, or before today if none is given."""
     return (day or today()) - timedelta(days)

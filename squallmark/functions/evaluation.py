@@ -16,5 +16,5 @@ def once(expression: Column) -> Column:
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated once, for inside lambdas, where there are no columns."""
+    """``use(value)`` with ``value`` evaluated once; for lambdas, which cannot add columns."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,5 +1,6 @@
 """The campaign risk index: how hostile one day's weather is to an outdoor campaign."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -10,6 +11,11 @@ from squallmark.functions.numbers import round_binary
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
 
+def risk_inputs() -> tuple[Column, Column, Column]:
+    """The columns of a scored day from which its index is made."""
+    return F.col("temp_variance_c"), F.col("precipitation_prob"), F.col("windspeed_kmh")
+
+
 def temperature_range(high: Column, low: Column) -> Column:
     """The day's swing, to two places. It is negative if the minimum exceeds the maximum."""
     return round_binary(high - low, 2)
@@ -56,11 +62,20 @@ class RiskModel:
             _share_of_cap(wind_kmh, self.wind_cap_kmh),
         )
 
-    def index(self, range_c: Column, rain_percent: Column, wind_kmh: Column) -> Column:
-        """The weighted sum of the components, to three places; null if any is missing."""
+    def index(
+        self,
+        range_c: Column,
+        rain_percent: Column,
+        wind_kmh: Column,
+        weights: Sequence[Column] | None = None,
+    ) -> Column:
+        """The weighted sum of the components, to three places; null if any is missing.
+
+        ``weights`` may give each row its own in place of the model's.
+        """
         swing, rain, wind = self.components(range_c, rain_percent, wind_kmh)
-        weighted = swing * self.temp_weight + rain * self.rain_weight + wind * self.wind_weight
-        return round_binary(weighted, 3)
+        temp_weight, rain_weight, wind_weight = weights or self.weights
+        return round_binary(swing * temp_weight + rain * rain_weight + wind * wind_weight, 3)
 
     def band(self, index: Column) -> Column:
         """HIGH, MEDIUM or LOW; null for a null index."""

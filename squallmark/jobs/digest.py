@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,13 @@ class DigestInputs:
     @classmethod
     def read(cls, inputs: Inputs) -> "DigestInputs":
         """The tables of an input folder."""
-        names = ("digest_runs", "channel_fetches", "metric_snapshots", "anomaly_thresholds")
-        return cls(Feeds.read(inputs), *[inputs[name] for name in names])
+        return cls(
+            feeds=Feeds.read(inputs),
+            calendar=inputs["digest_runs"],
+            attempts=inputs["channel_fetches"],
+            history=inputs.optional("metric_snapshots"),
+            overrides=inputs.optional("anomaly_thresholds"),
+        )
 
 
 def run_digest(inputs: DigestInputs, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
@@ -77,7 +83,6 @@ class DigestRun:
         self.run_log = warehouse.keyed_table(tables.RUN_LOG)
         self._is_this_run = F.col("run_id") == self.run_id
         self._run = inputs.calendar.filter(self._is_this_run)
-        self._fetches = freshness.final_fetches(inputs.attempts.filter(self._is_this_run))
 
     def execute(self) -> DataFrame:
         """Do whatever is left of the run, and return its metric rows with changes and flags.
@@ -104,7 +109,7 @@ class DigestRun:
         stamped = feeds.metric_rows(self._run).join(
             delivered.select(*FETCH_KEY, "fetched_at", "is_stale"), list(CHANNEL_KEY)
         )
-        return self.snapshots.append_new(materialize(stamped.select(*SNAPSHOT_COLUMNS)))
+        return self.snapshots.append_new(stamped.select(*SNAPSHOT_COLUMNS))
 
     def compare_with_prior_week(self) -> DataFrame:
         """The run's stored rows against the newest stored values of the week before."""
@@ -120,11 +125,10 @@ class DigestRun:
     def store_digests(self, judged: DataFrame) -> int:
         """Store each client's digest. A channel without good data shows its last, marked stale."""
         calendar = self.inputs.calendar
-        snapshots = self._other_runs().unionByName(self._own_rows())
+        snapshots = self._other_runs().unionByName(self._own_rows()).filter(cards.is_shown())
         behind = cards.snapshots_behind(calendar, snapshots, self.run_id)
         shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=behind)
-        attempts = self.inputs.attempts.filter(self._is_this_run)
-        views = cards.channel_views(calendar, attempts, shown, self._is_this_run)
+        views = cards.channel_views(calendar, self._fetches, shown, self._is_this_run)
         digests = cards.client_digests(calendar, views, changes.anomaly_events(judged))
         return DigestStore(self.warehouse).store(self._run, digests)
 
@@ -133,10 +137,14 @@ class DigestRun:
         ended = self._run.withColumn("completed_at", F.current_timestamp())
         self.run_log.upsert(runs.run_log(ended, self._fetches, judged))
 
+    @cached_property
+    def _fetches(self) -> DataFrame:
+        return materialize(freshness.final_fetches(self.inputs.attempts.filter(self._is_this_run)))
+
     def _logged_status(self) -> str | None:
         if self.run_log.revisions.is_unwritten():
             return None
-        entry = self.run_log.read().filter(self._is_this_run).select("status").first()
+        entry = self.run_log.read(self._is_this_run).select("status").first()
         return entry and entry.status
 
     def _own_rows(self) -> DataFrame:
@@ -171,9 +179,14 @@ def fetch_and_digest(
 
     fetch = ChannelFetch(platforms, warehouse, run_id, entered.period_end)
     attempts = fetch.execute(inputs["workspaces"], entered.started_at)
-    calendar = inputs["digest_runs"].unionByName(own_runs.read(), allowMissingColumns=True)
-    history, overrides = inputs["metric_snapshots"], inputs["anomaly_thresholds"]
-    fetched = DigestInputs(fetch.feeds(), calendar, attempts, history, overrides)
+    other_runs = inputs.optional("digest_runs").join(own_runs.read(), "run_id", "left_anti")
+    fetched = DigestInputs(
+        feeds=fetch.feeds(),
+        calendar=other_runs.unionByName(own_runs.read(), allowMissingColumns=True),
+        attempts=attempts,
+        history=inputs.optional("metric_snapshots"),
+        overrides=inputs.optional("anomaly_thresholds"),
+    )
     return DigestRun(fetched, warehouse, run_id, entered.period_end).execute()
 
 
@@ -198,7 +211,7 @@ def catch_up(
     periods = warehouse.spark.range(1).select(F.explode(F.lit(days)).alias("period_end"))
     rows = feeds.for_periods_ending(min(days), max(days)).metric_rows(periods)
     stamps = {"run_id": run_id, "fetched_at": started_at, "is_stale": F.lit(True)}
-    snapshots.append_new(materialize(rows.withColumns(stamps)), POINT_KEY)
+    snapshots.append_new(rows.withColumns(stamps), POINT_KEY)
 
     times = {"started_at": started_at, "completed_at": F.current_timestamp()}
     done.append(periods.withColumns({"run_id": run_id, **times}))

@@ -26,6 +26,8 @@ from squallmark.sources.warehouse import Warehouse
 PAGE_KEY = (*FETCH_KEY, "page")
 PLATFORM_RETRIES = RetryPolicy(max_attempts=4)
 
+_WEATHER_PARAMETERS = ("latitude", "longitude", "timezone", "past_days", "start_date", "end_date")
+
 
 def _url(endpoint: str, **parameters: Column) -> Column:
     """The endpoint with a query string; null parameters are left out."""
@@ -40,15 +42,9 @@ def _url(endpoint: str, **parameters: Column) -> Column:
 def fetch_weather(
     requests: DataFrame, endpoint: str, source: HttpSource, warehouse: Warehouse, run_id: str
 ) -> DataFrame:
-    """Send the rows of ``requests.request_table`` and return the run's part of the landing log."""
-    url = _url(
-        endpoint,
-        latitude=F.col("latitude"),
-        longitude=F.col("longitude"),
-        daily=F.array_join("daily", ","),
-        timezone=F.col("timezone"),
-        past_days=F.col("past_days"),
-    )
+    """Send a request table or backfill requests, and return the run's part of the landing log."""
+    parameters = {name: F.col(name) for name in _WEATHER_PARAMETERS if name in requests.columns}
+    url = _url(endpoint, daily=F.array_join("daily", ","), **parameters)
     landing = warehouse.table(tables.WEATHER_RESPONSES)
     pending = requests.withColumns({"pipeline_run_id": F.lit(run_id), "url": url}).join(
         landing.read_partitions([run_id]), list(REQUEST_KEY), "left_anti"
@@ -95,16 +91,18 @@ class ChannelFetch:
         )
         self._land(connected.withColumn("page", F.lit(1)))
         longer = self._landed().filter((F.col("page") == 1) & (F.col("pages") > 1))
-        self._land(longer.select(*FETCH_KEY, F.explode(F.sequence(F.lit(2), "pages")).alias("page")))
+        later_pages = F.explode(F.sequence(F.lit(2), "pages"))
+        self._land(longer.select(*FETCH_KEY, later_pages.alias("page")))
         self.fetch_log.append_new(self._log_entries(scheduled_at))
         return self.fetch_log.read_partitions([self.run_id])
 
     def feeds(self) -> Feeds:
-        """The landed pages as typed feeds. A row counts only for the client that it was asked for."""
+        """The landed pages as typed feeds. A row counts only for the client that was asked for."""
         return Feeds(*map(self._feed, FEED_TABLES))
 
     def _land(self, requests: DataFrame) -> None:
-        pending = requests.join(self.pages.read_partitions([self.run_id]), list(PAGE_KEY), "left_anti")
+        landed = self.pages.read_partitions([self.run_id])
+        pending = requests.join(landed, list(PAGE_KEY), "left_anti")
         parameters = {
             "client_id": F.col("client_id"),
             "first_day": F.lit(self.period_end - timedelta(PERIOD_DAYS - 1)),

@@ -1,4 +1,4 @@
-"""What is published for others to read: digest documents and each client's own history."""
+"""What is published for others to read: digests, their messages and each client's history."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.operators.digest.documents import from_documents, to_documents
+from squallmark.operators.digest.messages import chat_messages
 from squallmark.operators.digest.narrative import with_narrative
 from squallmark.operators.joins import lookup
 from squallmark.sources import tables
@@ -22,22 +23,34 @@ class DigestStore:
         """Make ``digests`` the only documents of ``runs``. Returns how many documents changed."""
         return self.documents.replace(runs.select("run_id"), to_documents(digests))
 
-    def add_narratives(self) -> int:
-        """Give every document without a narrative one. Returns how many that was."""
-        untold = self.read().filter(F.isnull("narrative"))
+    def add_narratives(self, run_id: str | None = None) -> int:
+        """Give a narrative to the documents of one run, or of all, that lack one; count them."""
+        untold = self.read(run_id).filter(F.isnull("narrative"))
         return self.documents.upsert(to_documents(with_narrative(untold)))
 
-    def read(self) -> DataFrame:
-        """All digests as nested rows."""
-        return from_documents(self.documents.read())
+    def read(self, run_id: str | None = None) -> DataFrame:
+        """The digests of one run, or of all, as nested rows."""
+        is_wanted = None if run_id is None else F.col("run_id") == run_id
+        return from_documents(self.documents.read(is_wanted))
 
     def document(self, run_id: str, client_id: int) -> str | None:
         """One client's document for one run, if there is one."""
         is_wanted = (F.col("run_id") == run_id) & (F.col("client_id") == client_id)
-        found = self.documents.read().filter(is_wanted).first()
+        found = self.documents.read(is_wanted).first()
         return found and found.document
 
 
+class Outbox:
+    """Messages waiting for whatever posts them. A queued message never changes or repeats."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.messages = warehouse.table(tables.OUTBOX)
+
+    def queue(self, digests: DataFrame, fetches: DataFrame, workspaces: DataFrame) -> Offer:
+        """Add the messages that these digests call for; see ``chat_messages``."""
+        return self.messages.append_new(chat_messages(digests, fetches, workspaces))
+
+
 class ClientStore:
     """The snapshot history of current clients, laid out so that one client can be read alone.
 
@@ -51,7 +64,7 @@ class ClientStore:
         self.table = warehouse.table(tables.CLIENT_SNAPSHOTS)
 
     def publish(self, workspaces: DataFrame, snapshots: DataFrame) -> Offer:
-        """Add the distinct snapshots of the clients in ``workspaces`` that are not published yet."""
+        """Add the distinct, unpublished snapshots of the clients in ``workspaces``."""
         current = lookup(snapshots.distinct(), workspaces, ["client_id"], "left_semi")
         bucket = self._bucket(F.col("client_id"))
         return self.table.append_new(current.withColumn("client_bucket", bucket))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.dates import utc_date
 from squallmark.operators.joins import lookup
+from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import earliest
 from squallmark.operators.weather import history, verdicts
 from squallmark.operators.weather.fields import DAY_KEY, FACT_COLUMNS, REQUEST_KEY, RESPONSE_KEY
@@ -66,6 +67,11 @@ class Quarantine:
         return self._warehouse.table(tables.RECOVERED_LETTERS)
 
 
+def fact_table(warehouse: Warehouse, name: str = tables.DAILY_WEATHER.name) -> AppendTable:
+    """Open a weather fact table by name."""
+    return warehouse.table(replace(tables.DAILY_WEATHER, name=name))
+
+
 class WeatherLoader:
     """Loads replies into one fact table. Each reply is parsed once per load."""
 
@@ -79,7 +85,7 @@ class WeatherLoader:
         self.warehouse = warehouse
         self.locations = locations
         self.settings = settings
-        self.facts = warehouse.table(replace(tables.DAILY_WEATHER, name=table))
+        self.facts = fact_table(warehouse, table)
 
     def load_runs(self, responses: DataFrame) -> LoadReport:
         """Load each run whole or not at all; see ``verdicts.run_outcomes`` for the rule."""
@@ -100,7 +106,7 @@ class WeatherLoader:
         return LoadReport(rows, problems)
 
     def load_payloads(self, responses: DataFrame) -> Offer:
-        """Load every acceptable payload, whatever the rest of its run did; quarantine the others."""
+        """Load every good payload, whatever the rest of its run did, and quarantine the others."""
         judged = self._judge(responses)
         Quarantine(self.warehouse).add(judged)
         return self.facts.append_new(self.fact_rows(judged))
@@ -156,11 +162,10 @@ class WeatherLoader:
 def merge_current_weather(current: KeyedTable, offered: DataFrame) -> DataFrame:
     """Upsert the fact rows that are newer than the stored ones, and return those changes.
 
-    Only the days offered are read, and only the winners are written.
+    Only the version columns of the days offered are read, and only the winners are written.
     """
-    offered = materialize(offered)
-    stored = current.read_within(offered.select(*DAY_KEY).distinct())
-    merged = history.merge_days(stored, offered)
-    changes = materialize(merged.filter(F.col("merge_action") != "kept"))
+    newest = materialize(history.latest_days(offered))
+    stored = current.read(F.col("fetch_date").isin(distinct_values(newest, "fetch_date")))
+    changes = materialize(history.newer_days(stored, newest))
     current.upsert(changes)
     return changes

@@ -18,7 +18,7 @@ def budget_pacing(
     last: date,
     tolerance: Decimal = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Day by day, each budgeted client's month-to-date spend against an even share of its budget."""
+    """Each budgeted client's month-to-date spend, daily, against an even share of its budget."""
     month_start = first.replace(day=1)
     spent = (
         campaign_days.filter(F.col("report_date").between(month_start, last))
@@ -53,7 +53,7 @@ def budget_pacing(
 
 
 def range_comparison(campaign_days: DataFrame, first: date, last: date) -> DataFrame:
-    """Results from ``first`` to ``last`` against as many days before, per channel and for ``all``."""
+    """Results from ``first`` to ``last`` against as many days before, by channel and ``all``."""
     if first > last:
         raise ValueError(f"The range starts on {first}, after its end on {last}.")
     prior_first = first - (last - first) - timedelta(1)

@@ -25,7 +25,9 @@ FACTORS = (
 )
 
 
-def with_weather(campaign_days: DataFrame, observations: DataFrame, how: str = "inner") -> DataFrame:
+def with_weather(
+    campaign_days: DataFrame, observations: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add the weather factors and risk band of each row's location and ``report_date``."""
     weather = observations.select(
         "location", F.col("fetch_date").alias("report_date"), *FACTORS, "risk_category"
@@ -38,6 +40,12 @@ def with_category(rows: DataFrame, workspaces: DataFrame, how: str = "inner") ->
     return lookup(rows, workspaces.select("client_id", "category").dropna(), ["client_id"], how)
 
 
+def targets(workspaces: DataFrame) -> DataFrame:
+    """Each client once for every distinct ``location`` that it targets."""
+    named = F.array_distinct(F.array_compact("target_locations"))
+    return workspaces.withColumn("location", F.explode(named)).drop("target_locations")
+
+
 def has_conversion_rate() -> Column:
     """Whether a campaign day has clicks and a plausible count of conversions."""
     return (F.col("click_count") > 0) & (F.col("conversions") >= 0)
@@ -53,7 +61,9 @@ def relative_rates(
     campaign = Window.partitionBy(*CAMPAIGN_KEY)
     clicks, conversions = F.col("click_count").cast("double"), F.col("conversions").cast("double")
     # One division, so that equal fractions give the same double.
-    rate = ratio(conversions * F.sum(clicks).over(campaign), clicks * F.sum(conversions).over(campaign))
+    rate = ratio(
+        conversions * F.sum(clicks).over(campaign), clicks * F.sum(conversions).over(campaign)
+    )
     rates = campaign_days.filter(has_conversion_rate()).withColumn("relative_rate", rate)
     converting = rates.filter(F.isnotnull("relative_rate"))
     return with_weather(with_category(converting, workspaces), observations)
@@ -137,7 +147,7 @@ def extreme_day_performance(
 def spend_at_risk(
     workspaces: DataFrame, campaign_days: DataFrame, observations: DataFrame, as_of: date
 ) -> DataFrame:
-    """Per client and target location, how much of last week's spend would meet high risk next week."""
+    """Per client and target location, last week's spend that would meet high risk next week."""
     week, day = timedelta(PERIOD_DAYS), timedelta(1)
     is_high = F.col("risk_category") == HIGH
     outlook = (
@@ -154,12 +164,10 @@ def spend_at_risk(
         .groupBy("client_id", "location")
         .agg(F.sum("spend").alias("spend"))
     )
-    targets = workspaces.select(
-        "client_id", F.explode(F.array_distinct("target_locations")).alias("location")
-    ).dropna()
+    places = targets(workspaces).join(spent, ["client_id", "location"], "left")
     spend = F.coalesce("spend", F.lit(0)).cast(AMOUNT)
     return (
-        lookup(targets.join(spent, ["client_id", "location"], "left"), outlook, ["location"], "left")
+        lookup(places, outlook, ["location"], "left")
         .fillna(0, ["scored_days", "high_days"])
         .select(
             "client_id",
@@ -194,9 +202,11 @@ def anomaly_weather_context(
 
     def week(prefix: str, is_in_week: Column) -> list[Column]:
         count, weight, weighted = (
-            total(F.when(is_in_week, F.col(name))) for name in ("exposures", "spend", "risk_times_spend")
+            total(F.when(is_in_week, F.col(name)))
+            for name in ("exposures", "spend", "risk_times_spend")
         )
-        return [count.alias(f"{prefix}exposures"), ratio(weighted, weight).alias(f"{prefix}weighted_risk")]
+        risk = ratio(weighted, weight)
+        return [count.alias(f"{prefix}exposures"), risk.alias(f"{prefix}weighted_risk")]
 
     is_this_week = F.col("days_back") < PERIOD_DAYS
     return (

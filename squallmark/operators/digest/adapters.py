@@ -160,7 +160,8 @@ class Feeds:
         """
         start = first - timedelta(PERIOD_DAYS - 1)
         zone = ZoneInfo(BUSINESS_ZONE)
-        opens, closes = datetime.combine(start, time.min, zone), datetime.combine(last, time.max, zone)
+        opens = datetime.combine(start, time.min, zone)
+        closes = datetime.combine(last, time.max, zone)
         return Feeds(
             self.search.filter(F.col("report_date").between(start, last)),
             self.social.filter(F.col("date_start").between(start, last)),

@@ -7,7 +7,6 @@ from squallmark.functions.numbers import AMOUNT, ratio, relative_change
 from squallmark.operators.digest.fields import (
     CHANNEL_KEY,
     DIGEST_KEY,
-    FETCH_KEY,
     HEADLINE_METRICS,
     RUN_ORDER,
     SERIES_KEY,
@@ -15,7 +14,17 @@ from squallmark.operators.digest.fields import (
 from squallmark.operators.versions import latest
 
 SUMMARY_METRICS = ("spend", "conversions")
-SHOWN_METRICS = sorted({*SUMMARY_METRICS}.union(*HEADLINE_METRICS.values()))
+_SHOWN_METRICS = sorted({*SUMMARY_METRICS}.union(*HEADLINE_METRICS.values()))
+_CARD_PLACES = range(1, max(map(len, HEADLINE_METRICS.values())) + 1)
+
+# Keys to join and group by. Sorting is fastest when the first has many values, so runs come last.
+_BY_FETCH = (*CHANNEL_KEY, "run_id")
+_BY_DIGEST = ("client_id", "run_id")
+
+
+def is_shown() -> Column:
+    """Whether a row's metric appears on a card or in the summary bar."""
+    return F.col("metric").isin(_SHOWN_METRICS)
 
 
 def shown_values(
@@ -31,17 +40,17 @@ def shown_values(
     The work thus follows the size of the result, with no pairing of runs and snapshots. Only the
     run calendar, which gains about a row a day, is numbered in one task.
     """
-    is_shown = F.lit(True) if in_runs is None else in_runs
+    is_wanted = F.lit(True) if in_runs is None else in_runs
     earlier = Window.orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     every = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     calendar = runs.select(
         "run_id",
-        is_shown.alias("is_shown"),
+        is_wanted.alias("is_wanted"),
         F.count("*").over(earlier).alias("position"),
-        F.count_if(is_shown).over(earlier).alias("slot"),
-        F.count_if(is_shown).over(every).alias("slots"),
+        F.count_if(is_wanted).over(earlier).alias("slot"),
+        F.count_if(is_wanted).over(every).alias("slots"),
     )
-    slots = calendar.filter("is_shown").select("slot", "run_id")
+    slots = calendar.filter("is_wanted").select("slot", "run_id")
     along_series = Window.partitionBy(*SERIES_KEY).orderBy("position")
     values = (
         snapshots.filter(~F.col("is_stale"))
@@ -51,15 +60,11 @@ def shown_values(
         .withColumn("slot", F.explode(F.sequence("slot", F.col("until") - 1)))
         .withColumnRenamed("run_id", "source_run_id")
         .join(slots, "slot")
-        .drop("position", "is_shown", "slot", "slots", "until", "is_stale")
-    )
-    return (
-        attempts.join(slots, "run_id", "left_semi")
-        .select(*FETCH_KEY)
-        .distinct()
-        .join(values, list(FETCH_KEY), "left")
         .withColumn("is_stale", F.col("source_run_id") != F.col("run_id"))
+        .drop("position", "is_wanted", "slot", "slots", "until")
     )
+    fetches = attempts.join(slots, "run_id", "left_semi").select(*_BY_FETCH).distinct()
+    return fetches.join(values, list(_BY_FETCH), "left")
 
 
 def snapshots_behind(runs: DataFrame, snapshots: DataFrame, run_id: str | None) -> DataFrame:
@@ -80,27 +85,33 @@ def channel_views(
     ``judged`` comes from ``changes.judge_snapshots``. A channel without headline metrics has a
     null card, but its spend and conversions still count.
     """
-    metric, share = F.col("metric"), F.struct("value", "prior_value", "is_stale")
-    shown = shown_values(runs, attempts, judged.filter(metric.isin(SHOWN_METRICS)), in_runs)
-    shares = [
-        F.first(F.when(metric == name, share), ignorenulls=True).alias(name)
-        for name in SUMMARY_METRICS
-    ]
-    return shown.groupBy(*FETCH_KEY).agg(_card().alias("card"), *shares)
-
-
-def _card() -> Column:
-    """Aggregate over the values that one fetch shows."""
-    channel = F.col("channel")
     headline = F.coalesce(
-        *[F.when(channel == name, F.lit(list(top))) for name, top in HEADLINE_METRICS.items()]
+        *[
+            F.when(F.col("channel") == channel, F.lit(list(metrics)))
+            for channel, metrics in HEADLINE_METRICS.items()
+        ]
     )
-    place = F.array_position(headline, F.col("metric"))
-    entry = F.struct("metric", "value", "rel_change", "is_anomaly", "fetched_at").alias("entry")
-    entries = F.sort_array(F.collect_list(F.when(place > 0, F.struct(place, entry))))
+    packed = {
+        "place": F.array_position(headline, F.col("metric")),
+        "entry": F.struct("metric", "value", "rel_change", "is_anomaly", "fetched_at"),
+    }
+    shown = shown_values(runs, attempts, judged.filter(is_shown()).withColumns(packed), in_runs)
+
+    place, share = F.col("place"), F.struct("entry.value", "prior_value", "is_stale")
+    entries = F.array(*[_the(F.col("entry"), place == number) for number in _CARD_PLACES])
     is_stale = F.count_if((place > 0) & ~F.col("is_stale")) < F.size(headline)
-    card = F.struct(channel, is_stale.alias("is_stale"), entries["entry"].alias("metrics"))
-    return F.when(headline.isNotNull(), card)
+    card = F.struct(
+        "channel", is_stale.alias("is_stale"), F.array_compact(entries).alias("metrics")
+    )
+    return shown.groupBy(*_BY_FETCH).agg(
+        F.when(headline.isNotNull(), card).alias("card"),
+        *[_the(share, F.col("metric") == name).alias(name) for name in SUMMARY_METRICS],
+    )
+
+
+def _the(value: Column, where: Column) -> Column:
+    """Aggregate: the value of the one row, if any, that meets a condition."""
+    return F.first(F.when(where, value), ignorenulls=True)
 
 
 def _totals(metric: str) -> tuple[Column, Column]:
@@ -131,7 +142,7 @@ def summary_bar() -> Column:
 
 def summaries(views: DataFrame) -> DataFrame:
     """The summary bar of each run and client: spend, conversions and blended CPA, with changes."""
-    bars = views.groupBy(*DIGEST_KEY).agg(summary_bar().alias("summary"))
+    bars = views.groupBy(*_BY_DIGEST).agg(summary_bar().alias("summary"))
     return bars.filter(F.isnotnull("summary")).select(*DIGEST_KEY, "summary.*")
 
 
@@ -143,13 +154,13 @@ def channel_cards(views: DataFrame) -> DataFrame:
 def client_digests(runs: DataFrame, views: DataFrame, events: DataFrame) -> DataFrame:
     """One record per run and client with a card: summary, cards and the run's own anomalies."""
     cards = F.sort_array(F.collect_list("card"))
-    panels = views.groupBy(*DIGEST_KEY).agg(summary_bar().alias("summary"), cards.alias("cards"))
-    strips = events.groupBy(*DIGEST_KEY).agg(
+    panels = views.groupBy(*_BY_DIGEST).agg(summary_bar().alias("summary"), cards.alias("cards"))
+    strips = events.groupBy(*_BY_DIGEST).agg(
         F.sort_array(F.collect_list(F.struct("channel", "metric", "rel_change"))).alias("anomalies")
     )
     return (
         panels.filter(F.size("cards") > 0)
-        .join(strips, list(DIGEST_KEY), "left")
+        .join(strips, list(_BY_DIGEST), "left")
         .join(runs.select("run_id", "period_end"), "run_id")
         .withColumn("anomalies", F.coalesce("anomalies", F.array()))
         .select(*DIGEST_KEY, "period_end", "summary", "cards", "anomalies")

@@ -69,10 +69,10 @@ def period_deltas(snapshots: DataFrame) -> DataFrame:
     return with_change(points.withColumn("prior_value", prior))
 
 
-def known_deltas(snapshots: DataFrame) -> DataFrame:
-    """Each distinct snapshot against the prior week's value as it stood when it was fetched."""
-    by_series = distinct_snapshots(snapshots).repartition(*SERIES_KEY)
-    return _against_known_prior(by_series.withColumn("days_on", F.explode(F.lit([0, PERIOD_DAYS]))))
+def known_deltas(distinct: DataFrame) -> DataFrame:
+    """``distinct`` snapshots, each against the prior week's value as it stood at its fetch."""
+    roles = F.explode(F.lit([0, PERIOD_DAYS]))
+    return _against_known_prior(distinct.repartition(*SERIES_KEY).withColumn("days_on", roles))
 
 
 def known_deltas_of(chosen: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -154,8 +154,9 @@ def judge_snapshots(
     snapshots: DataFrame, overrides: DataFrame, only: DataFrame | None = None
 ) -> DataFrame:
     """Each distinct snapshot, or ``only`` some, with the change and flag that its own run saw."""
-    deltas = known_deltas(snapshots) if only is None else known_deltas_of(only, snapshots)
-    return flag_anomalies(deltas, overrides)
+    if only is None:
+        return flag_anomalies(known_deltas(distinct_snapshots(snapshots)), overrides)
+    return flag_anomalies(known_deltas_of(only, snapshots), overrides)
 
 
 def anomaly_events(judged: DataFrame) -> DataFrame:

@@ -29,6 +29,5 @@ def to_documents(digests: DataFrame) -> DataFrame:
 
 def from_documents(documents: DataFrame) -> DataFrame:
     """The digests held by ``documents``; ``narrative`` is null where none has been added."""
-    return documents.select(F.from_json("document", DOCUMENT_SCHEMA, _FORMAT).alias("digest")).select(
-        "digest.*"
-    )
+    digest = F.from_json("document", DOCUMENT_SCHEMA, _FORMAT)
+    return documents.select(digest.alias("digest")).select("digest.*")

@@ -14,12 +14,20 @@ from squallmark.operators.versions import latest
 
 def paid_campaign_days(search: DataFrame, social: DataFrame) -> DataFrame:
     """Both advertising feeds in one schema. The latest export of a campaign's day wins whole."""
-    return search_days(search).unionByName(social_days(social))
+    return paid_exports(
+        latest(search, ["campaign_id", "report_date"], ["exported_at"]),
+        latest(social, ["campaign_id", "date_start"], ["exported_at"]),
+    ).drop("exported_at")
 
 
-def search_days(feed: DataFrame) -> DataFrame:
-    """The search feed, whose cost comes in millionths, in the common paid schema."""
-    return latest(feed, ["campaign_id", "report_date"], ["exported_at"]).select(
+def paid_exports(search: DataFrame, social: DataFrame) -> DataFrame:
+    """Every row of both advertising feeds in one schema."""
+    return _search_rows(search).unionByName(_social_rows(social))
+
+
+def _search_rows(feed: DataFrame) -> DataFrame:
+    """The search platform gives its cost in millionths."""
+    return feed.select(
         F.lit(PAID_SEARCH).alias("channel"),
         "campaign_id",
         "report_date",
@@ -30,12 +38,13 @@ def search_days(feed: DataFrame) -> DataFrame:
         "click_count",
         "conversions",
         F.lit(None).cast("bigint").alias("reach_7d"),
+        "exported_at",
     )
 
 
-def social_days(feed: DataFrame) -> DataFrame:
-    """The social feed, with its spend as text and a list of actions, in the common paid schema."""
-    return latest(feed, ["campaign_id", "date_start"], ["exported_at"]).select(
+def _social_rows(feed: DataFrame) -> DataFrame:
+    """The social platform gives its spend as text, and its results as a list of actions."""
+    return feed.select(
         F.lit(PAID_SOCIAL).alias("channel"),
         "campaign_id",
         F.col("date_start").alias("report_date"),
@@ -46,6 +55,7 @@ def social_days(feed: DataFrame) -> DataFrame:
         _action_total("link_click").alias("click_count"),
         _action_total("conversion").alias("conversions"),
         "reach_7d",
+        "exported_at",
     )
 
 

@@ -55,14 +55,28 @@ def with_last_success(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("last_success_at", F.max(_succeeded_at()).over(so_far))
 
 
-def channel_status(fetches: DataFrame) -> DataFrame:
-    """Each channel's latest fetch, last success and record of failures."""
+def channel_status(fetches: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+    """Each channel's latest fetch, last success and record of failures.
+
+    ``so_far`` is an earlier result over other fetches, to which these are added.
+    """
+    parts = fetches.select(
+        *FETCH_KEY,
+        "scheduled_at",
+        "state",
+        "error",
+        _succeeded_at().alias("last_success_at"),
+        F.lit(1).alias("fetch_count"),
+        has_failed().cast("int").alias("failed_count"),
+    )
+    if so_far is not None:
+        parts = parts.unionByName(so_far)
     newest = F.max(F.struct(*FETCH_ORDER, "state", "error"))
-    return fetches.groupBy(*CHANNEL_KEY).agg(
+    return parts.groupBy(*CHANNEL_KEY).agg(
         *[newest[name].alias(name) for name in ("run_id", "scheduled_at", "state", "error")],
-        F.max(_succeeded_at()).alias("last_success_at"),
-        F.count("*").alias("fetch_count"),
-        F.count_if(has_failed()).alias("failed_count"),
+        F.max("last_success_at").alias("last_success_at"),
+        F.sum("fetch_count").alias("fetch_count"),
+        F.sum("failed_count").alias("failed_count"),
     )
 
 
@@ -90,6 +104,31 @@ def outages(fetches: DataFrame) -> DataFrame:
     )
 
 
+def platform_incidents(fetches: DataFrame, share: float = 0.5, min_clients: int = 2) -> DataFrame:
+    """The runs in which a channel failed for at least ``share`` of its clients, and the main error.
+
+    So many failures at once point to the platform or its adapter, not to a client's credentials.
+    """
+    failed = F.sum("failed")
+    commonest = F.min(F.when(F.isnotnull("error"), F.struct(-F.col("failed"), "error")))
+    return (
+        fetches.groupBy("run_id", "channel", F.when(has_failed(), F.col("error")).alias("error"))
+        .agg(
+            F.min("scheduled_at").alias("scheduled_at"),
+            F.count("*").alias("clients"),
+            F.count_if(has_failed()).alias("failed"),
+        )
+        .groupBy("run_id", "channel")
+        .agg(
+            F.min("scheduled_at").alias("scheduled_at"),
+            F.sum("clients").alias("clients"),
+            failed.alias("failed_clients"),
+            commonest["error"].alias("main_error"),
+        )
+        .filter(F.col("failed_clients") >= F.greatest(F.col("clients") * share, F.lit(min_clients)))
+    )
+
+
 def delay_quantiles(fetches: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Delivery times per platform and week, from sketches with rank error 1/``accuracy``."""
     delay = _delay_seconds()

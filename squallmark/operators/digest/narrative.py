@@ -7,39 +7,22 @@ found in the digest and the same digest always reads the same.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squallmark.functions.wording import COUNT, MONEY, direction, figure, in_words
+
 
 def with_narrative(digests: DataFrame) -> DataFrame:
     """Add ``narrative``: one sentence each on paid results, the largest anomaly and freshness."""
-    sentences = _results(F.col("summary")), _movement(F.col("anomalies")), _freshness(F.col("cards"))
+    summary, anomalies, cards = map(F.col, ("summary", "anomalies", "cards"))
+    sentences = _results(summary), _movement(anomalies), _freshness(cards)
     return digests.withColumn("narrative", F.concat_ws(" ", *sentences))
 
 
-def _in_words(name: Column) -> Column:
-    return F.translate(name, "_", " ")
-
-
-def _direction(change: Column) -> Column:
-    size = F.format_number(F.abs(change) * 100, 1)
-    return (
-        F.when(size == "0.0", "level")
-        .when(change > 0, F.format_string("up %s%%", size))
-        .when(change < 0, F.format_string("down %s%%", size))
-    )
-
-
-def _figure(label: str, value: Column, places: int, change: Column) -> Column:
-    """For example "spend was 1,200.00 (up 4.0%)"; null without a value."""
-    movement = F.concat(F.lit("("), _direction(change), F.lit(")"))
-    figure = F.concat_ws(" ", F.lit(label), F.format_number(value, places), movement)
-    return F.when(value.isNotNull(), figure)
-
-
-def _results(summary: Column) -> Column:
+def _results(bar: Column) -> Column:
     figures = F.concat_ws(
         ", ",
-        _figure("spend was", summary["total_spend"], 2, summary["spend_change"]),
-        _figure("conversions were", summary["total_conversions"], 0, summary["conversions_change"]),
-        _figure("blended CPA was", summary["blended_cpa"], 2, summary["cpa_change"]),
+        figure("spend was", bar["total_spend"], MONEY, bar["spend_change"]),
+        figure("conversions were", bar["total_conversions"], COUNT, bar["conversions_change"]),
+        figure("blended CPA was", bar["blended_cpa"], MONEY, bar["cpa_change"]),
     )
     return F.when(figures != "", F.format_string("This week %s.", figures)).otherwise(
         "There are no paid results to report this week."
@@ -47,15 +30,17 @@ def _results(summary: Column) -> Column:
 
 
 def _movement(anomalies: Column) -> Column:
-    by_size = F.transform(anomalies, lambda flag: F.struct(-F.abs(flag["rel_change"]), flag.alias("flag")))
+    by_size = F.transform(
+        anomalies, lambda flag: F.struct(-F.abs(flag["rel_change"]), flag.alias("flag"))
+    )
     top = F.array_min(by_size)["flag"]
     return F.when(F.size(anomalies) == 0, "No metric was flagged as unusual.").otherwise(
         F.format_string(
             "The %s flagged move is %s on %s, %s.",
             F.when(F.size(anomalies) == 1, "only").otherwise("largest"),
-            _in_words(top["metric"]),
-            _in_words(top["channel"]),
-            _direction(top["rel_change"]),
+            in_words(top["metric"]),
+            in_words(top["channel"]),
+            direction(top["rel_change"]),
         )
     )
 
@@ -63,5 +48,5 @@ def _movement(anomalies: Column) -> Column:
 def _freshness(cards: Column) -> Column:
     stale = F.array_join(F.filter(cards, lambda card: card["is_stale"])["channel"], " and ")
     return F.when(stale == "", "All channels are up to date.").otherwise(
-        F.format_string("Figures for %s are stale, so read them with care.", _in_words(stale))
+        F.format_string("Figures for %s are stale, so read them with care.", in_words(stale))
     )

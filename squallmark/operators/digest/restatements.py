@@ -1,11 +1,12 @@
 """Questions that only an append-only history can answer: what was shown, and what changed."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from squallmark.functions.numbers import AMOUNT
+from squallmark.functions.numbers import AMOUNT, relative_change
 from squallmark.operators.digest.changes import current_versions
 from squallmark.operators.digest.fields import POINT_KEY, RUN_ORDER, SERIES_KEY, SNAPSHOT_ORDER
 from squallmark.operators.versions import latest
@@ -42,8 +43,9 @@ def point_in_time(snapshots: DataFrame, moment: datetime) -> DataFrame:
 def reruns(runs: DataFrame) -> DataFrame:
     """Each run that repeats a period, paired with the run of that period just before it."""
     previous = F.lag("run_id").over(Window.partitionBy("period_end").orderBy(*RUN_ORDER))
-    pairs = runs.select("period_end", previous.alias("old_run_id"), F.col("run_id").alias("new_run_id"))
-    return pairs.filter(F.isnotnull("old_run_id"))
+    return runs.select(
+        "period_end", previous.alias("old_run_id"), F.col("run_id").alias("new_run_id")
+    ).filter(F.isnotnull("old_run_id"))
 
 
 def run_diff(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -75,3 +77,34 @@ def run_diff(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
         new,
         (new - old).cast(AMOUNT).alias("difference"),
     )
+
+
+def reconcile(
+    snapshots: DataFrame, recounted: DataFrame, tolerance: Decimal = Decimal("0.01")
+) -> DataFrame:
+    """Per series, how the stored values compare with a second count of the same periods.
+
+    ``recounted`` has one ``value`` per series and period, from the feeds or from a manual report.
+    Two values agree if both are null or they differ by at most ``tolerance`` of the stored one.
+    """
+
+    def side(points: DataFrame, name: str) -> DataFrame:
+        return points.select(*POINT_KEY, F.struct("value").alias(name))
+
+    stored, recount = F.col("stored.value"), F.col("recount.value")
+    is_compared = F.isnotnull("stored") & F.isnotnull("recount")
+    agrees = stored.eqNullSafe(recount) | (F.abs(recount - stored) <= F.abs(stored) * tolerance)
+    differs = is_compared & ~agrees.eqNullSafe(True)
+    return (
+        side(current_versions(snapshots), "stored")
+        .join(side(recounted, "recount"), list(POINT_KEY), "full")
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.count_if(is_compared).alias("compared_periods"),
+            F.count_if(differs).alias("discrepancies"),
+            F.count_if(F.isnull("recount")).alias("only_stored"),
+            F.count_if(F.isnull("stored")).alias("only_recounted"),
+            F.max(F.abs(relative_change(recount, stored))).alias("largest_gap"),
+            F.max(F.when(differs, F.col("period_end"))).alias("last_discrepancy"),
+        )
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallmark.functions.numbers import AMOUNT, ratio, varies
-from squallmark.functions.risk import DEFAULT_RISK_MODEL
+from squallmark.functions.risk import DEFAULT_RISK_MODEL, risk_inputs
 from squallmark.operators.campaigns.weather_impact import with_category, with_weather
 from squallmark.operators.digest.fields import CAMPAIGN_KEY, PERIOD_DAYS
 from squallmark.operators.joins import lookup
@@ -51,17 +51,25 @@ def spend_response_curves(campaign_days: DataFrame, min_days: int = 28) -> DataF
 def with_features(days: DataFrame, observations: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` and the risk index to days with a location and a positive spend."""
     weather = map(F.col, ("temp_variance_c", "precipitation_prob", "windspeed_kmh"))
+    components = DEFAULT_RISK_MODEL.components(*risk_inputs())
     # Stored readings are not range-checked, and an impossible one must not blow up a forecast.
-    plausible = [F.when(part.between(0, 1), part) for part in DEFAULT_RISK_MODEL.components(*weather)]
-    features = [value.alias(name) for name, value in zip(FEATURES, (F.ln("spend"), *plausible))]
-    return with_weather(days, observations, "left").select(*days.columns, "campaign_risk_index", *features)
+    plausible = [F.when(part.between(0, 1), part) for part in components]
+    return (
+        with_weather(days, observations, "left")
+        .withColumns(dict(zip(FEATURES, (F.ln("spend"), *plausible), strict=True)))
+        .select(*days.columns, "campaign_risk_index", *FEATURES)
+    )
 
 
-def observed_days(campaign_days: DataFrame, observations: DataFrame, workspaces: DataFrame) -> DataFrame:
+def observed_days(
+    campaign_days: DataFrame, observations: DataFrame, workspaces: DataFrame
+) -> DataFrame:
     """The campaign days that the model can learn from or be tested on, with their features."""
     spent = campaign_days.filter((F.col("spend") > 0) & (F.col("conversions") >= 0))
     days = with_features(with_category(spent, workspaces, "left"), observations)
-    return materialize(days.select(*CAMPAIGN_KEY, "report_date", "category", "conversions", *FEATURES))
+    return materialize(
+        days.select(*CAMPAIGN_KEY, "report_date", "category", "conversions", *FEATURES)
+    )
 
 
 def fit_conversions(days: DataFrame) -> DataFrame:
@@ -123,7 +131,7 @@ def predict_conversions(days: DataFrame, model: DataFrame, how: str = "inner") -
 
 
 def backtest(days: DataFrame, train_through: date, min_training_days: int = 14) -> DataFrame:
-    """Fit on ``observed_days`` through a date and predict the later ones, beside a flat baseline."""
+    """Fit on ``observed_days`` through a date and predict the rest, beside a flat baseline."""
     is_training = F.col("report_date") <= train_through
     model = fit_conversions(days.filter(is_training))
     seasoned = model.filter(F.col("training_days") >= min_training_days)
@@ -155,10 +163,12 @@ def suggest_budgets(
     model = fit_conversions(observed_days(past, observations, workspaces))
     cells = materialize(_outlook(past, observations, model, as_of))
 
-    spend, outlook, elasticity = F.col("spend").cast("double"), F.col("outlook"), F.col("elasticity")
+    spend = F.col("spend").cast("double")
+    outlook, elasticity = F.col("outlook"), F.col("elasticity")
     typical = F.coalesce(F.avg("spend_effect"), F.lit(_PRIOR_EFFECTS["log_spend"]))
     diminishing = F.least(F.greatest(typical, F.lit(0.1)), F.lit(0.9))
-    cells = lookup(cells, cells.groupBy("client_id").agg(diminishing.alias("elasticity")), ["client_id"])
+    elasticities = cells.groupBy("client_id").agg(diminishing.alias("elasticity"))
+    cells = lookup(cells, elasticities, ["client_id"])
     merit = spend * F.pow(outlook / spend, 1 / (1 - elasticity))
 
     month_share = PERIOD_DAYS / calendar.monthrange(as_of.year, as_of.month)[1]
@@ -167,7 +177,7 @@ def suggest_budgets(
         cells.groupBy("client_id")
         .agg(F.sum(spend).alias("all_spend"), F.sum(merit).alias("all_merit"))
         .join(workspaces.select("client_id", monthly), "client_id")
-        .withColumn("budget", F.when(monthly > 0, monthly * month_share).otherwise(F.col("all_spend")))
+        .withColumn("budget", F.coalesce(F.when(monthly > 0, monthly * month_share), "all_spend"))
     )
     unchanged = F.col("budget") * spend / F.col("all_spend")
     best = F.coalesce(F.col("budget") * ratio(merit, "all_merit"), unchanged)

@@ -1,9 +1,14 @@
 """Anomaly thresholds proposed from how much each metric normally moves."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.functions.evaluation import let
+from squallmark.session import materialize
+
+_POOL_KEY = ["client_id", "metric"]
 
 
 def calibrate_thresholds(
@@ -16,7 +21,7 @@ def calibrate_thresholds(
     """
     pools = (
         deltas.filter(~F.col("is_stale") & F.isnotnull("rel_change"))
-        .groupBy("client_id", "metric")
+        .groupBy(*_POOL_KEY)
         .agg(F.sort_array(F.collect_list("rel_change")).alias("changes"))
         .filter(F.size("changes") >= min_observations)
     )
@@ -33,8 +38,7 @@ def calibrate_thresholds(
     # Every trim drops a value, so as many steps as there are values always suffice.
     normal = F.aggregate("changes", _described(F.col("changes"), F.lit(0)), trim)
     return pools.withColumn("normal", normal).select(
-        "client_id",
-        "metric",
+        *_POOL_KEY,
         F.size("changes").cast("bigint").alias("observations"),
         F.size("normal.values").cast("bigint").alias("kept"),
         "normal.rounds",
@@ -65,3 +69,27 @@ def _described(ascending: Column, rounds: Column) -> Column:
         return let(F.when(is_constant, values[0]).otherwise(added / count), around)
 
     return let(ascending, describe)
+
+
+def backtest_thresholds(flags: DataFrame, train_through: date) -> DataFrame:
+    """Propose thresholds from the periods through a date, and try them on the later ones.
+
+    Per client and metric, this sets the alerts that a proposal would have raised beside those of
+    the threshold in force, so that it can be judged before it is adopted.
+    """
+    usable = flags.filter(~F.col("is_stale") & F.isnotnull("rel_change"))
+    changes = materialize(
+        usable.select(*_POOL_KEY, "period_end", "is_stale", "rel_change", "threshold", "is_anomaly")
+    )
+    is_training = F.col("period_end") <= train_through
+    would_flag = F.abs("rel_change") >= F.col("proposed_threshold")
+    return (
+        changes.filter(~is_training)
+        .join(calibrate_thresholds(changes.filter(is_training)), _POOL_KEY)
+        .groupBy(*_POOL_KEY, "threshold", "proposed_threshold")
+        .agg(
+            F.count("*").alias("compared"),
+            F.count_if("is_anomaly").alias("flagged"),
+            F.count_if(would_flag).alias("flagged_as_proposed"),
+        )
+    )

@@ -1,5 +1,6 @@
 """What the weather does to conversion rates, estimated per category of client."""
 
+from datetime import date, timedelta
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -7,14 +8,16 @@ from pyspark.sql import functions as F
 
 from squallmark.errors import NotConverged
 from squallmark.functions.numbers import total
-from squallmark.functions.risk import DEFAULT_RISK_MODEL, HIGH, LOW, MEDIUM, RiskModel
-from squallmark.operators.campaigns.weather_impact import has_conversion_rate
-from squallmark.operators.digest.fields import CAMPAIGN_KEY
+from squallmark.functions.risk import DEFAULT_RISK_MODEL, HIGH, LOW, MEDIUM, RiskModel, risk_inputs
+from squallmark.operators.campaigns.weather_impact import has_conversion_rate, targets
+from squallmark.operators.digest.fields import CAMPAIGN_KEY, PERIOD_DAYS
 from squallmark.operators.joins import lookup
 from squallmark.operators.models.linear import with_solution
+from squallmark.operators.weather.fields import DAY_KEY
 from squallmark.session import materialize
 
 _BANDS = (LOW, MEDIUM, HIGH)
+_WEIGHTS = ("temp_weight", "rain_weight", "wind_weight")
 
 # Coefficients below this are rounding noise around zero.
 _NEGLIGIBLE = 1e-9
@@ -30,7 +33,7 @@ def calibrate_weights(
     solved and the best without a negative coefficient is kept. A category with too few days or no
     effect keeps the weights of ``model``.
     """
-    components = model.components(*map(F.col, ("temp_variance_c", "precipitation_prob", "windspeed_kmh")))
+    components = model.components(*risk_inputs())
     shortfall = 1 - F.col("relative_rate")
     places = range(len(components))
     moments = (
@@ -57,16 +60,15 @@ def calibrate_weights(
     )
     fit = F.col("fit")
     explained = sum(fit[i] * with_shortfall[i] for i in places)
-    best = (
-        candidates.groupBy("category", "campaign_days")
-        .agg(F.max_by(fit, F.when(F.forall(fit, lambda value: value >= 0), explained)).alias("fit"))
+    best = candidates.groupBy("category", "campaign_days").agg(
+        F.max_by(fit, F.when(F.forall(fit, lambda value: value >= 0), explained)).alias("fit")
     )
 
     size = sum(fit[i] for i in places)
     is_fitted = (F.col("campaign_days") >= min_days) & (size > _NEGLIGIBLE)
     weights = [
         F.when(is_fitted, fit[i] / size).otherwise(model.weights[i]).alias(name)
-        for i, name in enumerate(("temp_weight", "rain_weight", "wind_weight"))
+        for i, name in enumerate(_WEIGHTS)
     ]
     return best.select("category", "campaign_days", *weights, is_fitted.alias("is_fitted"))
 
@@ -82,6 +84,41 @@ def _covariances(values: tuple[Column, ...], other: Column) -> Column:
     return F.array(*[mean(value * other) - mean(value) * other_mean for value in values])
 
 
+def client_outlook(
+    workspaces: DataFrame,
+    observations: DataFrame,
+    weights: DataFrame,
+    as_of: date,
+    model: RiskModel = DEFAULT_RISK_MODEL,
+) -> DataFrame:
+    """The week from ``as_of`` at each client's target locations, scored as its category feels it.
+
+    ``weights`` comes from ``calibrate_weights``; a category without any keeps those of ``model``.
+    Days without a forecast are listed with null scores.
+    """
+    last = as_of + timedelta(PERIOD_DAYS - 1)
+    clients = lookup(workspaces, weights, ["category"], "left").fillna(
+        {**dict(zip(_WEIGHTS, model.weights, strict=True)), "is_fitted": False}
+    )
+    days = targets(clients).withColumn(
+        "fetch_date", F.explode(F.sequence(F.lit(as_of), F.lit(last)))
+    )
+    forecasts = observations.filter(F.col("fetch_date").between(as_of, last))
+    return (
+        lookup(days, forecasts, DAY_KEY, "left")
+        .withColumn("client_risk_index", model.index(*risk_inputs(), [*map(F.col, _WEIGHTS)]))
+        .select(
+            "client_id",
+            *DAY_KEY,
+            "campaign_risk_index",
+            "risk_category",
+            "client_risk_index",
+            model.band(F.col("client_risk_index")).alias("client_risk_category"),
+            "is_fitted",
+        )
+    )
+
+
 def risk_band_lift(days: DataFrame, tolerance: float = 1e-6, max_steps: int = 100) -> DataFrame:
     """The factor by which each risk band scales conversion rates, net of who ran in that weather.
 
@@ -175,4 +212,5 @@ def _by_band(categories: DataFrame) -> DataFrame:
         )
         for name in _BANDS
     ]
-    return categories.select("category", F.inline(F.array(*bands))).filter(F.col("campaign_days") > 0)
+    rows = categories.select("category", F.inline(F.array(*bands)))
+    return rows.filter(F.col("campaign_days") > 0)

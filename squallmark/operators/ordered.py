@@ -1,4 +1,4 @@
-"""Running totals, look-backs and ranks over groups that may be too large for one task.
+"""Running totals, neighbours and ranks over groups that may be too large for one task.
 
 A plain window sends a whole group to one task. Here the rows are cut into ordered slices of about
 equal size, windows run inside each slice, and the little that a slice needs to know about the
@@ -20,7 +20,7 @@ from squallmark.session import materialize
 SLICE = "_slice"
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the rows' slices, ascending along ``keys`` and ``order``.
 
     Rows that tie are told apart by the input partition they came from, so even a mass of copies
@@ -69,46 +69,49 @@ def with_running_totals(
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, count: int, name: str
+def sorted_with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, count: int
 ) -> DataFrame:
-    """Add an array with ``value`` of the ``count`` rows before each row, nearest first.
+    """Sort by ``keys`` and ``order``, and add ``next``: the ``value`` of the next ``count`` rows.
 
-    Places before the start of the group hold null. Rows that tie in ``order`` must agree in
-    ``value``, as copies do.
+    Places beyond the end of a key's rows hold null. Rows that tie in ``order`` must agree in
+    ``value``, as copies do. Each slice goes to the partition of its own number, so the window's
+    sort is also the final one.
     """
     sliced = in_slices(rows, keys, order)
     steps = range(1, count + 1)
 
-    tails = top_rows(sliced, [SLICE, *keys], [F.desc(column) for column in order], count)
-    along_tails = Window.partitionBy(*keys).orderBy(SLICE, F.desc("place"))
-    carried = tails.select(
-        *keys,
-        SLICE,
-        F.array(*[F.lag(value, step).over(along_tails) for step in steps]).alias("_carried"),
-        (F.lag(SLICE).over(along_tails) < F.col(SLICE)).alias("_follows_cut"),
+    along_heads = Window.partitionBy(*keys).orderBy(SLICE, "place")
+    beyond_cuts = (
+        top_rows(sliced, [*keys, SLICE], order, count)
+        .withColumn("_beyond", F.array(*[F.lead(value, step).over(along_heads) for step in steps]))
+        .withColumn("_next_slice", F.lead(SLICE).over(along_heads))
+        .filter(F.col("_next_slice") > F.col(SLICE))
+        .select(*keys, SLICE, "_beyond")
     )
-    carried = carried.filter("_follows_cut").drop("_follows_cut")
 
-    inside = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    position = F.row_number().over(inside)
-    previous = [
-        F.when(position > step, F.lag(value, step).over(inside)).otherwise(
-            F.get("_carried", step - position)
+    inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    rows_left = sum(F.lead(F.lit(1), step, 0).over(inside) for step in steps)
+    following = [
+        F.when(rows_left >= step, F.lead(value, step).over(inside)).otherwise(
+            F.get("_beyond", step - 1 - rows_left)
         )
         for step in steps
     ]
     return (
-        sliced.join(F.broadcast(carried), [*keys, SLICE], "left")
-        .withColumn(name, F.array(*previous))
-        .drop("_carried", SLICE)
+        sliced.join(F.broadcast(beyond_cuts), [*keys, SLICE], "left")
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+        .withColumn("next", F.array(*following))
+        .sortWithinPartitions(*keys, SLICE, *order)
+        .drop("_beyond", SLICE)
     )
 
 
 def value_standings(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key and distinct value: how many rows are ``tied`` at it and ``below`` it."""
     counts = rows.groupBy(*keys, *order).agg(F.count("*").alias("tied"))
-    totals = with_running_totals(in_slices(counts, keys, order), keys, order, {"upto": F.col("tied")})
+    sliced = in_slices(counts, keys, order)
+    totals = with_running_totals(sliced, keys, order, {"upto": F.col("tied")})
     return totals.select(*keys, *order, "tied", (F.col("upto") - F.col("tied")).alias("below"))
 
 

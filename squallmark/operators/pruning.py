@@ -1,8 +1,29 @@
-"""Finding out which partitions a batch touches, so that a scan can skip the others."""
+"""Reading only that part of a large table which a batch can concern."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most keys that are ever broadcast. Each travels as an eight-byte hash, whatever its length.
+BROADCAST_KEYS = 1_000_000
 
 
 def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     """The values of a column that has few: days, runs or buckets, but never clients or places."""
     return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+def prefilter(
+    rows: DataFrame, batch: DataFrame, on: Sequence[str], max_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """Shed, ahead of any shuffle, rows that cannot match ``batch`` in the columns ``on``.
+
+    This only saves work for an exact join that must follow. The batch's keys are counted first,
+    and if they are too many to broadcast, all rows are kept.
+    """
+    key_hash = F.xxhash64(*on)
+    wanted = batch.select(key_hash.alias("_wanted")).distinct()
+    if wanted.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallmark.functions.dates import business_date, utc_date
@@ -31,30 +31,40 @@ def latest_observations(readings: DataFrame) -> DataFrame:
 
 
 def merge_days(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """The newest fact row of each day, given one ``stored`` row per day and any ``offered`` rows.
+    """The newer of two fact rows of each day, where either side has at most one.
 
     ``merge_action`` is ``inserted``, ``updated`` or ``kept``. The stored row wins a tie, so
     offering the same rows again changes nothing.
     """
-    values = [name for name in FACT_COLUMNS if name not in DAY_KEY]
+    winner = F.when(F.col("merge_action") == "kept", F.col("stored")).otherwise(F.col("offered"))
+    return _as_merged(_side_by_side(stored, offered, "full"), winner)
+
+
+def newer_days(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Only those rows of ``merge_days`` that are inserted or updated."""
+    paired = _side_by_side(stored, offered, "right")
+    return _as_merged(paired.filter(F.col("merge_action") != "kept"), F.col("offered"))
+
+
+def _side_by_side(stored: DataFrame, offered: DataFrame, how: str) -> DataFrame:
+    values = F.struct(*[name for name in FACT_COLUMNS if name not in DAY_KEY])
 
     def side(days: DataFrame, name: str) -> DataFrame:
         version = F.struct(*VERSION_ORDER).alias(f"{name}_version")
-        return days.select(*DAY_KEY, version, F.struct(*values).alias(name))
+        return days.select(*DAY_KEY, version, values.alias(name))
 
     action = (
-        F.when(F.isnull("stored"), "inserted")
+        F.when(F.isnull("stored_version"), "inserted")
         .when(F.col("offered_version") > F.col("stored_version"), "updated")
         .otherwise("kept")
     )
-    winner = F.when(action == "kept", F.col("stored")).otherwise(F.col("offered"))
-    return (
-        side(stored, "stored")
-        .join(side(latest_days(offered), "offered"), list(DAY_KEY), "full")
-        .select(*DAY_KEY, winner.alias("winner"), action.alias("merge_action"))
-        .select("*", "winner.*")
-        .select(*FACT_COLUMNS, "merge_action")
-    )
+    paired = side(stored, "stored").join(side(offered, "offered"), list(DAY_KEY), how)
+    return paired.withColumn("merge_action", action)
+
+
+def _as_merged(paired: DataFrame, winner: Column) -> DataFrame:
+    unpacked = paired.withColumn("winner", winner).select(*DAY_KEY, "winner.*", "merge_action")
+    return unpacked.select(*FACT_COLUMNS, "merge_action")
 
 
 def gaps(locations: DataFrame, history: DataFrame, first: date, last: date) -> DataFrame:

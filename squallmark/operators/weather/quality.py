@@ -18,7 +18,8 @@ _VIOLATIONS_QUOTED = 5
 
 def require_columns(rows: DataFrame) -> None:
     """Raise ``InvalidRows`` if a column that the checks need is absent."""
-    if absent := [name for name in (*NEVER_NULL, "campaign_risk_index") if name not in rows.columns]:
+    needed = (*NEVER_NULL, "campaign_risk_index")
+    if absent := [name for name in needed if name not in rows.columns]:
         raise InvalidRows(f"The rows lack the columns {absent}.")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.dates import days_before, today, utc_date, week_start
 from squallmark.functions.numbers import percent, rounded_mean, rounded_sum, thousandths
-from squallmark.operators.ordered import with_previous, with_rank
+from squallmark.operators.ordered import sorted_with_next, with_rank
 from squallmark.operators.versions import top_rows
 from squallmark.operators.weather.fields import VERSION_ORDER
 
@@ -114,18 +114,18 @@ def risk_trend(
         "windspeed_kmh",
     ]
     recent = _looking_back(facts, as_of, days).select(*shown, *VERSION_ORDER)
-    order = ["fetch_date", *VERSION_ORDER]
-    rows = with_previous(recent, ["location"], order, INDEX, max(window - 1, 1), "previous")
+    newest_first = [F.desc(name) for name in ("fetch_date", *VERSION_ORDER)]
+    rows = sorted_with_next(recent, ["location"], newest_first, INDEX, max(window - 1, 1))
 
-    frame = [F.col(INDEX), *[F.get("previous", back) for back in range(window - 1)]]
+    older = F.col("next")
+    frame = [F.col(INDEX), *[older[back] for back in range(window - 1)]]
     mean = F.try_divide(
         sum(F.coalesce(thousandths(index), F.lit(0.0)) for index in frame),
         sum(index.isNotNull().cast("int") for index in frame),
     )
     halves_away_from_zero = F.signum(mean) * F.floor(F.abs(mean) + 0.5)
-    change = thousandths(INDEX) - thousandths(F.get("previous", 0))
-    # The version columns let the sort split a busy location's day over several tasks.
-    return rows.orderBy("location", *map(F.desc, order)).select(
+    change = thousandths(INDEX) - thousandths(older[0])
+    return rows.select(
         *shown,
         (halves_away_from_zero / 1000).alias(f"risk_{window}day_rolling_avg"),
         (change / 1000).alias("risk_delta_vs_yesterday"),

@@ -24,6 +24,17 @@ def request_table(locations: DataFrame, past_days: int = 7, zone: str = BUSINESS
     )
 
 
+def backfill_requests(gaps: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """One request per location in ``history.gaps``, from its first missing day to its last."""
+    return gaps.groupBy("location", "latitude", "longitude").agg(
+        F.lit(list(MEASURES)).alias("daily"),
+        F.lit(zone).alias("timezone"),
+        F.min("gap_start").alias("start_date"),
+        F.max("gap_end").alias("end_date"),
+        F.sum(F.datediff("gap_end", "gap_start") + 1).alias("missing_days"),
+    )
+
+
 def is_answered() -> Column:
     """Whether an attempt got a reply that is not an HTTP error; null without any reply."""
     return F.col("status") < FIRST_ERROR_STATUS

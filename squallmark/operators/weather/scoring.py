@@ -8,6 +8,7 @@ from squallmark.functions.numbers import finite
 from squallmark.functions.risk import (
     DEFAULT_RISK_MODEL,
     RiskModel,
+    risk_inputs,
     temperature_midpoint,
     temperature_range,
 )
@@ -22,7 +23,6 @@ def with_finite_measures(days: DataFrame) -> DataFrame:
 def score(days: DataFrame, model: RiskModel = DEFAULT_RISK_MODEL) -> DataFrame:
     """Add the temperature range and midpoint, the risk index and its band. Needs no shuffle."""
     high, low = F.col("max_temp_c"), F.col("min_temp_c")
-    index = model.index(*map(F.col, ("temp_variance_c", "precipitation_prob", "windspeed_kmh")))
     temperatures = {
         "temp_variance_c": temperature_range(high, low),
         "avg_temp_c": temperature_midpoint(high, low),
@@ -30,7 +30,7 @@ def score(days: DataFrame, model: RiskModel = DEFAULT_RISK_MODEL) -> DataFrame:
     return (
         with_finite_measures(days)
         .withColumns(temperatures)
-        .withColumn("campaign_risk_index", once(index))
+        .withColumn("campaign_risk_index", once(model.index(*risk_inputs())))
         .withColumn("risk_category", model.band(F.col("campaign_risk_index")))
     )
 

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squallmark.operators.campaigns import audience, budgets, weather_impact
+from squallmark.operators.campaigns import audience, budgets, reviews, weather_impact
+from squallmark.operators.digest import feeds
 from squallmark.plans.channels import paid_campaign_days
 from squallmark.plans.defaults import CUSTOM_RANGE_START, LAST_FEED_DAY, PACING_START, REPORT_DAY
 from squallmark.plans.metrics import anomaly_flags
@@ -60,6 +61,31 @@ def custom_range_metrics(
     return budgets.range_comparison(paid_campaign_days(spark, folder), first, last)
 
 
+def client_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's months in one row: budget, paid results, weather, web traffic and leads."""
+    inputs = Inputs(spark, folder)
+    return reviews.monthly_report(
+        inputs["workspaces"],
+        weather_impact.with_weather(*_days_and_weather(spark, folder), "left"),
+        feeds.organic_sessions(inputs["web_sessions"]),
+        feeds.current_leads(inputs["crm_lead_changes"]),
+    )
+
+
+def campaign_movers(
+    spark: SparkSession, folder: str, period_end: date = LAST_FEED_DAY
+) -> DataFrame:
+    """The three campaigns behind most of each paid channel's weekly change in conversions."""
+    return reviews.campaign_movers(paid_campaign_days(spark, folder), period_end)
+
+
+def export_settling(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each advertising platform goes on correcting its figures, and by how much."""
+    inputs = Inputs(spark, folder)
+    exports = feeds.paid_exports(inputs["paid_search_feed"], inputs["paid_social_feed"])
+    return reviews.export_settling(exports)
+
+
 def goal_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Web goals per traffic medium under three attribution rules, side by side."""
     return audience.goal_attribution(Inputs(spark, folder)["web_sessions"])

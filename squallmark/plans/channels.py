@@ -44,6 +44,11 @@ def channel_outages(spark: SparkSession, folder: str) -> DataFrame:
     return freshness.outages(_final_fetches(spark, folder))
 
 
+def platform_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs in which a whole platform was down, as opposed to single clients' connections."""
+    return freshness.platform_incidents(_final_fetches(spark, folder))
+
+
 def fetch_delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """About how long each platform takes to deliver, week by week."""
     return freshness.delay_quantiles(_final_fetches(spark, folder))

@@ -1,4 +1,4 @@
-"""The dates that plans report on unless told otherwise. Being fixed, they make results repeatable."""
+"""The dates that plans report on unless told otherwise. Fixed dates make results repeatable."""
 
 from datetime import UTC, date, datetime
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squallmark.jobs.digest import DigestInputs, catch_up, run_digest
-from squallmark.jobs.stores import ClientStore, DigestStore
+from squallmark.jobs.stores import ClientStore, DigestStore, Outbox
 from squallmark.operators.digest import cards, changes, freshness, portfolio, runs
 from squallmark.operators.digest.adapters import Feeds
 from squallmark.operators.digest.fields import DIGEST_KEY, SNAPSHOT_KEY
@@ -31,9 +31,11 @@ def _views(inputs: Inputs, judged: DataFrame, in_runs: Column | None = None) ->
 
 
 def _completed_digests(inputs: Inputs) -> DataFrame:
-    judged = materialize(_judged(inputs))
+    judged = materialize(
+        _judged(inputs).drop("period_end", "abs_change", "threshold", "threshold_source")
+    )
     views = _views(inputs, judged, F.isnotnull("completed_at"))
-    return cards.client_digests(inputs["digest_runs"], views, changes.anomaly_events(judged))
+    return cards.client_digests(inputs["digest_runs"], views, judged.filter("is_anomaly"))
 
 
 def digest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
@@ -85,6 +87,13 @@ def digest_narrative(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(*DIGEST_KEY, "period_end", "narrative")
 
 
+def digest_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The outbox after queuing every completed digest, with its anomaly and channel alerts."""
+    inputs, outbox = Inputs(spark, folder), Outbox(Warehouse.scratch(spark))
+    outbox.queue(_completed_digests(inputs), _fetches(inputs), inputs["workspaces"])
+    return outbox.messages.read()
+
+
 def anomaly_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of what each run flagged, going by the figures known at the time."""
     events = Warehouse.scratch(spark).table(tables.ANOMALY_EVENTS)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from squallmark.operators.digest import alerts, changes, portfolio, restatements, trends
+from squallmark.operators.digest.adapters import Feeds
 from squallmark.plans.defaults import DISPUTED_MOMENT
 from squallmark.sources.inputs import Inputs
 
@@ -30,7 +31,9 @@ def alert_fatigue(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alert_fatigue(anomaly_flags(spark, folder))
 
 
-def point_in_time(spark: SparkSession, folder: str, moment: datetime = DISPUTED_MOMENT) -> DataFrame:
+def point_in_time(
+    spark: SparkSession, folder: str, moment: datetime = DISPUTED_MOMENT
+) -> DataFrame:
     """The values on show at a given moment, and what they have become since."""
     return restatements.point_in_time(_snapshots(spark, folder), moment)
 
@@ -41,6 +44,13 @@ def run_diff(spark: SparkSession, folder: str) -> DataFrame:
     return restatements.run_diff(pairs, _snapshots(spark, folder))
 
 
+def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored metrics differ from what the raw feeds now give for the same periods."""
+    inputs = Inputs(spark, folder)
+    recounted = Feeds.read(inputs).metric_rows(inputs["digest_runs"])
+    return restatements.reconcile(inputs["metric_snapshots"], recounted)
+
+
 def rolling_baseline(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
     """Every metric against its own rolling mean and spread."""
     return trends.rolling_baseline(_snapshots(spark, folder), days)

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squallmark.operators.campaigns.weather_impact import relative_rates, with_category, with_weather
+from squallmark.operators.campaigns import weather_impact
+from squallmark.operators.digest.changes import flag_anomalies
 from squallmark.operators.models import conversions, thresholds, weather_effects
 from squallmark.operators.models.expected_ranges import expected_ranges
 from squallmark.plans.channels import paid_campaign_days
@@ -20,10 +21,18 @@ def _evidence(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, D
 
 
 def threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """An anomaly threshold per client and metric, proposed from its normal week-to-week movement."""
+    """An anomaly threshold per client and metric, proposed from its normal weekly movement."""
     return thresholds.calibrate_thresholds(wow_deltas(spark, folder))
 
 
+def threshold_backtest(
+    spark: SparkSession, folder: str, train_through: date = RANGES_TRAINED_THROUGH
+) -> DataFrame:
+    """The alerts that proposed thresholds would have raised after training, beside the actual."""
+    flags = flag_anomalies(wow_deltas(spark, folder), Inputs(spark, folder)["anomaly_thresholds"])
+    return thresholds.backtest_thresholds(flags, train_through)
+
+
 def learned_anomaly_detector(
     spark: SparkSession, folder: str, train_through: date = RANGES_TRAINED_THROUGH
 ) -> DataFrame:
@@ -34,12 +43,21 @@ def learned_anomaly_detector(
 def risk_band_lift(spark: SparkSession, folder: str) -> DataFrame:
     """How much each risk band changes conversion rates, per category of client."""
     days, observations, workspaces = _evidence(spark, folder)
-    return weather_effects.risk_band_lift(with_weather(with_category(days, workspaces), observations))
+    days = weather_impact.with_category(days, workspaces)
+    return weather_effects.risk_band_lift(weather_impact.with_weather(days, observations))
 
 
 def risk_weight_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """The weights of the risk index that best explain each category's lost conversions."""
-    return weather_effects.calibrate_weights(relative_rates(*_evidence(spark, folder)))
+    rates = weather_impact.relative_rates(*_evidence(spark, folder))
+    return weather_effects.calibrate_weights(rates)
+
+
+def client_risk_outlook(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """The coming week at each client's locations, scored with its category's fitted weights."""
+    _, observations, workspaces = _evidence(spark, folder)
+    weights = risk_weight_calibration(spark, folder)
+    return weather_effects.client_outlook(workspaces, observations, weights, as_of)
 
 
 def spend_response_curves(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the plans compute, stated independently in DuckDB SQL over views of the input tables.
 
-Each file is one SELECT. It may read the files named on its ``-- uses:`` line as if they were tables.
+Each file is one SELECT. It may read the files named on its ``-- uses:`` line as tables.
 """
 
 import re

@@ -1,7 +1,8 @@
 -- uses: anomaly_flags, campaign_weather
 SELECT flags.client_id, flags.channel, metric, period_end, rel_change,
     count(*) FILTER (report_date > period_end - 7) AS exposures,
-    weighted_avg(campaign_risk_index, if(report_date > period_end - 7, spend, NULL)) AS weighted_risk,
+    weighted_avg(campaign_risk_index, if(report_date > period_end - 7, spend, NULL))
+        AS weighted_risk,
     count(*) FILTER (report_date <= period_end - 7) AS prior_exposures,
     weighted_avg(campaign_risk_index, if(report_date <= period_end - 7, spend, NULL))
         AS prior_weighted_risk

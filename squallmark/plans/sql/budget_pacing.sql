@@ -9,7 +9,8 @@ SELECT calendar.client_id, today AS report_date,
     coalesce(sum(spend) FILTER (days.report_date = today), 0)::DECIMAL(24, 6) AS day_spend,
     coalesce(sum(spend), 0)::DECIMAL(24, 6) AS month_spend,
     month_spend / (monthly_budget * day(today) / day(last_day(today))) AS pace,
-    CASE WHEN 10 * month_spend * day(last_day(today)) >= 13 * monthly_budget * day(today) THEN 'over'
+    CASE
+        WHEN 10 * month_spend * day(last_day(today)) >= 13 * monthly_budget * day(today) THEN 'over'
         WHEN 10 * month_spend * day(last_day(today)) <= 7 * monthly_budget * day(today) THEN 'under'
         ELSE 'on_track' END AS pace_status
 FROM calendar

@@ -1,7 +1,8 @@
 -- uses: channel_cards, digest_summary, anomaly_events
 SELECT run_id, client_id, period_end, summary, cards, coalesce(anomalies, []) AS anomalies
 FROM (
-    SELECT run_id, client_id, list(struct_pack(channel, is_stale, metrics) ORDER BY channel) AS cards
+    SELECT run_id, client_id,
+        list(struct_pack(channel, is_stale, metrics) ORDER BY channel) AS cards
     FROM channel_cards GROUP BY ALL
 )
 JOIN digest_runs USING (run_id)

@@ -10,7 +10,8 @@ WITH lists AS (
 )
 SELECT channel, campaign_id, scored_days, [d.report_date FOR d IN worst] AS worst_dates,
     [d.report_date FOR d IN best] AS best_dates,
-    list_sum([d.conversions FOR d IN worst]) / list_sum([d.click_count FOR d IN worst]) AS worst_rate,
+    list_sum([d.conversions FOR d IN worst]) / list_sum([d.click_count FOR d IN worst])
+        AS worst_rate,
     list_sum([d.conversions FOR d IN best]) / list_sum([d.click_count FOR d IN best]) AS best_rate,
     worst_rate < best_rate AS dipped
 FROM lists

@@ -10,7 +10,8 @@ paths AS (
         row_number() OVER (path ORDER BY step.started_at, step.session_id) = 1 AS is_first,
         count(*) OVER path AS steps
     FROM visits AS goal JOIN visits AS step USING (client_id, who)
-    WHERE goal.goals > 0 AND (step.started_at, step.session_id) <= (goal.started_at, goal.session_id)
+    WHERE goal.goals > 0
+        AND (step.started_at, step.session_id) <= (goal.started_at, goal.session_id)
     WINDOW path AS (PARTITION BY goal.session_id)
 )
 SELECT client_id, medium, count(DISTINCT session_id) AS session_count,

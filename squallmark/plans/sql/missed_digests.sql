@@ -5,7 +5,8 @@ WITH served AS (
 ),
 due AS (
     SELECT client_id, unnest(generate_series(
-        min(period_end), (SELECT max(period_end) FROM digest_runs), INTERVAL 1 DAY))::DATE AS period_end
+        min(period_end), (SELECT max(period_end) FROM digest_runs), INTERVAL 1 DAY))::DATE
+        AS period_end
     FROM metric_snapshots SEMI JOIN workspaces USING (client_id)
     GROUP BY client_id
 )

@@ -4,7 +4,8 @@ WITH wanted AS (
     FROM locations
 ),
 missing AS (
-    SELECT *, fetch_date - (row_number() OVER (PARTITION BY location ORDER BY fetch_date))::INT AS gap
+    SELECT *,
+        fetch_date - (row_number() OVER (PARTITION BY location ORDER BY fetch_date))::INT AS gap
     FROM wanted ANTI JOIN weather_readings USING (location, fetch_date)
 )
 SELECT location, fetch_date, latitude, longitude,

@@ -7,7 +7,8 @@ spent AS (
     GROUP BY ALL
 ),
 coming AS (
-    SELECT * FROM latest_observations WHERE fetch_date BETWEEN DATE '2025-06-25' AND DATE '2025-07-01'
+    SELECT * FROM latest_observations
+    WHERE fetch_date BETWEEN DATE '2025-06-25' AND DATE '2025-07-01'
 )
 SELECT client_id, location, count(campaign_risk_index) AS scored_days,
     count(*) FILTER (risk_category = 'HIGH') AS high_days,

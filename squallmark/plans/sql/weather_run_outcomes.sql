@@ -5,7 +5,8 @@ WITH sizes AS (
 runs AS (
     SELECT pipeline_run_id, count(*) AS locations_requested,
         count(*) FILTER (outcome = 'ok') AS locations_fetched,
-        coalesce(list(location ORDER BY location) FILTER (outcome <> 'ok'), []) AS skipped_locations,
+        coalesce(list(location ORDER BY location) FILTER (outcome <> 'ok'), [])
+            AS skipped_locations,
         count(*) FILTER (outcome = 'ok' AND days IS NULL) AS invalid_payloads,
         sum(days)::BIGINT AS days
     FROM deciding_attempts LEFT JOIN sizes USING (pipeline_run_id, location)

@@ -2,60 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squallmark.jobs.weather import WeatherLoader
-from squallmark.operators.weather.scoring import score
 from squallmark.sources import tables
 from squallmark.sources.inputs import Inputs
-from squallmark.sources.warehouse import Warehouse
-from squallmark.streaming import channels, digest, weather
+from squallmark.sources.warehouse import TableSpec, Warehouse
+from squallmark.streaming.catalogue import start_stream
+
+
+def _drained(spark: SparkSession, folder: str, table: TableSpec) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    start_stream(table, Inputs(spark, folder), warehouse).awaitTermination()
+    return warehouse
+
+
+def _current_rows(spark: SparkSession, folder: str, table: TableSpec) -> DataFrame:
+    return _drained(spark, folder, table).keyed_table(table).read()
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after loading the landing log as a stream."""
-    inputs = Inputs(spark, folder)
-    loader = WeatherLoader(Warehouse.scratch(spark), inputs["locations"])
-    weather.ingest(inputs.stream("weather_responses"), loader).awaitTermination()
-    return loader.facts.read()
+    return _drained(spark, folder, tables.DAILY_WEATHER).table(tables.DAILY_WEATHER).read()
 
 
 def stream_latest_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The current risk of every location and day, kept up from the stream of readings."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    weather.current_risk(score(inputs.stream("weather_readings")), warehouse).awaitTermination()
-    return warehouse.keyed_table(tables.CURRENT_RISK).read()
+    return _current_rows(spark, folder, tables.CURRENT_RISK)
 
 
 def stream_weekly_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly risk summary, kept up while forecasts are revised."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    weather.weekly_risk(score(inputs.stream("weather_readings")), warehouse).awaitTermination()
-    return warehouse.keyed_table(tables.WEEKLY_RISK).read()
+    return _current_rows(spark, folder, tables.WEEKLY_RISK)
 
 
 def stream_anomaly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per run and client, kept up from the stream of snapshots."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    snapshots = inputs.stream("metric_snapshots")
-    digest.anomaly_alerts(snapshots, inputs["anomaly_thresholds"], warehouse).awaitTermination()
-    return warehouse.keyed_table(tables.ANOMALY_ALERTS).read()
+    return _current_rows(spark, folder, tables.ANOMALY_ALERTS)
 
 
 def stream_channel_status(spark: SparkSession, folder: str) -> DataFrame:
     """The freshness board, kept up from the stream of fetch attempts."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    digest.channel_status(inputs.stream("channel_fetches"), warehouse).awaitTermination()
-    return warehouse.keyed_table(tables.CHANNEL_STATUS).read()
+    return _current_rows(spark, folder, tables.CHANNEL_STATUS)
 
 
 def stream_web_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding seven-day organic web metrics, kept up from the stream of sessions."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    channels.web_metrics(inputs.stream("web_sessions"), warehouse).awaitTermination()
-    return warehouse.keyed_table(tables.WEB_PERIODS).read()
+    return _current_rows(spark, folder, tables.WEB_PERIODS)
 
 
 def stream_lead_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The current leads, kept up from the CRM's stream of changes."""
-    inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
-    channels.current_leads(inputs.stream("crm_lead_changes"), warehouse).awaitTermination()
-    return warehouse.keyed_table(tables.CURRENT_LEADS).read()
+    return _current_rows(spark, folder, tables.CURRENT_LEADS)

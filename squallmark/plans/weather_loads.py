@@ -128,9 +128,9 @@ def idempotent_append(spark: SparkSession, folder: str, offers: int = 2) -> Data
     inputs = Inputs(spark, folder)
     facts = Warehouse.scratch(spark).table(tables.DAILY_WEATHER)
     facts.append(as_facts(inputs["weather_readings"]))
-    batch = materialize(_acceptable_rows(inputs))
+    judged = materialize(verdicts.judge_requests(inputs["weather_responses"]))
     for _ in range(offers):
-        facts.append_new(batch)
+        facts.append_new(verdicts.fact_rows(judged, inputs["locations"]))
     return facts.read()
 
 
@@ -161,7 +161,7 @@ def ingest_and_rank(spark: SparkSession, folder: str, as_of: date = REPORT_DAY)
     this_week = F.col("fetch_date") >= week_start(F.lit(as_of))
     days = history.merge_days(
         history.latest_observations(inputs["weather_readings"].filter(this_week)),
-        _acceptable_rows(inputs).filter(this_week),
+        history.latest_days(_acceptable_rows(inputs).filter(this_week)),
     )
     counts = [
         F.count("*").alias("day_count"),

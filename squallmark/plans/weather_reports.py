@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squallmark.operators.weather import history, reports
+from squallmark.operators.weather import history, reports, requests
 from squallmark.operators.weather.fields import SCORE_COLUMNS
 from squallmark.operators.weather.scoring import score, with_finite_measures
 from squallmark.plans.defaults import HISTORY_START, REPORT_DAY
@@ -77,6 +77,15 @@ def missing_dates(
     return history.missing_dates(inputs["locations"], inputs["weather_readings"], first, last)
 
 
+def backfill_requests(
+    spark: SparkSession, folder: str, first: date = HISTORY_START, last: date = REPORT_DAY
+) -> DataFrame:
+    """The requests that would fill the history's holes; a complete location needs none."""
+    inputs = Inputs(spark, folder)
+    gaps = history.gaps(inputs["locations"], inputs["weather_readings"], first, last)
+    return requests.backfill_requests(gaps)
+
+
 def duplicate_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each day's stored weather is refreshes, reloads and plain copies."""
     return history.duplicate_load_audit(_readings(spark, folder))

@@ -1,9 +1,13 @@
 """The input folder: one Parquet file or directory per table, read with declared schemas."""
 
+import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "locations": "location string, latitude double, longitude double",
     "weather_responses": """
@@ -41,6 +45,20 @@ SCHEMAS = {
     "anomaly_thresholds": "metric string, client_id bigint, threshold decimal(6,4)",
 }
 
+# The places to watch if no table of locations is given: name, latitude and longitude.
+_DEFAULT_LOCATIONS = [
+    ("Mumbai", 19.0760, 72.8777),
+    ("Delhi", 28.6139, 77.2090),
+    ("Bangalore", 12.9716, 77.5946),
+    ("Chennai", 13.0827, 80.2707),
+    ("Kolkata", 22.5726, 88.3639),
+]
+
+
+def default_locations(spark: SparkSession) -> DataFrame:
+    """Five Indian metros, in the shape of the ``locations`` table."""
+    return spark.createDataFrame(_DEFAULT_LOCATIONS, SCHEMAS["locations"])
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -52,6 +70,16 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def optional(self, name: str) -> DataFrame:
+        """The table, or none of its rows if the folder lacks it, as it may lack any history."""
+        try:
+            return self[name]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("%s has no table %s; taking it as empty", self.folder, name)
+            return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
     def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """The table's files as they land, about ``batch_bytes`` of them per micro-batch."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

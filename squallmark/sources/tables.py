@@ -121,6 +121,14 @@ CLIENT_DIGESTS = TableSpec(
     sort_by=("client_id",),
 )
 
+OUTBOX = TableSpec(
+    name="outbox",
+    description="The chat messages of each digest run, each once, ready to be posted.",
+    columns="run_id string, client_id bigint, kind string, text string",
+    keys=("run_id", "client_id", "kind"),
+    partition_by="run_id",
+)
+
 RUN_LOG = TableSpec(
     name="run_log",
     description="One entry per digest run: timing, channels, counts, errors and status.",
@@ -152,7 +160,7 @@ OPEN_ANOMALIES = TableSpec(
     description="The flagged metrics as things stand; a late prior can change or withdraw one.",
     columns=ANOMALY_EVENTS.columns,
     keys=(*ANOMALY_EVENTS.keys, "period_end"),
-    sort_by=("period_end",),
+    partition_by="run_id",
 )
 
 ANOMALY_ALERTS = TableSpec(
@@ -162,6 +170,7 @@ ANOMALY_ALERTS = TableSpec(
         run_id string, client_id bigint, anomaly_count bigint, rises bigint, falls bigint,
         top_channel string, top_metric string, top_change double""",
     keys=("run_id", "client_id"),
+    partition_by="run_id",
 )
 
 # Channels

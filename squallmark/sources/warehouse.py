@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 
 from squallmark.errors import InvalidRows
 from squallmark.operators.joins import lookup
-from squallmark.operators.pruning import distinct_values
+from squallmark.operators.pruning import distinct_values, prefilter
 from squallmark.operators.versions import latest
-from squallmark.session import scratch_name, shared_folder
+from squallmark.session import materialize, scratch_name, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -98,22 +98,25 @@ class AppendTable:
         return count
 
     def append_new(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Offer:
-        """Append the rows whose key is not stored yet, so that a retry adds nothing twice.
-
-        ``rows`` must have one row per key. It is read twice, so materialize it if it is costly.
-        """
+        """Append the rows, one per key, whose key is not stored yet. A retry adds nothing twice."""
         if self.is_unwritten():
             return Offer(self.append(rows), 0)
-        offered, stored = self._stored_beside(rows)
-        appended = self.append(_without_keys_of(stored, rows, keys or self.spec.keys))
+        rows = materialize(rows)
+        offered, stored = self._partitions_of(rows)
+        if keys is None:
+            keys = self.spec.keys
+            if keys[0] != self.spec.partition_by:
+                # The first key is the run or the record's own id, which few stored rows share.
+                stored = prefilter(stored, rows, keys[:1])
+        appended = self.append(_without_keys_of(stored, rows, keys))
         log.info("Skipped %d rows that %s already holds", offered - appended, self.name)
         return Offer(appended, offered - appended)
 
     def not_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose ``keys`` the table does not hold yet."""
-        return _without_keys_of(self._stored_beside(rows)[1], rows, keys)
+        return _without_keys_of(self._partitions_of(rows)[1], rows, keys)
 
-    def _stored_beside(self, rows: DataFrame) -> tuple[int, DataFrame]:
+    def _partitions_of(self, rows: DataFrame) -> tuple[int, DataFrame]:
         """The size of a batch, and the stored rows of only those partitions that it touches."""
         if not self.spec.partition_by:
             return rows.count(), self.read()
@@ -169,9 +172,9 @@ class KeyedTable:
     """A table with one current row per key.
 
     Parquet files cannot be updated, so each upsert appends its rows under the next revision
-    number and readers take the highest revision of each key. An upsert thus costs as much as the
-    rows that it changes, however large the table. To shed old revisions, upsert ``read()`` into a
-    new table. The partition column, if any, must be one of the keys.
+    number and readers take the highest revision of each key. An upsert thus writes only the rows
+    that it changes, however large the table. To shed old revisions, upsert ``read()`` into a new
+    table. The partition column, if any, must be one of the keys.
     """
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
@@ -179,23 +182,39 @@ class KeyedTable:
         columns = f"{spec.columns}, revision bigint, is_removed boolean"
         self.revisions = AppendTable(warehouse, replace(spec, columns=columns))
         self.columns = self.revisions.columns[:-2]
-        self._last_revision: int | None = None
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the scan."""
-        current = latest(self.revisions.read(), self.spec.keys, ["revision"])
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows that are current now, or those whose key columns meet ``where``.
+
+        Only partitions that hold several revisions need a shuffle to pick the highest.
+        """
+        stored = self.revisions.read() if where is None else self.revisions.read().filter(where)
+        partition = F.col(self.spec.partition_by) if self.spec.partition_by else F.lit("all")
+        spans = stored.groupBy(partition).agg(F.min("revision"), F.max("revision")).collect()
+        current = stored.filter(F.col("revision") <= max((last for *_, last in spans), default=0))
+        if revised := [value for value, first, last in spans if first < last]:
+            settled = current.filter(~partition.isin(revised))
+            current = latest(current.filter(partition.isin(revised)), self.spec.keys, ["revision"])
+            current = current.unionByName(settled)
         return current.filter(~F.col("is_removed")).select(*self.columns)
 
+    def read_within(self, scope: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``scope``: distinct values of some key columns."""
+        partition, touched = self.spec.partition_by, None
+        if partition in scope.columns:
+            touched = F.col(partition).isin(distinct_values(scope, partition))
+        return lookup(self.read(touched), scope, scope.columns, "left_semi")
+
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> int:
         """Make ``rows``, one per key, current; those that meet ``remove_if`` remove their key."""
         is_removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        revision = F.lit(self._next_revision()).cast("bigint")
+        revision = F.lit(self._last_revision() + 1).cast("bigint")
         return self.revisions.append(
             rows.select(*self.columns, revision.alias("revision"), is_removed.alias("is_removed"))
         )
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content for the distinct values of key columns in ``scope``.
+        """Make ``rows`` the whole content within ``scope``, which is as for ``read_within``.
 
         Only differences are written, so replacing rows with themselves adds nothing.
         """
@@ -208,18 +227,10 @@ class KeyedTable:
         changed = old.join(new, keys, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
         return self.upsert(changed.select("*", "new.*"), remove_if=F.col("new").isNull())
 
-    def read_within(self, scope: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``scope``, which has some of the key columns."""
-        rows, partition = self.read(), self.spec.partition_by
-        if partition in scope.columns:
-            rows = rows.filter(F.col(partition).isin(distinct_values(scope, partition)))
-        return lookup(rows, scope, scope.columns, "left_semi")
-
-    def _next_revision(self) -> int:
-        if self._last_revision is None and not self.revisions.is_unwritten():
-            self._last_revision = self.revisions.read().agg(F.max("revision")).first()[0]
-        self._last_revision = (self._last_revision or 0) + 1
-        return self._last_revision
+    def _last_revision(self) -> int:
+        if self.revisions.is_unwritten():
+            return 0
+        return self.revisions.read().agg(F.max("revision")).first()[0] or 0
 
 
 class Warehouse:

@@ -17,7 +17,9 @@ from squallmark.sources.warehouse import Warehouse
 from squallmark.streaming.runner import start
 
 
-def web_metrics(sessions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def web_metrics(
+    sessions: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep organic sessions, bounces and goals per client and sliding seven-day period.
 
     Each session is stored once under its day, where a copy finds it however late it comes. A batch
@@ -39,7 +41,7 @@ def web_metrics(sessions: DataFrame, warehouse: Warehouse, every: str | None = N
         days.upsert(recounted.join(touched_days, list(days.spec.keys), "left_semi"))
 
         reach = timedelta(PERIOD_DAYS - 1)
-        nearby = days.read().filter(F.col("day").between(min(dates) - reach, max(dates) + reach))
+        nearby = days.read(F.col("day").between(min(dates) - reach, max(dates) + reach))
         touched_periods = adapters.into_periods(touched_days)
         totals = (
             lookup(adapters.into_periods(nearby), touched_periods, periods.spec.keys, "left_semi")
@@ -51,7 +53,9 @@ def web_metrics(sessions: DataFrame, warehouse: Warehouse, every: str | None = N
     return start(sessions, update, warehouse.stream_checkpoint(periods.spec.name), every)
 
 
-def current_leads(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def current_leads(
+    changes: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Apply inserts, updates and deletes to the table of current leads.
 
     The state keeps the newest version of a deleted lead too, so an older one cannot revive it.

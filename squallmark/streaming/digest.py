@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from squallmark.operators.digest import alerts, changes, freshness
-from squallmark.operators.digest.fields import CHANNEL_KEY, DIGEST_KEY, PERIOD_DAYS
+from squallmark.operators.digest.fields import CHANNEL_KEY, DIGEST_KEY, FETCH_KEY, PERIOD_DAYS
 from squallmark.operators.joins import lookup
-from squallmark.operators.pruning import distinct_values
+from squallmark.operators.pruning import distinct_values, prefilter
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
@@ -29,17 +29,18 @@ def anomaly_alerts(
     board = warehouse.keyed_table(tables.ANOMALY_ALERTS)
 
     def update(batch: DataFrame) -> None:
-        batch = materialize(batch.distinct())
-        history.append_new(batch)
+        history.append_new(batch.distinct())
 
         weeks = materialize(_weeks_around(batch))
         stored = history.read_partitions(distinct_values(weeks, "period_end"))
         known = lookup(stored, weeks, _CLIENT_PERIOD)
-        judged = materialize(changes.judge_snapshots(known, overrides).filter("is_affected"))
-        affected = weeks.filter("is_affected").select(*_CLIENT_PERIOD)
-        events.replace(affected, changes.anomaly_events(judged))
+        judged = changes.flag_anomalies(changes.known_deltas(known), overrides)
+        affected = materialize(
+            known.filter("is_affected").select(*_CLIENT_PERIOD, "run_id").distinct()
+        )
+        events.replace(affected, changes.anomaly_events(judged.filter("is_affected")))
 
-        digests = judged.select(*DIGEST_KEY).distinct()
+        digests = affected.select(*DIGEST_KEY).distinct()
         board.replace(digests, alerts.anomaly_alerts(events.read_within(digests)))
 
     return start(snapshots, update, warehouse.stream_checkpoint(board.spec.name), every)
@@ -61,17 +62,33 @@ def channel_status(
 ) -> StreamingQuery:
     """Keep the latest state, last success and failure count of every client's channel.
 
-    A retry can overturn any earlier attempt of its run, so attempts are kept, and the channels in a
-    batch are summed up again from theirs.
+    Fetches that are new are simply added to their channel's status. Only where a batch returns to
+    a fetch seen before, as a retry, a copy or a replay after a crash, is the channel summed up
+    again from all its attempts.
     """
     history = warehouse.table(tables.CHANNEL_FETCHES)
     board = warehouse.keyed_table(tables.CHANNEL_STATUS)
 
     def update(batch: DataFrame) -> None:
-        batch = materialize(batch.distinct())
-        history.append_new(batch)
-        channels = batch.select(*CHANNEL_KEY).distinct()
-        known = lookup(history.read(), channels, CHANNEL_KEY, "left_semi")
-        board.upsert(freshness.channel_status(freshness.final_fetches(known)))
+        if board.revisions.is_unwritten():
+            history.append_new(batch.distinct())
+            board.upsert(freshness.channel_status(freshness.final_fetches(history.read())))
+            return
+        fetches = materialize(freshness.final_fetches(batch))
+        stored = history.read_partitions(distinct_values(fetches, "run_id"))
+        revisited = materialize(
+            fetches.join(stored.select(*FETCH_KEY).distinct(), list(FETCH_KEY), "left_semi")
+            .select(*CHANNEL_KEY)
+            .distinct()
+        )
+        history.append_new(batch.distinct())
+
+        counted = fetches.join(revisited, list(CHANNEL_KEY), "left_anti")
+        so_far = board.read_within(counted.select(*CHANNEL_KEY).distinct())
+        if not revisited.isEmpty():
+            theirs = prefilter(history.read(), revisited, CHANNEL_KEY)
+            theirs = lookup(theirs, revisited, CHANNEL_KEY, "left_semi")
+            counted = counted.unionByName(freshness.final_fetches(theirs))
+        board.upsert(freshness.channel_status(counted, so_far))
 
     return start(attempts, update, warehouse.stream_checkpoint(board.spec.name), every)

@@ -41,7 +41,9 @@ def _newest(*values: str, where: Column | None = None) -> Column:
     return F.max(reading if where is None else F.when(where, reading))
 
 
-def current_risk(facts: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def current_risk(
+    facts: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the newest risk of each location and day, and when it was first rated high.
 
     A maximum and a minimum are blind to order and repeats, so the state is one row per day.

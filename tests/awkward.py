@@ -38,7 +38,9 @@ def _body(chance):
     cells = [1, 2.675, " 2.5 ", "1e1", "", "n/a", "1d", "NaN", "1e999", None, True, [3], {"a": 1}]
     dates = ["2025-06-20", "2025-06-21", "2025-06-22", "2025-06-31", "2025-6-2", None, 20250620]
     broken = [
-        lambda: one([None, "", "<html>", "[]", "7", "null", "{}", '{"daily":null}', '{"daily":"{}"}']),
+        lambda: one(
+            [None, "", "<html>", "[]", "7", "null", "{}", '{"daily":null}', '{"daily":"{}"}']
+        ),
         lambda: one(['{"daily":{}}', '{"Daily":{}}', '{"daily":[]}', "{'daily':{}}"]),
         lambda: one([payload()[:-9], payload() + " x", payload() + payload(), f"[{payload()}]"]),
         lambda: payload(3, first, **{field: one([ABSENT, None, [], [1], "[1,2,3]", {"a": 1}])}),
@@ -73,7 +75,9 @@ def _weather(chance):
             "location": place,
             "country": one(["India", "Nepal"]),
             "latitude": one([9.5, None]),
-            "max_temp_c": one([35.0, 34.99, 40.0, 2.675, -0.25, 31.45, 28.125, None, NAN, INFINITY]),
+            "max_temp_c": one(
+                [35.0, 34.99, 40.0, 2.675, -0.25, 31.45, 28.125, None, NAN, INFINITY]
+            ),
             "min_temp_c": one([2.675, 0.0, 24.46, 19.95, 36.0, 21.0, 25.0, None]),
             "precipitation_mm": one([0.05, 0.1, 0.2, 0.0499, 1011.45, None, NAN]),
             "precipitation_prob": None if place == "ｚ" else one([0.0, 35.0, 79.0, 100.0, 120.0]),
@@ -101,14 +105,17 @@ def _feeds(chance):
                 yield june(day), {
                     "campaign_id": campaign,
                     "client_id": CLIENTS[campaign % 5] if chance.random() < 0.95 else one(CLIENTS),
-                    "location": PLACES[campaign % 8] if chance.random() < 0.8 else one([*PLACES, None]),
+                    "location": (
+                        PLACES[campaign % 8] if chance.random() < 0.8 else one([*PLACES, None])
+                    ),
                     "impressions": one([0, 3, 640, None]),
                     "exported_at": at(day + 1 + export),
                 }
 
     def actions():
         kinds = ["link_click", "link_click", "conversion", "conversion", "Conversion", None]
-        made = [{"action_type": one(kinds), "action_count": one([1, 8, 30, None])} for _ in range(6)]
+        counts = [1, 8, 30, None]
+        made = [{"action_type": one(kinds), "action_count": one(counts)} for _ in range(6)]
         return one([made, made, made, made, [*made, None], [], None])
 
     search = [
@@ -121,9 +128,16 @@ def _feeds(chance):
         }
         for day, row in exports()
     ]
-    spends = ["1.5", " 12 ", "7", "9.100000", "30", "-0.000001", "1.1234567", "1e3", "4\n", "", None]
+    spends = ["1.5", " 12 ", "7", "9.100000", "30", "-0.000001"]
+    spends += ["1.1234567", "1e3", "4\n", "", None]
     social = [
-        {**row, "date_start": day, "spend": one(spends), "reach_7d": one([5, None]), "actions": actions()}
+        {
+            **row,
+            "date_start": day,
+            "spend": one(spends),
+            "reach_7d": one([5, None]),
+            "actions": actions(),
+        }
         for day, row in exports()
     ]
     media = ["organic", " Organic ", "ORGANIC", "organic\t", "organİc", "cpc", "É", "  ", "", None]

@@ -7,15 +7,26 @@ import pytest
 from squallmark.sources.warehouse import AppendTable
 
 
-@contextmanager
 def crash_before_writing(spec):
-    """Makes every write to one table fail, and expects the enclosed job to fail with it."""
+    """Expects the enclosed job to fail, as it is made to just before it writes to a table."""
+    return _crash(spec, writes=False)
+
+
+def crash_after_writing(spec):
+    """Expects the enclosed job to fail, as it is made to just after it has written to a table."""
+    return _crash(spec, writes=True)
+
+
+@contextmanager
+def _crash(spec, writes):
     append = AppendTable.append
 
     def failing_append(table, rows):
-        if table.spec.name == spec.name:
-            raise RuntimeError("staged crash")
-        return append(table, rows)
+        if table.spec.name != spec.name:
+            return append(table, rows)
+        if writes:
+            append(table, rows)
+        raise RuntimeError("staged crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
         patch.setattr(AppendTable, "append", failing_append)

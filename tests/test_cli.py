@@ -1,8 +1,27 @@
+"""The commands, from arguments to stored tables. All hosts and replies are made up."""
+
+import json
+import shlex
+from datetime import date, timedelta
+
 import pytest
 
 from squallmark import cli
+from squallmark.functions.dates import business_today
 from squallmark.session import scratch_name
-from tests.building import ABSENT, digest_run, fetch, lead, payload, reading, response, search_day
+from squallmark.sources.http import HttpSource
+from tests.answering import source
+from tests.building import (
+    ABSENT,
+    digest_run,
+    fetch,
+    land,
+    lead,
+    payload,
+    reading,
+    response,
+    search_day,
+)
 
 
 @pytest.fixture
@@ -10,52 +29,116 @@ def command(spark, tmp_path, monkeypatch):
     """Runs a command as a new process would: same folders, but a catalog that knows no tables."""
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
 
-    def call(inputs, *words):
-        output = ["--output", str(tmp_path / "out"), "--namespace", scratch_name()]
-        return cli.main([*words, "--input", inputs.folder, *(output if words[0] != "query" else [])])
+    def call(line, inputs=None):
+        words = shlex.split(line)
+        if inputs:
+            words += ["--input", inputs.folder]
+        if words[0] != "query":
+            words += ["--warehouse", str(tmp_path / "out"), "--namespace", scratch_name()]
+        return cli.main(words)
 
     return call
 
 
 @pytest.fixture
-def rows_in(spark, tmp_path):
-    return lambda table: spark.read.parquet(str(tmp_path / "out" / table)).count()
+def stored(spark, tmp_path):
+    return lambda table: spark.read.parquet(str(tmp_path / "out" / table))
+
+
+@pytest.fixture
+def serve(monkeypatch):
+    """Lets a function answer all requests in place of the network."""
+    fetch_all = HttpSource.fetch
 
+    def use(answer):
+        monkeypatch.setattr(
+            HttpSource, "fetch", lambda _, *table: fetch_all(source(answer, tasks=2), *table)
+        )
 
-def test_a_failed_run_is_reported_and_can_be_mended(command, given, rows_in, caplog):
+    return use
+
+
+def test_a_failed_run_is_reported_and_can_be_mended(command, given, stored, caplog):
     renamed = payload(weathercode=ABSENT, code=[1, 2])
     inputs = given(weather_responses=[response(), response(body=renamed, run="w2")])
-    assert command(inputs, "load-weather", "--table", "facts") == 1
+    assert command("load-weather --table facts", inputs) == 1
     assert "Run w2 ended as validation_failed: Ash: payload missing_fields" in caplog.text
-    assert rows_in("facts") == 2
+    assert stored("facts").count() == 2
+
+    assert command("load-weather --table facts --mode payloads", inputs) == 0
+    assert command("replay --table facts --spelling weathercode=code", inputs) == 0
+    assert stored("facts").count() == 4
+
 
-    assert command(inputs, "load-weather", "--table", "facts", "--mode", "payloads") == 0
-    assert command(inputs, "replay", "--table", "facts", "--spelling", "weathercode=code") == 0
-    assert rows_in("facts") == 4
+def test_loaded_weather_is_reported_on_and_merged(command, given, stored, tmp_path, capsys):
+    assert command("load-weather", given(weather_responses=[response(), response(run="w2")])) == 0
+    report = f"report heat_stress --as-of 2025-06-25 --save {tmp_path}/out"
+    assert command(f"{report}/every") == command(f"{report}/newest --newest-only") == 0
+    assert [stored(name).first().total_days for name in ("every", "newest")] == [4, 2]
+    assert command("report run_audit") == 0
+    assert "WARNING — only 1/5 locations" in capsys.readouterr().out
 
+    assert command("merge-weather --since 2025-06-21") == 0
+    assert stored("current_weather").select("pipeline_run_id").collect() == [("w2",)]
 
-def test_the_digest_and_its_follow_ups(command, given, rows_in):
+
+def test_a_backfill_asks_only_for_days_that_are_not_stored(command, serve, stored):
+    yesterday = business_today() - timedelta(1)
+
+    def service(query):
+        if "past_days" in query:
+            return 200, payload(3, yesterday)
+        first, last = (date.fromisoformat(query[end]) for end in ("start_date", "end_date"))
+        return 200, payload((last - first).days + 1, first)
+
+    serve(service)
+    fetch_weather = "fetch-weather --endpoint https://host.invalid --past-days 3"
+    assert command(fetch_weather) == 0
+    assert stored("daily_weather").count() == 5 * 3
+    for _ in range(2):
+        assert command(f"{fetch_weather} --only-missing") == 0
+        assert stored("daily_weather").count() == 5 * 5
+    assert stored("weather_responses").count() == 5 * 2
+
+
+def test_the_digest_and_its_follow_ups(command, given, stored, capsys):
     inputs = given(
+        workspaces=[{"client_id": 1}],
         digest_runs=[digest_run(18), digest_run(20)],
         channel_fetches=[fetch(20)],
         paid_search_feed=[search_day(19)],
     )
-    assert command(inputs, "digest", "--run", "r99") == 1
-    for name in ("digest", "narrate", "catch-up", "publish"):
-        assert command(inputs, name) == 0
-    assert rows_in("metric_snapshots") == 10
+    assert command("digest --run r99", inputs) == 1
+    for line in ("digest", "catch-up", "publish"):
+        assert command(line, inputs) == 0
+    assert stored("metric_snapshots").count() == stored("client_snapshots").count() == 10
+
+    assert command("narrate") == command("show-digest --run r20 --client 1") == 0
+    assert json.loads(capsys.readouterr().out)["narrative"].startswith("This week spend was 10.00")
+    assert command("show-digest --run r20 --client 2") == 1
+
+
+def test_a_first_morning_needs_nothing_but_its_clients(command, serve, stored, tmp_path):
+    land(tmp_path, "workspaces", [{"client_id": 1, "channels": ["paid_search", "crm"]}])
+    page = json.dumps({"pages": 1, "rows": [search_day(20)]}, default=lambda day: day.isoformat())
+    serve(lambda query: (200, page) if query["feed"] == "ads" else (403, "denied"))
+    platforms = "--platform paid_search=https://host.invalid?feed=ads"
+    platforms += " --platform crm=https://host.invalid?feed=leads"
+    run = f"--run first --input {tmp_path}"
+    assert command(f"fetch-digest {run} --period-end 2025-06-20 {platforms}") == 0
+    assert command(f"queue-messages {run}") == 0
+    assert sorted(stored("outbox").select("kind").collect()) == [("channel_alert",), ("digest",)]
 
 
-def test_a_stream_resumes_from_its_checkpoint(command, given, rows_in):
+def test_a_stream_resumes_from_its_checkpoint(command, given, stored):
     inputs = given(crm_lead_changes=[lead(1, 20)])
-    assert command(inputs, "stream", "leads") == command(inputs, "stream", "leads") == 0
-    assert rows_in("current_leads") == 1
+    assert command("stream current_leads", inputs) == command("stream current_leads", inputs) == 0
+    assert stored("current_leads").count() == 1
 
 
-def test_a_query_takes_parameters_and_saves_its_result(command, given, rows_in, tmp_path):
-    inputs = given(weather_readings=[reading(1), reading(20)])
-    save = ["--save", str(tmp_path / "out" / "summary")]
-    assert command(inputs, "query", "weekly_risk_summary", "--set", "as_of=2025-07-10", *save) == 0
-    assert rows_in("summary") == 1
-    assert command(inputs, "query", "weekly_risk_summary", "--set", "as_of=soon") == 1
-    assert command(inputs, "query", "weekly_risk_summary", "--set", "colour=red") == 1
+def test_a_query_takes_parameters_and_saves_its_result(command, given, stored, tmp_path):
+    inputs, query = given(weather_readings=[reading(1), reading(20)]), "query weekly_risk_summary"
+    assert command(f"{query} --set as_of=2025-07-10 --save {tmp_path}/out/summary", inputs) == 0
+    assert stored("summary").count() == 1
+    assert command(f"{query} --set as_of=soon", inputs) == 1
+    assert command(f"{query} --set colour=red", inputs) == 1

@@ -4,13 +4,27 @@ import pytest
 
 from squallmark.errors import UnknownRun
 from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up, run_digest
-from squallmark.jobs.stores import ClientStore, DigestStore
+from squallmark.jobs.stores import ClientStore, DigestStore, Outbox
+from squallmark.operators.digest import cards, changes
 from squallmark.operators.digest.adapters import Feeds
+from squallmark.operators.digest.freshness import final_fetches
 from squallmark.plans import digests
 from squallmark.session import materialize
 from squallmark.sources import tables
-from tests.building import at, digest_run, fetch, june, land, pick, rows_of, search_day, session, snapshot
-from tests.comparing import physical_plan
+from squallmark.sources.inputs import Inputs
+from tests.building import (
+    at,
+    digest_run,
+    fetch,
+    june,
+    land,
+    pick,
+    rows_of,
+    search_day,
+    session,
+    snapshot,
+)
+from tests.comparing import assert_same_rows, physical_plan
 from tests.crashing import crash_before_writing
 
 WRITTEN = (tables.METRIC_SNAPSHOTS, tables.ANOMALY_EVENTS, tables.CLIENT_DIGESTS, tables.RUN_LOG)
@@ -64,6 +78,53 @@ def test_a_stopped_run_shows_as_incomplete_and_a_restart_finishes_it(morning, wa
     assert stored_rows(warehouse) == [10, 1, 2, 2]
 
 
+def test_each_message_of_a_run_is_queued_once(morning, warehouse):
+    land(morning.folder, "workspaces", [{"client_id": 1, "client_name": " Ash & Co "}])
+    start(morning, warehouse).execute()
+    outbox, fetches = Outbox(warehouse), final_fetches(morning["channel_fetches"])
+    arguments = DigestStore(warehouse).read("r20"), fetches, morning["workspaces"]
+    assert (outbox.queue(*arguments), outbox.queue(*arguments)) == ((3, 0), (0, 3))
+
+    title = "Ash & Co, week ending 2025-06-20"
+    assert {row.kind: row.text.splitlines() for row in outbox.messages.read().collect()} == {
+        "digest": [
+            title,
+            "Total: spend 100.00 (up 100.0%), conversions 1, blended CPA 100.00",
+            "Flagged: paid search spend up 100.0%",
+            "paid search: spend 100 (up 100.0%), cpa 100, conversions 1",
+            "web (stale, fetched 2025-06-14): sessions 8",
+        ],
+        "anomaly_alert": [title, "Unusual movement: paid search spend up 100.0%"],
+        "channel_alert": [title, "Could not be fetched: web (timeout)"],
+    }
+
+
+def test_odd_digests_get_exactly_the_messages_that_they_call_for(spark, awkward_folder):
+    inputs = Inputs(spark, awkward_folder)
+    clients = set(pick(rows_of(inputs["workspaces"]), "client_id"))
+    failures = final_fetches(inputs["channel_fetches"]).filter("state = 'failed'")
+    failed, expected = set(pick(rows_of(failures), "run_id", "client_id")), []
+    for record in rows_of(digests.client_digest(spark, awkward_folder)):
+        key = record["run_id"], record["client_id"]
+        due = {"digest": True, "anomaly_alert": record["anomalies"], "channel_alert": key in failed}
+        expected += [(*key, kind) for kind in due if due[kind] and record["client_id"] in clients]
+    messages = rows_of(digests.digest_messages(spark, awkward_folder))
+    assert expected and sorted(pick(messages, "run_id", "client_id", "kind")) == sorted(expected)
+    assert not any("null" in text for text in pick(messages, "text"))
+
+
+def test_a_run_stores_the_digests_that_the_whole_history_gives(spark, sample_folder, warehouse):
+    inputs = DigestInputs.read(Inputs(spark, sample_folder))
+    run_id = run_digest(inputs, warehouse).first().run_id
+    history = inputs.history.unionByName(warehouse.table(tables.METRIC_SNAPSHOTS).read())
+    judged = changes.judge_snapshots(history, inputs.overrides)
+    views = cards.channel_views(inputs.calendar, inputs.attempts, judged)
+    rebuilt = cards.client_digests(inputs.calendar, views, changes.anomaly_events(judged))
+    expected = rows_of(rebuilt.filter(rebuilt.run_id == run_id))
+    assert expected
+    assert_same_rows(rows_of(DigestStore(warehouse).read().drop("narrative")), expected)
+
+
 def test_a_later_run_compares_with_what_an_earlier_one_stored(morning, warehouse):
     start(morning, warehouse).store_snapshots()
     land(morning.folder, "digest_runs", [digest_run(27, completed=False)])

@@ -6,7 +6,18 @@ from decimal import Decimal
 import pytest
 
 from squallmark.plans import campaigns, channels, digests, metrics
-from tests.building import at, digest_run, fetch, june, lead, pick, rows_of, search_day, session, snapshot
+from tests.building import (
+    at,
+    digest_run,
+    fetch,
+    june,
+    lead,
+    pick,
+    rows_of,
+    search_day,
+    session,
+    snapshot,
+)
 
 
 def test_a_period_has_seven_days_and_its_rates_are_ratios_of_sums(run):
@@ -24,9 +35,14 @@ def test_a_period_has_seven_days_and_its_rates_are_ratios_of_sums(run):
 
 
 def test_sessions_and_leads_fall_on_business_days(run):
-    sessions = [session(1, started_at=at(20, 18.49), bounced=True), session(2, started_at=at(20, 18.5))]
-    leads = [lead(1, 20), lead(1, 24, "won"), lead(2, 20), lead(3, 20), lead(3, 21, is_deleted=True)]
-    tables = {"web_sessions": sessions * 2, "crm_lead_changes": leads, "digest_runs": [digest_run(20)]}
+    late, next_day = at(20, 18.49), at(20, 18.5)
+    sessions = [session(1, started_at=late, bounced=True), session(2, started_at=next_day)]
+    leads = [lead(1, 20), lead(1, 24, "won"), lead(2, 20)]
+    tables = {
+        "web_sessions": sessions * 2,
+        "crm_lead_changes": [*leads, lead(3, 20), lead(3, 21, is_deleted=True)],
+        "digest_runs": [digest_run(20)],
+    }
     web = dict(pick(run(channels.web_period_metrics, **tables), "metric", "value"))
     crm = dict(pick(run(channels.crm_period_metrics, **tables), "metric", "value"))
     assert web == {"sessions": 1, "bounce_rate": 1, "goal_completions": 0}
@@ -40,7 +56,8 @@ def test_the_threshold_is_met_exactly_at_its_boundary(run):
         for client, move in enumerate(moves)
         for day, value in zip((1, 8), move)
     ]
-    flags = pick(run(metrics.anomaly_flags, metric_snapshots=snapshots), "period_end", "client_id", "is_anomaly")
+    result = run(metrics.anomaly_flags, metric_snapshots=snapshots)
+    flags = pick(result, "period_end", "client_id", "is_anomaly")
     assert [flag for day, _, flag in sorted(flags) if day == june(8)] == [move[2] for move in moves]
 
 
@@ -103,9 +120,11 @@ def test_a_flat_series_has_exactly_no_spread_and_no_slope(run):
 
 def test_all_three_attributions_hand_out_the_same_goals(run):
     path = [("cpc", 0), ("social", 2), ("Organic ", 3)]
-    sessions = [session(n, n, medium, visitor=9, goals=goals) for n, (medium, goals) in enumerate(path)]
-    result = run(campaigns.goal_attribution, web_sessions=[*sessions, session(9, medium=None, goals=1)])
-    assert sorted(pick(result, "medium", "first_touch_goals", "last_touch_goals", "even_split_goals")) == [
+    sessions = [session(n, n, medium, 9, goals) for n, (medium, goals) in enumerate(path)]
+    sessions.append(session(9, medium=None, goals=1))
+    result = run(campaigns.goal_attribution, web_sessions=sessions)
+    rules = ("first_touch_goals", "last_touch_goals", "even_split_goals")
+    assert sorted(pick(result, "medium", *rules)) == [
         ("cpc", 5, 0, 2.0),
         ("organic", 0, 3, 1.0),
         ("social", 0, 2, 2.0),
@@ -119,8 +138,12 @@ def test_a_custom_range_must_not_end_before_it_starts(spark, empty_folder):
 
 
 def test_a_narrative_reads_as_three_sentences(run):
-    history = [snapshot(1, 1000), snapshot(8, 1500), *[snapshot(day, 10, "conversions") for day in (1, 8)]]
-    tables = {"digest_runs": [digest_run(8)], "channel_fetches": [fetch(8)], "metric_snapshots": history}
+    conversions = [snapshot(day, 10, "conversions") for day in (1, 8)]
+    tables = {
+        "digest_runs": [digest_run(8)],
+        "channel_fetches": [fetch(8)],
+        "metric_snapshots": [snapshot(1, 1000), snapshot(8, 1500), *conversions],
+    }
     assert pick(run(digests.digest_narrative, **tables), "narrative") == [
         "This week spend was 1,500.00 (up 50.0%), conversions were 10 (level), blended CPA was "
         "150.00 (up 50.0%). The only flagged move is spend on paid search, up 50.0%. "

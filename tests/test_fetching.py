@@ -1,9 +1,7 @@
-"""The HTTP source and the fetch jobs. All hosts and replies are made up; nothing is connected to."""
+"""The HTTP source and the fetch jobs. All hosts, keys and replies are made up for the tests."""
 
 import json
-from functools import partial
 from types import SimpleNamespace
-from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
@@ -12,37 +10,10 @@ from squallmark.jobs.fetch import PLATFORM_RETRIES, ChannelFetch, Platform, fetc
 from squallmark.jobs.weather import WeatherLoader
 from squallmark.operators.weather.requests import request_table
 from squallmark.sources import http
+from tests.answering import source
 from tests.building import at, june, land, payload, pick, rows_of, search_day, snapshot
 
 
-class JumpingClock(http.Clock):
-    def __init__(self):
-        self.time = at(21).timestamp()
-
-    def now(self):
-        return self.time
-
-    def sleep_until(self, moment):
-        self.time = max(self.time, moment)
-
-
-class Answering:
-    """A transport that hands each request's query parameters to a function."""
-
-    def __init__(self, answer):
-        self.answer = answer
-
-    def get(self, request, timeout):
-        return self.answer(dict(parse_qsl(urlsplit(request["url"]).query)))
-
-    def close(self):
-        pass
-
-
-def source(answer, **settings):
-    return http.HttpSource(open_transport=partial(Answering, answer), start_clock=JumpingClock, **settings)
-
-
 def play(script, requests=1, **settings):
     replies = iter(script)
 
@@ -98,7 +69,8 @@ def test_a_connection_is_reused_until_it_fails(monkeypatch):
 
     monkeypatch.setattr(http, "HTTPSConnection", Connection)
     once = http.HttpSource(http.RetryPolicy(max_attempts=1))
-    attempts = once.attempts({"url": f"https://host.invalid/v1?{query}"} for query in ("a", "slow", "b"))
+    queries = ("a", "slow", "b")
+    attempts = once.attempts({"url": f"https://host.invalid/v1?{query}"} for query in queries)
     assert pick(attempts, "body", "error") == [("25 °C", None), (None, "timeout"), ("25 °C", None)]
     assert opened == [("host.invalid", 10, ["/v1?a", "/v1?slow"]), ("host.invalid", 10, ["/v1?b"])]
 
@@ -106,15 +78,17 @@ def test_a_connection_is_reused_until_it_fails(monkeypatch):
 def weather_service(query):
     assert (query["timezone"], query["past_days"], query["key"]) == ("Asia/Kolkata", "7", "made-up")
     assert len(query["daily"].split(",")) == 6
-    return {"1.5": (200, payload()), "2.5": (503, "busy")}.get(query.get("latitude"), (400, "where?"))
+    replies = {"1.5": (200, payload()), "2.5": (503, "busy")}
+    return replies.get(query.get("latitude"), (400, "where?"))
 
 
 def test_weather_is_fetched_once_and_loaded_without_the_failed_places(given, warehouse):
     places = {"Ash": 1.5, "Elm": 2.5, "Yew": None}
-    inputs = given(locations=[{"location": name, "latitude": north} for name, north in places.items()])
+    inputs = given(locations=[{"location": name, "latitude": places[name]} for name in places])
 
     def fetch_with(answer):
-        requests, endpoint = request_table(inputs["locations"]), "https://host.invalid/v1?key=made-up"
+        requests = request_table(inputs["locations"])
+        endpoint = "https://host.invalid/v1?key=made-up"
         return fetch_weather(requests, endpoint, source(answer, tasks=2), warehouse, "w1")
 
     fetch_with(weather_service)
@@ -131,7 +105,7 @@ def test_weather_is_fetched_once_and_loaded_without_the_failed_places(given, war
 
 
 def search_platform(query):
-    """Three pages per client, each with a stray row. Client 2 loses a page and client 3 them all."""
+    """Three pages per client, each with a stray row. Client 2 loses one page and client 3 all."""
     assert (query["first_day"], query["last_day"]) == ("2025-06-14", "2025-06-20")
     client, page = int(query["client_id"]), int(query["page"])
     if client == 3 or (client, page) == (2, 2):

@@ -68,7 +68,8 @@ def test_sums_and_means_equal_decimal_arithmetic_under_any_partitioning(spark, x
 
 def test_a_ratio_just_under_a_half_is_not_rounded_twice(spark, x):
     just_under = numbers.rounded_ratio(F.lit(Decimal("500000")), x, 6)
-    assert evaluate(spark, just_under, [10**12 + 1, 10**12, 0], pa.int64()) == [0, Decimal("1e-6"), None]
+    divisors = [10**12 + 1, 10**12, 0]
+    assert evaluate(spark, just_under, divisors, pa.int64()) == [0, Decimal("1e-6"), None]
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from squallmark.operators import ordered
 from squallmark.operators.joins import lookup
+from squallmark.operators.pruning import prefilter
 from squallmark.operators.versions import latest
 from squallmark.plans import sql
 from squallmark.plans.catalogue import PLANS
@@ -21,7 +22,8 @@ def steps(spark):
     """Rows of which most share one key, and the same rows as sorted Python groups."""
     chance = random.Random(3)
     rows = [(chance.choice("abhhhhhhhz"), step, chance.randint(-5, 5)) for step in range(400)]
-    frame = spark.createDataFrame(chance.sample(rows, len(rows)), "key string, step int, amount int")
+    shuffled = chance.sample(rows, len(rows))
+    frame = spark.createDataFrame(shuffled, "key string, step int, amount int")
     return frame, [list(group) for _, group in groupby(sorted(rows), key=lambda row: row[0])]
 
 
@@ -40,12 +42,13 @@ def test_running_totals_cross_slices(steps, backwards):
     assert dict(totals.select("step", "sum").collect()) == expected
 
 
-def test_look_back_reaches_over_slices_shorter_than_itself(spark):
+def test_neighbours_are_found_across_slices_shorter_than_their_reach(spark):
     values = [3, None, 1, 4, None, 5, 9, 2, 6]
-    frame = spark.createDataFrame([("h", *row) for row in enumerate(values)], "key string, i int, v int")
-    result = ordered.with_previous(frame, ["key"], ["i"], "v", 3, "before").orderBy("i").collect()
-    padded = [None] * 3 + values
-    assert [row.before for row in result] == [padded[i : i + 3][::-1] for i in range(len(values))]
+    rows = [("h", *row) for row in enumerate(values)]
+    frame = spark.createDataFrame(rows[::-1], "key string, i int, v int")
+    result = ordered.sorted_with_next(frame, ["key"], ["i"], "v", 3).collect()
+    padded = values[1:] + [None] * 3
+    assert [row.next for row in result] == [padded[i : i + 3] for i in range(len(values))]
 
 
 def test_a_mass_of_copies_is_cut_too(spark):
@@ -76,18 +79,34 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, configure)
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS v")
-    table = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).agg(F.max("id").alias("top"))
+    key = F.col("id") % 500
+    hot_key = F.when(F.col("id") % 3 == 0, 0).otherwise(key)
+    rows = spark.range(90_000).select(hot_key.alias("key"), F.expr("md5(string(id)) AS v"))
+    table = spark.range(1000).groupBy(key.alias("key")).agg(F.max("id").alias("top"))
     result = lookup(rows, table, ["key"]).groupBy("key").agg(F.count("top"), F.max("v"))
     assert sum(row[1] for row in result.collect()) == 90_000
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_batch_is_broadcast_only_if_it_has_few_enough_keys(spark):
+    rows, batch = spark.range(100), spark.range(3).union(spark.range(3))
+    assert prefilter(rows, batch, ["id"], max_keys=3).count() == 3
+    assert prefilter(rows, batch, ["id"], max_keys=2) is rows
+
+
+def test_the_trend_stays_sorted_across_slices(spark, awkward_folder):
+    trend = PLANS["risk_trend"](spark, awkward_folder).collect()
+    order = [(row.location, -row.fetch_date.toordinal()) for row in trend]
+    assert len(order) > 100 and order == sorted(order)
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same type"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
-@pytest.mark.parametrize("name", ["risk_trend", "risk_ranking", "goal_attribution", "peer_benchmarks"])
+@pytest.mark.parametrize(
+    "name", ["risk_trend", "risk_ranking", "goal_attribution", "peer_benchmarks"]
+)
 def test_plans_do_not_change_when_their_groups_are_cut(spark, awkward_folder, name):
     assert_matches_sql(PLANS[name](spark, awkward_folder), awkward_folder, sql.statement(name))

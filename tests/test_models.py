@@ -2,12 +2,14 @@
 
 import statistics
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from squallmark.errors import NotConverged
+from squallmark.operators.digest.fields import POINT_KEY
 from squallmark.operators.models import conversions, thresholds, weather_effects
 from squallmark.operators.models.expected_ranges import expected_ranges
 from squallmark.plans import channels, metrics, models, sql, weather_reports
@@ -57,8 +59,24 @@ def test_threshold_calibration(spark, folder):
 def test_trimming_goes_on_until_only_equal_values_are_left(spark):
     changes = [0.1] * 30 + [10.0**power for power in range(1, 41)]
     rows = [(1, "spend", False, change) for change in changes]
-    deltas = spark.createDataFrame(rows, "client_id int, metric string, is_stale boolean, rel_change double")
-    assert thresholds.calibrate_thresholds(deltas).collect() == [(1, "spend", 70, 30, 40, 0.1, 0, 0)]
+    columns = "client_id int, metric string, is_stale boolean, rel_change double"
+    result = thresholds.calibrate_thresholds(spark.createDataFrame(rows, columns))
+    assert result.collect() == [(1, "spend", 70, 30, 40, 0.1, 0, 0)]
+
+
+def test_a_backtest_counts_later_alerts_under_thresholds_from_earlier_periods(spark, folder):
+    expected = {}
+    deltas = table(folder, "wow_deltas", "NOT is_stale AND rel_change IS NOT NULL")
+    flags = table(folder, "anomaly_flags", "true")[[*POINT_KEY, "is_anomaly"]]
+    for key, pool in deltas.merge(flags).groupby(["client_id", "metric"]):
+        is_training = pool.period_end.astype(str) <= "2025-06-18"
+        earlier, later = pool[is_training], pool[~is_training]
+        if len(earlier) >= 28 and len(later) > 0:
+            proposal = trimmed(earlier.rel_change.tolist())["proposed_threshold"]
+            would_flag = later.rel_change.abs() >= proposal
+            expected[key] = (len(later), later.is_anomaly.sum(), would_flag.sum())
+    result = models.threshold_backtest(spark, folder, june(18)).collect()
+    assert expected and {row[:2]: row[-3:] for row in result} == expected
 
 
 def test_band_lifts_equal_those_of_proportional_fitting(spark, folder):
@@ -66,13 +84,16 @@ def test_band_lifts_equal_those_of_proportional_fitting(spark, folder):
     expected = {}
     for category, days in table(folder, "campaign_weather", usable).groupby("category"):
         cells = days.groupby(["channel", "campaign_id", "risk_category"])
-        clicks, won = (cells[name].sum().unstack().fillna(0) for name in ("click_count", "conversions"))
+        clicks = cells.click_count.sum().unstack().fillna(0)
+        won = cells.conversions.sum().unstack().fillna(0)
         clicks, won = clicks[won.LOW > 0], won[won.LOW > 0]
         bands = list(clicks.columns[clicks.sum() > 0])
-        clicks, won, lift = clicks[bands].to_numpy(float), won[bands].to_numpy(float), np.ones(len(bands))
+        clicks, won = clicks[bands].to_numpy(float), won[bands].to_numpy(float)
+        lift = np.ones(len(bands))
         for _ in range(3000):
             lift = won.sum(axis=0) / (won.sum(axis=1) / (clicks @ lift) @ clicks)
-        expected |= {(category, band): own / lift[bands.index("LOW")] for band, own in zip(bands, lift)}
+        lift /= lift[bands.index("LOW")]
+        expected |= {(category, band): own for band, own in zip(bands, lift)}
     result = models.risk_band_lift(spark, folder).collect()
     assert expected and {row[:2]: row.lift for row in result} == pytest.approx(expected, rel=1e-9)
 
@@ -109,19 +130,25 @@ def test_weights_equal_those_of_coordinate_descent(spark, folder):
     result = {row.category: row for row in models.risk_weight_calibration(spark, folder).collect()}
     assert result.keys() == set(rates.category)
     for category, days in rates.groupby("category"):
-        swing, wind = (days.temp_variance_c / 15).clip(upper=1), (days.windspeed_kmh / 60).clip(upper=1)
+        swing = (days.temp_variance_c / 15).clip(upper=1)
+        wind = (days.windspeed_kmh / 60).clip(upper=1)
         columns = [swing, days.precipitation_prob / 100, wind, 1 - days.relative_rate]
         moments, fit = np.cov(columns, aweights=days.click_count.to_numpy(float)), np.zeros(3)
         for place in [0, 1, 2] * 500:
             slope = moments[place, 3] - moments[place, :3] @ fit
             fit[place] = max(0, fit[place] + slope / moments[place, place])
         is_fitted = len(days) >= 30 and fit.any()
-        assert (result[category].campaign_days, result[category].is_fitted) == (len(days), is_fitted)
-        assert result[category][2:5] == pytest.approx(fit / fit.sum() if is_fitted else (0.3, 0.5, 0.2))
+        row = result[category]
+        assert (row.campaign_days, row.is_fitted) == (len(days), is_fitted)
+        assert row[2:5] == pytest.approx(fit / fit.sum() if is_fitted else (0.3, 0.5, 0.2))
 
 
 def test_weights_fall_back_without_enough_days_or_any_loss(run):
-    converts = {"rain hurts": lambda day: 50 - day, "rain helps": lambda day: day, "steady": lambda day: 7}
+    converts = {
+        "rain hurts": lambda day: 50 - day,
+        "rain helps": lambda day: day,
+        "steady": lambda day: 7,
+    }
     feed = [
         search_day(day, conversions=count(day), campaign=client, client=client)
         for client, count in enumerate(converts.values())
@@ -132,7 +159,10 @@ def test_weights_fall_back_without_enough_days_or_any_loss(run):
         models.risk_weight_calibration,
         paid_search_feed=feed,
         weather_readings=[reading(day, day / 100, windspeed_kmh=7.0) for day in range(30)],
-        workspaces=[{"client_id": n, "category": name} for n, name in enumerate([*converts, "young"])],
+        workspaces=[
+            {"client_id": client, "category": category}
+            for client, category in enumerate([*converts, "young"])
+        ],
     )
     assert sorted(pick(result, "category", "rain_weight", "is_fitted")) == [
         ("rain helps", 0.5, False),
@@ -142,6 +172,29 @@ def test_weights_fall_back_without_enough_days_or_any_loss(run):
     ]
 
 
+def test_the_outlook_scores_every_target_day_with_its_own_weights(spark, folder):
+    calibration = models.risk_weight_calibration(spark, folder).collect()
+    fitted = {row.category: row[2:5] for row in calibration}
+    days = rows_of(weather_reports.latest_observations(spark, folder))
+    weather = {(day["location"], day["fetch_date"]): day for day in days}
+
+    def index(day, weights):
+        if day is None or day["campaign_risk_index"] is None:
+            return None
+        swing, wind = min(day["temp_variance_c"] / 15, 1), min(day["windspeed_kmh"] / 60, 1)
+        rain = day["precipitation_prob"] / 100
+        return round(swing * weights[0] + rain * weights[1] + wind * weights[2], 3)
+
+    expected = {}
+    for client in Inputs(spark, folder)["workspaces"].collect():
+        weights = fitted.get(client.category, (0.3, 0.5, 0.2))
+        for key in product(set(client.target_locations or []) - {None}, map(june, range(25, 32))):
+            expected[client.client_id, *key] = index(weather.get(key), weights)
+    result = models.client_risk_outlook(spark, folder).collect()
+    assert len(result) == len(expected) > 0
+    assert {row[:3]: row.client_risk_index for row in result} == expected
+
+
 def test_response_curves_of_exact_and_degenerate_campaigns(run):
     feed = [search_day(day, day**2, click_count=3 * day) for day in range(1, 29)]
     feed += [search_day(day, day, campaign=2) for day in range(1, 29)]
@@ -164,12 +217,14 @@ def test_the_forecast_covers_odd_rows_and_never_sees_held_out_results(spark, awk
     weather = weather_reports.latest_observations(spark, awkward_folder)
 
     def forecast(campaign_days):
-        observed = conversions.observed_days(campaign_days, weather, Inputs(spark, awkward_folder)["workspaces"])
+        workspaces = Inputs(spark, awkward_folder)["workspaces"]
+        observed = conversions.observed_days(campaign_days, weather, workspaces)
         return rows_of(conversions.backtest(observed, june(10)).drop("actual_conversions"))
 
     honest = forecast(days)
     factor = F.when(F.col("report_date") > june(10), 9).otherwise(1)
-    tampered = days.withColumns({name: F.col(name) * factor for name in ("conversions", "click_count")})
+    results = ("conversions", "click_count")
+    tampered = days.withColumns({name: F.col(name) * factor for name in results})
     assert_same_rows(forecast(tampered), honest)
     assert all(0 <= value < 1000 for value in pick(honest, "predicted_conversions"))
 
@@ -197,7 +252,8 @@ def test_learned_ranges_cover_odd_rows_and_use_only_earlier_periods(spark, awkwa
     result = rows_of(expected_ranges(deltas, june(2)))
     wanted = "NOT is_stale AND value IS NOT NULL AND prior_value <> 0 AND period_end > '2025-06-02'"
     assert len(result) == len(table(awkward_folder, "wow_deltas", wanted))
-    for value, lower, upper, flag in pick(result, "value", "lower_bound", "upper_bound", "is_anomaly"):
+    judged = pick(result, "value", "lower_bound", "upper_bound", "is_anomaly")
+    for value, lower, upper, flag in judged:
         assert -np.inf < lower <= upper < np.inf and flag == (not lower <= float(value) <= upper)
 
     def bounds(rows):

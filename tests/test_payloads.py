@@ -56,7 +56,8 @@ def test_each_body_is_named_for_the_first_rule_that_it_breaks(run):
         ),
     ]
     responses = [response(str(number), case[0]) for number, case in enumerate(cases)]
-    outcomes = dict(pick(run(plans.fetch_outcomes, weather_responses=responses), "location", "outcome"))
+    requests = run(plans.fetch_outcomes, weather_responses=responses)
+    outcomes = dict(pick(requests, "location", "outcome"))
     violations = run(plans.payload_violations, weather_responses=responses)
     details = pick(violations, "rule", "field_names", "expected_length", "actual_length")
     faults = dict(zip(pick(violations, "location"), details))
@@ -76,7 +77,8 @@ def test_a_bad_element_spoils_only_itself(run):
 
 def test_a_number_too_large_for_a_double_counts_as_coerced(run):
     body = payload(2, precipitation_sum=[777, None]).replace("777", "1e999")
-    assert pick(run(plans.batch_profile, weather_responses=[response(body=body)]), "coerced_values") == [1]
+    profile = run(plans.batch_profile, weather_responses=[response(body=body)])
+    assert pick(profile, "coerced_values") == [1]
 
 
 def test_row_rules_count_their_rows(run):
@@ -115,4 +117,5 @@ def test_the_gate_refuses_nulls(facts, column, rule):
 
 def test_a_payload_without_rows_is_a_violation(facts):
     expected = facts.withColumn("location", F.lit("Elm"))
-    assert pick(rows_of(quality.row_violations(facts, expected)), "location", "rule") == [("Elm", "no_rows")]
+    violations = rows_of(quality.row_violations(facts, expected))
+    assert pick(violations, "location", "rule") == [("Elm", "no_rows")]

@@ -64,7 +64,12 @@ def test_unused_columns_are_not_read(spark, sample_folder, name, column):
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("risk_score", 0), ("latest_observations", 1), ("weather_run_outcomes", 2), ("row_violations", 1)],
+    [
+        ("risk_score", 0),
+        ("latest_observations", 1),
+        ("weather_run_outcomes", 2),
+        ("row_violations", 1),
+    ],
 )
 def test_shuffle_counts(spark, sample_folder, name, shuffles):
     assert physical_plan(PLANS[name](spark, sample_folder)).count("- Exchange") == shuffles

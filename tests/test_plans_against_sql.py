@@ -34,12 +34,14 @@ def check(spark, data, folder, name):
 
 @pytest.fixture(scope="module")
 def checks(request, spark, sample_folder, awkward_folder, empty_folder):
-    """Starts all selected cases side by side; on data this small, one alone leaves most cores idle."""
+    """Starts the selected cases side by side; on data this small, one leaves most cores idle."""
     folders = {"sample": sample_folder, "awkward": awkward_folder, "empty": empty_folder}
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["data"], case["name"]): pool.submit(check, spark, folder=folders[case["data"]], **case)
+        (case["data"], case["name"]): pool.submit(
+            check, spark, folder=folders[case["data"]], **case
+        )
         for case in selected
     }
     pool.shutdown(cancel_futures=True)

@@ -29,7 +29,8 @@ def test_risk_quantiles(run):
 def test_delay_quantiles(run):
     chance = random.Random(6)
     log = [
-        fetch(2, client=client, fetched_at=at(3, 2.9 + chance.expovariate(2))) for client in range(30_000)
+        fetch(2, client=client, fetched_at=at(3, 2.9 + chance.expovariate(2)))
+        for client in range(30_000)
     ]
     delays = [(row["fetched_at"] - row["scheduled_at"]).total_seconds() for row in log]
     overturned = [fetch(2, client=-1), fetch(2, "failed", 2, client=-1)]
@@ -42,7 +43,10 @@ def test_delay_quantiles(run):
 
 def test_visitors_count_once_per_period_whatever_the_order_or_repeats(run):
     chance = random.Random(7)
-    crowd = [session(n, chance.randint(1, 7), visitor=chance.randrange(40_000)) for n in range(80_000)]
+    crowd = [
+        session(number, chance.randint(1, 7), visitor=chance.randrange(40_000))
+        for number in range(80_000)
+    ]
     few = [session(-day, day, "cpc", visitor=1, client=2) for day in (1, 2, 8)]
     unknown = [session(-9, 3, client=2), session(-10, 3, client=3)]
     sessions, calendar = crowd + few + unknown, [digest_run(7), digest_run(7, "rerun")]

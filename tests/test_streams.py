@@ -3,61 +3,71 @@
 import pytest
 
 from squallmark.jobs.weather import Quarantine, WeatherLoader
-from squallmark.operators.weather.scoring import score
 from squallmark.plans import sql, streams
 from squallmark.sources import tables
-from squallmark.streaming import channels, digest, weather
+from squallmark.streaming import weather
+from squallmark.streaming.catalogue import STREAMED_TABLES, start_stream
 from tests.awkward import awkward_tables
-from tests.building import at, land, lead, payload, pick, response, rows_of, snapshot
+from tests.building import at, fetch, land, lead, payload, pick, response, rows_of, snapshot
 from tests.comparing import assert_matches_sql
-from tests.crashing import crash_before_writing
+from tests.crashing import crash_after_writing, crash_before_writing
 
-STREAMS = {
-    tables.CURRENT_RISK: ("weather_readings", lambda rows, _, to: weather.current_risk(score(rows), to)),
-    tables.WEEKLY_RISK: ("weather_readings", lambda rows, _, to: weather.weekly_risk(score(rows), to)),
-    tables.ANOMALY_ALERTS: ("metric_snapshots", digest.anomaly_alerts),
-    tables.CHANNEL_STATUS: ("channel_fetches", lambda rows, _, to: digest.channel_status(rows, to)),
-    tables.WEB_PERIODS: ("web_sessions", lambda rows, _, to: channels.web_metrics(rows, to)),
-    tables.CURRENT_LEADS: ("crm_lead_changes", lambda rows, _, to: channels.current_leads(rows, to)),
-}
+KEYED_TABLES = [spec for spec in STREAMED_TABLES if spec != tables.DAILY_WEATHER]
 
 
-@pytest.mark.parametrize("spec", STREAMS, ids=lambda spec: spec.name)
-def test_a_stream_ends_where_a_batch_would(given, warehouse, spec):
-    source, start = STREAMS[spec]
-    data = awkward_tables(seed=11)
-    rows, inputs = data[source], given(anomaly_thresholds=data["anomaly_thresholds"])
+@pytest.fixture
+def feed(warehouse):
+    """Lands rows, lets a table's stream work through them, and returns the table."""
 
-    def drain():
-        start(inputs.stream(source), inputs["anomaly_thresholds"], warehouse).awaitTermination()
+    def land_and_drain(spec, inputs, rows):
+        land(inputs.folder, STREAMED_TABLES[spec], rows)
+        start_stream(spec, inputs, warehouse).awaitTermination()
+        return warehouse.keyed_table(spec).read()
 
-    land(inputs.folder, source, rows[10::2])
-    drain()
-    land(inputs.folder, source, rows[11::2])
+    return land_and_drain
+
+
+@pytest.mark.parametrize("spec", KEYED_TABLES, ids=lambda spec: spec.name)
+def test_a_stream_ends_where_a_batch_would(given, feed, spec):
+    data = awkward_tables(seed=11)
+    rows, inputs = data[STREAMED_TABLES[spec]], given(anomaly_thresholds=data["anomaly_thresholds"])
+    feed(spec, inputs, rows[10::2])
     with crash_before_writing(spec):
-        drain()
-    land(inputs.folder, source, rows[:10])
-    drain()
-    assert_matches_sql(warehouse.keyed_table(spec).read(), inputs.folder, sql.statement(spec.name))
+        feed(spec, inputs, rows[11::2])
+    with crash_after_writing(spec):
+        feed(spec, inputs, rows[:5])
+    assert_matches_sql(feed(spec, inputs, rows[5:10]), inputs.folder, sql.statement(spec.name))
 
 
-def test_a_late_prior_raises_and_then_withdraws_an_alert(given, warehouse):
+def test_a_late_prior_raises_and_then_withdraws_an_alert(given, feed):
     inputs = given()
 
     def alerts_after(row):
-        land(inputs.folder, "metric_snapshots", [row])
-        snapshots = inputs.stream("metric_snapshots")
-        digest.anomaly_alerts(snapshots, inputs["anomaly_thresholds"], warehouse).awaitTermination()
-        return pick(rows_of(warehouse.keyed_table(tables.ANOMALY_ALERTS).read()), "run_id", "top_change")
+        return pick(rows_of(feed(tables.ANOMALY_ALERTS, inputs, [row])), "run_id", "top_change")
 
     assert alerts_after(snapshot(8, 200)) == []
     assert alerts_after(snapshot(1, 100)) == [("r8", 1.0)]
     assert alerts_after(snapshot(1, 190, run_id="rerun", fetched_at=at(3))) == []
 
 
+def test_new_fetches_add_to_a_status_once_and_a_retry_mends_it(given, feed):
+    inputs = given()
+
+    def status_after(*rows):
+        board = rows_of(feed(tables.CHANNEL_STATUS, inputs, list(rows)))
+        return pick(board, "run_id", "state", "last_success_at", "fetch_count", "failed_count")
+
+    assert status_after(fetch(2)) == [("r2", "fresh", at(3, 3.5), 1, 0)]
+    assert status_after(fetch(1), fetch(3, "failed")) == [("r3", "failed", at(3, 3.5), 3, 1)]
+    with crash_after_writing(tables.CHANNEL_STATUS):
+        status_after(fetch(4, "failed"))
+    assert status_after() == [("r4", "failed", at(3, 3.5), 4, 2)]
+    assert status_after(fetch(3, attempt=2)) == [("r4", "failed", at(4, 3.5), 4, 1)]
+
+
 def test_only_a_newer_version_revives_a_lead(given, warehouse):
     inputs, table = given(), warehouse.keyed_table(tables.CURRENT_LEADS)
-    stream = channels.current_leads(inputs.stream("crm_lead_changes"), warehouse, "100 milliseconds")
+    stream = start_stream(table.spec, inputs, warehouse, "100 milliseconds")
 
     def stages_after(row):
         land(inputs.folder, "crm_lead_changes", [row])
@@ -86,7 +96,8 @@ def test_ingest_loads_and_quarantines_each_reply_once(given, warehouse):
     longer = [response("Ash", payload(3), attempt=attempt) for attempt in (4, 5)]
     land(inputs.folder, "weather_responses", [good, bad, *longer])
     drain()
-    assert sorted(day.day for day in pick(rows_of(loader.facts.read()), "fetch_date")) == [20, 21, 22]
+    stored_days = pick(rows_of(loader.facts.read()), "fetch_date")
+    assert sorted(day.day for day in stored_days) == [20, 21, 22]
     assert pick(rows_of(Quarantine(warehouse).letters()), "attempt", "body") == [(1, bad["body"])]
 
 

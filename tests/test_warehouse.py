@@ -35,7 +35,8 @@ def test_a_table_is_created_described_and_partitioned(spark, warehouse):
     table = warehouse.table(NOTES)
     assert spark.catalog.databaseExists(warehouse.namespace)
     assert spark.catalog.getTable(table.name).description == NOTES.description
-    assert [each.name for each in spark.catalog.listColumns(table.name) if each.isPartition] == ["day"]
+    columns = spark.catalog.listColumns(table.name)
+    assert [column.name for column in columns if column.isPartition] == ["day"]
     assert table.read().columns == ["day", "name", "note"]
     assert table.is_unwritten() and table.read().isEmpty()
 
@@ -105,6 +106,17 @@ def test_upserts_replace_remove_and_revive_across_handles(warehouse, notes):
     warehouse.keyed_table(NOTES).upsert(notes((2, "a", "back")))
     table.upsert(notes((2, "a", "back again")))
     assert texts(table) == ["back again", "kept", "new"]
+    assert table.revisions.read().select("revision").distinct().count() == 4
+
+
+def test_a_read_sees_no_later_upsert_and_shuffles_only_revised_partitions(warehouse, notes):
+    table = warehouse.keyed_table(NOTES)
+    table.upsert(notes((1, "a", "old"), (2, "a", "settled")))
+    before = table.read()
+    table.upsert(notes((1, "a", "new")))
+    assert sorted(row.note for row in before.collect()) == ["old", "settled"]
+    assert texts(table) == ["new", "settled"]
+    assert "Exchange" not in physical_plan(table.read(F.col("day") == june(2)))
 
 
 def test_replace_writes_only_differences_within_its_scope(warehouse, notes):
@@ -118,7 +130,9 @@ def test_replace_writes_only_differences_within_its_scope(warehouse, notes):
 
 def fake_session(master, settings):
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf=settings), chosen
 
 

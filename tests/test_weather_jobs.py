@@ -37,7 +37,8 @@ def loader(inputs, warehouse):
 
 def test_a_run_loads_whole_or_not_at_all(inputs, loader):
     report = loader.load_runs(inputs["weather_responses"])
-    stored = pick(rows_of(loader.facts.read()), "pipeline_run_id", "location", "latitude", "country")
+    facts = rows_of(loader.facts.read())
+    stored = pick(facts, "pipeline_run_id", "location", "latitude", "country")
     assert set(stored) == {("good", "Ash", 19.076, "India"), ("good", "Elm", None, "India")}
     assert report.rows == (4, 0)
     assert sorted(report.failed_runs().collect()) == [
@@ -56,7 +57,8 @@ def test_a_lenient_load_sets_bad_payloads_aside_once(inputs, loader):
     with crash_before_writing(tables.DAILY_WEATHER):
         loader.load_payloads(inputs["weather_responses"])
     assert loader.load_payloads(inputs["weather_responses"]) == (6, 0)
-    assert sorted(pick(rows_of(Quarantine(loader.warehouse).letters()), "stage", "rule", "body")) == [
+    letters = rows_of(Quarantine(loader.warehouse).letters())
+    assert sorted(pick(letters, "stage", "rule", "body")) == [
         ("fetch", "unreadable", "<html>"),
         ("payload", "missing_fields", RENAMED),
     ]
@@ -83,7 +85,8 @@ def test_a_replay_loads_what_the_new_spelling_mends(given, warehouse):
     ]
     assert loader.replay().filter("recovered").isEmpty()
     assert Quarantine(warehouse).open_letters().count() == 3
-    assert pick(rows_of(loader.facts.read()), "pipeline_run_id", "ingested_at") == [("w1", at(22))] * 3
+    facts = rows_of(loader.facts.read())
+    assert pick(facts, "pipeline_run_id", "ingested_at") == [("w1", at(22))] * 3
 
 
 def test_the_first_load_of_a_day_wins(given, warehouse):
@@ -97,7 +100,8 @@ def test_the_first_load_of_a_day_wins(given, warehouse):
     loader = WeatherLoader(warehouse, inputs["locations"])
     loader.facts.append(as_facts(inputs["weather_readings"]))
     added = rows_of(loader.load_new_days(inputs["weather_responses"]))
-    assert dict(pick(added, "fetch_date", "pipeline_run_id")) == {june(20): "sooner", june(22): "later"}
+    winners = dict(pick(added, "fetch_date", "pipeline_run_id"))
+    assert winners == {june(20): "sooner", june(22): "later"}
     assert loader.load_new_days(inputs["weather_responses"]).isEmpty()
     assert loader.facts.read().count() == 3
 
@@ -117,7 +121,8 @@ def test_a_late_batch_never_overwrites_newer_weather(given, warehouse):
     with crash_before_writing(tables.CURRENT_WEATHER):
         merge_current_weather(current, offered)
     changes = rows_of(merge_current_weather(current, offered))
-    assert dict(pick(changes, "fetch_date", "merge_action")) == {june(3): "updated", june(5): "inserted"}
+    actions = dict(pick(changes, "fetch_date", "merge_action"))
+    assert actions == {june(3): "updated", june(5): "inserted"}
     assert merge_current_weather(current, offered).isEmpty()
     final = rows_of(current.read().orderBy("fetch_date"))
     assert pick(final, "campaign_risk_index") == [0.1, 0.1, None, 0.1, 0.9]

@@ -20,7 +20,8 @@ def may(day):
 def eight_days(spark, tmp_path_factory):
     """One place from Wednesday 20 May 2026, with scores rising from 0.240 to 0.613."""
     responses = [response(body=payload(8, may(20)))]
-    inputs = Inputs(spark, write_folder(tmp_path_factory.mktemp("may"), weather_responses=responses))
+    folder = write_folder(tmp_path_factory.mktemp("may"), weather_responses=responses)
+    inputs = Inputs(spark, folder)
     judged = verdicts.judge_requests(inputs["weather_responses"])
     return materialize(verdicts.fact_rows(judged, inputs["locations"]))
 
@@ -62,7 +63,8 @@ def test_worked_audit(eight_days):
 
 
 def test_report_parameters(eight_days):
-    assert reports.risk_trend(eight_days, AS_OF, days=1, window=2).first().risk_2day_rolling_avg == 0.587
+    short_trend = reports.risk_trend(eight_days, AS_OF, days=1, window=2)
+    assert short_trend.first().risk_2day_rolling_avg == 0.587
     assert len(reports.extreme_days(eight_days, AS_OF, count=5).first().top_5_best_days) == 5
     assert reports.heat_stress(eight_days, AS_OF, hot_from_c=41).first().heat_stress_days == 1
     assert reports.run_audit(eight_days, expected_locations=1).first().location_coverage == "OK"
@@ -75,7 +77,8 @@ def test_borderline_scores_are_in_no_weekly_bucket(run):
 
 
 def test_weekly_summary_lists_late_weeks_and_high_scores_first(run):
-    readings = [reading(2, 0.9), reading(24, None, "Elm"), reading(24, 0.1), reading(24, 0.2, "Yew")]
+    readings = [reading(24, None, "Elm"), reading(24, 0.1), reading(24, 0.2, "Yew")]
+    readings.append(reading(2, 0.9))
     result = run(plans.weekly_risk_summary, weather_readings=[*readings, reading(-6)])
     assert pick(result, "avg_risk_score") == [0.2, 0.1, None, 0.9]
 
@@ -84,7 +87,8 @@ def test_ranking_ties_on_exact_means_and_puts_unscored_places_last(run):
     scores = {"a": [0.1, 0.1, 0.7], "b": [0.3], "c": [0.3, 0.3, 0.299], "d": [None], "e": [None]}
     readings = [reading(index=index, location=name) for name in scores for index in scores[name]]
     result = run(plans.risk_ranking, weather_readings=readings)
-    assert pick(result, "location", "avg_risk_this_week", "dominant_risk_category", "risk_rank") == [
+    shown = ("location", "avg_risk_this_week", "dominant_risk_category", "risk_rank")
+    assert pick(result, *shown) == [
         ("a", 0.3, "HIGH", 1),
         ("b", 0.3, "LOW", 1),
         ("c", 0.3, "LOW", 3),
