@@ -114,7 +114,7 @@ class DigestRun:
     def compare_with_prior_week(self) -> DataFrame:
         """The run's stored rows against the newest stored values of the week before."""
         week_before = F.col("period_end") == self.period_end - timedelta(PERIOD_DAYS)
-        priors = self._other_runs().filter(week_before)
+        priors = self._all_snapshots().filter(week_before)
         return _compared(self._own_rows(), priors, self.inputs.overrides)
 
     def store_events(self, judged: DataFrame) -> Offer:
@@ -125,7 +125,8 @@ class DigestRun:
     def store_digests(self, judged: DataFrame) -> int:
         """Store each client's digest. A channel without good data shows its last, marked stale."""
         calendar = self.inputs.calendar
-        snapshots = self._other_runs().unionByName(self._own_rows()).filter(cards.is_shown())
+        other_runs = self._all_snapshots().filter(~self._is_this_run)
+        snapshots = other_runs.unionByName(self._own_rows()).filter(cards.is_shown())
         behind = cards.snapshots_behind(calendar, snapshots, self.run_id)
         shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=behind)
         views = cards.channel_views(calendar, self._fetches, shown, self._is_this_run)
@@ -150,8 +151,8 @@ class DigestRun:
     def _own_rows(self) -> DataFrame:
         return self.snapshots.read_partitions([self.period_end]).filter(self._is_this_run)
 
-    def _other_runs(self) -> DataFrame:
-        return self.inputs.history.unionByName(self.snapshots.read()).filter(~self._is_this_run)
+    def _all_snapshots(self) -> DataFrame:
+        return self.inputs.history.unionByName(self.snapshots.read())
 
 
 def _compared(rows: DataFrame, priors: DataFrame, overrides: DataFrame) -> DataFrame:

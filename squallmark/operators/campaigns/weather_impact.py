@@ -23,15 +23,14 @@ FACTORS = (
     "precipitation_mm",
     "windspeed_kmh",
 )
+WEATHER_COLUMNS = ("location", "fetch_date", *FACTORS, "risk_category")
 
 
 def with_weather(
     campaign_days: DataFrame, observations: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Add the weather factors and risk band of each row's location and ``report_date``."""
-    weather = observations.select(
-        "location", F.col("fetch_date").alias("report_date"), *FACTORS, "risk_category"
-    )
+    weather = observations.select(*WEATHER_COLUMNS).withColumnRenamed("fetch_date", "report_date")
     return lookup(campaign_days, weather, ["location", "report_date"], how)
 
 

@@ -156,17 +156,20 @@ class Feeds:
     def for_periods_ending(self, first: date, last: date) -> "Feeds":
         """Only what those periods need, by filters that reach the scans.
 
-        Leads stay whole, because a later version may move a lead to another day.
+        A later version may move a lead to another day, so lead changes are kept from the first
+        that places any lead in those periods.
         """
         start = first - timedelta(PERIOD_DAYS - 1)
         zone = ZoneInfo(BUSINESS_ZONE)
         opens = datetime.combine(start, time.min, zone)
         closes = datetime.combine(last, time.max, zone)
+        placed = self.lead_changes.filter(F.col("created_at").between(opens, closes))
+        first_change = placed.agg(F.min("updated_at")).scalar()
         return Feeds(
             self.search.filter(F.col("report_date").between(start, last)),
             self.social.filter(F.col("date_start").between(start, last)),
             self.sessions.filter(F.col("started_at").between(opens, closes)),
-            self.lead_changes,
+            self.lead_changes.filter(F.col("updated_at") >= first_change),
         )
 
     def metric_rows(self, periods: DataFrame) -> DataFrame:

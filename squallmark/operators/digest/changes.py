@@ -38,7 +38,8 @@ EVENT_COLUMNS = (
 
 def current_versions(snapshots: DataFrame) -> DataFrame:
     """The newest snapshot of each series and period, even if it is stale or null."""
-    return latest(snapshots, POINT_KEY, SNAPSHOT_ORDER)
+    # Snapshots arrive period by period, so this key order leaves the least to sort.
+    return latest(snapshots, ["period_end", *SERIES_KEY], SNAPSHOT_ORDER)
 
 
 def days_back(nearest: int, farthest: int) -> WindowSpec:

@@ -125,7 +125,9 @@ def recent_runs_panel(
 
 def alignment_audit(runs: DataFrame, fetches: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The fetches on which the connectors' log and the snapshot store disagree."""
-    stored = snapshots.groupBy(*FETCH_KEY).agg(F.count_distinct("metric").alias("snapshot_rows"))
+    # A fetch has a handful of metrics; their set takes one shuffle and a distinct count two.
+    metrics = F.size(F.collect_set("metric")).cast("bigint")
+    stored = snapshots.groupBy(*FETCH_KEY).agg(metrics.alias("snapshot_rows"))
     is_stored = F.col("snapshot_rows") > 0
     problem = (
         F.when(F.isnull("state"), "not_logged")

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.numbers import AMOUNT, ratio, varies
 from squallmark.functions.risk import DEFAULT_RISK_MODEL, risk_inputs
-from squallmark.operators.campaigns.weather_impact import with_category, with_weather
+from squallmark.operators.campaigns.weather_impact import (
+    WEATHER_COLUMNS,
+    with_category,
+    with_weather,
+)
 from squallmark.operators.digest.fields import CAMPAIGN_KEY, PERIOD_DAYS
 from squallmark.operators.joins import lookup
 from squallmark.operators.models.linear import with_solution
@@ -158,7 +162,7 @@ def suggest_budgets(
     equalise the return on the last unit spent, but it can lie far from anything observed, so only
     ``movable_share`` of the budget follows it and the rest keeps last week's mix.
     """
-    observations = materialize(observations)
+    observations = materialize(observations.select(*WEATHER_COLUMNS))
     past = campaign_days.filter(F.col("report_date") < as_of)
     model = fit_conversions(observed_days(past, observations, workspaces))
     cells = materialize(_outlook(past, observations, model, as_of))

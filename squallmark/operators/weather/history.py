@@ -104,22 +104,36 @@ def missing_dates(locations: DataFrame, history: DataFrame, first: date, last: d
 
 
 def duplicate_load_audit(history: DataFrame) -> DataFrame:
-    """Split each day's stored rows into first loads, refreshes, same-day reloads and copies."""
-    versions = history.groupBy(
-        *DAY_KEY, "pipeline_run_id", utc_date("ingested_at").alias("load_day")
-    ).agg(F.count("*").alias("rows"))
-    places = versions.groupBy(*DAY_KEY).agg(
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("versions"),
-        F.count_distinct("load_day").alias("load_days"),
+    """Split each day's stored rows into first loads, refreshes, same-day reloads and copies.
+
+    The days of a run's location lie together and are shuffled as one set. Sets here hold dates,
+    so the calendar bounds them.
+    """
+    load_day = utc_date("ingested_at").alias("load_day")
+    days = (
+        history.groupBy("pipeline_run_id", "location", load_day)
+        .agg(F.collect_set("fetch_date").alias("dates"))
+        .withColumn("fetch_date", F.explode("dates"))
+        .groupBy(*DAY_KEY)
+        .agg(F.count("*").alias("versions"), F.size(F.collect_set("load_day")).alias("load_days"))
+        .groupBy("fetch_date")
+        .agg(
+            F.count("*").alias("location_count"),
+            F.sum("versions").alias("versions"),
+            F.sum("load_days").alias("load_days"),
+            F.max("versions").alias("max_versions"),
+        )
     )
-    return places.groupBy("fetch_date").agg(
-        F.sum("rows").alias("stored_rows"),
-        F.count("*").alias("location_count"),
-        (F.sum("rows") - F.sum("versions")).alias("exact_copies"),
-        (F.sum("versions") - F.sum("load_days")).alias("same_day_reloads"),
-        (F.sum("load_days") - F.count("*")).alias("refreshes"),
-        F.max("versions").alias("max_versions"),
+    sizes = history.groupBy("fetch_date").agg(F.count("*").alias("stored_rows"))
+    versions, load_days = F.col("versions"), F.col("load_days")
+    return sizes.join(days, "fetch_date").select(
+        "fetch_date",
+        "stored_rows",
+        "location_count",
+        (F.col("stored_rows") - versions).alias("exact_copies"),
+        (versions - load_days).alias("same_day_reloads"),
+        (load_days - F.col("location_count")).alias("refreshes"),
+        "max_versions",
     )
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from squallmark.operators.digest.adapters import Feeds
 from squallmark.plans import campaigns, channels, digests, metrics
 from tests.building import (
     at,
@@ -49,6 +50,16 @@ def test_sessions_and_leads_fall_on_business_days(run):
     assert crm == {"new_leads": 2, "mql_rate": Decimal("0.5"), "pipeline_value": 0}
 
 
+def test_reading_only_one_week_still_sees_what_became_of_its_leads(given):
+    moved_out = [lead(1, 20), lead(1, 30, created_at=at(2))]
+    moved_in = [lead(2, 2, created_at=at(2)), lead(2, 25, "won")]
+    inputs = given(crm_lead_changes=moved_out + moved_in, digest_runs=[digest_run(20)])
+    week = Feeds.read(inputs).for_periods_ending(june(20), june(20))
+    assert week.lead_changes.count() == 3
+    values = dict(pick(rows_of(week.metric_rows(inputs["digest_runs"])), "metric", "value"))
+    assert (values["new_leads"], values["mql_rate"]) == (1, 1)
+
+
 def test_the_threshold_is_met_exactly_at_its_boundary(run):
     moves = [(7, 9.1, True), (100, 70, True), (100, 129.99, False), (0, 5, False), (None, 5, False)]
     snapshots = [
