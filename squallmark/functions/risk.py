@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.numbers import round_binary
 
-HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
+LOW, MEDIUM, HIGH = BANDS = ("LOW", "MEDIUM", "HIGH")
 
 
 def risk_inputs() -> tuple[Column, Column, Column]:

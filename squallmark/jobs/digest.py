@@ -127,7 +127,7 @@ class DigestRun:
         calendar = self.inputs.calendar
         other_runs = self._all_snapshots().filter(~self._is_this_run)
         snapshots = other_runs.unionByName(self._own_rows()).filter(cards.is_shown())
-        behind = cards.snapshots_behind(calendar, snapshots, self.run_id)
+        behind = cards.snapshots_behind(calendar, self._fetches, snapshots, self.run_id)
         shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=behind)
         views = cards.channel_views(calendar, self._fetches, shown, self._is_this_run)
         digests = cards.client_digests(calendar, views, changes.anomaly_events(judged))

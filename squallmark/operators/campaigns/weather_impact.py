@@ -185,34 +185,32 @@ def anomaly_weather_context(
 ) -> DataFrame:
     """Beside each flagged move in conversions or CPA, the risk that the spend met in both weeks.
 
-    Spend is totalled per client, channel and day first, so an anomaly meets at most 14 rows.
+    Spend is totalled per client, channel and day first. The anomalies are then filed among those
+    days, and each looks back over its two weeks.
     """
     spend = F.col("spend").cast("double")
     exposure = (
         with_weather(campaign_days.filter(F.col("spend") > 0), observations)
         .filter(F.isnotnull(INDEX))
-        .groupBy(*CHANNEL_KEY, "report_date")
+        .groupBy(*CHANNEL_KEY, F.col("report_date").alias("period_end"))
         .agg(
-            F.count("*").alias("exposures"),
+            F.count("*").alias("campaigns"),
             F.sum(spend).alias("spend"),
             F.sum(spend * F.col(INDEX)).alias("risk_times_spend"),
         )
     )
+    anomalies = flags.filter(F.col("is_anomaly") & F.col("metric").isin("conversions", "cpa"))
+    along_channel = Window.partitionBy(*CHANNEL_KEY).orderBy(F.unix_date("period_end"))
 
-    def week(prefix: str, is_in_week: Column) -> list[Column]:
-        count, weight, weighted = (
-            total(F.when(is_in_week, F.col(name)))
-            for name in ("exposures", "spend", "risk_times_spend")
-        )
-        risk = ratio(weighted, weight)
+    def week(prefix: str, days_back: int) -> list[Column]:
+        days = along_channel.rangeBetween(1 - PERIOD_DAYS - days_back, -days_back)
+        count = F.coalesce(F.sum("campaigns").over(days), F.lit(0))
+        risk = ratio(F.sum("risk_times_spend").over(days), F.sum("spend").over(days))
         return [count.alias(f"{prefix}exposures"), risk.alias(f"{prefix}weighted_risk")]
 
-    is_this_week = F.col("days_back") < PERIOD_DAYS
     return (
-        flags.filter(F.col("is_anomaly") & F.col("metric").isin("conversions", "cpa"))
-        .withColumn("days_back", F.explode(F.lit(list(range(2 * PERIOD_DAYS)))))
-        .withColumn("report_date", F.date_sub("period_end", "days_back"))
-        .join(exposure, [*CHANNEL_KEY, "report_date"], "left")
-        .groupBy(*POINT_KEY, "rel_change")
-        .agg(*week("", is_this_week), *week("prior_", ~is_this_week))
+        anomalies.select(*POINT_KEY, "rel_change")
+        .unionByName(exposure, allowMissingColumns=True)
+        .select(*POINT_KEY, "rel_change", *week("", 0), *week("prior_", PERIOD_DAYS))
+        .filter(F.isnotnull("metric"))
     )

@@ -67,14 +67,17 @@ def shown_values(
     return fetches.join(values, list(_BY_FETCH), "left")
 
 
-def snapshots_behind(runs: DataFrame, snapshots: DataFrame, run_id: str | None) -> DataFrame:
-    """All that one run's digest draws on: its own rows, and each series' last good row before."""
+def snapshots_behind(
+    runs: DataFrame, attempts: DataFrame, snapshots: DataFrame, run_id: str | None
+) -> DataFrame:
+    """All that one run's digest draws on: its own rows, and its channels' last good rows before."""
     is_that_run, order = F.col("run_id") == run_id, F.struct(*RUN_ORDER)
     its_order = runs.filter(is_that_run).select(order).scalar()
     earlier = runs.filter(order < its_order).select(*RUN_ORDER)
-    good = snapshots.filter(~F.col("is_stale")).join(earlier, "run_id")
-    carried = latest(good, SERIES_KEY, RUN_ORDER).drop("started_at")
-    return snapshots.filter(is_that_run).unionByName(carried)
+    good = snapshots.filter(is_shown() & ~F.col("is_stale")).join(earlier, "run_id")
+    channels = attempts.filter(is_that_run).select(*CHANNEL_KEY).distinct()
+    carried = latest(good, SERIES_KEY, RUN_ORDER).join(channels, list(CHANNEL_KEY))
+    return snapshots.filter(is_that_run).unionByName(carried.drop("started_at"))
 
 
 def channel_views(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from squallmark.functions.numbers import AMOUNT, relative_change
 from squallmark.operators.digest.changes import current_versions
 from squallmark.operators.digest.fields import POINT_KEY, RUN_ORDER, SERIES_KEY, SNAPSHOT_ORDER
+from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import latest
 
 
@@ -53,7 +54,8 @@ def run_diff(pairs: DataFrame, snapshots: DataFrame) -> DataFrame:
     sides = pairs.withColumn("run_id", F.explode(F.array("old_run_id", "new_run_id")))
     is_old, is_new = (F.col("run_id") == F.col(side) for side in ("old_run_id", "new_run_id"))
     compared = (
-        snapshots.select("run_id", *SERIES_KEY, "value")
+        snapshots.filter(F.col("run_id").isin(distinct_values(sides, "run_id")))
+        .select("run_id", *SERIES_KEY, "value")
         .join(sides, "run_id")
         .groupBy(*pairs.columns, *SERIES_KEY)
         .agg(

@@ -71,9 +71,7 @@ def observed_days(
     """The campaign days that the model can learn from or be tested on, with their features."""
     spent = campaign_days.filter((F.col("spend") > 0) & (F.col("conversions") >= 0))
     days = with_features(with_category(spent, workspaces, "left"), observations)
-    return materialize(
-        days.select(*CAMPAIGN_KEY, "report_date", "category", "conversions", *FEATURES)
-    )
+    return days.select(*CAMPAIGN_KEY, "report_date", "category", "conversions", *FEATURES)
 
 
 def fit_conversions(days: DataFrame) -> DataFrame:
@@ -81,14 +79,13 @@ def fit_conversions(days: DataFrame) -> DataFrame:
     campaign = Window.partitionBy(*CAMPAIGN_KEY)
     usual = F.avg("conversions").over(campaign)
     outcome = F.ln(F.col("conversions") + 0.5)
-    days = days.withColumns(
-        {
-            "category": F.coalesce(F.max("category").over(campaign), F.lit("")),
-            "averages": F.struct(*[F.avg(name).over(campaign).alias(name) for name in FEATURES]),
-            "outcome": outcome - F.avg(outcome).over(campaign),
-            "weight": usual / (1 + usual / _FULL_WEIGHT),
-        }
-    )
+    of_campaign = {
+        "category": F.coalesce(F.max("category").over(campaign), F.lit("")),
+        "averages": F.struct(*[F.avg(name).over(campaign).alias(name) for name in FEATURES]),
+        "outcome": outcome - F.avg(outcome).over(campaign),
+        "weight": usual / (1 + usual / _FULL_WEIGHT),
+    }
+    days = materialize(days.withColumns(of_campaign))
     return (
         lookup(days, _category_effects(days), ["category"])
         .groupBy(*CAMPAIGN_KEY)
@@ -136,7 +133,7 @@ def predict_conversions(days: DataFrame, model: DataFrame, how: str = "inner") -
 
 def backtest(days: DataFrame, train_through: date, min_training_days: int = 14) -> DataFrame:
     """Fit on ``observed_days`` through a date and predict the rest, beside a flat baseline."""
-    is_training = F.col("report_date") <= train_through
+    days, is_training = materialize(days), F.col("report_date") <= train_through
     model = fit_conversions(days.filter(is_training))
     seasoned = model.filter(F.col("training_days") >= min_training_days)
     return predict_conversions(days.filter(~is_training), seasoned).select(

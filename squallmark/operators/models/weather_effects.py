@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from squallmark.errors import NotConverged
 from squallmark.functions.numbers import total
-from squallmark.functions.risk import DEFAULT_RISK_MODEL, HIGH, LOW, MEDIUM, RiskModel, risk_inputs
+from squallmark.functions.risk import (
+    BANDS,
+    DEFAULT_RISK_MODEL,
+    HIGH,
+    LOW,
+    MEDIUM,
+    RiskModel,
+    risk_inputs,
+)
 from squallmark.operators.campaigns.weather_impact import has_conversion_rate, targets
 from squallmark.operators.digest.fields import CAMPAIGN_KEY, PERIOD_DAYS
 from squallmark.operators.joins import lookup
@@ -16,7 +24,6 @@ from squallmark.operators.models.linear import with_solution
 from squallmark.operators.weather.fields import DAY_KEY
 from squallmark.session import materialize
 
-_BANDS = (LOW, MEDIUM, HIGH)
 _WEIGHTS = ("temp_weight", "rain_weight", "wind_weight")
 
 # Coefficients below this are rounding noise around zero.
@@ -133,7 +140,7 @@ def risk_band_lift(days: DataFrame, tolerance: float = 1e-6, max_steps: int = 10
     cells = {
         f"{what}_{name}": total(F.when(band == name, value))
         for what, value in counts.items()
-        for name in _BANDS
+        for name in BANDS
     }
     campaigns = materialize(
         days.filter(has_conversion_rate())
@@ -172,7 +179,7 @@ def _newton_step(campaigns: DataFrame, totals: list[Column]) -> DataFrame:
     exposure = {name: F.col(f"clicks_{name}") * F.col(name) for name in (MEDIUM, HIGH)}
     whole = F.col(f"clicks_{LOW}") + exposure[MEDIUM] + exposure[HIGH]
     medium, high = exposure[MEDIUM] / whole, exposure[HIGH] / whole
-    won = sum(F.col(f"won_{name}") for name in _BANDS)
+    won = sum(F.col(f"won_{name}") for name in BANDS)
 
     def surplus(name: str, share: Column) -> Column:
         return F.sum(F.col(f"won_{name}") - won * share)
@@ -210,7 +217,7 @@ def _by_band(categories: DataFrame) -> DataFrame:
             F.col(f"won_{name}").alias("conversions"),
             (F.lit(1.0) if name == LOW else F.col(name)).alias("lift"),
         )
-        for name in _BANDS
+        for name in BANDS
     ]
     rows = categories.select("category", F.inline(F.array(*bands)))
     return rows.filter(F.col("campaign_days") > 0)

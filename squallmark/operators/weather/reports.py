@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.dates import days_before, today, utc_date, week_start
 from squallmark.functions.numbers import percent, rounded_mean, rounded_sum, thousandths
+from squallmark.functions.risk import BANDS
 from squallmark.operators.ordered import sorted_with_next, with_rank
 from squallmark.operators.versions import top_rows
 from squallmark.operators.weather.fields import VERSION_ORDER
@@ -77,6 +78,9 @@ def risk_ranking(
 
     The dominant category is that of the worst day. ``also`` adds aggregates of the caller's own.
     """
+    # Aggregating a number, unlike a text, needs no sort.
+    bands = F.lit(list(BANDS))
+    severity = F.array_position(bands, F.col("risk_category")).cast("int")
     locations = (
         facts.filter(F.col("fetch_date") >= week_start(F.lit(as_of or today())))
         .groupBy("location")
@@ -86,7 +90,7 @@ def risk_ranking(
             rounded_mean("precipitation_prob", 1).alias("avg_rain_probability_pct"),
             rounded_sum("precipitation_mm", 1).alias("total_rainfall_mm"),
             rounded_mean("windspeed_kmh", 1).alias("avg_windspeed_kmh"),
-            F.max_by("risk_category", INDEX).alias("dominant_risk_category"),
+            F.get(bands, F.max(severity) - 1).alias("dominant_risk_category"),
             F.avg(thousandths(INDEX)).alias("exact_mean"),
             *also,
         )

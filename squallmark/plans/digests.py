@@ -142,7 +142,8 @@ def portfolio_health(spark: SparkSession, folder: str) -> DataFrame:
     newest = runs.newest_runs(calendar.filter(F.isnotnull("completed_at")), 1).first()
     run_id = newest and newest.run_id
     is_that_run = F.col("run_id").eqNullSafe(run_id)
-    judged = materialize(_judged(inputs, cards.snapshots_behind(calendar, snapshots, run_id)))
+    behind = cards.snapshots_behind(calendar, inputs["channel_fetches"], snapshots, run_id)
+    judged = materialize(_judged(inputs, behind))
     views, events = _views(inputs, judged, is_that_run), changes.anomaly_events(judged)
     return portfolio.portfolio_health(inputs["workspaces"], views, events.filter(is_that_run))
 

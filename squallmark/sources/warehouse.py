@@ -6,6 +6,7 @@ nothing and can simply be run again. Each table expects one writer at a time.
 
 import logging
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -55,7 +56,7 @@ class AppendTable:
         self.spec = spec
         self.name = f"{warehouse.namespace}.{spec.name}"
         self.columns = StructType.fromDDL(spec.columns).fieldNames()
-        self._create_if_absent(f"{warehouse.folder}/{spec.name}")
+        self._open(f"{warehouse.folder}/{spec.name}")
 
     def read(self) -> DataFrame:
         """All rows as of now, with the columns in their declared order."""
@@ -88,7 +89,7 @@ class AppendTable:
         written = Observation()
         counted = self._in_file_order(self._refusing_nulls(rows), written)
         try:
-            counted.select(*stored_types).write.insertInto(self.name)
+            self._insert(counted.select(*stored_types))
         except PySparkException as error:
             if refusal := re.search(rf"{_NULL_REFUSED} \w+", str(error)):
                 raise InvalidRows(f"The load for {self.name} has a {refusal[0]}.") from error
@@ -143,22 +144,36 @@ class AppendTable:
             return rows.sortWithinPartitions(*partition, *self.spec.sort_by)
         return rows
 
-    def _create_if_absent(self, folder: str) -> None:
-        spec = self.spec
-        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
-        create = f"""
-            CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({spec.columns})
-            USING parquet {partitioning} COMMENT :description"""
+    def _insert(self, rows: DataFrame) -> None:
+        """Write through a staging folder of this write's own.
+
+        In the default one, finished tasks of a job that was killed would be committed as well.
+        """
+        staging = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        insert = f"INSERT INTO IDENTIFIER(:table) WITH ({staging}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(insert, args={"table": self.name}, rows=rows)
+
+    def _open(self, folder: str) -> None:
         try:
-            self._sql(create, description=spec.description)
+            self._create()
         except PySparkException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            if error.getCondition() == "LOCATION_ALREADY_EXISTS":
+                # A catalog without a metastore forgets its tables between sessions.
+                self._create("LOCATION :folder", folder=folder)
+            elif error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
-            # A catalog without a metastore forgets its tables between sessions.
-            self._sql(f"{create} LOCATION :folder", description=spec.description, folder=folder)
-            if spec.partition_by:
+            # A job may also have stopped between storing files and telling the catalog of them.
+            if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
                 self.spark.catalog.recoverPartitions(self.name)
 
+    def _create(self, location: str = "", **arguments: str) -> None:
+        spec = self.spec
+        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        create = f"""
+            CREATE TABLE IDENTIFIER(:table) ({spec.columns})
+            USING parquet {partitioning} COMMENT :description {location}"""
+        self._sql(create, description=spec.description, **arguments)
+
     def _sql(self, statement: str, **arguments: str) -> DataFrame:
         return self.spark.sql(statement, args={"table": self.name, **arguments})
 
@@ -180,7 +195,7 @@ class KeyedTable:
     def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
         self.spec = spec
         columns = f"{spec.columns}, revision bigint, is_removed boolean"
-        self.revisions = AppendTable(warehouse, replace(spec, columns=columns))
+        self.revisions = warehouse.table(replace(spec, columns=columns))
         self.columns = self.revisions.columns[:-2]
 
     def read(self, where: Column | None = None) -> DataFrame:
@@ -240,6 +255,7 @@ class Warehouse:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.namespace = namespace
+        self._opened: dict[TableSpec, AppendTable] = {}
         spark.sql(
             "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace) LOCATION :folder",
             args={"namespace": namespace, "folder": self.folder},
@@ -253,7 +269,9 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> AppendTable:
         """Open an append-only table."""
-        return AppendTable(self, spec)
+        if spec not in self._opened:
+            self._opened[spec] = AppendTable(self, spec)
+        return self._opened[spec]
 
     def keyed_table(self, spec: TableSpec) -> KeyedTable:
         """Open a table with one current row per key."""

@@ -1,6 +1,10 @@
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +96,22 @@ def test_a_retry_adds_only_what_is_missing(warehouse, notes, partition_by):
     assert files < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    ("left_in", "offer"),
+    [("_temporary/0/task_202506250000_0001_m_000000", (1, 0)), (".", (0, 1))],
+    ids=["before its commit", "before telling the catalog"],
+)
+def test_a_retry_doubles_nothing_of_a_killed_write(spark, warehouse, notes, left_in, offer):
+    warehouse.table(NOTES)
+    partition = Path(urlsplit(warehouse.folder).path, NOTES.name, left_in, f"day={june(1)}")
+    partition.mkdir(parents=True)
+    pq.write_table(pa.table({"name": ["a"], "note": ["x"]}), partition / "part-0.parquet")
+
+    table = Warehouse(spark, warehouse.folder, warehouse.namespace).table(NOTES)
+    assert table.append_new(notes((1, "a", "x"))) == offer
+    assert texts(table) == ["x"]
+
+
 def test_a_catalog_that_forgot_a_table_finds_its_files_again(spark, warehouse, notes):
     warehouse.table(NOTES).append(notes((1, "a", "x")))
     reopened = Warehouse(spark, warehouse.folder, scratch_name()).table(NOTES)
