@@ -28,10 +28,10 @@ class DigestStore:
         untold = self.read(run_id).filter(F.isnull("narrative"))
         return self.documents.upsert(to_documents(with_narrative(untold)))
 
-    def read(self, run_id: str | None = None) -> DataFrame:
-        """The digests of one run, or of all, as nested rows."""
+    def read(self, run_id: str | None = None, fields: Sequence[str] = ()) -> DataFrame:
+        """The digests of one run, or of all, as nested rows; by default with all their fields."""
         is_wanted = None if run_id is None else F.col("run_id") == run_id
-        return from_documents(self.documents.read(is_wanted))
+        return from_documents(self.documents.read(is_wanted), fields)
 
     def document(self, run_id: str, client_id: int) -> str | None:
         """One client's document for one run, if there is one."""

@@ -12,7 +12,13 @@ from squallmark.operators.joins import lookup
 from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import earliest
 from squallmark.operators.weather import history, verdicts
-from squallmark.operators.weather.fields import DAY_KEY, FACT_COLUMNS, REQUEST_KEY, RESPONSE_KEY
+from squallmark.operators.weather.fields import (
+    DAY_KEY,
+    FACT_COLUMNS,
+    MEASURES,
+    REQUEST_KEY,
+    RESPONSE_KEY,
+)
 from squallmark.operators.weather.verdicts import DEFAULT_SETTINGS, LOADED, LoadSettings
 from squallmark.session import materialize
 from squallmark.sources import tables
@@ -153,7 +159,8 @@ class WeatherLoader:
 
     def fact_rows_once(self, judged: DataFrame) -> DataFrame:
         """As ``fact_rows``, where several attempts of one request may have been accepted."""
-        return earliest(self.fact_rows(judged), self.facts.spec.keys, ["ingested_at"])
+        order = ["ingested_at", *MEASURES.values()]
+        return earliest(self.fact_rows(judged), self.facts.spec.keys, order)
 
     def _judge(self, responses: DataFrame) -> DataFrame:
         return materialize(verdicts.judge_requests(responses, self.settings))

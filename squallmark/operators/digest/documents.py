@@ -1,7 +1,10 @@
 """Digests as JSON documents, the form in which chat messages and dashboards pick them up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from squallmark.operators.digest.fields import DIGEST_KEY
 
@@ -27,7 +30,11 @@ def to_documents(digests: DataFrame) -> DataFrame:
     return digests.select(*DIGEST_KEY, F.to_json(F.struct("*"), _FORMAT).alias("document"))
 
 
-def from_documents(documents: DataFrame) -> DataFrame:
-    """The digests held by ``documents``; ``narrative`` is null where none has been added."""
-    digest = F.from_json("document", DOCUMENT_SCHEMA, _FORMAT)
-    return documents.select(digest.alias("digest")).select("digest.*")
+def from_documents(documents: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The digests held by ``documents``, or only some ``fields``, which is much faster.
+
+    ``narrative`` is null where none has been added.
+    """
+    schema = StructType.fromDDL(DOCUMENT_SCHEMA)
+    wanted = StructType([schema[name] for name in fields]) if fields else schema
+    return documents.select(F.from_json("document", wanted).alias("digest")).select("digest.*")

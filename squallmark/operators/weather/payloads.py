@@ -1,15 +1,17 @@
 """Reading the service's JSON: checking its shape and flattening its parallel arrays.
 
-Most bodies are flawless, and a typed schema reads those about ten times faster than anything else.
-The rest are parsed again as variants, which tell an absent member from a null one and let one bad
-element spoil only itself.
+Most bodies are flawless, and a typed schema reads those fastest. The rest are parsed again as maps
+of variants, which tell an absent member from a null one and let one bad element spoil only itself.
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squallmark.errors import SquallmarkError
+from squallmark.functions import json_text
 from squallmark.functions.dates import utc_date
 from squallmark.functions.evaluation import once
 from squallmark.functions.numbers import finite, total
@@ -18,19 +20,11 @@ from squallmark.operators.joins import lookup
 from squallmark.operators.weather.fields import MEASURES, REQUIRED_FIELDS, RESPONSE_KEY
 from squallmark.session import materialize
 
-_OBJECT, _ARRAY = "map<string,variant>", "array<variant>"
+_ARRAY = "array<variant>"
 _SERIES = "time array<string>, " + ", ".join(f"{field} array<double>" for field in MEASURES)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = '{"end_of_body":true}'
 
-
-def _framed(body: str) -> Column:
-    """The body as the head of a two-element array.
-
-    Spark's parsers stop after the first value and ignore any text that follows. Finding the end
-    mark in second place proves that there was none.
-    """
-    return F.concat(F.lit("["), body, F.lit(f",{_END_MARK}]"))
+# Pairs of a required field and the member that may stand in for it.
+_Spellings = frozenset[tuple[str, str]]
 
 
 def parse(replies: DataFrame, spellings: Mapping[str, str] | None = None) -> DataFrame:
@@ -46,49 +40,83 @@ def parse(replies: DataFrame, spellings: Mapping[str, str] | None = None) -> Dat
 
     ``spellings`` names, for any required field, a member that stands in where it is absent.
     """
-    is_flawless = F.isnotnull("_flawless")
-    rest = _with_flawless(replies).withColumn("_flawed", F.when(~is_flawless, F.col("body")))
-    return _diagnosed(rest, "_flawed", spellings or {}).select(
-        *replies.columns,
-        (is_flawless | F.col("is_readable")).alias("is_readable"),
-        F.when(~is_flawless, F.col("shape_fault")).alias("shape_fault"),
-        F.coalesce("_flawless", "series").alias("series"),
+    stand_ins = frozenset((spellings or {}).items())
+    is_flawed = F.isnull("_flawless")
+    sorted_out = (
+        replies.withColumn("_frame", json_text.parse_framed("body", f"daily struct<{_SERIES}>"))
+        .withColumn("_flawless", once(_flawless_series()))
+        .withColumn("_flawed", F.when(is_flawed, F.col("body")))
     )
-
-
-def _with_flawless(replies: DataFrame) -> DataFrame:
-    """Add ``_flawless``: the series of a sound body that holds only numbers and nulls."""
-    schema = f"array<struct<daily struct<{_SERIES}>, end_of_body boolean>>"
-    parts = F.col("_parts")
-    daily = F.get(parts, 0)["daily"]
-    days = F.array_size(daily["time"])
-    is_sound = (F.array_size(parts) == 2) & F.get(parts, 1)["end_of_body"] & (days > 0)
-    for field in MEASURES:
-        is_sound &= F.array_size(daily[field]) == days
+    salvaged = F.when(F.isnull("shape_fault"), _salvaged_series(stand_ins))
     return (
-        replies.withColumn("_parts", F.from_json(_framed("body"), schema, _STRICT_JSON))
-        .withColumn("_flawless", once(F.when(is_sound, daily)))
-        .drop("_parts")
+        _with_daily(sorted_out, "_flawed")
+        .withColumn("_layout", _layout(stand_ins))
+        .withColumn("shape_fault", once(F.when(is_flawed, _first_shape_fault())))
+        .select(
+            *replies.columns,
+            (~is_flawed | _is_readable()).alias("is_readable"),
+            "shape_fault",
+            F.coalesce("_flawless", salvaged).alias("series"),
+        )
     )
 
 
 def _with_daily(replies: DataFrame, body: str) -> DataFrame:
-    """Add the members of a body and of its ``daily`` as maps, each null unless an object."""
-    parts = F.col("_parts")
-    is_whole = (F.array_size(parts) == 2) & (F.get(parts, 1).try_cast("string") == _END_MARK)
+    """Add ``_members`` and ``_daily``: the body and its ``daily`` as maps, null unless objects."""
+    parsed = {
+        "_frame": json_text.parse_framed(body),
+        "_daily": json_text.parse_strictly(body, "daily map<string,variant>")["daily"],
+    }
+    daily = F.when(F.isnotnull("_members"), json_text.without_repeats("_daily"))
     return (
-        replies.withColumn("_parts", F.try_parse_json(_framed(body)).try_cast(_ARRAY))
-        .withColumn("_members", F.when(is_whole, F.get(parts, 0).try_cast(_OBJECT)))
-        .withColumn("_daily", once(F.col("_members")["daily"].try_cast(_OBJECT)))
+        replies.withColumns(parsed)
+        .withColumn("_members", json_text.whole_object("_frame"))
+        .withColumn("_daily", once(daily))
     )
 
 
-def _diagnosed(replies: DataFrame, body: str, spellings: Mapping[str, str]) -> DataFrame:
-    """Add the three columns of ``parse`` the slow way, which copes with any text."""
-    members, daily = F.col("_members"), F.col("_daily")
+# The expressions below are large, and cached so that a stream does not rebuild them for each batch.
+
+
+@cache
+def _flawless_series() -> Column:
+    """The typed series if the body is sound and holds only numbers and nulls."""
+    daily = F.get("_frame", 0)["daily"]
+    days = F.array_size(daily["time"])
+    is_sound = json_text.whole_object("_frame").isNotNull() & (days > 0)
+    for field in MEASURES:
+        is_sound &= F.array_size(daily[field]) == days
+    return F.when(is_sound, daily)
+
+
+def _member_names(spellings: _Spellings) -> dict[str, Column]:
     names = {field: F.lit(field) for field in REQUIRED_FIELDS}
-    for field, stand_in in spellings.items():
-        names[field] = F.when(F.map_contains_key(daily, field), field).otherwise(stand_in)
+    for field, stand_in in spellings:
+        if field not in names:
+            raise SquallmarkError(f"{field} is none of the required fields {REQUIRED_FIELDS}.")
+        names[field] = F.when(F.map_contains_key("_daily", field), field).otherwise(stand_in)
+    return names
+
+
+@cache
+def _salvaged_series(spellings: _Spellings) -> Column:
+    """The series of a sound body, read element by element."""
+
+    def as_number(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(float("nan"))))
+
+    texts = {
+        field: F.col("_daily")[name].try_cast("array<string>")
+        for field, name in _member_names(spellings).items()
+    }
+    measures = [F.transform(texts[field], as_number).alias(field) for field in MEASURES]
+    return F.struct(texts["time"].alias("time"), *measures)
+
+
+@cache
+def _layout(spellings: _Spellings) -> Column:
+    """For each required field in order: whether it is present and, for an array, its length."""
+    daily, names = F.col("_daily"), _member_names(spellings)
 
     def describe(field: Column, member: Column) -> Column:
         return F.struct(
@@ -97,34 +125,29 @@ def _diagnosed(replies: DataFrame, body: str, spellings: Mapping[str, str]) -> D
             F.array_size(daily[member].try_cast(_ARRAY)).alias("length"),
         )
 
-    def as_number(text: Column) -> Column:
-        return F.when(text.isNotNull(), F.coalesce(parse_number(text), F.lit(float("nan"))))
+    described = F.zip_with(F.lit(list(names)), F.array(*names.values()), describe)
+    return F.when(daily.isNotNull(), described)
+
 
-    layout = F.zip_with(F.lit(list(names)), F.array(*names.values()), describe)
+@cache
+def _is_readable() -> Column:
     time = F.col("_layout")[0]
-    is_readable = (
-        F.when(members.isNull(), False)
-        .when(daily.isNull(), ~F.map_contains_key(members, "daily"))
-        .otherwise(~time["is_present"] | time["length"].isNotNull())
-    )
-    texts = {field: daily[name].try_cast("array<string>") for field, name in names.items()}
-    measures = [F.transform(texts[field], as_number).alias(field) for field in MEASURES]
-    series = F.when(F.isnull("shape_fault"), F.struct(texts["time"].alias("time"), *measures))
     return (
-        _with_daily(replies, body)
-        .withColumn("_layout", F.when(daily.isNotNull(), layout))
-        .withColumn("shape_fault", once(_first_shape_fault(members, daily, F.col("_layout"))))
-        .withColumns({"is_readable": is_readable, "series": series})
+        F.when(F.isnull("_members"), False)
+        .when(F.isnull("_daily"), ~F.map_contains_key("_members", "daily"))
+        .otherwise(~time["is_present"] | time["length"].isNotNull())
     )
 
 
-def _first_shape_fault(members: Column, daily: Column, layout: Column) -> Column:
+@cache
+def _first_shape_fault() -> Column:
+    layout = F.col("_layout")
     days = layout[0]["length"]
     absent = F.filter(layout, lambda field: ~field["is_present"])["name"]
     uneven = F.get(F.filter(layout, lambda field: ~field["length"].eqNullSafe(days)), 0)
     return (
-        F.when(members.isNull(), _fault("not_object"))
-        .when(daily.isNull(), _fault("missing_daily"))
+        F.when(F.isnull("_members"), _fault("not_object"))
+        .when(F.isnull("_daily"), _fault("missing_daily"))
         .when(F.size(absent) > 0, _fault("missing_fields", F.array_join(absent, ",")))
         .when(days.isNull() | (days == 0), _fault("empty_series"))
         .when(uneven.isNotNull(), _fault("length_mismatch", uneven["name"], days, uneven["length"]))

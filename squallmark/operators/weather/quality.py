@@ -1,5 +1,7 @@
 """The checks that a payload's scored rows must pass before they are loaded."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ def require_columns(rows: DataFrame) -> None:
         raise InvalidRows(f"The rows lack the columns {absent}.")
 
 
+@cache
 def row_faults() -> Column:
     """Aggregate over one payload's rows: the rules that they break, most basic first.
 

@@ -1,6 +1,8 @@
 """Scoring days of weather."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.functions.evaluation import once
@@ -22,17 +24,22 @@ def with_finite_measures(days: DataFrame) -> DataFrame:
 
 def score(days: DataFrame, model: RiskModel = DEFAULT_RISK_MODEL) -> DataFrame:
     """Add the temperature range and midpoint, the risk index and its band. Needs no shuffle."""
+    scored = with_finite_measures(days)
+    for name, value in _score_columns(model).items():
+        scored = scored.withColumn(name, value)
+    return scored
+
+
+@cache
+def _score_columns(model: RiskModel) -> dict[str, Column]:
+    """Each column may use those before it."""
     high, low = F.col("max_temp_c"), F.col("min_temp_c")
-    temperatures = {
+    return {
         "temp_variance_c": temperature_range(high, low),
         "avg_temp_c": temperature_midpoint(high, low),
+        "campaign_risk_index": once(model.index(*risk_inputs())),
+        "risk_category": model.band(F.col("campaign_risk_index")),
     }
-    return (
-        with_finite_measures(days)
-        .withColumns(temperatures)
-        .withColumn("campaign_risk_index", once(model.index(*risk_inputs())))
-        .withColumn("risk_category", model.band(F.col("campaign_risk_index")))
-    )
 
 
 def as_facts(readings: DataFrame, model: RiskModel = DEFAULT_RISK_MODEL) -> DataFrame:

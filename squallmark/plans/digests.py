@@ -84,7 +84,7 @@ def digest_narrative(spark: SparkSession, folder: str) -> DataFrame:
     """The three-sentence summary stored with each digest."""
     inputs, store = Inputs(spark, folder), DigestStore(Warehouse.scratch(spark))
     store.store(inputs["digest_runs"], with_narrative(_completed_digests(inputs)))
-    return store.read().select(*DIGEST_KEY, "period_end", "narrative")
+    return store.read(fields=[*DIGEST_KEY, "period_end", "narrative"])
 
 
 def digest_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,11 +24,15 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_by_sql(folder: str, statement: str) -> pa.Table:
+    """The result of a statement over the input tables in ``folder``."""
+    with duckdb_over(folder) as connection:
+        return pa.table(connection.sql(statement))
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
     """Check names, types and rows, in any order. Returns the number of rows."""
-    with duckdb_over(folder) as connection:
-        expected = pa.table(connection.sql(statement))
-    actual = result.toArrow()
+    actual, expected = result.toArrow(), rows_by_sql(folder, statement)
     assert _outline(pa.struct(actual.schema)) == _outline(pa.struct(expected.schema))
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
     return actual.num_rows

@@ -66,6 +66,7 @@ def test_a_failed_run_is_reported_and_can_be_mended(command, given, stored, capl
     assert stored("facts").count() == 2
 
     assert command("load-weather --table facts --mode payloads", inputs) == 0
+    assert command("replay --table facts --spelling humidity=code", inputs) == 1
     assert command("replay --table facts --spelling weathercode=code", inputs) == 0
     assert stored("facts").count() == 4
 

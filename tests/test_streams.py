@@ -9,7 +9,7 @@ from squallmark.streaming import weather
 from squallmark.streaming.catalogue import STREAMED_TABLES, start_stream
 from tests.awkward import awkward_tables
 from tests.building import at, fetch, land, lead, payload, pick, response, rows_of, snapshot
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_by_sql
 from tests.crashing import crash_after_writing, crash_before_writing
 
 KEYED_TABLES = [spec for spec in STREAMED_TABLES if spec != tables.DAILY_WEATHER]
@@ -104,3 +104,21 @@ def test_ingest_loads_and_quarantines_each_reply_once(given, warehouse):
 def test_streamed_ingest_equals_the_lenient_load(spark, sample_folder):
     result = streams.stream_ingest(spark, sample_folder)
     assert_matches_sql(result, sample_folder, sql.statement("weather_ingest_lenient"))
+
+
+def test_streamed_ingest_stores_one_acceptable_row_for_every_key(spark, given):
+    data = awkward_tables(seed=11)
+    responses, locations = data["weather_responses"], data["locations"]
+    alone = [
+        {**row, "pipeline_run_id": f"{row['attempt']}{row['pipeline_run_id']}", "attempt": 1}
+        for row in responses
+    ]
+    each_by_itself = given(weather_responses=alone, locations=locations).folder
+    acceptable = [
+        {**row, "pipeline_run_id": row["pipeline_run_id"][1:]}
+        for row in rows_by_sql(each_by_itself, sql.statement("weather_ingest_lenient")).to_pylist()
+    ]
+    together = given(weather_responses=responses, locations=locations).folder
+    stored, keys = rows_of(streams.stream_ingest(spark, together)), tables.DAILY_WEATHER.keys
+    assert sorted(pick(stored, *keys)) == sorted(set(pick(acceptable, *keys)))
+    assert len(acceptable) > len(stored) and all(row in acceptable for row in stored)
