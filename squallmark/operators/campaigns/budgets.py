@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from squallmark.functions.numbers import AMOUNT, ratio, relative_change, total
 from squallmark.operators.digest.changes import DEFAULT_THRESHOLD
 from squallmark.operators.digest.fields import CHANNEL_KEY
+from squallmark.operators.joins import large
 
 
 def budget_pacing(
@@ -30,7 +31,7 @@ def budget_pacing(
     days = (
         workspaces.filter(F.col("monthly_budget") > 0)
         .withColumn("report_date", F.explode(F.sequence(F.lit(month_start), F.lit(last))))
-        .join(spent, ["client_id", "report_date"], "left")
+        .join(large(spent), ["client_id", "report_date"], "left")
         .withColumn("day_spend", F.coalesce("spend", F.lit(0)).cast(AMOUNT))
         .withColumn("month_spend", F.sum("day_spend").over(month_so_far).cast(AMOUNT))
     )

@@ -9,7 +9,7 @@ from squallmark.functions.dates import business_date
 from squallmark.functions.numbers import AMOUNT, ratio, relative_change, total
 from squallmark.functions.risk import HIGH
 from squallmark.operators.digest.fields import CAMPAIGN_KEY, CHANNEL_KEY, PERIOD_DAYS
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import large, lookup
 from squallmark.operators.versions import latest, top_rows
 from squallmark.session import materialize
 
@@ -121,7 +121,7 @@ def export_settling(exports: DataFrame) -> DataFrame:
 
     age = F.datediff(business_date("exported_at"), "report_date")
     return (
-        lookup(versions.distinct(), finals, key)
+        lookup(versions.distinct(), large(finals), key)
         .groupBy("channel", age.alias("age_days"))
         .agg(
             F.count("*").alias("exports"),

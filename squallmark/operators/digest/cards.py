@@ -11,6 +11,7 @@ from squallmark.operators.digest.fields import (
     RUN_ORDER,
     SERIES_KEY,
 )
+from squallmark.operators.joins import large
 from squallmark.operators.versions import latest
 
 SUMMARY_METRICS = ("spend", "conversions")
@@ -64,7 +65,7 @@ def shown_values(
         .drop("position", "is_wanted", "slot", "slots", "until")
     )
     fetches = attempts.join(slots, "run_id", "left_semi").select(*_BY_FETCH).distinct()
-    return fetches.join(values, list(_BY_FETCH), "left")
+    return fetches.join(large(values), list(_BY_FETCH), "left")
 
 
 def snapshots_behind(
@@ -163,7 +164,7 @@ def client_digests(runs: DataFrame, views: DataFrame, events: DataFrame) -> Data
     )
     return (
         panels.filter(F.size("cards") > 0)
-        .join(strips, list(_BY_DIGEST), "left")
+        .join(large(strips), list(_BY_DIGEST), "left")
         .join(runs.select("run_id", "period_end"), "run_id")
         .withColumn("anomalies", F.coalesce("anomalies", F.array()))
         .select(*DIGEST_KEY, "period_end", "summary", "cards", "anomalies")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from squallmark.functions.numbers import AMOUNT, relative_change
 from squallmark.operators.digest.changes import current_versions
 from squallmark.operators.digest.fields import POINT_KEY, RUN_ORDER, SERIES_KEY, SNAPSHOT_ORDER
+from squallmark.operators.joins import large
 from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import latest
 
@@ -28,7 +29,7 @@ def point_in_time(snapshots: DataFrame, moment: datetime) -> DataFrame:
     now = F.when(F.isnull("later"), then).otherwise(F.col("later.value"))
     return (
         as_known_at(snapshots, moment)
-        .join(since, list(POINT_KEY), "left")
+        .join(large(since), list(POINT_KEY), "left")
         .select(
             *POINT_KEY,
             "run_id",

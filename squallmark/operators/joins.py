@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key is hot."""
+"""Joins that hold up when a key is hot or a side is larger than it looks."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
+def large(side: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both grow with the history, so that neither is broadcast.
+
+    Spark estimates sizes from compressed files. Logs and snapshots compress so well that it would
+    take millions of their rows for a small table.
+    """
+    return side.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` of unknown size that has one row per key.
+    """Join ``rows``, among which a key may be hot, to a ``table`` that has one row per key.
 
-    Nothing is broadcast on trust. Adaptive execution measures the table, broadcasts it if it is
-    small, and otherwise splits the partitions of hot keys over many tasks. It can do neither if
-    the join shares its shuffle with a neighbouring aggregation or window, which is the usual case
-    here, so a hash of the key joins along and gives both sides a shuffle of their own.
+    Spark broadcasts the table if it is small, and otherwise splits the partitions of hot keys over
+    many tasks. It cannot split them if the join shares its shuffle with a neighbouring aggregation
+    or window, which is the usual case here, so a hash of the key joins along and gives both sides
+    a shuffle of their own.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if unequal := [name for name in on if row_types[name] != table_types[name]]:

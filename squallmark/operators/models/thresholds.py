@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.functions.evaluation import let
+from squallmark.operators.joins import large
 from squallmark.session import materialize
 
 _POOL_KEY = ["client_id", "metric"]
@@ -85,7 +86,7 @@ def backtest_thresholds(flags: DataFrame, train_through: date) -> DataFrame:
     would_flag = F.abs("rel_change") >= F.col("proposed_threshold")
     return (
         changes.filter(~is_training)
-        .join(calibrate_thresholds(changes.filter(is_training)), _POOL_KEY)
+        .join(large(calibrate_thresholds(changes.filter(is_training))), _POOL_KEY)
         .groupBy(*_POOL_KEY, "threshold", "proposed_threshold")
         .agg(
             F.count("*").alias("compared"),

@@ -19,8 +19,8 @@ def prefilter(
 ) -> DataFrame:
     """Shed, ahead of any shuffle, rows that cannot match ``batch`` in the columns ``on``.
 
-    This only saves work for an exact join that must follow. The batch's keys are counted first,
-    and if they are too many to broadcast, all rows are kept.
+    This only saves work: other keys may stay as well, each with all its rows. The batch's keys are
+    counted first, and if they are too many to broadcast, every row stays.
     """
     key_hash = F.xxhash64(*on)
     wanted = batch.select(key_hash.alias("_wanted")).distinct()

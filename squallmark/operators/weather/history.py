@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from squallmark.functions.dates import business_date, utc_date
 from squallmark.functions.numbers import thousandths
 from squallmark.functions.risk import HIGH
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import large, lookup
 from squallmark.operators.streaks import streak_id
 from squallmark.operators.versions import earliest, latest
 from squallmark.operators.weather.fields import DAY_KEY, FACT_COLUMNS, VERSION_ORDER
@@ -58,7 +58,7 @@ def _side_by_side(stored: DataFrame, offered: DataFrame, how: str) -> DataFrame:
         .when(F.col("offered_version") > F.col("stored_version"), "updated")
         .otherwise("kept")
     )
-    paired = side(stored, "stored").join(side(offered, "offered"), list(DAY_KEY), how)
+    paired = side(stored, "stored").join(large(side(offered, "offered")), list(DAY_KEY), how)
     return paired.withColumn("merge_action", action)
 
 
@@ -162,7 +162,7 @@ def forecast_drift(facts: DataFrame) -> DataFrame:
     error = F.col("points") - F.col("final_points")
     said_high, was_high = F.col("band") == HIGH, F.col("final_band") == HIGH
     return (
-        lookup(forecasts, finals, DAY_KEY)
+        lookup(forecasts, large(finals), DAY_KEY)
         .groupBy("location", "lead_days")
         .agg(
             F.count("*").alias("pairs"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from squallmark.functions.dates import days_before, week_start
 from squallmark.jobs.weather import Quarantine, WeatherLoader, merge_current_weather
+from squallmark.operators.joins import large
 from squallmark.operators.weather import history, payloads, quality, reports, requests, verdicts
 from squallmark.operators.weather.fields import (
     DAY_KEY,
@@ -150,7 +151,7 @@ def current_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     changes = merge_current_weather(current, _acceptable_rows(inputs))
     return (
         current.read()
-        .join(changes.select(*DAY_KEY, "merge_action"), list(DAY_KEY), "left")
+        .join(large(changes.select(*DAY_KEY, "merge_action")), list(DAY_KEY), "left")
         .select(*FACT_COLUMNS, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from squallmark.errors import InvalidRows
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import large, lookup
 from squallmark.operators.pruning import distinct_values, prefilter
 from squallmark.operators.versions import latest
 from squallmark.session import materialize, scratch_name, shared_folder
@@ -180,7 +180,7 @@ class AppendTable:
 
 def _without_keys_of(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Stored keys may repeat without limit; ``distinct`` folds the copies before the shuffle.
-    return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    return rows.join(large(stored.select(*keys).distinct()), list(keys), "left_anti")
 
 
 class KeyedTable:
@@ -218,7 +218,9 @@ class KeyedTable:
         partition, touched = self.spec.partition_by, None
         if partition in scope.columns:
             touched = F.col(partition).isin(distinct_values(scope, partition))
-        return lookup(self.read(touched), scope, scope.columns, "left_semi")
+        if scope.columns == [partition]:
+            return self.read(touched)
+        return lookup(self.read(touched), large(scope), scope.columns, "left_semi")
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> int:
         """Make ``rows``, one per key, current; those that meet ``remove_if`` remove their key."""

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from squallmark.functions.numbers import ratio
 from squallmark.operators.digest import adapters, feeds
 from squallmark.operators.digest.fields import PERIOD_DAYS
-from squallmark.operators.joins import lookup
-from squallmark.operators.pruning import distinct_values
+from squallmark.operators.pruning import distinct_values, prefilter
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
@@ -23,7 +22,7 @@ def web_metrics(
     """Keep organic sessions, bounces and goals per client and sliding seven-day period.
 
     Each session is stored once under its day, where a copy finds it however late it comes. A batch
-    recounts the days that it touches, then adds up again the periods that hold those days.
+    recounts its own days for its own clients, then adds up again the periods that hold those days.
     """
     seen = warehouse.table(tables.ORGANIC_SESSIONS)
     days = warehouse.keyed_table(tables.WEB_DAYS)
@@ -36,15 +35,13 @@ def web_metrics(
             return
         seen.append_new(batch)
 
-        touched_days = batch.select(*days.spec.keys).distinct()
-        recounted = adapters.web_days(seen.read_partitions(dates))
-        days.upsert(recounted.join(touched_days, list(days.spec.keys), "left_semi"))
+        days.upsert(adapters.web_days(prefilter(seen.read_partitions(dates), batch, ["client_id"])))
 
-        reach = timedelta(PERIOD_DAYS - 1)
-        nearby = days.read(F.col("day").between(min(dates) - reach, max(dates) + reach))
-        touched_periods = adapters.into_periods(touched_days)
+        ends = {day + timedelta(ahead) for day in dates for ahead in range(PERIOD_DAYS)}
+        nearby = days.read(F.col("day").between(min(ends) - timedelta(PERIOD_DAYS - 1), max(ends)))
         totals = (
-            lookup(adapters.into_periods(nearby), touched_periods, periods.spec.keys, "left_semi")
+            adapters.into_periods(prefilter(nearby, batch, ["client_id"]))
+            .filter(F.col("period_end").isin(ends))
             .groupBy(*periods.spec.keys)
             .agg(*[F.sum(name).alias(name) for name in days.columns if name not in days.spec.keys])
         )

@@ -1,19 +1,22 @@
 """Live alerts and a live freshness board."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from squallmark.operators.digest import alerts, changes, freshness
 from squallmark.operators.digest.fields import CHANNEL_KEY, DIGEST_KEY, FETCH_KEY, PERIOD_DAYS
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import large, lookup
 from squallmark.operators.pruning import distinct_values, prefilter
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
 from squallmark.streaming.runner import start
 
-_CLIENT_PERIOD = ("client_id", "period_end")
+_WEEK = timedelta(PERIOD_DAYS)
+_EVENT_SCOPE = (*DIGEST_KEY, "period_end")
 
 
 def anomaly_alerts(
@@ -31,14 +34,14 @@ def anomaly_alerts(
     def update(batch: DataFrame) -> None:
         history.append_new(batch.distinct())
 
-        weeks = materialize(_weeks_around(batch))
-        stored = history.read_partitions(distinct_values(weeks, "period_end"))
-        known = lookup(stored, weeks, _CLIENT_PERIOD)
+        landed = distinct_values(batch, "period_end")
+        periods = {*landed, *[end + _WEEK for end in landed]}
+        stored = history.read_partitions([*periods, *[end - _WEEK for end in landed]])
+        known = prefilter(stored, batch, ["client_id"])
         judged = changes.flag_anomalies(changes.known_deltas(known), overrides)
-        affected = materialize(
-            known.filter("is_affected").select(*_CLIENT_PERIOD, "run_id").distinct()
-        )
-        events.replace(affected, changes.anomaly_events(judged.filter("is_affected")))
+        is_affected = F.col("period_end").isin(periods)
+        affected = materialize(known.filter(is_affected).select(*_EVENT_SCOPE).distinct())
+        events.replace(affected, changes.anomaly_events(judged.filter(is_affected)))
 
         digests = affected.select(*DIGEST_KEY).distinct()
         board.replace(digests, alerts.anomaly_alerts(events.read_within(digests)))
@@ -46,17 +49,6 @@ def anomaly_alerts(
     return start(snapshots, update, warehouse.stream_checkpoint(board.spec.name), every)
 
 
-def _weeks_around(batch: DataFrame) -> DataFrame:
-    """Per client, the periods that a batch affects, and those needed only as their priors."""
-    return (
-        batch.select(*_CLIENT_PERIOD)
-        .distinct()
-        .withColumn("shift", F.explode(F.lit([-PERIOD_DAYS, 0, PERIOD_DAYS])))
-        .groupBy("client_id", F.date_add("period_end", "shift").alias("period_end"))
-        .agg((F.max("shift") >= 0).alias("is_affected"))
-    )
-
-
 def channel_status(
     attempts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -77,7 +69,7 @@ def channel_status(
         fetches = materialize(freshness.final_fetches(batch))
         stored = history.read_partitions(distinct_values(fetches, "run_id"))
         revisited = materialize(
-            fetches.join(stored.select(*FETCH_KEY).distinct(), list(FETCH_KEY), "left_semi")
+            fetches.join(large(stored.select(*FETCH_KEY).distinct()), list(FETCH_KEY), "left_semi")
             .select(*CHANNEL_KEY)
             .distinct()
         )

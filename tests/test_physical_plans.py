@@ -73,3 +73,8 @@ def test_unused_columns_are_not_read(spark, sample_folder, name, column):
 )
 def test_shuffle_counts(spark, sample_folder, name, shuffles):
     assert physical_plan(PLANS[name](spark, sample_folder)).count("- Exchange") == shuffles
+
+
+def test_a_well_compressed_log_is_not_taken_for_a_small_table(spark, sample_folder):
+    plan = physical_plan(PLANS["last_good_snapshot"](spark, sample_folder))
+    assert "SortMergeJoin [client_id" in plan and "BroadcastHashJoin [client_id" not in plan
