@@ -59,10 +59,13 @@ def judge_replies(replies: DataFrame, settings: LoadSettings = DEFAULT_SETTINGS)
     A group here is the days of one body. If the replies are already partitioned by request, as
     they are after removing repeats, flattening and regrouping them needs no further shuffle.
     """
-    rows = score(payloads.flatten(payloads.parse(replies, settings.spellings)), settings.model)
+    parsed = payloads.parse(replies, settings.spellings)
+    parsed = parsed.withColumn("last_index", F.array_size("series.time") - 1)
+    rows = score(payloads.flatten(parsed), settings.model)
     quality.require_columns(rows)
-    is_first_row = F.coalesce("day_index", F.lit(0)) == 0
-    rows = rows.withColumn("body", once(F.when(is_first_row, F.col("body"))))
+    # Only the last row carries the body. An aggregate copies what it holds for each further row.
+    is_last_row = F.col("day_index").eqNullSafe(F.col("last_index"))
+    rows = rows.withColumn("body", once(F.when(is_last_row, F.col("body"))))
 
     day = F.struct("fetch_date", *MEASURES.values(), *SCORE_COLUMNS, "coerced_values")
     checked = rows.groupBy(

@@ -81,6 +81,13 @@ def test_a_number_too_large_for_a_double_counts_as_coerced(run):
     assert pick(profile, "coerced_values") == [1]
 
 
+def test_a_very_long_payload_is_checked_to_its_end_and_kept_whole(run):
+    days = 200_000
+    body = payload(days, precipitation_probability_max=[10] * (days - 1) + [300])
+    letters = run(plans.dead_letters, weather_responses=[response(body=body)])
+    assert pick(letters, "rule") == ["score_out_of_range"] and letters[0]["body"] == body
+
+
 def test_row_rules_count_their_rows(run):
     times = ["2025-06-20", "soon", "2025-06-20", "2025-06-20", None]
     broken = payload(5, time=times, precipitation_probability_max=[300, 0, -200, 0, None])
