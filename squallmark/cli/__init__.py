@@ -4,7 +4,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from squallmark.cli import digest, queries, streams, weather
+from squallmark.cli import digest, queries, streams, upkeep, weather
 from squallmark.errors import SquallmarkError
 from squallmark.session import build_session
 
@@ -15,7 +15,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = ArgumentParser(prog="squallmark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (weather, digest, streams, queries):
+    for group in (weather, digest, streams, queries, upkeep):
         group.add_commands(commands.add_parser)
     options = parser.parse_args(arguments)
 

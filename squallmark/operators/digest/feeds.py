@@ -14,10 +14,8 @@ from squallmark.operators.versions import latest
 
 def paid_campaign_days(search: DataFrame, social: DataFrame) -> DataFrame:
     """Both advertising feeds in one schema. The latest export of a campaign's day wins whole."""
-    return paid_exports(
-        latest(search, ["campaign_id", "report_date"], ["exported_at"]),
-        latest(social, ["campaign_id", "date_start"], ["exported_at"]),
-    ).drop("exported_at")
+    day_key = ["campaign_id", "report_date", "channel"]
+    return latest(paid_exports(search, social), day_key, ["exported_at"]).drop("exported_at")
 
 
 def paid_exports(search: DataFrame, social: DataFrame) -> DataFrame:
@@ -69,16 +67,20 @@ def _action_total(action_type: str) -> Column:
     return F.aggregate("actions", F.lit(0).cast("bigint"), add)
 
 
-def organic_sessions(sessions: DataFrame) -> DataFrame:
-    """Each organic session once, under the business day on which it started."""
+def organic_rows(sessions: DataFrame) -> DataFrame:
+    """The rows of organic sessions, under the business day on which they started."""
     return (
         sessions.filter(plain_label("medium") == "organic")
         .withColumn("day", business_date("started_at"))
         .select("session_id", "client_id", "day", "bounced", "goal_completions")
-        .distinct()
     )
 
 
+def organic_sessions(sessions: DataFrame) -> DataFrame:
+    """Each organic session once."""
+    return organic_rows(sessions).distinct()
+
+
 def current_leads(changes: DataFrame) -> DataFrame:
     """The newest version of each lead, unless that version deletes it."""
     newest = latest(changes, ["lead_id"], ["updated_at"])

@@ -1,5 +1,7 @@
 """The tables that jobs and streams write."""
 
+from dataclasses import replace
+
 from squallmark.sources.http import ATTEMPT_COLUMNS
 from squallmark.sources.inputs import SCHEMAS
 from squallmark.sources.warehouse import TableSpec
@@ -155,6 +157,12 @@ CLIENT_SNAPSHOTS = TableSpec(
     sort_by=("client_id", "period_end"),
 )
 
+STREAMED_SNAPSHOTS = replace(
+    METRIC_SNAPSHOTS,
+    name="streamed_snapshots",
+    description="Each snapshot that the alert stream has seen, once.",
+)
+
 OPEN_ANOMALIES = TableSpec(
     name="open_anomalies",
     description="The flagged metrics as things stand; a late prior can change or withdraw one.",
@@ -194,6 +202,15 @@ CHANNEL_FETCHES = TableSpec(
     partition_by="run_id",
 )
 
+STREAMED_FETCHES = replace(
+    CHANNEL_FETCHES,
+    name="streamed_fetches",
+    description="Each attempt that the status stream has seen, once, without its error text.",
+    columns="""
+        run_id string, client_id bigint, channel string, attempt int, scheduled_at timestamp,
+        fetched_at timestamp, outcome string, error string""",
+)
+
 CHANNEL_STATUS = TableSpec(
     name="channel_status",
     description="The latest state and last success of every client's channel.",
@@ -241,3 +258,18 @@ CURRENT_LEADS = TableSpec(
     keys=("lead_id",),
     sort_by=("lead_id",),
 )
+
+# The tables that hold one current row per key; see ``KeyedTable``. The others only ever gain rows.
+KEYED = (
+    CURRENT_WEATHER,
+    CURRENT_RISK,
+    WEEKLY_RISK,
+    CLIENT_DIGESTS,
+    RUN_LOG,
+    OPEN_ANOMALIES,
+    ANOMALY_ALERTS,
+    CHANNEL_STATUS,
+    WEB_DAYS,
+    WEB_PERIODS,
+    CURRENT_LEADS,
+)

@@ -188,8 +188,7 @@ class KeyedTable:
 
     Parquet files cannot be updated, so each upsert appends its rows under the next revision
     number and readers take the highest revision of each key. An upsert thus writes only the rows
-    that it changes, however large the table. To shed old revisions, upsert ``read()`` into a new
-    table. The partition column, if any, must be one of the keys.
+    that it changes, however large the table. The partition column, if any, must be one of the keys.
     """
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
@@ -244,6 +243,13 @@ class KeyedTable:
         changed = old.join(new, keys, "full").filter(~F.col("old").eqNullSafe(F.col("new")))
         return self.upsert(changed.select("*", "new.*"), remove_if=F.col("new").isNull())
 
+    def compact(self) -> int:
+        """Write all current rows again, so that no file from before this call is needed any more.
+
+        Those files may then be expired, oldest first, which makes reads cheap again.
+        """
+        return self.upsert(self.read())
+
     def _last_revision(self) -> int:
         if self.revisions.is_unwritten():
             return 0

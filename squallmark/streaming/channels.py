@@ -29,7 +29,7 @@ def web_metrics(
     periods = warehouse.keyed_table(tables.WEB_PERIODS)
 
     def update(batch: DataFrame) -> None:
-        batch = materialize(feeds.organic_sessions(batch))
+        batch = materialize(batch.distinct())
         dates = distinct_values(batch, "day")
         if not dates:
             return
@@ -47,7 +47,8 @@ def web_metrics(
         )
         periods.upsert(totals.withColumn("bounce_rate", ratio("bounces", "session_count")))
 
-    return start(sessions, update, warehouse.stream_checkpoint(periods.spec.name), every)
+    checkpoint = warehouse.stream_checkpoint(periods.spec.name)
+    return start(feeds.organic_rows(sessions), update, checkpoint, every)
 
 
 def current_leads(

@@ -12,7 +12,7 @@ from squallmark.operators.joins import large, lookup
 from squallmark.operators.pruning import distinct_values, prefilter
 from squallmark.session import materialize
 from squallmark.sources import tables
-from squallmark.sources.warehouse import Warehouse
+from squallmark.sources.warehouse import AppendTable, Warehouse
 from squallmark.streaming.runner import start
 
 _WEEK = timedelta(PERIOD_DAYS)
@@ -27,7 +27,7 @@ def anomaly_alerts(
     A snapshot matters to its own period and, as a prior, to the one a week later. Each batch judges
     those periods of its clients again, which may raise, change or withdraw an alert.
     """
-    history = warehouse.table(tables.METRIC_SNAPSHOTS)
+    history = warehouse.table(tables.STREAMED_SNAPSHOTS)
     events = warehouse.keyed_table(tables.OPEN_ANOMALIES)
     board = warehouse.keyed_table(tables.ANOMALY_ALERTS)
 
@@ -58,7 +58,7 @@ def channel_status(
     a fetch seen before, as a retry, a copy or a replay after a crash, is the channel summed up
     again from all its attempts.
     """
-    history = warehouse.table(tables.CHANNEL_FETCHES)
+    history = warehouse.table(tables.STREAMED_FETCHES)
     board = warehouse.keyed_table(tables.CHANNEL_STATUS)
 
     def update(batch: DataFrame) -> None:
@@ -66,13 +66,9 @@ def channel_status(
             history.append_new(batch.distinct())
             board.upsert(freshness.channel_status(freshness.final_fetches(history.read())))
             return
+
         fetches = materialize(freshness.final_fetches(batch))
-        stored = history.read_partitions(distinct_values(fetches, "run_id"))
-        revisited = materialize(
-            fetches.join(large(stored.select(*FETCH_KEY).distinct()), list(FETCH_KEY), "left_semi")
-            .select(*CHANNEL_KEY)
-            .distinct()
-        )
+        revisited = materialize(_revisited_channels(fetches, history))
         history.append_new(batch.distinct())
 
         counted = fetches.join(revisited, list(CHANNEL_KEY), "left_anti")
@@ -83,4 +79,12 @@ def channel_status(
             counted = counted.unionByName(freshness.final_fetches(theirs))
         board.upsert(freshness.channel_status(counted, so_far))
 
-    return start(attempts, update, warehouse.stream_checkpoint(board.spec.name), every)
+    checkpoint = warehouse.stream_checkpoint(board.spec.name)
+    return start(attempts.select(*history.columns), update, checkpoint, every)
+
+
+def _revisited_channels(fetches: DataFrame, history: AppendTable) -> DataFrame:
+    """The channels with a fetch of which the history already holds an attempt."""
+    stored = history.read_partitions(distinct_values(fetches, "run_id")).select(*FETCH_KEY)
+    seen_before = fetches.join(large(stored.distinct()), list(FETCH_KEY), "left_semi")
+    return seen_before.select(*CHANNEL_KEY).distinct()

@@ -137,6 +137,13 @@ def test_a_stream_resumes_from_its_checkpoint(command, given, stored):
     assert stored("current_leads").count() == 1
 
 
+def test_a_table_shows_only_its_current_rows(command, given, stored, tmp_path):
+    assert command("stream current_leads", given(crm_lead_changes=[lead(1, 20)])) == 0
+    assert command("compact current_leads") == 0
+    assert command(f"show-table current_leads --save {tmp_path}/out/shown") == 0
+    assert (stored("current_leads").count(), stored("shown").count()) == (2, 1)
+
+
 def test_a_query_takes_parameters_and_saves_its_result(command, given, stored, tmp_path):
     inputs, query = given(weather_readings=[reading(1), reading(20)]), "query weekly_risk_summary"
     assert command(f"{query} --set as_of=2025-07-10 --save {tmp_path}/out/summary", inputs) == 0

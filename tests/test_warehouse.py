@@ -148,6 +148,19 @@ def test_replace_writes_only_differences_within_its_scope(warehouse, notes):
     assert texts(table) == ["added", "new", "outside", "same"]
 
 
+def test_no_older_file_is_needed_after_compaction(warehouse, notes):
+    table = warehouse.keyed_table(NOTES)
+    table.upsert(notes((1, "a", "old"), (1, "b", "kept"), (2, "a", "gone")))
+    table.upsert(notes((1, "a", "new"), (2, "a", None)), remove_if=F.isnull("note"))
+    older = table.revisions.read().inputFiles()
+    assert table.compact() == 2
+    for file in older:
+        Path(urlsplit(file).path).unlink()
+    assert texts(table) == ["kept", "new"] and "Exchange" not in physical_plan(table.read())
+    table.upsert(notes((1, "a", "newest")))
+    assert texts(table) == ["kept", "newest"]
+
+
 def fake_session(master, settings):
     chosen = []
     context = SimpleNamespace(
