@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from squallmark.session import scratch_name
+
 
 def start(
     stream: DataFrame, on_batch: Callable[[DataFrame], object], checkpoint: str, every: str | None
@@ -19,6 +21,20 @@ def start(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _batch_id: on_batch(batch))
+        .foreachBatch(lambda batch, _batch_id: on_batch(_moved_to(stream.sparkSession, batch)))
         .start()
     )
+
+
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch as a DataFrame of the caller's session.
+
+    A stateful stream turns adaptive execution off in its own session. Without it, writes are not
+    rebalanced, and every task leaves a small file in every partition.
+    """
+    name = scratch_name()
+    batch.createGlobalTempView(name)
+    try:
+        return spark.table(f"global_temp.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

@@ -8,7 +8,18 @@ from squallmark.sources import tables
 from squallmark.streaming import weather
 from squallmark.streaming.catalogue import STREAMED_TABLES, start_stream
 from tests.awkward import awkward_tables
-from tests.building import at, fetch, land, lead, payload, pick, response, rows_of, snapshot
+from tests.building import (
+    at,
+    fetch,
+    land,
+    lead,
+    payload,
+    pick,
+    reading,
+    response,
+    rows_of,
+    snapshot,
+)
 from tests.comparing import assert_matches_sql, rows_by_sql
 from tests.crashing import crash_after_writing, crash_before_writing
 
@@ -39,6 +50,11 @@ def test_a_stream_ends_where_a_batch_would(given, feed, spec):
     assert_matches_sql(feed(spec, inputs, rows[5:10]), inputs.folder, sql.statement(spec.name))
 
 
+def test_a_small_batch_adds_one_file_per_partition(given, feed):
+    readings = [reading(day, location=str(place)) for day in (1, 2) for place in range(50)]
+    assert len(feed(tables.CURRENT_RISK, given(), readings).inputFiles()) == 2
+
+
 def test_a_late_prior_raises_and_then_withdraws_an_alert(given, feed):
     inputs = given()
 
