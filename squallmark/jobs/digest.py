@@ -87,18 +87,24 @@ class DigestRun:
     def execute(self) -> DataFrame:
         """Do whatever is left of the run, and return its metric rows with changes and flags.
 
-        The log shows the run as incomplete until its full entry is written as the last step.
+        The log shows the run as incomplete, with any error that stopped it, until its full entry
+        is written as the last step.
         """
         status = self._logged_status()
         if status not in (None, runs.INCOMPLETE):
             log.info("Run %s has already ended as %s", self.run_id, status)
             return self.compare_with_prior_week()
         if status is None:
-            self.run_log.upsert(runs.opening_entries(self._run))
-        self.store_snapshots()
-        judged = materialize(self.compare_with_prior_week())
-        self.store_events(judged)
-        self.store_digests(judged)
+            self.run_log.upsert(runs.open_entries(self._run))
+        try:
+            self.store_snapshots()
+            judged = materialize(self.compare_with_prior_week())
+            self.store_events(judged)
+            self.store_digests(judged)
+        except Exception as error:
+            reason = f"{type(error).__name__}: {error}".splitlines()[0]
+            self.run_log.upsert(runs.open_entries(self._run, [reason]))
+            raise
         self.close_log(judged)
         return judged
 

@@ -1,5 +1,7 @@
 """The record of digest runs: what each did, and where the record has holes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,16 +70,17 @@ def run_log(runs: DataFrame, fetches: DataFrame, judged: DataFrame) -> DataFrame
     )
 
 
-def opening_entries(runs: DataFrame) -> DataFrame:
-    """Log entries for runs that have started and done nothing yet."""
+def open_entries(runs: DataFrame, errors: Sequence[str] = ()) -> DataFrame:
+    """Log entries for runs that have started but not finished."""
     nothing, zero = F.array().cast("array<string>"), F.lit(0).cast("bigint")
     return runs.select("run_id", "started_at").withColumns(
         {
             "completed_at": F.lit(None).cast("timestamp"),
-            **dict.fromkeys(("channels_ok", "channels_failed", "errors"), nothing),
+            **dict.fromkeys(("channels_ok", "channels_failed"), nothing),
             **dict.fromkeys(("fetches_ok", "fetches_failed"), zero),
             **dict.fromkeys(("rows_written", "anomalies_flagged"), zero),
             "status": F.lit(INCOMPLETE),
+            "errors": F.lit(list(errors)).cast("array<string>"),
         }
     )
 

@@ -1,9 +1,10 @@
 """A distributed HTTP source: a table of requests in, a table of attempts out."""
 
+import heapq
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from itertools import islice
@@ -92,6 +93,30 @@ class Clock:
         time.sleep(max(0.0, moment - self.now()))
 
 
+@dataclass(frozen=True, order=True)
+class _Turn:
+    due: float
+    attempt: int
+    request: Request = field(compare=False)
+
+
+class _Turns:
+    """A task's next attempts. New requests go ahead while failed ones sit out their waits."""
+
+    def __init__(self, requests: Iterable[Request]) -> None:
+        self._new = (_Turn(0, 1, request) for request in requests)
+        self._retries: list[_Turn] = []
+
+    def add(self, retry: _Turn) -> None:
+        heapq.heappush(self._retries, retry)
+
+    def next_at(self, moment: float) -> _Turn | None:
+        is_retry_due = self._retries and self._retries[0].due <= moment
+        if not is_retry_due and (turn := next(self._new, None)):
+            return turn
+        return heapq.heappop(self._retries) if self._retries else None
+
+
 @dataclass(frozen=True)
 class HttpSource:
     """Sends requests from ``tasks`` parallel tasks, which share ``requests_per_second`` evenly."""
@@ -120,20 +145,20 @@ class HttpSource:
 
     def attempts(self, requests: Iterable[Request]) -> Iterator[dict[str, Any]]:
         """One task's work: each attempt in turn, no sooner than its wait and the rate allow."""
-        clock = self.start_clock()
+        clock, turns = self.start_clock(), _Turns(requests)
         spacing = self.tasks / self.requests_per_second
         next_slot = clock.now()
         with closing(self.open_transport()) as transport:
-            for request in requests:
-                for attempt in range(1, self.retries.max_attempts + 1):
-                    due = clock.now() + self.retries.wait_before(attempt)
-                    clock.sleep_until(max(due, next_slot))
-                    next_slot = clock.now() + spacing
-                    reply = self._ask(transport, request)
-                    received_at = datetime.fromtimestamp(clock.now(), UTC)
-                    yield {**request, **reply, "attempt": attempt, "received_at": received_at}
-                    if self.retries.is_settled_by(reply["status"]):
-                        break
+            while turn := turns.next_at(max(clock.now(), next_slot)):
+                clock.sleep_until(max(turn.due, next_slot))
+                next_slot = clock.now() + spacing
+                reply = self._ask(transport, turn.request)
+                ended, retry = clock.now(), turn.attempt + 1
+                is_settled = self.retries.is_settled_by(reply["status"])
+                if not is_settled and retry <= self.retries.max_attempts:
+                    turns.add(_Turn(ended + self.retries.wait_before(retry), retry, turn.request))
+                received_at = datetime.fromtimestamp(ended, UTC)
+                yield {**turn.request, **reply, "attempt": turn.attempt, "received_at": received_at}
 
     def _ask(self, transport: Transport, request: Request) -> dict[str, Any]:
         try:

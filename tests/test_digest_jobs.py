@@ -59,11 +59,13 @@ def test_a_stopped_run_shows_as_incomplete_and_a_restart_finishes_it(morning, wa
         start(morning, warehouse).execute()
     log = warehouse.keyed_table(tables.RUN_LOG)
     assert pick(rows_of(log.read()), "run_id", "status") == [("r20", "incomplete")]
+    assert log.read().first().errors == ["RuntimeError: staged crash"]
 
     land(morning.folder, "paid_search_feed", [search_day(20, 999, exported_at=at(22))])
     result = rows_of(start(morning, warehouse).execute())
     assert pick([row for row in result if row["is_anomaly"]], "value", "rel_change") == [(100, 1.0)]
-    assert stored_rows(warehouse) == [10, 1, 2, 2]
+    # The log entry has three revisions: opened, stopped and closed.
+    assert stored_rows(warehouse) == [10, 1, 2, 3]
     entry = pick(rows_of(log.read()), "status", "channels_failed", "rows_written", "errors")
     assert entry == [("partial", ["web"], 10, ["timeout"])]
 
@@ -75,7 +77,7 @@ def test_a_stopped_run_shows_as_incomplete_and_a_restart_finishes_it(morning, wa
 
     again = rows_of(start(morning, warehouse).execute())
     assert sorted(again, key=repr) == sorted(result, key=repr)
-    assert stored_rows(warehouse) == [10, 1, 2, 2]
+    assert stored_rows(warehouse) == [10, 1, 2, 3]
 
 
 def test_each_message_of_a_run_is_queued_once(morning, warehouse):

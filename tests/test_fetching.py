@@ -48,6 +48,14 @@ def test_tasks_share_the_rate_limit():
     assert play([200] * 3, 3, tasks=4, requests_per_second=8) == [(200, 0), (200, 0.5), (200, 1)]
 
 
+def test_a_waiting_retry_holds_up_no_other_request_and_is_not_starved():
+    attempts = play([503, 201, 200, 202], 3, tasks=1, requests_per_second=1)
+    assert attempts == [(503, 0), (201, 1), (200, 2), (202, 3)]
+    always_busy = source(lambda _: (503, "busy"), tasks=1, requests_per_second=1)
+    turns = always_busy.attempts({"url": f"https://host.invalid/{n}"} for n in range(50))
+    assert pick(turns, "attempt")[:4] == [1, 1, 2, 2]
+
+
 def test_a_connection_is_reused_until_it_fails(monkeypatch):
     opened = []
 
