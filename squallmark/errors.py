@@ -9,6 +9,10 @@ class InvalidRows(SquallmarkError, ValueError):
     """A batch broke a quality rule or does not fit its table. Nothing of it was written."""
 
 
+class MissingTable(SquallmarkError, LookupError):
+    """The input folder lacks a table that the job needs."""
+
+
 class UnknownRun(SquallmarkError, LookupError):
     """The digest run that was asked for is not in the run calendar."""
 

@@ -166,6 +166,14 @@ class WeatherLoader:
         return materialize(verdicts.judge_requests(responses, self.settings))
 
 
+def start_current_weather(warehouse: Warehouse, observations: DataFrame) -> KeyedTable:
+    """Open the table of current weather. A new one starts with ``observations``, marked kept."""
+    current = warehouse.keyed_table(tables.CURRENT_WEATHER)
+    if current.revisions.is_unwritten():
+        current.upsert(observations.withColumn("merge_action", F.lit("kept")))
+    return current
+
+
 def merge_current_weather(current: KeyedTable, offered: DataFrame) -> DataFrame:
     """Upsert the fact rows that are newer than the stored ones, and return those changes.
 

@@ -38,7 +38,7 @@ def shown_values(
     values are carried over from all of them.
 
     The shown runs are numbered, and each good row is repeated for the numbers up to its successor.
-    The work thus follows the size of the result, with no pairing of runs and snapshots. Only the
+    That makes at most one row per series and run, with no pairing of runs and snapshots. Only the
     run calendar, which gains about a row a day, is numbered in one task.
     """
     is_wanted = F.lit(True) if in_runs is None else in_runs

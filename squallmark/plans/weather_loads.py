@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squallmark.functions.dates import days_before, week_start
-from squallmark.jobs.weather import Quarantine, WeatherLoader, merge_current_weather
-from squallmark.operators.joins import large
-from squallmark.operators.weather import history, payloads, quality, reports, requests, verdicts
-from squallmark.operators.weather.fields import (
-    DAY_KEY,
-    FACT_COLUMNS,
-    MEASURES,
-    NEWER_SPELLINGS,
-    REQUEST_KEY,
+from squallmark.jobs.weather import (
+    Quarantine,
+    WeatherLoader,
+    merge_current_weather,
+    start_current_weather,
 )
+from squallmark.operators.weather import history, payloads, quality, reports, requests, verdicts
+from squallmark.operators.weather.fields import MEASURES, NEWER_SPELLINGS, REQUEST_KEY
 from squallmark.operators.weather.scoring import as_facts, score
 from squallmark.plans.defaults import REPORT_DAY, SECOND_LOAD_FROM
 from squallmark.session import materialize
@@ -146,14 +144,10 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def current_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The table of current weather after merging in the landed rows, with what befell each day."""
     inputs = Inputs(spark, folder)
-    current = Warehouse.scratch(spark).keyed_table(tables.CURRENT_WEATHER)
-    current.upsert(history.latest_observations(inputs["weather_readings"]))
-    changes = merge_current_weather(current, _acceptable_rows(inputs))
-    return (
-        current.read()
-        .join(large(changes.select(*DAY_KEY, "merge_action")), list(DAY_KEY), "left")
-        .select(*FACT_COLUMNS, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))
-    )
+    observations = history.latest_observations(inputs["weather_readings"])
+    current = start_current_weather(Warehouse.scratch(spark), observations)
+    merge_current_weather(current, _acceptable_rows(inputs))
+    return current.read()
 
 
 def ingest_and_rank(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:

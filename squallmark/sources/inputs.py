@@ -1,4 +1,4 @@
-"""The input folder: one Parquet file or directory per table, read with declared schemas."""
+"""The input folder: one file or directory per table, read with declared schemas."""
 
 import logging
 from dataclasses import dataclass
@@ -6,8 +6,17 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from squallmark.errors import MissingTable
+
 log = logging.getLogger(__name__)
 
+# Text formats suit hand-kept tables, where a slip must stop the job instead of becoming a null.
+_FORMATS = {
+    "parquet": {},
+    "csv": {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
+
 SCHEMAS = {
     "locations": "location string, latitude double, longitude double",
     "weather_responses": """
@@ -62,26 +71,31 @@ def default_locations(spark: SparkSession) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads the table ``name`` from ``<folder>/<name>.parquet``."""
+    """Reads the table ``name`` from ``<folder>/<name>.parquet``, or else ``.csv`` or ``.json``."""
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        for kind, options in _FORMATS.items():
+            reader = self.spark.read.schema(SCHEMAS[name]).format(kind).options(**options)
+            try:
+                return reader.load(f"{self.folder}/{name}.{kind}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        raise MissingTable(f"{self.folder} has no table {name}.")
 
     def optional(self, name: str) -> DataFrame:
         """The table, or none of its rows if the folder lacks it, as it may lack any history."""
         try:
             return self[name]
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            log.warning("%s has no table %s; taking it as empty", self.folder, name)
+        except MissingTable as error:
+            log.warning("%s Taking it as empty.", error)
             return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
     def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
-        """The table's files as they land, about ``batch_bytes`` of them per micro-batch."""
+        """The table's Parquet files as they land, about ``batch_bytes`` of them per micro-batch."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # A stream wants a directory or a pattern; this pattern also admits a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"

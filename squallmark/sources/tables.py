@@ -33,8 +33,8 @@ DAILY_WEATHER = TableSpec(
 
 CURRENT_WEATHER = TableSpec(
     name="current_weather",
-    description="The newest scored weather of each location and day.",
-    columns=DAILY_WEATHER.columns,
+    description="The newest scored weather of each location and day, and how it was merged in.",
+    columns=f"{DAILY_WEATHER.columns}, merge_action string",
     keys=("location", "fetch_date"),
     required=("country", "pipeline_run_id", "ingested_at"),
     partition_by="fetch_date",

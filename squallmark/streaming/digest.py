@@ -16,7 +16,6 @@ from squallmark.sources.warehouse import AppendTable, Warehouse
 from squallmark.streaming.runner import start
 
 _WEEK = timedelta(PERIOD_DAYS)
-_EVENT_SCOPE = (*DIGEST_KEY, "period_end")
 
 
 def anomaly_alerts(
@@ -40,11 +39,14 @@ def anomaly_alerts(
         known = prefilter(stored, batch, ["client_id"])
         judged = changes.flag_anomalies(changes.known_deltas(known), overrides)
         is_affected = F.col("period_end").isin(periods)
-        affected = materialize(known.filter(is_affected).select(*_EVENT_SCOPE).distinct())
-        events.replace(affected, changes.anomaly_events(judged.filter(is_affected)))
-
-        digests = affected.select(*DIGEST_KEY).distinct()
-        board.replace(digests, alerts.anomaly_alerts(events.read_within(digests)))
+        affected = known.filter(is_affected)
+        events.replace(
+            affected.select(*DIGEST_KEY, "period_end").distinct(),
+            changes.anomaly_events(judged.filter(is_affected)),
+        )
+
+        runs = affected.select("run_id").distinct()
+        board.replace(runs, alerts.anomaly_alerts(events.read_within(runs)))
 
     return start(snapshots, update, warehouse.stream_checkpoint(board.spec.name), every)
 

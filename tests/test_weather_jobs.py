@@ -2,7 +2,12 @@
 
 import pytest
 
-from squallmark.jobs.weather import Quarantine, WeatherLoader, merge_current_weather
+from squallmark.jobs.weather import (
+    Quarantine,
+    WeatherLoader,
+    merge_current_weather,
+    start_current_weather,
+)
 from squallmark.operators.weather.fields import NEWER_SPELLINGS
 from squallmark.operators.weather.scoring import as_facts
 from squallmark.operators.weather.verdicts import LoadSettings
@@ -110,8 +115,8 @@ def test_a_late_batch_never_overwrites_newer_weather(given, warehouse):
     def facts(*readings):
         return as_facts(given(weather_readings=list(readings))["weather_readings"])
 
-    current = warehouse.keyed_table(tables.CURRENT_WEATHER)
-    current.upsert(facts(*[reading(day, 0.1) for day in (1, 2, 3, 4)]))
+    history = facts(*[reading(day, 0.1) for day in (1, 2, 3, 4)])
+    current = start_current_weather(warehouse, history)
     offered = facts(
         reading(1, 0.9, ingested_at=at(19)),
         reading(2, 0.9),
@@ -124,5 +129,5 @@ def test_a_late_batch_never_overwrites_newer_weather(given, warehouse):
     actions = dict(pick(changes, "fetch_date", "merge_action"))
     assert actions == {june(3): "updated", june(5): "inserted"}
     assert merge_current_weather(current, offered).isEmpty()
-    final = rows_of(current.read().orderBy("fetch_date"))
+    final = rows_of(start_current_weather(warehouse, history).read().orderBy("fetch_date"))
     assert pick(final, "campaign_risk_index") == [0.1, 0.1, None, 0.1, 0.9]
