@@ -1,24 +1,19 @@
-"""How clicks and conversions respond to spend and weather, and what that means for budgets.
+"""How clicks and conversions respond to spend and weather.
 
 The conversion model is log-linear. Each campaign has its own level. The effects of spend,
 temperature swing, rain and wind are shared within a category of client, and are estimated only from
 how a campaign's days differ from its own average.
 """
 
-import calendar
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squallmark.functions.numbers import AMOUNT, ratio, varies
+from squallmark.functions.numbers import ratio, varies
 from squallmark.functions.risk import DEFAULT_RISK_MODEL, risk_inputs
-from squallmark.operators.campaigns.weather_impact import (
-    WEATHER_COLUMNS,
-    with_category,
-    with_weather,
-)
-from squallmark.operators.digest.fields import CAMPAIGN_KEY, PERIOD_DAYS
+from squallmark.operators.campaigns.weather_impact import with_category, with_weather
+from squallmark.operators.digest.fields import CAMPAIGN_KEY
 from squallmark.operators.joins import lookup
 from squallmark.operators.models.linear import with_solution
 from squallmark.session import materialize
@@ -131,6 +126,12 @@ def predict_conversions(days: DataFrame, model: DataFrame, how: str = "inner") -
     return lookup(days, model, CAMPAIGN_KEY, how).withColumn("predicted_conversions", predicted)
 
 
+def spend_effect() -> Column:
+    """A predicted row's elasticity of conversions to spend; the prior one if it has no model."""
+    fitted = F.col("effects")[FEATURES.index("log_spend")]
+    return F.coalesce(fitted, F.lit(_PRIOR_EFFECTS["log_spend"]))
+
+
 def backtest(days: DataFrame, train_through: date, min_training_days: int = 14) -> DataFrame:
     """Fit on ``observed_days`` through a date and predict the rest, beside a flat baseline."""
     days, is_training = materialize(days), F.col("report_date") <= train_through
@@ -143,72 +144,3 @@ def backtest(days: DataFrame, train_through: date, min_training_days: int = 14)
         "baseline_conversions",
         "predicted_conversions",
     )
-
-
-def suggest_budgets(
-    campaign_days: DataFrame,
-    observations: DataFrame,
-    workspaces: DataFrame,
-    as_of: date,
-    movable_share: float = 0.25,
-) -> DataFrame:
-    """How to spread each current client's budget for the week from ``as_of``.
-
-    There is a row for each channel and location that the client spent on last week. The budget is
-    a week's share of the monthly one, or last week's spend where none is set. The best mix would
-    equalise the return on the last unit spent, but it can lie far from anything observed, so only
-    ``movable_share`` of the budget follows it and the rest keeps last week's mix.
-    """
-    observations = materialize(observations.select(*WEATHER_COLUMNS))
-    past = campaign_days.filter(F.col("report_date") < as_of)
-    model = fit_conversions(observed_days(past, observations, workspaces))
-    cells = materialize(_outlook(past, observations, model, as_of))
-
-    spend = F.col("spend").cast("double")
-    outlook, elasticity = F.col("outlook"), F.col("elasticity")
-    typical = F.coalesce(F.avg("spend_effect"), F.lit(_PRIOR_EFFECTS["log_spend"]))
-    diminishing = F.least(F.greatest(typical, F.lit(0.1)), F.lit(0.9))
-    elasticities = cells.groupBy("client_id").agg(diminishing.alias("elasticity"))
-    cells = lookup(cells, elasticities, ["client_id"])
-    merit = spend * F.pow(outlook / spend, 1 / (1 - elasticity))
-
-    month_share = PERIOD_DAYS / calendar.monthrange(as_of.year, as_of.month)[1]
-    monthly = F.col("monthly_budget")
-    clients = (
-        cells.groupBy("client_id")
-        .agg(F.sum(spend).alias("all_spend"), F.sum(merit).alias("all_merit"))
-        .join(workspaces.select("client_id", monthly), "client_id")
-        .withColumn("budget", F.coalesce(F.when(monthly > 0, monthly * month_share), "all_spend"))
-    )
-    unchanged = F.col("budget") * spend / F.col("all_spend")
-    best = F.coalesce(F.col("budget") * ratio(merit, "all_merit"), unchanged)
-    suggested = unchanged + (best - unchanged) * movable_share
-    return lookup(cells, clients, ["client_id"]).select(
-        "client_id",
-        "channel",
-        "location",
-        "expected_risk",
-        F.col("spend").cast(AMOUNT).alias("last_week_spend"),
-        F.col("budget").cast(AMOUNT).alias("week_budget"),
-        suggested.cast(AMOUNT).alias("suggested_spend"),
-        (outlook * F.pow(unchanged / spend, elasticity)).alias("conversions_at_same_mix"),
-        (outlook * F.pow(suggested / spend, elasticity)).alias("conversions_as_suggested"),
-    )
-
-
-def _outlook(past: DataFrame, observations: DataFrame, model: DataFrame, as_of: date) -> DataFrame:
-    """Per client, channel and location: what last week's spend would win in next week's weather."""
-    last_week = past.filter(
-        (F.col("report_date") >= as_of - timedelta(PERIOD_DAYS)) & (F.col("spend") > 0)
-    )
-    repeated = last_week.withColumn("report_date", F.date_add("report_date", PERIOD_DAYS))
-    return (
-        predict_conversions(with_features(repeated, observations), model, "left")
-        .groupBy("client_id", "channel", "location")
-        .agg(
-            F.sum("spend").alias("spend"),
-            F.coalesce(F.sum("predicted_conversions"), F.lit(0.0)).alias("outlook"),
-            F.avg("campaign_risk_index").alias("expected_risk"),
-            F.avg(F.col("effects")[FEATURES.index("log_spend")]).alias("spend_effect"),
-        )
-    )

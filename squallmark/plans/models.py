@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squallmark.operators.campaigns import weather_impact
 from squallmark.operators.digest.changes import flag_anomalies
-from squallmark.operators.models import conversions, thresholds, weather_effects
+from squallmark.operators.models import allocation, conversions, thresholds, weather_effects
 from squallmark.operators.models.expected_ranges import expected_ranges
 from squallmark.plans.channels import paid_campaign_days
 from squallmark.plans.defaults import FORECAST_TRAINED_THROUGH, RANGES_TRAINED_THROUGH, REPORT_DAY
@@ -74,4 +74,4 @@ def conversion_forecast(
 
 def budget_suggestions(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
     """How each client might spread next week's budget over channels and locations."""
-    return conversions.suggest_budgets(*_evidence(spark, folder), as_of)
+    return allocation.suggest_budgets(*_evidence(spark, folder), as_of)

@@ -1,6 +1,7 @@
 """The input folder: one file or directory per table, read with declared schemas."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -77,14 +78,7 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        for kind, options in _FORMATS.items():
-            reader = self.spark.read.schema(SCHEMAS[name]).format(kind).options(**options)
-            try:
-                return reader.load(f"{self.folder}/{name}.{kind}")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-        raise MissingTable(f"{self.folder} has no table {name}.")
+        return self._read(name, _FORMATS)
 
     def optional(self, name: str) -> DataFrame:
         """The table, or none of its rows if the folder lacks it, as it may lack any history."""
@@ -96,7 +90,19 @@ class Inputs:
 
     def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """The table's Parquet files as they land, about ``batch_bytes`` of them per micro-batch."""
+        # On a table that is missing, a stream would find nothing and not say so.
+        self._read(name, ["parquet"])
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # A stream wants a directory or a pattern; this pattern also admits a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+    def _read(self, name: str, formats: Iterable[str]) -> DataFrame:
+        for kind in formats:
+            reader = self.spark.read.schema(SCHEMAS[name]).format(kind).options(**_FORMATS[kind])
+            try:
+                return reader.load(f"{self.folder}/{name}.{kind}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        raise MissingTable(f"{self.folder} has no table {name}.")

@@ -5,12 +5,14 @@ nothing and can simply be run again. Each table expects one writer at a time.
 """
 
 import logging
+import os.path
 import re
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -261,7 +263,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, namespace: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        # The catalog would take a relative path to lie under its own default folder.
+        self.folder = folder.rstrip("/") if urlsplit(folder).scheme else os.path.abspath(folder)
         self.namespace = namespace
         self._opened: dict[TableSpec, AppendTable] = {}
         spark.sql(

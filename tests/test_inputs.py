@@ -31,3 +31,5 @@ def test_only_an_optional_table_may_be_absent(inputs):
     assert inputs.optional("anomaly_thresholds").collect() == []
     with pytest.raises(MissingTable, match="workspaces"):
         inputs["workspaces"]
+    with pytest.raises(MissingTable, match="web_sessions"):
+        inputs.stream("web_sessions")

@@ -45,6 +45,12 @@ def test_a_table_is_created_described_and_partitioned(spark, warehouse):
     assert table.is_unwritten() and table.read().isEmpty()
 
 
+def test_a_relative_folder_lies_under_the_working_directory(spark, notes, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    Warehouse(spark, "here", scratch_name()).table(NOTES).append(notes((1, "a", "x")))
+    assert (tmp_path / "here" / NOTES.name / f"day={june(1)}").is_dir()
+
+
 def test_an_existing_definition_is_left_alone(spark, warehouse):
     name = warehouse.table(NOTES).name
     warehouse.table(replace(NOTES, description="Something else."))
