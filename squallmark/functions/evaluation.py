@@ -1,10 +1,15 @@
-"""Control over how often an expensive expression is evaluated."""
+"""Control over how often an expensive expression is built and evaluated."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def once(expression: Column) -> Column:
     """The same value, evaluated once per row however often later steps use it.
@@ -18,3 +23,17 @@ def once(expression: Column) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once; for lambdas, which cannot add columns."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def prebuilt(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the expressions that a function builds, for the Spark context that they belong to.
+
+    Every operator in an expression is a call into the JVM, which a stream would repeat each batch.
+    """
+    remembered = cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: Hashable) -> Built:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return reuse

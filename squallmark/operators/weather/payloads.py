@@ -5,7 +5,6 @@ of variants, which tell an absent member from a null one and let one bad element
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from squallmark.errors import SquallmarkError
 from squallmark.functions import json_text
 from squallmark.functions.dates import utc_date
-from squallmark.functions.evaluation import once
+from squallmark.functions.evaluation import once, prebuilt
 from squallmark.functions.numbers import finite, total
 from squallmark.functions.text import parse_date, parse_number
 from squallmark.operators.joins import lookup
@@ -75,10 +74,7 @@ def _with_daily(replies: DataFrame, body: str) -> DataFrame:
     )
 
 
-# The expressions below are large, and cached so that a stream does not rebuild them for each batch.
-
-
-@cache
+@prebuilt
 def _flawless_series() -> Column:
     """The typed series if the body is sound and holds only numbers and nulls."""
     daily = F.get("_frame", 0)["daily"]
@@ -98,7 +94,7 @@ def _member_names(spellings: _Spellings) -> dict[str, Column]:
     return names
 
 
-@cache
+@prebuilt
 def _salvaged_series(spellings: _Spellings) -> Column:
     """The series of a sound body, read element by element."""
 
@@ -113,7 +109,7 @@ def _salvaged_series(spellings: _Spellings) -> Column:
     return F.struct(texts["time"].alias("time"), *measures)
 
 
-@cache
+@prebuilt
 def _layout(spellings: _Spellings) -> Column:
     """For each required field in order: whether it is present and, for an array, its length."""
     daily, names = F.col("_daily"), _member_names(spellings)
@@ -129,7 +125,7 @@ def _layout(spellings: _Spellings) -> Column:
     return F.when(daily.isNotNull(), described)
 
 
-@cache
+@prebuilt
 def _is_readable() -> Column:
     time = F.col("_layout")[0]
     return (
@@ -139,7 +135,7 @@ def _is_readable() -> Column:
     )
 
 
-@cache
+@prebuilt
 def _first_shape_fault() -> Column:
     layout = F.col("_layout")
     days = layout[0]["length"]

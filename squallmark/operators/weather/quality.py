@@ -1,11 +1,10 @@
 """The checks that a payload's scored rows must pass before they are loaded."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.errors import InvalidRows
+from squallmark.functions.evaluation import prebuilt
 from squallmark.operators.weather.fields import REQUEST_KEY
 
 # Columns without which a row cannot be placed or traced, and the rule that a null there breaks.
@@ -25,7 +24,7 @@ def require_columns(rows: DataFrame) -> None:
         raise InvalidRows(f"The rows lack the columns {absent}.")
 
 
-@cache
+@prebuilt
 def row_faults() -> Column:
     """Aggregate over one payload's rows: the rules that they break, most basic first.
 

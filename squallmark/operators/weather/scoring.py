@@ -1,11 +1,9 @@
 """Scoring days of weather."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squallmark.functions.evaluation import once
+from squallmark.functions.evaluation import once, prebuilt
 from squallmark.functions.numbers import finite
 from squallmark.functions.risk import (
     DEFAULT_RISK_MODEL,
@@ -30,7 +28,7 @@ def score(days: DataFrame, model: RiskModel = DEFAULT_RISK_MODEL) -> DataFrame:
     return scored
 
 
-@cache
+@prebuilt
 def _score_columns(model: RiskModel) -> dict[str, Column]:
     """Each column may use those before it."""
     high, low = F.col("max_temp_c"), F.col("min_temp_c")
