@@ -135,7 +135,7 @@ class DigestRun:
         snapshots = other_runs.unionByName(self._own_rows()).filter(cards.is_shown())
         behind = cards.snapshots_behind(calendar, self._fetches, snapshots, self.run_id)
         shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=behind)
-        views = cards.channel_views(calendar, self._fetches, shown, self._is_this_run)
+        views = cards.views_of_run(self._fetches, shown, self.run_id)
         digests = cards.client_digests(calendar, views, changes.anomaly_events(judged))
         return DigestStore(self.warehouse).store(self._run, digests)
 

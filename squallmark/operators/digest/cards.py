@@ -64,21 +64,20 @@ def shown_values(
         .withColumn("is_stale", F.col("source_run_id") != F.col("run_id"))
         .drop("position", "is_wanted", "slot", "slots", "until")
     )
-    fetches = attempts.join(slots, "run_id", "left_semi").select(*_BY_FETCH).distinct()
-    return fetches.join(large(values), list(_BY_FETCH), "left")
+    return _beside_fetches(attempts.join(slots, "run_id", "left_semi"), values)
 
 
 def snapshots_behind(
     runs: DataFrame, attempts: DataFrame, snapshots: DataFrame, run_id: str | None
 ) -> DataFrame:
-    """All that one run's digest draws on: its own rows, and its channels' last good rows before."""
+    """All that one run's digest draws on: its own rows, and those carried over to its channels."""
     is_that_run, order = F.col("run_id") == run_id, F.struct(*RUN_ORDER)
     its_order = runs.filter(is_that_run).select(order).scalar()
-    earlier = runs.filter(order < its_order).select(*RUN_ORDER)
-    good = snapshots.filter(is_shown() & ~F.col("is_stale")).join(earlier, "run_id")
+    so_far = runs.filter(order <= its_order).select(*RUN_ORDER)
+    good = snapshots.filter(is_shown() & ~F.col("is_stale")).join(so_far, "run_id")
+    carried = latest(good, SERIES_KEY, RUN_ORDER).filter(~is_that_run).drop("started_at")
     channels = attempts.filter(is_that_run).select(*CHANNEL_KEY).distinct()
-    carried = latest(good, SERIES_KEY, RUN_ORDER).join(channels, list(CHANNEL_KEY))
-    return snapshots.filter(is_that_run).unionByName(carried.drop("started_at"))
+    return snapshots.filter(is_that_run).unionByName(carried.join(channels, list(CHANNEL_KEY)))
 
 
 def channel_views(
@@ -89,19 +88,43 @@ def channel_views(
     ``judged`` comes from ``changes.judge_snapshots``. A channel without headline metrics has a
     null card, but its spend and conversions still count.
     """
-    headline = F.coalesce(
+    return _views(shown_values(runs, attempts, _card_entries(judged), in_runs))
+
+
+def views_of_run(attempts: DataFrame, judged: DataFrame, run_id: str | None) -> DataFrame:
+    """As ``channel_views`` for one run, given its judged ``snapshots_behind``."""
+    is_that_run = F.col("run_id") == run_id
+    good = _card_entries(judged).filter(~F.col("is_stale"))
+    values = good.withColumns({"is_stale": ~is_that_run, "run_id": F.lit(run_id).cast("string")})
+    return _views(_beside_fetches(attempts.filter(is_that_run), values))
+
+
+def _beside_fetches(attempts: DataFrame, values: DataFrame) -> DataFrame:
+    return attempts.select(*_BY_FETCH).distinct().join(large(values), list(_BY_FETCH), "left")
+
+
+def _headline() -> Column:
+    """The headline metrics of a row's channel; null if it has none."""
+    return F.coalesce(
         *[
             F.when(F.col("channel") == channel, F.lit(list(metrics)))
             for channel, metrics in HEADLINE_METRICS.items()
         ]
     )
-    packed = {
-        "place": F.array_position(headline, F.col("metric")),
-        "entry": F.struct("metric", "value", "rel_change", "is_anomaly", "fetched_at"),
-    }
-    shown = shown_values(runs, attempts, judged.filter(is_shown()).withColumns(packed), in_runs)
 
-    place, share = F.col("place"), F.struct("entry.value", "prior_value", "is_stale")
+
+def _card_entries(judged: DataFrame) -> DataFrame:
+    return judged.filter(is_shown()).withColumns(
+        {
+            "place": F.array_position(_headline(), F.col("metric")),
+            "entry": F.struct("metric", "value", "rel_change", "is_anomaly", "fetched_at"),
+        }
+    )
+
+
+def _views(shown: DataFrame) -> DataFrame:
+    headline, place = _headline(), F.col("place")
+    share = F.struct("entry.value", "prior_value", "is_stale")
     entries = F.array(*[_the(F.col("entry"), place == number) for number in _CARD_PLACES])
     is_stale = F.count_if((place > 0) & ~F.col("is_stale")) < F.size(headline)
     card = F.struct(

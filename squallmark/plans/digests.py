@@ -141,11 +141,11 @@ def portfolio_health(spark: SparkSession, folder: str) -> DataFrame:
     calendar, snapshots = inputs["digest_runs"], inputs["metric_snapshots"]
     newest = runs.newest_runs(calendar.filter(F.isnotnull("completed_at")), 1).first()
     run_id = newest and newest.run_id
-    is_that_run = F.col("run_id").eqNullSafe(run_id)
     behind = cards.snapshots_behind(calendar, inputs["channel_fetches"], snapshots, run_id)
     judged = materialize(_judged(inputs, behind))
-    views, events = _views(inputs, judged, is_that_run), changes.anomaly_events(judged)
-    return portfolio.portfolio_health(inputs["workspaces"], views, events.filter(is_that_run))
+    views = cards.views_of_run(inputs["channel_fetches"], judged, run_id)
+    events = changes.anomaly_events(judged).filter(F.col("run_id") == run_id)
+    return portfolio.portfolio_health(inputs["workspaces"], views, events)
 
 
 def client_scoped_store(spark: SparkSession, folder: str) -> DataFrame:
