@@ -1,8 +1,10 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,3 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies now, if they can see that folder.
+
+    This is enough on one machine or with a shared mount. Elsewhere, install it on the executors.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    root = str(Path(__file__).resolve().parents[1])
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
