@@ -36,7 +36,7 @@ _NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "Unlicense": ["the Unlicense"],
+    "Unlicense": ["the Unlicense License"],
     "CC0-1.0": ["CC0 1.0"],
     **{
         identifier: [f"the GNU {title}, version {version}", f"the {identifier} License"]

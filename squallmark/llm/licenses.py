@@ -7,6 +7,7 @@ Sets of n and m bigrams share min(n, m) at most, so they reach a coefficient of
 between m * t / (2 - t) and m * (2 - t) / t. A passage meets only the templates within those bounds.
 """
 
+import json
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -51,8 +52,11 @@ def scan_licenses(
     if sum(len(name) + len(text) for name, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates may hold {MAX_TEMPLATE_CHARS} characters in all")
     threshold = Fraction(min_dice).limit_denominator(10_000)
-    known = docs.sparkSession.createDataFrame(templates, "license string, text string").select(
-        "license", _bigrams(F.col("text")).alias("template")
+    pair = F.explode(F.from_json(F.lit(json.dumps(templates)), "array<array<string>>"))
+    known = (
+        docs.sparkSession.range(1, numPartitions=1)
+        .select(pair.alias("pair"))
+        .select(F.col("pair")[0].alias("license"), _bigrams(F.col("pair")[1]).alias("template"))
     )
 
     size, template_size = F.size("bigrams").cast("long"), F.size("template").cast("long")
