@@ -59,17 +59,17 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SU
     A surge is a window of ``window_lines`` that holds ``surge_chars`` characters, or the page's
     fullest window if none does. A dive is a window that holds none.
     """
-    lines = _without_menus(text_lines(page))
-    # Where the page itself says which part is its content, the search stays inside that part.
-    lines = [line for line in lines if line.container.in_article] or lines
-    if not lines:
-        return ""
+    lines = _declared_content(_without_menus(text_lines(page)))
     spaced = _with_blank_lines(lines, window_lines)
     weights = [_weight(line) if line else 0 for line in spaced]
-    stretches = surges_and_dives(weights, window_lines, surge_chars)
-    surge, dive = max(stretches, key=lambda ends: sum(weights[slice(*ends)]), default=(0, 0))
-    stretch = [line for line in spaced[surge:dive] if line]
-    return " ".join(line.text for line in _inside(_region(stretch), lines)) if stretch else ""
+    stretches = [
+        [line for line in spaced[surge:dive] if line]
+        for surge, dive in surges_and_dives(weights, window_lines, surge_chars)
+    ]
+    if not stretches:
+        return ""
+    article = _inside(_region(max(stretches, key=_prominence)), lines)
+    return " ".join(line.text for line in _with_headline(article, lines))
 
 
 def surges_and_dives(
@@ -91,11 +91,36 @@ def _weight(line: Line) -> int:
     return max(len(line.text) - line.link_chars, 0)
 
 
+def _has_headline(lines: list[Line]) -> bool:
+    return any(line.heading == "h1" for line in lines)
+
+
+def _prominence(stretch: list[Line]) -> tuple[bool, int]:
+    """Text under the page's headline beats any other, such as a long discussion."""
+    return _has_headline(stretch[:-1]), sum(map(_weight, stretch))
+
+
+def _declared_content(lines: list[Line]) -> list[Line]:
+    """Where the page says which part is its content, or several, the search stays inside them."""
+    declared = [line for line in lines if line.container.in_article]
+    headlines = [line for line in declared if line.heading == "h1"]
+    if len(headlines) != 1:
+        return declared or lines
+    around = _with_ancestors([headlines[0].container])
+    return _inside(next(element for element in around if element.is_article), declared)
+
+
+def _with_headline(article: list[Line], lines: list[Line]) -> list[Line]:
+    """Take in a headline that stands just before the article's region."""
+    before = lines[: lines.index(article[0])][-1:]
+    return before + article if _has_headline(before) and not _has_headline(article) else article
+
+
 def _without_menus(lines: list[Line]) -> list[Line]:
     """Drop runs of lines that are little but links, three or more, whatever the markup says."""
 
     def is_link(line: Line) -> bool:
-        return not line.is_heading and line.link_chars + 3 * line.links > _MENU_SHARE * len(line.text)
+        return not line.heading and line.link_chars + 3 * line.links > _MENU_SHARE * len(line.text)
 
     runs = [(linked, list(run)) for linked, run in groupby(lines, is_link)]
     return [
@@ -108,7 +133,7 @@ def _without_menus(lines: list[Line]) -> list[Line]:
 
 def _with_blank_lines(lines: list[Line], most: int) -> list[Line | None]:
     """Put a blank between two lines for each container that ends or begins there, up to ``most``."""
-    spaced: list[Line | None] = [lines[0]]
+    spaced: list[Line | None] = lines[:1]
     for line in lines[1:]:
         ends, blanks = [spaced[-1].container, line.container], 0
         while ends[0] is not ends[1] and blanks < most:

@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # Elements whose content is not markup, and is never shown as the page's text.
 _RAW = "script|style|title|textarea|noscript|iframe"
@@ -18,6 +19,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are past the last code point already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by their part in the layout.
@@ -79,7 +82,16 @@ class Line:
     link_chars: int
     links: int
     container: Element
-    is_heading: bool
+    heading: str | None
+
+
+class _Piece(NamedTuple):
+    """The text between two tags."""
+
+    text: str
+    element: Element
+    in_link: bool
+    heading: str | None
 
 
 def text_lines(page: str) -> list[Line]:
@@ -107,13 +119,13 @@ class _Reader:
     stack: list[Element] = field(default_factory=lambda: [Element("")])
     elements: list[Element] = field(default_factory=list)
     open_tags: Counter = field(default_factory=Counter)
-    blocks: list[list[tuple[str, Element, bool, bool]]] = field(default_factory=lambda: [[]])
+    blocks: list[list[_Piece]] = field(default_factory=lambda: [[]])
 
     def add_text(self, text: str) -> None:
         if text:
-            in_heading = any(self.open_tags[tag] for tag in _HEADINGS)
-            in_link = self.open_tags["a"] > 0
-            self.blocks[-1].append((html.unescape(text), self.stack[-1], in_link, in_heading))
+            heading = min((tag for tag in _HEADINGS if self.open_tags[tag]), default=None)
+            decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+            self.blocks[-1].append(_Piece(decoded, self.stack[-1], self.open_tags["a"] > 0, heading))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -140,12 +152,12 @@ class _Reader:
         self._settle_furniture()
         lines = []
         for block in self.blocks:
-            pieces = [piece for piece in block if not piece[1].furniture]
-            if text := " ".join("".join(piece[0] for piece in pieces).split()):
-                links = [piece.strip() for piece, _, in_link, _ in pieces if in_link]
-                _, element, _, is_heading = pieces[0]
+            pieces = [piece for piece in block if not piece.element.furniture]
+            if text := " ".join("".join(piece.text for piece in pieces).split()):
+                links = [piece.text.strip() for piece in pieces if piece.in_link]
+                _, element, _, heading = pieces[0]
                 container = element if element.is_container else element.container
-                lines.append(Line(text, sum(map(len, links)), len(links), container, is_heading))
+                lines.append(Line(text, sum(map(len, links)), len(links), container, heading))
         return lines
 
     def _settle_furniture(self) -> None:
