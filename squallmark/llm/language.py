@@ -43,6 +43,11 @@ class ProfileSpace:
         if self.ngram < 1 or self.dimensions < 8 * self.ngram or self.dimensions % 8:
             raise ValueError("dimensions must be a multiple of 8, and at least 8 per bound letter")
 
+    def letter_bits(self, code: int) -> np.ndarray:
+        """The vector of a code point, as packed bits that are set where it is -1."""
+        random_bits = hashlib.shake_128(f"{self.seed}:{code}".encode()).digest(self.dimensions // 8)
+        return np.frombuffer(random_bits, np.uint8)
+
     def bundle(self, texts: Sequence[str], into: np.ndarray) -> np.ndarray:
         """Add the profile of each text to the row of a new matrix that ``into`` gives for it.
 
@@ -78,14 +83,10 @@ class ProfileSpace:
         bits = np.zeros((len(starts), self.dimensions // 8), np.uint8)
         for place in range(self.ngram):
             letters, which = np.unique(symbols[starts + place], return_inverse=True)
-            bits ^= np.roll([self._letter(code) for code in letters.tolist()], place, axis=1)[which]
+            bits ^= np.roll(list(map(self.letter_bits, letters.tolist())), place, axis=1)[which]
         signs = np.unpackbits(bits, axis=1).view(np.int8)
         return (1 - 2 * signs).astype(np.float32)
 
-    def _letter(self, code: int) -> np.ndarray:
-        random_bits = hashlib.shake_128(f"{self.seed}:{code}".encode()).digest(self.dimensions // 8)
-        return np.frombuffer(random_bits, np.uint8)
-
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
