@@ -2,7 +2,6 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +28,9 @@ def _show(spark: SparkSession, options: Namespace) -> None:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Write a table's current rows again, so that its older files can be expired."""
-    started = datetime.now(UTC)
-    _table(spark, options).compact()
-    log.info("Files of %s from before %s may now be expired, oldest first", options.table, started)
+    table = _table(spark, options)
+    table.compact()
+    log.info("Revisions of %s below %d may now be expired", options.table, table.revision())
 
 
 def _table(spark: SparkSession, options: Namespace) -> KeyedTable:

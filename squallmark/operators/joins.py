@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_BROADCAST_ROWS = 200_000
 
 
 def large(side: DataFrame) -> DataFrame:
@@ -17,6 +18,11 @@ def large(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def sized(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a side of ``count`` short rows at most: it is broadcast if they are few, else shuffled."""
+    return F.broadcast(keys) if count <= _BROADCAST_ROWS else large(keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, among which a key may be hot, to a ``table`` that has one row per key.
 

@@ -3,10 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# The most keys that are ever broadcast. Each travels as an eight-byte hash, whatever its length.
-BROADCAST_KEYS = 1_000_000
+from squallmark.operators.joins import lookup
 
 
 def distinct_values(rows: DataFrame, partition: Column | str) -> list:
@@ -14,16 +12,6 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     return [value for (value,) in rows.select(partition).distinct().collect()]
 
 
-def prefilter(
-    rows: DataFrame, batch: DataFrame, on: Sequence[str], max_keys: int = BROADCAST_KEYS
-) -> DataFrame:
-    """Shed, ahead of any shuffle, rows that cannot match ``batch`` in the columns ``on``.
-
-    This only saves work: other keys may stay as well, each with all its rows. The batch's keys are
-    counted first, and if they are too many to broadcast, every row stays.
-    """
-    key_hash = F.xxhash64(*on)
-    wanted = batch.select(key_hash.alias("_wanted")).distinct()
-    if wanted.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+def matching(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that agree with some row of ``batch`` in the columns ``on``."""
+    return lookup(rows, batch.select(*on).distinct(), on, "left_semi")

@@ -88,8 +88,8 @@ WEEKLY_RISK = TableSpec(
 
 DIGEST_RUNS = TableSpec(
     name="digest_runs",
-    description="The digest runs that fetched their own feeds. The run log says how they ended.",
-    columns="run_id string, period_end date, started_at timestamp",
+    description="The run calendar. The run log, where it has an entry, says how a run has ended.",
+    columns=SCHEMAS["digest_runs"],
     keys=("run_id",),
     required=("period_end", "started_at"),
 )
@@ -125,7 +125,7 @@ CLIENT_DIGESTS = TableSpec(
 
 OUTBOX = TableSpec(
     name="outbox",
-    description="The chat messages of each digest run, each once, ready to be posted.",
+    description="The chat messages of each digest run or missed day, each once, ready to be posted.",
     columns="run_id string, client_id bigint, kind string, text string",
     keys=("run_id", "client_id", "kind"),
     partition_by="run_id",
@@ -157,6 +157,14 @@ CLIENT_SNAPSHOTS = TableSpec(
     sort_by=("client_id", "period_end"),
 )
 
+PUBLISHED_CLIENTS = TableSpec(
+    name="published_clients",
+    description="The clients that were current at the last publishing; only they can be read.",
+    columns="client_id bigint",
+    keys=("client_id",),
+    sort_by=("client_id",),
+)
+
 STREAMED_SNAPSHOTS = replace(
     METRIC_SNAPSHOTS,
     name="streamed_snapshots",
@@ -205,10 +213,10 @@ CHANNEL_FETCHES = TableSpec(
 STREAMED_FETCHES = replace(
     CHANNEL_FETCHES,
     name="streamed_fetches",
-    description="Each attempt that the status stream has seen, once, without its error text.",
+    description="Each attempt that the status stream has seen, once, and its board at the time.",
     columns="""
         run_id string, client_id bigint, channel string, attempt int, scheduled_at timestamp,
-        fetched_at timestamp, outcome string, error string""",
+        fetched_at timestamp, outcome string, error string, board_revision bigint""",
 )
 
 CHANNEL_STATUS = TableSpec(
@@ -218,6 +226,7 @@ CHANNEL_STATUS = TableSpec(
         client_id bigint, channel string, run_id string, scheduled_at timestamp, state string,
         error string, last_success_at timestamp, fetch_count bigint, failed_count bigint""",
     keys=("client_id", "channel"),
+    bucket_by="client_id",
 )
 
 ORGANIC_SESSIONS = TableSpec(
@@ -236,7 +245,7 @@ WEB_DAYS = TableSpec(
         client_id bigint, day date, session_count bigint, bounces bigint,
         goal_completions bigint""",
     keys=("client_id", "day"),
-    sort_by=("day",),
+    partition_by="day",
 )
 
 WEB_PERIODS = TableSpec(
@@ -246,7 +255,7 @@ WEB_PERIODS = TableSpec(
         client_id bigint, period_end date, session_count bigint, bounces bigint,
         goal_completions bigint, bounce_rate double""",
     keys=("client_id", "period_end"),
-    sort_by=("period_end",),
+    partition_by="period_end",
 )
 
 CURRENT_LEADS = TableSpec(
@@ -257,6 +266,7 @@ CURRENT_LEADS = TableSpec(
         stage string, deal_value decimal(14,2)""",
     keys=("lead_id",),
     sort_by=("lead_id",),
+    bucket_by="lead_id",
 )
 
 # The tables that hold one current row per key; see ``KeyedTable``. The others only ever gain rows.
@@ -266,6 +276,7 @@ KEYED = (
     WEEKLY_RISK,
     CLIENT_DIGESTS,
     RUN_LOG,
+    PUBLISHED_CLIENTS,
     OPEN_ANOMALIES,
     ANOMALY_ALERTS,
     CHANNEL_STATUS,

@@ -1,15 +1,16 @@
 """Parquet tables in a catalog namespace.
 
 Every write is an append: no job overwrites or deletes a file, so a job that stops halfway loses
-nothing and can simply be run again. Each table expects one writer at a time.
+nothing and can simply be run again. Where newer files stand in for older ones, a commit record says
+so. Each table expects one writer at a time.
 """
 
 import logging
 import os.path
 import re
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -20,19 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from squallmark.errors import InvalidRows
-from squallmark.operators.joins import large, lookup
-from squallmark.operators.pruning import distinct_values, prefilter
+from squallmark.operators.joins import large
+from squallmark.operators.pruning import distinct_values, matching
 from squallmark.operators.versions import latest
 from squallmark.session import materialize, scratch_name, shared_folder
+from squallmark.sources.commits import CommitLog
 
 log = logging.getLogger(__name__)
 
+BUCKETS = 16
+
 _NULL_REFUSED = "null in the required column"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds and how it is laid out. Keys and ``required`` columns are never null."""
+    """What a table holds and how it is laid out. Keys and ``required`` columns are never null.
+
+    A keyed table without a natural partition may name a key to ``bucket_by``.
+    """
 
     name: str
     description: str
@@ -41,6 +48,13 @@ class TableSpec:
     required: tuple[str, ...] = ()
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    subpartition_by: str | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The columns that name the table's folders, outermost first."""
+        return [name for name in (self.partition_by, self.subpartition_by) if name]
 
 
 class Offer(NamedTuple):
@@ -58,7 +72,9 @@ class AppendTable:
         self.spec = spec
         self.name = f"{warehouse.namespace}.{spec.name}"
         self.columns = StructType.fromDDL(spec.columns).fieldNames()
-        self._open(f"{warehouse.folder}/{spec.name}")
+        self.folder = f"{warehouse.folder}/{spec.name}"
+        self._moves = CommitLog(self.spark, f"{self.folder}/_moves")
+        self._open()
 
     def read(self) -> DataFrame:
         """All rows as of now, with the columns in their declared order."""
@@ -75,7 +91,7 @@ class AppendTable:
 
     def is_unwritten(self) -> bool:
         """Whether nothing has been appended yet. This reads no data."""
-        if self.spec.partition_by:
+        if self.spec.partition_columns:
             return self._sql("SHOW PARTITIONS IDENTIFIER(:table)").first() is None
         return not self.read().inputFiles()
 
@@ -106,12 +122,7 @@ class AppendTable:
             return Offer(self.append(rows), 0)
         rows = materialize(rows)
         offered, stored = self._partitions_of(rows)
-        if keys is None:
-            keys = self.spec.keys
-            if keys[0] != self.spec.partition_by:
-                # The first key is the run or the record's own id, which few stored rows share.
-                stored = prefilter(stored, rows, keys[:1])
-        appended = self.append(_without_keys_of(stored, rows, keys))
+        appended = self.append(_without_keys_of(stored, rows, keys or self.spec.keys))
         log.info("Skipped %d rows that %s already holds", offered - appended, self.name)
         return Offer(appended, offered - appended)
 
@@ -119,6 +130,27 @@ class AppendTable:
         """The rows whose ``keys`` the table does not hold yet."""
         return _without_keys_of(self._partitions_of(rows)[1], rows, keys)
 
+    def rewrite_partitions(self, values: Sequence[date | int], rows: DataFrame) -> None:
+        """Make ``rows``, of which each of the partitions has some, their whole content at once.
+
+        The rows go to new folders, to which the catalog then points. The old folders stay as they
+        are and may be expired.
+        """
+        target, partition = f"{self.folder}/_rewritten/{scratch_name()}", self.spec.partition_by
+        rows.write.partitionBy(partition).parquet(target)
+        relative = target.removeprefix(self.folder)
+        moved = {str(value): f"{relative}/{partition}={value}" for value in values}
+        self._moves.add(self._moves.newest() | moved)
+        self._point_to(moved)
+
+    def _point_to(self, folders: Mapping[str, str]) -> None:
+        for value, folder in folders.items():
+            table, partition = "ALTER TABLE IDENTIFIER(:table)", self._partition_clause(value)
+            self._sql(f"{table} {partition} SET LOCATION :folder", folder=self.folder + folder)
+
+    def _partition_clause(self, value: str) -> str:
+        return f"PARTITION ({self.spec.partition_by} = '{value}')"
+
     def _partitions_of(self, rows: DataFrame) -> tuple[int, DataFrame]:
         """The size of a batch, and the stored rows of only those partitions that it touches."""
         if not self.spec.partition_by:
@@ -140,7 +172,7 @@ class AppendTable:
 
         Rows are counted after the shuffle, where a retried task does not count twice.
         """
-        partition = [self.spec.partition_by] if self.spec.partition_by else []
+        partition = self.spec.partition_columns
         rows = rows.hint("rebalance", *partition).observe(written, F.count("*").alias("rows"))
         if self.spec.sort_by:
             return rows.sortWithinPartitions(*partition, *self.spec.sort_by)
@@ -155,22 +187,26 @@ class AppendTable:
         insert = f"INSERT INTO IDENTIFIER(:table) WITH ({staging}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(insert, args={"table": self.name}, rows=rows)
 
-    def _open(self, folder: str) -> None:
+    def _open(self) -> None:
         try:
             self._create()
         except PySparkException as error:
             if error.getCondition() == "LOCATION_ALREADY_EXISTS":
                 # A catalog without a metastore forgets its tables between sessions.
-                self._create("LOCATION :folder", folder=folder)
+                self._create("LOCATION :folder", folder=self.folder)
             elif error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
             # A job may also have stopped between storing files and telling the catalog of them.
             if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
                 self.spark.catalog.recoverPartitions(self.name)
+            if moved := self._moves.newest():
+                partitions = " ".join(map(self._partition_clause, moved))
+                self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partitions}")
+                self._point_to(moved)
 
     def _create(self, location: str = "", **arguments: str) -> None:
-        spec = self.spec
-        partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+        spec, partition = self.spec, ", ".join(self.spec.partition_columns)
+        partitioning = f"PARTITIONED BY ({partition})" if partition else ""
         create = f"""
             CREATE TABLE IDENTIFIER(:table) ({spec.columns})
             USING parquet {partitioning} COMMENT :description {location}"""
@@ -185,33 +221,66 @@ def _without_keys_of(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return rows.join(large(stored.select(*keys).distinct()), list(keys), "left_anti")
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """Which revisions of a keyed table count, and which partitions hold one or several of them."""
+
+    first: int = 1
+    last: int = 0
+    reserved: int = 0
+    abandoned: Sequence[int] = ()
+    written: Sequence[str] = ()
+    revised: Sequence[str] = ()
+
+    def after(self, touched: set[str]) -> "_Commit":
+        """The state once the reserved revision has been written to these partitions."""
+        return replace(
+            self,
+            last=self.reserved,
+            abandoned=[*self.abandoned, *range(max(self.last + 1, self.first), self.reserved)],
+            written=sorted(touched.union(self.written)),
+            revised=sorted(touched.intersection(self.written).union(self.revised)),
+        )
+
+
 class KeyedTable:
     """A table with one current row per key.
 
     Parquet files cannot be updated, so each upsert appends its rows under the next revision
-    number and readers take the highest revision of each key. An upsert thus writes only the rows
-    that it changes, however large the table. The partition column, if any, must be one of the keys.
+    number and readers take the highest revision of each key. An upsert thus reads nothing and
+    writes only the rows that it changes, however large the table. It counts only once its commit
+    record is written, so it happens whole or not at all. A partition column must be one of the keys.
     """
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
         self.spec = spec
-        columns = f"{spec.columns}, revision bigint, is_removed boolean"
-        self.revisions = warehouse.table(replace(spec, columns=columns))
-        self.columns = self.revisions.columns[:-2]
+        self.columns = StructType.fromDDL(spec.columns).fieldNames()
+        columns = f"{spec.columns}, is_removed boolean, revision bigint"
+        stored = replace(spec, columns=columns, subpartition_by="revision")
+        if spec.bucket_by:
+            stored = replace(stored, columns=f"{columns}, bucket int", partition_by="bucket")
+        self.revisions = warehouse.table(stored)
+        self._commits = CommitLog(warehouse.spark, f"{self.revisions.folder}/_commits")
+        partition = stored.partition_by
+        self._partition = F.col(partition).cast("string") if partition else F.lit("")
+
+    def revision(self) -> int:
+        """The number of the last committed upsert, or 0 before the first. This reads no data."""
+        return self._state().last
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows that are current now, or those whose key columns meet ``where``.
 
-        Only partitions that hold several revisions need a shuffle to pick the highest.
+        Revisions from before the last compaction are not opened, and only partitions that hold
+        several of the others need a shuffle to pick the highest.
         """
-        stored = self.revisions.read() if where is None else self.revisions.read().filter(where)
-        partition = F.col(self.spec.partition_by) if self.spec.partition_by else F.lit("all")
-        spans = stored.groupBy(partition).agg(F.min("revision"), F.max("revision")).collect()
-        current = stored.filter(F.col("revision") <= max((last for *_, last in spans), default=0))
-        if revised := [value for value, first, last in spans if first < last]:
-            settled = current.filter(~partition.isin(revised))
-            current = latest(current.filter(partition.isin(revised)), self.spec.keys, ["revision"])
-            current = current.unionByName(settled)
+        state, revision = self._state(), F.col("revision")
+        is_live = revision.between(state.first, state.last) & ~revision.isin(*state.abandoned)
+        current = self.revisions.read().filter(is_live if where is None else is_live & where)
+        if state.revised:
+            is_revised = self._partition.isin(*state.revised)
+            newest = latest(current.filter(is_revised), self.spec.keys, ["revision"])
+            current = newest.unionByName(current.filter(~is_revised))
         return current.filter(~F.col("is_removed")).select(*self.columns)
 
     def read_within(self, scope: DataFrame) -> DataFrame:
@@ -219,24 +288,29 @@ class KeyedTable:
         partition, touched = self.spec.partition_by, None
         if partition in scope.columns:
             touched = F.col(partition).isin(distinct_values(scope, partition))
+        elif self.spec.bucket_by in scope.columns:
+            touched = F.col("bucket").isin(distinct_values(scope, self._bucket()))
         if scope.columns == [partition]:
             return self.read(touched)
-        return lookup(self.read(touched), large(scope), scope.columns, "left_semi")
+        return matching(self.read(touched), scope, scope.columns)
 
     def upsert(self, rows: DataFrame, remove_if: Column | None = None) -> int:
         """Make ``rows``, one per key, current; those that meet ``remove_if`` remove their key."""
         is_removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        revision = F.lit(self._last_revision() + 1).cast("bigint")
-        return self.revisions.append(
-            rows.select(*self.columns, revision.alias("revision"), is_removed.alias("is_removed"))
-        )
+        return self._commit(self._reserve(), rows.withColumn("is_removed", is_removed))
+
+    def overwrite(self, rows: DataFrame) -> int:
+        """Make ``rows``, one per key, the whole content. No earlier file is read any more."""
+        number = self._reserve().reserved
+        blank = _Commit(first=number, reserved=number)
+        return self._commit(blank, rows.withColumn("is_removed", F.lit(False)))
 
     def replace(self, scope: DataFrame, rows: DataFrame) -> int:
         """Make ``rows`` the whole content within ``scope``, which is as for ``read_within``.
 
         Only differences are written, so replacing rows with themselves adds nothing.
         """
-        if self.revisions.is_unwritten():
+        if not self.revision():
             return self.upsert(rows)
         keys = list(self.spec.keys)
         values = F.struct(*[name for name in self.columns if name not in keys])
@@ -246,16 +320,31 @@ class KeyedTable:
         return self.upsert(changed.select("*", "new.*"), remove_if=F.col("new").isNull())
 
     def compact(self) -> int:
-        """Write all current rows again, so that no file from before this call is needed any more.
-
-        Those files may then be expired, oldest first, which makes reads cheap again.
-        """
-        return self.upsert(self.read())
+        """Write all current rows again, which makes reads cheap. Older files may then be expired."""
+        return self.overwrite(self.read())
+
+    def _state(self) -> _Commit:
+        return _Commit(**self._commits.newest())
+
+    def _reserve(self) -> _Commit:
+        """Take a new revision number, so that what a stopped upsert has left is never counted."""
+        state = self._state()
+        state = replace(state, reserved=state.reserved + 1)
+        self._commits.add(asdict(state))
+        return state
+
+    def _commit(self, state: _Commit, rows: DataFrame) -> int:
+        rows = rows.withColumn("revision", F.lit(state.reserved).cast("bigint"))
+        if self.spec.bucket_by:
+            rows = rows.withColumn("bucket", self._bucket())
+        touched = Observation()
+        rows = rows.observe(touched, F.collect_set(self._partition).alias("partitions"))
+        count = self.revisions.append(rows.select(*self.revisions.columns))
+        self._commits.add(asdict(state.after(set(touched.get["partitions"] if count else ()))))
+        return count
 
-    def _last_revision(self) -> int:
-        if self.revisions.is_unwritten():
-            return 0
-        return self.revisions.read().agg(F.max("revision")).first()[0] or 0
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(BUCKETS)).cast("int")
 
 
 class Warehouse:

@@ -4,30 +4,46 @@ from contextlib import contextmanager
 
 import pytest
 
-from squallmark.sources.warehouse import AppendTable
+from squallmark.session import materialize
+from squallmark.sources.warehouse import AppendTable, KeyedTable
 
 
 def crash_before_writing(spec):
     """Expects the enclosed job to fail, as it is made to just before it writes to a table."""
-    return _crash(spec, writes=False)
+    return _crash(AppendTable, "append", spec, lambda _rows: None)
+
+
+def crash_while_writing(spec):
+    """As above, but with half of the rows committed, as if the job died while moving files."""
+
+    def half(rows):
+        rows = materialize(rows)
+        return rows.limit((rows.count() + 1) // 2)
+
+    return _crash(AppendTable, "append", spec, half)
 
 
 def crash_after_writing(spec):
-    """Expects the enclosed job to fail, as it is made to just after it has written to a table."""
-    return _crash(spec, writes=True)
+    """As above, but just after all the rows have been written."""
+    return _crash(AppendTable, "append", spec, lambda rows: rows)
+
+
+def crash_after_upserting(spec):
+    """As above, but only when the commit record of a keyed table has been written too."""
+    return _crash(KeyedTable, "upsert", spec, lambda rows: rows)
 
 
 @contextmanager
-def _crash(spec, writes):
-    append = AppendTable.append
+def _crash(kind, method, spec, written_part):
+    write = getattr(kind, method)
 
-    def failing_append(table, rows):
+    def failing_write(table, rows, **options):
         if table.spec.name != spec.name:
-            return append(table, rows)
-        if writes:
-            append(table, rows)
+            return write(table, rows, **options)
+        if (part := written_part(rows)) is not None:
+            write(table, part, **options)
         raise RuntimeError("staged crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
-        patch.setattr(AppendTable, "append", failing_append)
+        patch.setattr(kind, method, failing_write)
         yield

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from squallmark.operators import ordered
-from squallmark.operators.joins import lookup
-from squallmark.operators.pruning import prefilter
+from squallmark.operators.joins import lookup, sized
+from squallmark.operators.pruning import matching
 from squallmark.operators.versions import latest
 from squallmark.plans import sql
 from squallmark.plans.catalogue import PLANS
@@ -88,10 +88,15 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, configure)
     assert "skew=true" in physical_plan(result)
 
 
-def test_a_batch_is_broadcast_only_if_it_has_few_enough_keys(spark):
-    rows, batch = spark.range(100), spark.range(3).union(spark.range(3))
-    assert prefilter(rows, batch, ["id"], max_keys=3).count() == 3
-    assert prefilter(rows, batch, ["id"], max_keys=2) is rows
+@pytest.mark.parametrize("size", [3, 1_000_001])
+def test_a_batch_of_any_size_matches_exactly_its_rows(spark, size):
+    rows, batch = spark.range(size + 100), spark.range(size).union(spark.range(3))
+    assert matching(rows, batch, ["id"]).count() == size
+
+
+def test_only_a_side_that_is_counted_as_small_is_broadcast(spark):
+    plans = [physical_plan(spark.range(9).join(sized(spark.range(3), n), "id")) for n in (3, 10**7)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
 def test_the_trend_stays_sorted_across_slices(spark, awkward_folder):

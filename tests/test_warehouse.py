@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from squallmark.errors import InvalidRows, SquallmarkError
 from squallmark.session import scratch_name, shared_folder
+from squallmark.sources.commits import CommitLog
 from squallmark.sources.warehouse import TableSpec, Warehouse
 from tests.building import june
 from tests.comparing import physical_plan
+from tests.crashing import crash_while_writing
 
 NOTES = TableSpec(
     name="notes",
@@ -167,6 +169,36 @@ def test_no_older_file_is_needed_after_compaction(warehouse, notes):
     assert texts(table) == ["kept", "newest"]
 
 
+def test_a_stopped_upsert_counts_for_nothing(warehouse, notes):
+    table = warehouse.keyed_table(NOTES)
+    table.upsert(notes((1, "a", "old")))
+    with crash_while_writing(NOTES):
+        table.upsert(notes((1, "a", "lost"), (2, "a", "lost")))
+    assert texts(warehouse.keyed_table(NOTES)) == ["old"]
+    table.upsert(notes((3, "a", "later")))
+    assert texts(warehouse.keyed_table(NOTES)) == ["later", "old"]
+
+
+def test_a_read_opens_only_its_buckets_and_no_compacted_revision(warehouse, notes):
+    table = warehouse.keyed_table(replace(NOTES, partition_by=None, bucket_by="name"))
+    for note in ("old", "new"):
+        table.upsert(notes(*[(1, name, note) for name in "abcdefgh"]))
+    one_name = notes((1, "a", None)).select("name")
+    assert len(table.read_within(one_name).inputFiles()) == 2
+    table.compact()
+    assert len(table.read_within(one_name).inputFiles()) == 1
+    assert texts(table) == ["new"] * 8
+
+
+def test_the_newest_commit_is_found_and_a_second_writer_refused(spark, tmp_path):
+    first, second = (CommitLog(spark, str(tmp_path)) for _ in range(2))
+    for number in range(11):
+        first.add({"number": number})
+        assert CommitLog(spark, str(tmp_path)).newest() == {"number": number}
+    with pytest.raises(SquallmarkError):
+        second.add({"number": -1})
+
+
 def fake_session(master, settings):
     chosen = []
     context = SimpleNamespace(
