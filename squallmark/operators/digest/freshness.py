@@ -15,6 +15,8 @@ from squallmark.operators.versions import latest
 FRESH, LATE, PARTIAL, FAILED = "fresh", "late", "partial", "failed"
 MAX_DELAY = timedelta(hours=1)
 
+_STATUS_COUNTS = ("fetch_count", "failed_count")
+
 
 def _delay_seconds() -> Column:
     return (F.unix_micros("fetched_at") - F.unix_micros("scheduled_at")) / 1e6
@@ -55,12 +57,43 @@ def with_last_success(fetches: DataFrame) -> DataFrame:
     return fetches.withColumn("last_success_at", F.max(_succeeded_at()).over(so_far))
 
 
-def channel_status(fetches: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """Each channel's latest fetch, last success and record of failures.
+def channel_status(fetches: DataFrame) -> DataFrame:
+    """Each channel's latest fetch, last success and record of failures."""
+    return _as_status(fetches).groupBy(*CHANNEL_KEY).agg(*_status_of_parts())
+
 
-    ``so_far`` is an earlier result over other fetches, to which these are added.
+def revised_status(so_far: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """The ``channel_status`` after fetches that it counted as ``before`` have become ``now``.
+
+    ``now`` also holds the fetches that are new. Where ``needs_history`` is set, the channel's last
+    success or latest fetch has been revoked, and these rows do not say what came before it.
     """
-    parts = fetches.select(
+    withdrawn = F.col("fetch_count") < 0
+    old = _as_status(before).withColumns({name: -F.col(name) for name in _STATUS_COUNTS})
+    revoked = old.groupBy(*CHANNEL_KEY).agg(
+        F.max(F.struct(*FETCH_ORDER)).alias("revoked_fetch"),
+        F.max("last_success_at").alias("revoked_success"),
+    )
+    still_latest = ~F.struct(*FETCH_ORDER).eqNullSafe(F.col("revoked_fetch"))
+    standing = so_far.join(revoked, list(CHANNEL_KEY), "left").withColumns(
+        {
+            "scheduled_at": F.when(still_latest, F.col("scheduled_at")),
+            "last_success_at": F.nullif("last_success_at", "revoked_success"),
+        }
+    )
+
+    def fell(value: Column) -> Column:
+        had, has = F.max(F.when(withdrawn, value)), F.max(F.when(~withdrawn, value))
+        return F.coalesce(has < had, had.isNotNull())
+
+    needs_history = fell(F.struct(*FETCH_ORDER)) | fell(F.col("last_success_at"))
+    parts = old.unionByName(_as_status(now)).unionByName(standing.select(*old.columns))
+    return parts.groupBy(*CHANNEL_KEY).agg(*_status_of_parts(), needs_history.alias("needs_history"))
+
+
+def _as_status(fetches: DataFrame) -> DataFrame:
+    """Each fetch as the status of a channel that has no other."""
+    return fetches.select(
         *FETCH_KEY,
         "scheduled_at",
         "state",
@@ -69,15 +102,17 @@ def channel_status(fetches: DataFrame, so_far: DataFrame | None = None) -> DataF
         F.lit(1).alias("fetch_count"),
         has_failed().cast("int").alias("failed_count"),
     )
-    if so_far is not None:
-        parts = parts.unionByName(so_far)
-    newest = F.max(F.struct(*FETCH_ORDER, "state", "error"))
-    return parts.groupBy(*CHANNEL_KEY).agg(
+
+
+def _status_of_parts() -> list[Column]:
+    """Aggregates over partial statuses. One with a negative count only takes its counts back."""
+    stands = F.col("fetch_count") > 0
+    newest = F.max(F.when(stands, F.struct(*FETCH_ORDER, "state", "error")))
+    return [
         *[newest[name].alias(name) for name in ("run_id", "scheduled_at", "state", "error")],
-        F.max("last_success_at").alias("last_success_at"),
-        F.sum("fetch_count").alias("fetch_count"),
-        F.sum("failed_count").alias("failed_count"),
-    )
+        F.max(F.when(stands, F.col("last_success_at"))).alias("last_success_at"),
+        *[F.sum(name).alias(name) for name in _STATUS_COUNTS],
+    ]
 
 
 def outages(fetches: DataFrame) -> DataFrame:
@@ -104,7 +139,7 @@ def outages(fetches: DataFrame) -> DataFrame:
     )
 
 
-def platform_incidents(fetches: DataFrame, share: float = 0.5, min_clients: int = 2) -> DataFrame:
+def platform_incidents(fetches: DataFrame, share: float = 0.5) -> DataFrame:
     """The runs in which a channel failed for at least ``share`` of its clients, and the main error.
 
     So many failures at once point to the platform or its adapter, not to a client's credentials.
@@ -125,7 +160,7 @@ def platform_incidents(fetches: DataFrame, share: float = 0.5, min_clients: int
             failed.alias("failed_clients"),
             commonest["error"].alias("main_error"),
         )
-        .filter(F.col("failed_clients") >= F.greatest(F.col("clients") * share, F.lit(min_clients)))
+        .filter(F.col("failed_clients") >= F.col("clients") * share)
     )
 
 

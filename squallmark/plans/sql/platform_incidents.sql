@@ -14,4 +14,4 @@ counted AS (
 )
 SELECT *
 FROM counted LEFT JOIN causes USING (run_id, channel)
-WHERE failed_clients >= 2 AND 2 * failed_clients >= clients
+WHERE 2 * failed_clients >= clients

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from squallmark.functions.numbers import ratio
 from squallmark.operators.digest import adapters, feeds
 from squallmark.operators.digest.fields import PERIOD_DAYS
-from squallmark.operators.pruning import distinct_values, prefilter
+from squallmark.operators.pruning import distinct_values, matching
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
@@ -35,13 +35,14 @@ def web_metrics(
             return
         seen.append_new(batch)
 
-        days.upsert(adapters.web_days(prefilter(seen.read_partitions(dates), batch, ["client_id"])))
+        touched = materialize(batch.select(*days.spec.keys).distinct())
+        days.upsert(adapters.web_days(matching(seen.read_partitions(dates), touched, days.spec.keys)))
 
-        ends = {day + timedelta(ahead) for day in dates for ahead in range(PERIOD_DAYS)}
-        nearby = days.read(F.col("day").between(min(ends) - timedelta(PERIOD_DAYS - 1), max(ends)))
+        reach = [timedelta(offset) for offset in range(1 - PERIOD_DAYS, PERIOD_DAYS)]
+        nearby = days.read(F.col("day").isin({day + step for day in dates for step in reach}))
         totals = (
-            adapters.into_periods(prefilter(nearby, batch, ["client_id"]))
-            .filter(F.col("period_end").isin(ends))
+            adapters.into_periods(matching(nearby, touched, ["client_id"]))
+            .transform(matching, adapters.into_periods(touched), periods.spec.keys)
             .groupBy(*periods.spec.keys)
             .agg(*[F.sum(name).alias(name) for name in days.columns if name not in days.spec.keys])
         )

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from squallmark.operators.digest import alerts, changes, freshness
 from squallmark.operators.digest.fields import CHANNEL_KEY, DIGEST_KEY, FETCH_KEY, PERIOD_DAYS
-from squallmark.operators.joins import large, lookup
-from squallmark.operators.pruning import distinct_values, prefilter
+from squallmark.operators.pruning import distinct_values, matching
 from squallmark.session import materialize
 from squallmark.sources import tables
-from squallmark.sources.warehouse import AppendTable, Warehouse
+from squallmark.sources.warehouse import Warehouse
 from squallmark.streaming.runner import start
 
 _WEEK = timedelta(PERIOD_DAYS)
@@ -36,17 +35,14 @@ def anomaly_alerts(
         landed = distinct_values(batch, "period_end")
         periods = {*landed, *[end + _WEEK for end in landed]}
         stored = history.read_partitions([*periods, *[end - _WEEK for end in landed]])
-        known = prefilter(stored, batch, ["client_id"])
+        known = matching(stored, batch, ["client_id"])
         judged = changes.flag_anomalies(changes.known_deltas(known), overrides)
         is_affected = F.col("period_end").isin(periods)
-        affected = known.filter(is_affected)
-        events.replace(
-            affected.select(*DIGEST_KEY, "period_end").distinct(),
-            changes.anomaly_events(judged.filter(is_affected)),
-        )
+        affected = materialize(known.filter(is_affected).select(*DIGEST_KEY, "period_end").distinct())
+        events.replace(affected, changes.anomaly_events(judged.filter(is_affected)))
 
-        runs = affected.select("run_id").distinct()
-        board.replace(runs, alerts.anomaly_alerts(events.read_within(runs)))
+        digests = affected.select(*DIGEST_KEY).distinct()
+        board.replace(digests, alerts.anomaly_alerts(events.read_within(digests)))
 
     return start(snapshots, update, warehouse.stream_checkpoint(board.spec.name), every)
 
@@ -56,37 +52,35 @@ def channel_status(
 ) -> StreamingQuery:
     """Keep the latest state, last success and failure count of every client's channel.
 
-    Fetches that are new are simply added to their channel's status. Only where a batch returns to
-    a fetch seen before, as a retry, a copy or a replay after a crash, is the channel summed up
-    again from all its attempts.
+    A batch reads only the runs that it touches. For each of its fetches, the attempt that decided
+    it so far is taken off the board and the one that decides it now is put on. Attempts are stored
+    with the board's revision at their arrival, which tells a replayed batch whether the board has
+    them already. Only a retry that revokes a channel's last success or latest fetch makes it
+    necessary to look for the one before in that channel's history.
     """
     history = warehouse.table(tables.STREAMED_FETCHES)
     board = warehouse.keyed_table(tables.CHANNEL_STATUS)
 
     def update(batch: DataFrame) -> None:
-        if board.revisions.is_unwritten():
-            history.append_new(batch.distinct())
+        revision = board.revision()
+        stamp = F.lit(revision).cast("bigint")
+        history.append_new(batch.distinct().withColumn("board_revision", stamp))
+        if not revision:
             board.upsert(freshness.channel_status(freshness.final_fetches(history.read())))
             return
 
-        fetches = materialize(freshness.final_fetches(batch))
-        revisited = materialize(_revisited_channels(fetches, history))
-        history.append_new(batch.distinct())
+        stored = history.read_partitions(distinct_values(batch, "run_id"))
+        theirs = materialize(matching(stored, batch, FETCH_KEY))
+        before = freshness.final_fetches(theirs.filter(F.col("board_revision") < revision))
+        so_far = board.read_within(theirs.select(*CHANNEL_KEY).distinct())
+        status = materialize(freshness.revised_status(so_far, before, freshness.final_fetches(theirs)))
 
-        counted = fetches.join(revisited, list(CHANNEL_KEY), "left_anti")
-        so_far = board.read_within(counted.select(*CHANNEL_KEY).distinct())
-        if not revisited.isEmpty():
-            theirs = prefilter(history.read(), revisited, CHANNEL_KEY)
-            theirs = lookup(theirs, revisited, CHANNEL_KEY, "left_semi")
-            counted = counted.unionByName(freshness.final_fetches(theirs))
-        board.upsert(freshness.channel_status(counted, so_far))
+        unsettled = status.filter("needs_history")
+        if not unsettled.isEmpty():
+            recounted = freshness.final_fetches(matching(history.read(), unsettled, CHANNEL_KEY))
+            settled = status.filter(~F.col("needs_history")).drop("needs_history")
+            status = settled.unionByName(freshness.channel_status(recounted))
+        board.upsert(status)
 
     checkpoint = warehouse.stream_checkpoint(board.spec.name)
-    return start(attempts.select(*history.columns), update, checkpoint, every)
-
-
-def _revisited_channels(fetches: DataFrame, history: AppendTable) -> DataFrame:
-    """The channels with a fetch of which the history already holds an attempt."""
-    stored = history.read_partitions(distinct_values(fetches, "run_id")).select(*FETCH_KEY)
-    seen_before = fetches.join(large(stored.distinct()), list(FETCH_KEY), "left_semi")
-    return seen_before.select(*CHANNEL_KEY).distinct()
+    return start(attempts.drop("error_detail"), update, checkpoint, every)

@@ -1,5 +1,8 @@
 """Each stream reaches the batch result from shuffled input, despite a crash and restarts."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 from squallmark.jobs.weather import Quarantine, WeatherLoader
@@ -18,12 +21,23 @@ from tests.building import (
     reading,
     response,
     rows_of,
+    session,
     snapshot,
 )
 from tests.comparing import assert_matches_sql, rows_by_sql
-from tests.crashing import crash_after_writing, crash_before_writing
+from tests.crashing import (
+    crash_after_upserting,
+    crash_after_writing,
+    crash_before_writing,
+    crash_while_writing,
+)
 
 KEYED_TABLES = [spec for spec in STREAMED_TABLES if spec != tables.DAILY_WEATHER]
+HELPER_TABLES = {
+    tables.ANOMALY_ALERTS: tables.STREAMED_SNAPSHOTS,
+    tables.CHANNEL_STATUS: tables.STREAMED_FETCHES,
+    tables.WEB_PERIODS: tables.ORGANIC_SESSIONS,
+}
 
 
 @pytest.fixture
@@ -31,7 +45,8 @@ def feed(warehouse):
     """Lands rows, lets a table's stream work through them, and returns the table."""
 
     def land_and_drain(spec, inputs, rows):
-        land(inputs.folder, STREAMED_TABLES[spec], rows)
+        if rows:
+            land(inputs.folder, STREAMED_TABLES[spec], rows)
         start_stream(spec, inputs, warehouse).awaitTermination()
         return warehouse.keyed_table(spec).read()
 
@@ -42,10 +57,14 @@ def feed(warehouse):
 def test_a_stream_ends_where_a_batch_would(given, feed, spec):
     data = awkward_tables(seed=11)
     rows, inputs = data[STREAMED_TABLES[spec]], given(anomaly_thresholds=data["anomaly_thresholds"])
-    feed(spec, inputs, rows[10::2])
-    with crash_before_writing(spec):
+    with crash_while_writing(spec):
+        feed(spec, inputs, rows[10::2])
+    feed(spec, inputs, [])
+    with crash_while_writing(HELPER_TABLES.get(spec, spec)):
         feed(spec, inputs, rows[11::2])
-    with crash_after_writing(spec):
+    with crash_before_writing(spec):
+        feed(spec, inputs, [])
+    with crash_after_upserting(spec):
         feed(spec, inputs, rows[:5])
     assert_matches_sql(feed(spec, inputs, rows[5:10]), inputs.folder, sql.statement(spec.name))
 
@@ -79,6 +98,33 @@ def test_new_fetches_add_to_a_status_once_and_a_retry_mends_it(given, feed):
         status_after(fetch(4, "failed"))
     assert status_after() == [("r4", "failed", at(3, 3.5), 4, 2)]
     assert status_after(fetch(3, attempt=2)) == [("r4", "failed", at(4, 3.5), 4, 1)]
+    assert status_after(fetch(3, "failed", attempt=3)) == [("r4", "failed", at(3, 3.5), 4, 2)]
+    moved_back = fetch(4, "failed", attempt=2, scheduled_at=at(0))
+    assert status_after(moved_back) == [("r3", "failed", at(3, 3.5), 4, 2)]
+
+
+@pytest.mark.parametrize(
+    ("spec", "old", "first", "late"),
+    [
+        (tables.CHANNEL_STATUS, fetch(1, client=2), fetch(30, "failed"), fetch(30, attempt=2)),
+        (tables.ANOMALY_ALERTS, snapshot(1, 5), snapshot(37, 9), snapshot(30, 1)),
+        (tables.WEB_PERIODS, session(1, 1), session(2, 30), session(3, 29)),
+        (tables.CURRENT_LEADS, lead(1, 21), lead(2, 21), lead(1, 22)),
+        (tables.CURRENT_RISK, reading(1), reading(30), reading(30, run="w1")),
+        (tables.WEEKLY_RISK, reading(1), reading(30), reading(31)),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_a_batch_opens_no_file_that_it_does_not_touch(given, feed, warehouse, spec, old, first, late):
+    inputs = given()
+    feed(spec, inputs, [old])
+    # Spoiled on purpose, so that any attempt to read the history fails.
+    history = list(Path(urlsplit(warehouse.folder).path).rglob("*.parquet"))
+    for file in history:
+        file.write_bytes(b"no longer a Parquet file")
+    feed(spec, inputs, [first])
+    feed(spec, inputs, [late])
+    assert history and warehouse.keyed_table(spec).revision() == 3
 
 
 def test_only_a_newer_version_revives_a_lead(given, warehouse):
@@ -107,7 +153,7 @@ def test_ingest_loads_and_quarantines_each_reply_once(given, warehouse):
     def drain():
         weather.ingest(inputs.stream("weather_responses"), loader).awaitTermination()
 
-    with crash_before_writing(tables.DAILY_WEATHER):
+    with crash_while_writing(tables.DAILY_WEATHER):
         drain()
     longer = [response("Ash", payload(3), attempt=attempt) for attempt in (4, 5)]
     land(inputs.folder, "weather_responses", [good, bad, *longer])
