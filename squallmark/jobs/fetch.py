@@ -4,28 +4,33 @@ Replies are landed raw before anything looks at them, and a request that has lan
 again, so a restart under the same run id only fetches what is missing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from squallmark.functions.evaluation import once
 from squallmark.operators.digest.adapters import FEED_TABLES, Feeds
 from squallmark.operators.digest.fields import FETCH_KEY, PERIOD_DAYS
+from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import latest
 from squallmark.operators.weather.fields import REQUEST_KEY
 from squallmark.operators.weather.requests import is_answered
+from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.http import HttpSource, RetryPolicy
 from squallmark.sources.inputs import SCHEMAS
-from squallmark.sources.warehouse import Warehouse
+from squallmark.sources.warehouse import AppendTable, Warehouse
 
 PAGE_KEY = (*FETCH_KEY, "page")
 PLATFORM_RETRIES = RetryPolicy(max_attempts=4)
 
+_PAGES_PER_ROW = 1000
+_NOT_CONFIGURED = "not_configured"
 _WEATHER_PARAMETERS = ("latitude", "longitude", "timezone", "past_days", "start_date", "end_date")
 
 
@@ -39,18 +44,39 @@ def _url(endpoint: str, **parameters: Column) -> Column:
     return F.concat(F.lit(endpoint + separator), F.concat_ws("&", *pairs))
 
 
+def _land(
+    pending: DataFrame,
+    keys: Sequence[str],
+    send: Callable[[DataFrame], DataFrame],
+    table: AppendTable,
+    per_commit: int,
+) -> None:
+    """Send requests in waves of about ``per_commit``, and store each wave before the next."""
+    pending = materialize(pending)
+    waves = -(-pending.count() // per_commit)
+    for wave in range(waves):
+        table.append(send(pending.filter(F.pmod(F.xxhash64(*keys), F.lit(waves)) == wave)))
+
+
 def fetch_weather(
     requests: DataFrame, endpoint: str, source: HttpSource, warehouse: Warehouse, run_id: str
 ) -> DataFrame:
-    """Send a request table or backfill requests, and return the run's part of the landing log."""
+    """Send a request table or backfill requests, and return their part of the landing log.
+
+    A run asks for each location once, but a backfill may ask for several of its gaps. Those land
+    under the ids ``<run_id>-from-<start_date>``, and load as runs of their own.
+    """
     parameters = {name: F.col(name) for name in _WEATHER_PARAMETERS if name in requests.columns}
     url = _url(endpoint, daily=F.array_join("daily", ","), **parameters)
+    own_run = F.concat_ws("-from-", F.lit(run_id), parameters.get("start_date", F.lit(None)))
+    requests = materialize(requests.withColumns({"pipeline_run_id": own_run, "url": url}))
+    run_ids = distinct_values(requests, "pipeline_run_id")
+
     landing = warehouse.table(tables.WEATHER_RESPONSES)
-    pending = requests.withColumns({"pipeline_run_id": F.lit(run_id), "url": url}).join(
-        landing.read_partitions([run_id]), list(REQUEST_KEY), "left_anti"
-    )
-    landing.append(source.fetch(pending, REQUEST_KEY))
-    return landing.read_partitions([run_id])
+    pending = requests.join(landing.read_partitions(run_ids), list(REQUEST_KEY), "left_anti")
+    send = partial(source.fetch, keys=REQUEST_KEY)
+    _land(pending, REQUEST_KEY, send, landing, source.requests_per_commit)
+    return landing.read_partitions(run_ids)
 
 
 @dataclass(frozen=True)
@@ -82,77 +108,158 @@ class ChannelFetch:
         """Land every page, and return the run's entries in the connectors' log.
 
         First pages say how many follow. The rest are then fetched as requests of their own, so a
-        large client is spread over the cluster like any other.
+        large client is spread over the cluster like any other. Every connected channel gets an
+        entry; one without a configured platform has failed.
         """
         connected = workspaces.select(
             F.lit(self.run_id).alias("run_id"),
             "client_id",
-            F.explode(F.array_distinct("channels")).alias("channel"),
+            F.explode(F.array_distinct(F.array_compact("channels"))).alias("channel"),
         )
         self._land(connected.withColumn("page", F.lit(1)))
-        longer = self._landed().filter((F.col("page") == 1) & (F.col("pages") > 1))
-        later_pages = F.explode(F.sequence(F.lit(2), "pages"))
-        self._land(longer.select(*FETCH_KEY, later_pages.alias("page")))
-        self.fetch_log.append_new(self._log_entries(scheduled_at))
+        longer = _parsed(self._attempts()).filter((F.col("page") == 1) & (F.col("pages") > 1))
+        self._land(_later_pages(longer))
+        unserved = connected.filter(~F.col("channel").isin(*self.platforms)).withColumns(
+            {
+                "attempt": F.lit(1),
+                "scheduled_at": F.lit(scheduled_at),
+                "fetched_at": F.current_timestamp(),
+                "outcome": F.lit("failed"),
+                "error": F.lit(_NOT_CONFIGURED),
+                "error_detail": F.lit("No platform is configured for this channel"),
+            }
+        )
+        self.fetch_log.append_new(self._log_entries(scheduled_at).unionByName(unserved))
         return self.fetch_log.read_partitions([self.run_id])
 
     def feeds(self) -> Feeds:
-        """The landed pages as typed feeds. A row counts only for the client that was asked for."""
-        return Feeds(*map(self._feed, FEED_TABLES))
+        """What this run has landed; see ``landed_feeds``."""
+        return landed_feeds(self._attempts())
+
+    def _attempts(self) -> DataFrame:
+        return self.pages.read_partitions([self.run_id])
 
     def _land(self, requests: DataFrame) -> None:
-        landed = self.pages.read_partitions([self.run_id])
-        pending = requests.join(landed, list(PAGE_KEY), "left_anti")
+        pending = requests.join(self._attempts(), list(PAGE_KEY), "left_anti")
         parameters = {
             "client_id": F.col("client_id"),
             "first_day": F.lit(self.period_end - timedelta(PERIOD_DAYS - 1)),
             "last_day": F.lit(self.period_end),
             "page": F.col("page"),
         }
-        attempts = []
-        for channel, platform in self.platforms.items():
-            own = pending.filter(F.col("channel") == channel)
-            addressed = own.withColumn("url", _url(platform.endpoint, **parameters))
-            attempts.append(platform.source.fetch(addressed, PAGE_KEY))
-        self.pages.append(reduce(DataFrame.unionByName, attempts))
-
-    def _landed(self) -> DataFrame:
-        """The run's attempts; ``pages`` is null unless the reply is a well-formed page."""
-        reply = F.col("reply")
-        has_rows = F.try_variant_get(reply, "$.rows", "array<variant>").isNotNull()
-        return (
-            self.pages.read_partitions([self.run_id])
-            .withColumn("reply", once(F.try_parse_json(F.when(is_answered(), F.col("body")))))
-            .withColumn("pages", F.when(has_rows, F.try_variant_get(reply, "$.pages", "int")))
-            .drop("reply")
-        )
+
+        def send(wave: DataFrame) -> DataFrame:
+            attempts = []
+            for channel, platform in self.platforms.items():
+                own = wave.filter(F.col("channel") == channel)
+                addressed = own.withColumn("url", _url(platform.endpoint, **parameters))
+                attempts.append(platform.source.fetch(addressed, PAGE_KEY))
+            return reduce(DataFrame.unionByName, attempts)
+
+        served = pending.filter(F.col("channel").isin(*self.platforms))
+        sizes = [platform.source.requests_per_commit for platform in self.platforms.values()]
+        _land(served, PAGE_KEY, send, self.pages, min(sizes, default=1))
 
     def _log_entries(self, scheduled_at: datetime) -> DataFrame:
-        """One entry per client and channel: ``ok`` with all its pages, ``partial`` with some."""
+        """One entry per client and channel: ``ok`` only if all its pages and rows can be read."""
         refusal = F.when(is_answered(), "unreadable").otherwise(F.concat(F.lit("http_"), "status"))
         problem = F.when(F.isnull("pages"), F.coalesce("error", refusal))
-        asked, lost = F.count("*"), F.count(problem)
-        outcome = F.when(lost == 0, "ok").when(lost < asked, "partial").otherwise("failed")
-        detail = F.when(lost > 0, F.format_string("%d of %d pages did not arrive", lost, asked))
+        asked, lost, misfits = F.count("*"), F.count(problem), F.sum("misfits")
+        outcome = F.when(lost + misfits == 0, "ok").when(lost < asked, "partial").otherwise("failed")
+        detail = F.concat_ws(
+            "; ",
+            F.when(lost > 0, F.format_string("%d of %d pages did not arrive", lost, asked)),
+            F.when(misfits > 0, F.format_string("%d rows could not be read in full", misfits)),
+        )
+        counted = _parsed(self._attempts()).withColumn("misfits", _misfit_count()).drop("rows")
         return (
-            latest(self._landed(), PAGE_KEY, ["attempt"])
+            latest(counted, PAGE_KEY, ["attempt"])
             .groupBy(*FETCH_KEY)
             .agg(
                 F.max("attempt").alias("attempt"),
                 F.lit(scheduled_at).alias("scheduled_at"),
                 F.max("received_at").alias("fetched_at"),
                 outcome.alias("outcome"),
-                F.min(problem).alias("error"),
-                detail.alias("error_detail"),
+                F.coalesce(F.min(problem), F.when(misfits > 0, "unreadable_rows")).alias("error"),
+                F.nullif(detail, F.lit("")).alias("error_detail"),
             )
         )
 
-    def _feed(self, channel: str) -> DataFrame:
-        page = F.from_json("body", f"rows array<struct<{SCHEMAS[FEED_TABLES[channel]]}>>")
-        return (
-            self.pages.read_partitions([self.run_id])
-            .filter((F.col("channel") == channel) & is_answered())
-            .select("client_id", F.explode(page["rows"]).alias("row"))
-            .filter(F.col("row.client_id") == F.col("client_id"))
-            .select("row.*")
-        )
+
+def landed_feeds(attempts: DataFrame) -> Feeds:
+    """Landed pages as typed feeds. A row counts only for the client that was asked for.
+
+    Quoted numbers are read as numbers. What still does not fit has made its fetch ``partial``.
+    """
+    return Feeds(*[_feed(attempts, channel) for channel in FEED_TABLES])
+
+
+def _parsed(attempts: DataFrame) -> DataFrame:
+    """Add ``pages`` and ``rows``, which are null unless the reply is a sound page."""
+    reply = F.col("reply")
+    rows = F.try_variant_get(reply, "$.rows", "array<variant>")
+    pages = F.try_variant_get(reply, "$.pages", "int")
+    return (
+        attempts.withColumn("reply", once(F.try_parse_json(F.when(is_answered(), F.col("body")))))
+        .withColumn("rows", once(F.when(pages.isNotNull(), rows)))
+        .withColumn("pages", F.when(F.isnotnull("rows"), pages))
+        .drop("reply", "body")
+    )
+
+
+def _feed(attempts: DataFrame, channel: str) -> DataFrame:
+    row = F.col("row")
+    return (
+        _parsed(attempts.filter(F.col("channel") == channel))
+        .select(F.col("client_id").alias("asked_for"), F.explode("rows").alias("row"))
+        .filter(_client_of(row) == F.col("asked_for"))
+        .select(_typed(row, _row_type(channel)).alias("row"))
+        .select("row.*")
+    )
+
+
+def _later_pages(first_pages: DataFrame) -> DataFrame:
+    """Pages 2 to ``pages`` of each fetch, made in two steps so that no row lists them all."""
+    last = F.least(F.col("first").cast("bigint") + _PAGES_PER_ROW - 1, F.col("pages")).cast("int")
+    return (
+        first_pages.select(*FETCH_KEY, "pages")
+        .withColumn("first", F.explode(F.sequence(F.lit(2), "pages", F.lit(_PAGES_PER_ROW))))
+        .repartition(*FETCH_KEY, "first")
+        .select(*FETCH_KEY, F.explode(F.sequence("first", last)).alias("page"))
+    )
+
+
+def _row_type(channel: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[FEED_TABLES[channel]])
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    return F.try_variant_get(value, "$", kind.simpleString())
+
+
+def _client_of(row: Column) -> Column:
+    return F.try_variant_get(row, "$.client_id", "bigint")
+
+
+def _misfit_count() -> Column:
+    """How many of a page's ``rows`` name no client, or hold a value that cannot be read."""
+
+    def count_for(channel: str) -> Column:
+        kind = _row_type(channel)
+        misfits = F.filter("rows", lambda row: _client_of(row).isNull() | _loses_data(row, kind))
+        return F.when(F.col("channel") == channel, F.array_size(misfits))
+
+    return F.coalesce(*map(count_for, FEED_TABLES), F.lit(0))
+
+
+def _loses_data(value: Column, kind: DataType) -> Column:
+    """Whether reading a JSON value as ``kind`` would turn it, or any part of it, into null."""
+    lost = value.isNotNull() & ~F.is_variant_null(value) & _typed(value, kind).isNull()
+    if isinstance(kind, StructType):
+        for member in kind:
+            part = F.try_variant_get(value, f"$.{member.name}", "variant")
+            lost |= _loses_data(part, member.dataType)
+    elif isinstance(kind, ArrayType):
+        parts = F.try_variant_get(value, "$", "array<variant>")
+        lost |= F.exists(parts, lambda part: _loses_data(part, kind.elementType))
+    return lost

@@ -25,13 +25,16 @@ def request_table(locations: DataFrame, past_days: int = 7, zone: str = BUSINESS
 
 
 def backfill_requests(gaps: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """One request per location in ``history.gaps``, from its first missing day to its last."""
-    return gaps.groupBy("location", "latitude", "longitude").agg(
+    """One request for each of ``history.gaps``, so that no stored day is asked for again."""
+    return gaps.select(
+        "location",
+        "latitude",
+        "longitude",
         F.lit(list(MEASURES)).alias("daily"),
         F.lit(zone).alias("timezone"),
-        F.min("gap_start").alias("start_date"),
-        F.max("gap_end").alias("end_date"),
-        F.sum(F.datediff("gap_end", "gap_start") + 1).alias("missing_days"),
+        F.col("gap_start").alias("start_date"),
+        F.col("gap_end").alias("end_date"),
+        (F.datediff("gap_end", "gap_start") + 1).cast("bigint").alias("missing_days"),
     )
 
 

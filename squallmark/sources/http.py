@@ -2,25 +2,29 @@
 
 import heapq
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from email.utils import parsedate_to_datetime
+from http import HTTPStatus
+from http.client import HTTPException
 from itertools import islice
-from typing import Any, Protocol
-from urllib.parse import urlsplit
+from typing import Any
+from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from squallmark.session import expose_package
+from squallmark.sources.transport import KeepAliveTransport, Reply, Request, Transport
+
 ATTEMPT_COLUMNS = "attempt int, received_at timestamp, status int, error string, body string"
 FIRST_ERROR_STATUS = 400
 _ATTEMPTS_PER_BATCH = 256
-
-Request = Mapping[str, Any]
+_REDIRECTS = (301, 302, 303, 307, 308)
 
 
 @dataclass(frozen=True)
@@ -31,56 +35,23 @@ class RetryPolicy:
     first_wait_seconds: int = 2
     timeout_seconds: float = 10
     final_statuses: tuple[int, ...] = (400, 401, 403, 404, 422)
+    max_redirects: int = 30
+    # A service that asks for a longer pause than this is not asked again in this run.
+    longest_pause_seconds: float = 900
 
     def wait_before(self, attempt: int) -> int:
         """Seconds to wait before an attempt: none for the first, then doubling."""
         return 0 if attempt == 1 else self.first_wait_seconds * 2 ** (attempt - 2)
 
-    def is_settled_by(self, status: int | None) -> bool:
-        """Whether a reply with this status ends the request, for better or worse."""
-        return status is not None and (status < FIRST_ERROR_STATUS or status in self.final_statuses)
+    def allows(self, attempt: int, after: int | None) -> bool:
+        """Whether this attempt is made after a reply with that status, or after no reply."""
+        settled = after is not None and (after < FIRST_ERROR_STATUS or after in self.final_statuses)
+        return attempt <= self.max_attempts and not settled
 
 
 DEFAULT_RETRIES = RetryPolicy()
 
 
-class Transport(Protocol):
-    """Carries one task's requests. Supply your own to sign them or to go through a proxy."""
-
-    def get(self, request: Request, timeout: float) -> tuple[int, str | None]:
-        """The status and body for ``request["url"]``; raises ``OSError`` without a reply."""
-
-    def close(self) -> None:
-        """Release any connections."""
-
-
-class KeepAliveTransport:
-    """Plain GET requests over one reused connection per host."""
-
-    def __init__(self, headers: Mapping[str, str] | None = None) -> None:
-        self._headers = {"Accept": "application/json", **(headers or {})}
-        self._connections: dict[tuple[str, str], HTTPConnection] = {}
-
-    def get(self, request: Request, timeout: float) -> tuple[int, str]:
-        url = urlsplit(request["url"])
-        origin = (url.scheme, url.netloc)
-        if origin not in self._connections:
-            connect = HTTPConnection if url.scheme == "http" else HTTPSConnection
-            self._connections[origin] = connect(url.netloc, timeout=timeout)
-        connection = self._connections[origin]
-        try:
-            connection.request("GET", f"{url.path or '/'}?{url.query}", headers=self._headers)
-            reply = connection.getresponse()
-            return reply.status, reply.read().decode("utf-8", errors="replace")
-        except (OSError, HTTPException):
-            self._connections.pop(origin).close()
-            raise
-
-    def close(self) -> None:
-        for connection in self._connections.values():
-            connection.close()
-
-
 class Clock:
     """Real time. A task's waits and time stamps all come from its clock."""
 
@@ -119,11 +90,15 @@ class _Turns:
 
 @dataclass(frozen=True)
 class HttpSource:
-    """Sends requests from ``tasks`` parallel tasks, which share ``requests_per_second`` evenly."""
+    """Sends requests from ``tasks`` parallel tasks, which share ``requests_per_second`` evenly.
+
+    Jobs store the replies after about ``requests_per_commit``, which is all that a stop can lose.
+    """
 
     retries: RetryPolicy = DEFAULT_RETRIES
     tasks: int = 8
     requests_per_second: float = float("inf")
+    requests_per_commit: int = 20_000
     open_transport: Callable[[], Transport] = KeepAliveTransport
     start_clock: Callable[[], Clock] = Clock
 
@@ -133,6 +108,7 @@ class HttpSource:
         A failure becomes a row, never an error, so it cannot stop other requests. Every action on
         the result asks again: write it to a table and work from there.
         """
+        expose_package(requests.sparkSession)
         schema = StructType([*requests.select(*keys).schema, *StructType.fromDDL(ATTEMPT_COLUMNS)])
         arrow_schema = to_arrow_schema(schema)
 
@@ -144,7 +120,10 @@ class HttpSource:
         return requests.repartition(self.tasks, *keys).mapInArrow(fetch_partition, schema)
 
     def attempts(self, requests: Iterable[Request]) -> Iterator[dict[str, Any]]:
-        """One task's work: each attempt in turn, no sooner than its wait and the rate allow."""
+        """One task's work: each attempt in turn, no sooner than its wait and the rate allow.
+
+        ``Retry-After`` prolongs a request's wait, and with "too many requests" it pauses them all.
+        """
         clock, turns = self.start_clock(), _Turns(requests)
         spacing = self.tasks / self.requests_per_second
         next_slot = clock.now()
@@ -152,18 +131,48 @@ class HttpSource:
             while turn := turns.next_at(max(clock.now(), next_slot)):
                 clock.sleep_until(max(turn.due, next_slot))
                 next_slot = clock.now() + spacing
-                reply = self._ask(transport, turn.request)
+                reply, error = self._ask(transport, turn.request)
                 ended, retry = clock.now(), turn.attempt + 1
-                is_settled = self.retries.is_settled_by(reply["status"])
-                if not is_settled and retry <= self.retries.max_attempts:
-                    turns.add(_Turn(ended + self.retries.wait_before(retry), retry, turn.request))
-                received_at = datetime.fromtimestamp(ended, UTC)
-                yield {**turn.request, **reply, "attempt": turn.attempt, "received_at": received_at}
-
-    def _ask(self, transport: Transport, request: Request) -> dict[str, Any]:
+                pause = _seconds_asked_for(reply, ended)
+                if pause <= self.retries.longest_pause_seconds:
+                    if reply.status == HTTPStatus.TOO_MANY_REQUESTS:
+                        next_slot = max(next_slot, ended + pause)
+                    if self.retries.allows(retry, after=reply.status):
+                        due = ended + max(pause, self.retries.wait_before(retry))
+                        turns.add(_Turn(due, retry, turn.request))
+                yield {
+                    **turn.request,
+                    "attempt": turn.attempt,
+                    "received_at": datetime.fromtimestamp(ended, UTC),
+                    "status": reply.status,
+                    "error": error,
+                    "body": reply.body,
+                }
+
+    def _ask(self, transport: Transport, request: Request) -> tuple[Reply, str | None]:
+        """The reply at the end of any redirects, or else why there is none."""
         try:
-            status, body = transport.get(request, self.retries.timeout_seconds)
-        except (OSError, HTTPException) as failure:
-            error = "timeout" if isinstance(failure, TimeoutError) else "connection"
-            return {"status": None, "error": error, "body": None}
-        return {"status": status, "error": None, "body": body}
+            for _ in range(self.retries.max_redirects + 1):
+                reply = Reply(*transport.get(request, self.retries.timeout_seconds))
+                if reply.status not in _REDIRECTS or not reply.header("Location"):
+                    return reply, None
+                target = urljoin(request["url"], reply.header("Location"))
+                request = {"first_url": request["url"], **request, "url": target}
+            error = "redirects"
+        except TimeoutError:
+            error = "timeout"
+        except (OSError, HTTPException):
+            error = "connection"
+        except Exception as failure:
+            # A transport is anyone's code. Whatever it raises concerns this request only.
+            error = type(failure).__name__
+        return Reply(None, None), error
+
+
+def _seconds_asked_for(reply: Reply, now: float) -> float:
+    """The pause that ``Retry-After`` states, as seconds or as a date; 0 if there is none."""
+    stated = (reply.header("Retry-After") or "").strip()
+    try:
+        return int(stated) if stated.isdigit() else parsedate_to_datetime(stated).timestamp() - now
+    except ValueError:
+        return 0

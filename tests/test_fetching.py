@@ -1,6 +1,9 @@
 """The HTTP source and the fetch jobs. All hosts, keys and replies are made up for the tests."""
 
+import gzip
 import json
+from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +11,20 @@ import pytest
 from squallmark.jobs.digest import fetch_and_digest
 from squallmark.jobs.fetch import PLATFORM_RETRIES, ChannelFetch, Platform, fetch_weather
 from squallmark.jobs.weather import WeatherLoader
-from squallmark.operators.weather.requests import request_table
-from squallmark.sources import http
+from squallmark.operators.weather import history
+from squallmark.operators.weather.requests import backfill_requests, request_table
+from squallmark.operators.weather.scoring import as_facts
+from squallmark.sources import http, tables, transport
+from squallmark.sources.transport import KeepAliveTransport, Reply
 from tests.answering import source
-from tests.building import at, june, land, payload, pick, rows_of, search_day, snapshot
+from tests.building import at, june, land, payload, pick, reading, rows_of, search_day, snapshot
+from tests.crashing import crash_after_writing
+
+MOVED = Reply(301, "", {"Location": "/moved"})
+
+
+def busy(pause):
+    return Reply(429, "slow down", {"retry-after": pause})
 
 
 def play(script, requests=1, **settings):
@@ -21,7 +34,7 @@ def play(script, requests=1, **settings):
         reply = next(replies)
         if isinstance(reply, Exception):
             raise reply
-        return reply, "body"
+        return reply if isinstance(reply, Reply) else (reply, "body")
 
     attempts = source(answer, **settings).attempts([{"url": "https://host.invalid"}] * requests)
     return [
@@ -37,6 +50,12 @@ def play(script, requests=1, **settings):
         ([503, 429, 200], [(503, 0), (429, 2), (200, 6)]),
         ([503] * 9, [(503, 0), (503, 2), (503, 6)]),
         ([TimeoutError(), ConnectionError(), 200], [("timeout", 0), ("connection", 2), (200, 6)]),
+        ([ValueError(), 200], [("ValueError", 0), (200, 2)]),
+        ([MOVED, MOVED, 200], [(200, 0)]),
+        ([MOVED] * 31 + [200], [("redirects", 0), (200, 2)]),
+        ([busy("30"), busy("1"), 200], [(429, 0), (429, 30), (200, 34)]),
+        ([busy("Sat, 21 Jun 2025 03:01:00 GMT"), busy("soon"), 200], [(429, 0), (429, 60), (200, 64)]),
+        ([busy("86400"), 200], [(429, 0)]),
         *[([status, 200], [(status, 0)]) for status in (400, 401, 403, 404, 422)],
     ],
 )
@@ -56,31 +75,62 @@ def test_a_waiting_retry_holds_up_no_other_request_and_is_not_starved():
     assert pick(turns, "attempt")[:4] == [1, 1, 2, 2]
 
 
-def test_a_connection_is_reused_until_it_fails(monkeypatch):
-    opened = []
+def test_too_many_requests_pauses_the_others_too():
+    assert play([busy("30"), 201, 202], 2) == [(429, 0), (201, 30), (202, 30)]
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """The connections that the standard transport opens, none of which touches a network."""
+    connections = []
 
     class Connection:
         def __init__(self, host, timeout):
-            self.paths = []
-            opened.append((host, timeout, self.paths))
+            self.host, self.timeout, self.paths, self.tunnel = host, timeout, [], None
+            connections.append(self)
+
+        def set_tunnel(self, host, port, headers):
+            self.tunnel = host
 
         def request(self, method, path, headers):
             self.paths.append(path)
+            self.key = headers.get("Key")
             if "slow" in path:
                 raise TimeoutError
 
         def getresponse(self):
-            return SimpleNamespace(status=200, read="25 °C".encode)
+            headers = {"Content-Encoding": "gzip", "Location": "https://other.invalid/v2"}
+            status = 302 if "moved" in self.paths[-1] else 200
+            content = partial(gzip.compress, "25 °C".encode())
+            return SimpleNamespace(status=status, headers=headers, read=content)
 
         def close(self):
             pass
 
-    monkeypatch.setattr(http, "HTTPSConnection", Connection)
+    monkeypatch.setattr(transport, "HTTPSConnection", Connection)
+    monkeypatch.setattr(transport, "getproxies", dict)
+    return connections
+
+
+def test_a_connection_is_reused_until_it_fails(opened):
     once = http.HttpSource(http.RetryPolicy(max_attempts=1))
     queries = ("a", "slow", "b")
     attempts = once.attempts({"url": f"https://host.invalid/v1?{query}"} for query in queries)
     assert pick(attempts, "body", "error") == [("25 °C", None), (None, "timeout"), ("25 °C", None)]
-    assert opened == [("host.invalid", 10, ["/v1?a", "/v1?slow"]), ("host.invalid", 10, ["/v1?b"])]
+    assert pick(map(vars, opened), "host", "timeout", "paths") == [
+        ("host.invalid", 10, ["/v1?a", "/v1?slow"]),
+        ("host.invalid", 10, ["/v1?b"]),
+    ]
+
+
+def test_a_redirect_goes_through_the_proxy_and_leaves_credentials_behind(opened, monkeypatch):
+    monkeypatch.setattr(transport, "getproxies", lambda: {"https": "http://proxy.invalid:3128"})
+    signed = http.HttpSource(open_transport=partial(KeepAliveTransport, {"Key": "made-up"}))
+    assert pick(signed.attempts([{"url": "https://host.invalid/moved"}]), "status") == [200]
+    assert pick(map(vars, opened), "host", "tunnel", "paths", "key") == [
+        ("proxy.invalid:3128", "host.invalid", ["/moved"], "made-up"),
+        ("proxy.invalid:3128", "other.invalid", ["/v2"], None),
+    ]
 
 
 def weather_service(query):
@@ -155,3 +205,65 @@ def test_a_digest_runs_on_freshly_fetched_feeds(given, warehouse, platforms):
         (1, 30, False, True),
         (2, 20, True, False),
     ]
+
+
+def test_a_stopped_fetch_keeps_the_waves_that_it_has_landed(given, warehouse):
+    requests = request_table(given(locations=[{"location": str(n)} for n in range(12)])["locations"])
+
+    def fetch_with(status):
+        waves = source(lambda _: (status, "body"), tasks=2, requests_per_commit=6)
+        return fetch_weather(requests, "https://host.invalid", waves, warehouse, "w1")
+
+    with crash_after_writing(tables.WEATHER_RESPONSES):
+        fetch_with(201)
+    statuses = pick(rows_of(fetch_with(202)), "status")
+    assert len(statuses) == 12 and set(statuses) == {201, 202}
+
+
+def test_a_backfill_asks_for_each_gap_and_loads_no_day_twice(given, warehouse):
+    inputs = given(
+        locations=[{"location": "Ash", "latitude": 1.5, "longitude": 2.5}],
+        weather_readings=[reading(day) for day in (1, 4, 5, 7)],
+    )
+    loader = WeatherLoader(warehouse, inputs["locations"])
+    loader.facts.append(as_facts(inputs["weather_readings"]))
+
+    def service(query):
+        assert pick([query], "latitude", "longitude", "timezone") == [("1.5", "2.5", "Asia/Kolkata")]
+        first, last = (date.fromisoformat(query[end]) for end in ("start_date", "end_date"))
+        return 200, payload((last - first).days + 1, first)
+
+    gaps = history.gaps(inputs["locations"], loader.facts.read(), june(1), june(7))
+    arguments = "https://host.invalid", source(service, tasks=2), warehouse, "w1"
+    loader.load_runs(fetch_weather(backfill_requests(gaps), *arguments))
+    assert sorted(pick(rows_of(loader.facts.read()), "fetch_date")) == list(map(june, range(1, 8)))
+
+
+def test_a_mistyped_page_is_read_or_logged_as_partial(given, warehouse):
+    pages = {
+        1: [search_day(20, client="1", cost_micros="5000000")],
+        2: [search_day(20, client=2, cost_micros="five")],
+        3: [search_day(20, client=3, location=None), 7, search_day(20, client=None)],
+        4: [{"client_id": 4, "actions": [{"action_type": "conversion", "action_count": "many"}]}],
+        5: [{"client_id": 5, "spend": 1.5, "actions": [{"action_count": "2"}, None]}],
+    }
+
+    def answer(query):
+        return 200, json.dumps({"pages": 1, "rows": pages[int(query["client_id"])]}, default=str)
+
+    channels = [*["paid_search"] * 3, *["paid_social"] * 3, "crm"]
+    inputs = given(workspaces=[{"client_id": n, "channels": [on]} for n, on in enumerate(channels, 1)])
+    platform = Platform("https://host.invalid", source(answer, tasks=2))
+    fetch = ChannelFetch(dict.fromkeys(channels[:-1], platform), warehouse, "r20", june(20))
+    entries = rows_of(fetch.execute(inputs["workspaces"], at(21)))
+    assert sorted(pick(entries, "client_id", "outcome", "error")) == [
+        (1, "ok", None),
+        (2, "partial", "unreadable_rows"),
+        (3, "partial", "unreadable_rows"),
+        (4, "partial", "unreadable_rows"),
+        (5, "ok", None),
+        (6, "failed", "KeyError"),
+        (7, "failed", "not_configured"),
+    ]
+    costs = dict(pick(rows_of(fetch.feeds().search), "client_id", "cost_micros"))
+    assert costs == {1: 5_000_000, 2: None, 3: 10_000_000}
