@@ -12,17 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.functions.numbers import AMOUNT, ratio
-from squallmark.operators.campaigns.weather_impact import WEATHER_COLUMNS
-from squallmark.operators.digest.fields import PERIOD_DAYS
+from squallmark.operators.campaigns.weather_impact import INDEX, WEATHER_COLUMNS, targets
+from squallmark.operators.digest.fields import PAID_SEARCH, PAID_SOCIAL, PERIOD_DAYS
 from squallmark.operators.joins import lookup
 from squallmark.operators.models import conversions
 from squallmark.session import materialize
 
 _CELL_KEY = ("client_id", "channel", "location")
 
-# Returns must diminish, or the best mix would put everything into one cell.
-_MIN_ELASTICITY, _MAX_ELASTICITY = 0.1, 0.9
-
 
 def suggest_budgets(
     campaign_days: DataFrame,
@@ -30,31 +27,63 @@ def suggest_budgets(
     workspaces: DataFrame,
     as_of: date,
     movable_share: float = 0.25,
+    trial_share: float = 0.05,
+    elasticity_bounds: tuple[float, float] = (0.1, 0.9),
 ) -> DataFrame:
-    """The spend for the week from ``as_of`` in each cell that a current client used last week.
+    """The spend for the week from ``as_of`` in each cell that is open to a current client.
+
+    Those are the cells that it used last week, and each of its connected paid channels at each of
+    its target locations. The budget is a week's share of the monthly one, even if that is zero, and
+    last week's spend only where none is set; ``budget_source`` says which.
 
-    The budget is a week's share of the monthly one, or last week's spend where none is set.
+    Unused cells (``is_trial``) have no predicted return. They divide ``trial_share`` of the budget,
+    or all of it if no cell was used, by how calm their weather will be. Both columns of conversions
+    are for the rest of the budget. The fitted elasticity is kept within ``elasticity_bounds``:
+    returns must diminish, or the best mix would put everything into one cell.
     """
+    if not 0 < elasticity_bounds[0] <= elasticity_bounds[1] < 1:
+        raise ValueError("elasticity_bounds must be in order, above 0 and below 1")
     observations = materialize(observations.select(*WEATHER_COLUMNS))
     past = campaign_days.filter(F.col("report_date") < as_of)
     model = conversions.fit_conversions(conversions.observed_days(past, observations, workspaces))
-    cells = _with_merit(materialize(_outlook(past, observations, model, as_of)))
-
-    budget = F.col("budget")
-    unchanged = budget * ratio("spend", "all_spend")
-    best = F.coalesce(budget * ratio("merit", "all_merit"), unchanged)
-    suggested = unchanged + (best - unchanged) * movable_share
+    used = materialize(_outlook(past, observations, model, as_of))
+    unused = _open_cells(workspaces, observations, as_of).join(used, list(_CELL_KEY), "left_anti")
+    cells = _with_merit(used, elasticity_bounds).unionByName(unused, allowMissingColumns=True)
+    cells = materialize(cells)
+
+    budget, is_trial = F.col("budget"), F.isnull("spend")
+    for_trials = budget * (
+        F.when(F.isnull("all_spend"), 1.0).when(F.isnull("all_calm"), 0.0).otherwise(trial_share)
+    )
+    unchanged = (budget - for_trials) * ratio("spend", "all_spend")
+    best = F.coalesce((budget - for_trials) * ratio("merit", "all_merit"), unchanged)
+    suggested = F.when(is_trial, for_trials * ratio("calm", "all_calm")).otherwise(
+        unchanged + (best - unchanged) * movable_share
+    )
     return lookup(cells, _client_totals(cells, workspaces, as_of), ["client_id"]).select(
         *_CELL_KEY,
         "expected_risk",
-        F.col("spend").cast(AMOUNT).alias("last_week_spend"),
+        F.coalesce("spend", F.lit(0)).cast(AMOUNT).alias("last_week_spend"),
         budget.cast(AMOUNT).alias("week_budget"),
+        "budget_source",
         suggested.cast(AMOUNT).alias("suggested_spend"),
+        is_trial.alias("is_trial"),
         _conversions_at(unchanged).alias("conversions_at_same_mix"),
         _conversions_at(suggested).alias("conversions_as_suggested"),
     )
 
 
+def _open_cells(workspaces: DataFrame, observations: DataFrame, as_of: date) -> DataFrame:
+    """Each connected paid channel at each target, with a weight that falls as the risk rises."""
+    week = F.col("fetch_date").between(as_of, as_of + timedelta(PERIOD_DAYS - 1))
+    risks = observations.filter(week).groupBy("location").agg(F.avg(INDEX).alias("expected_risk"))
+    paid = F.explode(F.array_intersect("channels", F.lit([PAID_SEARCH, PAID_SOCIAL])))
+    # A place without a usable forecast is taken for one of middling risk.
+    risk = F.when(F.col("expected_risk").between(0, 1), F.col("expected_risk")).otherwise(0.5)
+    cells = targets(workspaces).select("client_id", "location", paid.alias("channel"))
+    return lookup(cells, risks, ["location"], "left").withColumn("calm", F.exp(-2 * risk))
+
+
 def _outlook(past: DataFrame, observations: DataFrame, model: DataFrame, as_of: date) -> DataFrame:
     """Per cell, what last week's spend would win in next week's weather."""
     last_week = past.filter(
@@ -74,11 +103,10 @@ def _outlook(past: DataFrame, observations: DataFrame, model: DataFrame, as_of:
     )
 
 
-def _with_merit(cells: DataFrame) -> DataFrame:
+def _with_merit(cells: DataFrame, bounds: tuple[float, float]) -> DataFrame:
     """Add the client's ``elasticity``, and a ``merit`` to which the best spend is proportional."""
-    bounded = F.least(
-        F.greatest(F.avg("spend_effect"), F.lit(_MIN_ELASTICITY)), F.lit(_MAX_ELASTICITY)
-    )
+    lowest, highest = map(F.lit, bounds)
+    bounded = F.least(F.greatest(F.avg("spend_effect"), lowest), highest)
     elasticities = cells.groupBy("client_id").agg(bounded.alias("elasticity"))
     merit = F.col("spend") * F.pow(ratio("outlook", "spend"), 1 / (1 - F.col("elasticity")))
     return lookup(cells, elasticities, ["client_id"]).withColumn("merit", merit)
@@ -87,11 +115,17 @@ def _with_merit(cells: DataFrame) -> DataFrame:
 def _client_totals(cells: DataFrame, workspaces: DataFrame, as_of: date) -> DataFrame:
     monthly = F.col("monthly_budget")
     month_share = PERIOD_DAYS / calendar.monthrange(as_of.year, as_of.month)[1]
+    stated = F.when(monthly < 0, 0).otherwise(monthly * month_share)
+    source = (
+        F.when(monthly.isNotNull(), "monthly_budget")
+        .when(F.isnotnull("all_spend"), "last_week_spend")
+        .otherwise("none")
+    )
     return (
         cells.groupBy("client_id")
-        .agg(F.sum("spend").alias("all_spend"), F.sum("merit").alias("all_merit"))
+        .agg(*[F.sum(name).alias(f"all_{name}") for name in ("spend", "merit", "calm")])
         .join(workspaces.select("client_id", monthly), "client_id")
-        .withColumn("budget", F.coalesce(F.when(monthly > 0, monthly * month_share), "all_spend"))
+        .withColumns({"budget": F.coalesce(stated, "all_spend", F.lit(0)), "budget_source": source})
     )
 
 

@@ -49,7 +49,6 @@ def spend_response_curves(campaign_days: DataFrame, min_days: int = 28) -> DataF
 
 def with_features(days: DataFrame, observations: DataFrame) -> DataFrame:
     """Add the ``FEATURES`` and the risk index to days with a location and a positive spend."""
-    weather = map(F.col, ("temp_variance_c", "precipitation_prob", "windspeed_kmh"))
     components = DEFAULT_RISK_MODEL.components(*risk_inputs())
     # Stored readings are not range-checked, and an impossible one must not blow up a forecast.
     plausible = [F.when(part.between(0, 1), part) for part in components]

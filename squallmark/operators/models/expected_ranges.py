@@ -8,7 +8,7 @@ made in training (split conformal prediction with normalised errors).
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallmark.functions.numbers import ratio
@@ -18,75 +18,91 @@ from squallmark.operators.joins import lookup
 from squallmark.session import materialize
 
 _KIND = ("channel", "metric")
+_BOUNDS = ("lower_bound", "upper_bound")
 
-# A series with fewer steps than this is assumed to move by a tenth of its value a day.
-_MIN_STEPS, _ASSUMED_STEP = 5, 0.10
+# What is assumed of a series or metric without any history, and how many observations the
+# assumption is worth. It fades as real ones come in.
+_ASSUMED_STEP, _STEPS_ASSUMED = 0.10, 1
+_ASSUMED_REACH, _ERRORS_ASSUMED = 2.2, 10
 
-# A metric with fewer training errors than this gets a range of this many steps each way.
-_MIN_ERRORS, _ASSUMED_REACH = 50, 2.2
-
-# Errors are counted in hundredths of a step, with one bin for all that lie beyond 20 steps.
-_BINS_PER_STEP, _FARTHEST_ERROR = 100, 20.0
+# Errors are counted on the scale of asinh: in hundredths of a step near zero, and in bins one
+# percent wide far from it. So no error is cut off, and a histogram has a few thousand bins at most.
+_BINS_PER_UNIT = 100
 
 
 def expected_ranges(deltas: DataFrame, train_through: date, coverage: float = 0.90) -> DataFrame:
     """Bounds and a flag for each clean value after ``train_through`` that has a non-zero prior."""
-    guesses = materialize(_guesses(deltas))
+    clean = deltas.filter(clean_value().isNotNull()).select(*POINT_KEY, "value", "prior_value")
+    guesses = materialize(_guesses(clean, first_guess=F.col("prior_value")))
     is_training = F.col("period_end") <= train_through
-    reaches = _learn_reaches(guesses.filter(is_training), coverage)
-
     judged = guesses.filter(~is_training & (F.col("prior_value") != 0))
-    lower = F.col("guess") + F.col("spread") * F.coalesce("down", F.lit(-_ASSUMED_REACH))
-    upper = F.col("guess") + F.col("spread") * F.coalesce("up", F.lit(_ASSUMED_REACH))
-    return lookup(judged, reaches, _KIND, "left").select(
-        *POINT_KEY,
-        "value",
-        "prior_value",
-        lower.alias("lower_bound"),
-        upper.alias("upper_bound"),
-        (~F.col("value").cast("double").between(lower, upper)).alias("is_anomaly"),
-    )
+    bounded = _with_bounds(judged, guesses.filter(is_training), coverage)
+    return bounded.select(*clean.columns, *_BOUNDS, _is_outside().alias("is_anomaly"))
+
+
+def flag_outside_ranges(rows: DataFrame, history: DataFrame, coverage: float = 0.90) -> DataFrame:
+    """Judge one period's ``rows`` by ranges learned only from the ``history`` of earlier periods.
+
+    Adds ``lower_bound`` and ``upper_bound``, and replaces ``is_anomaly``. A series without history
+    has no bounds and keeps its flag.
+    """
+    known = history.filter(F.isnotnull("value")).select(*POINT_KEY, "value")
+    points = known.unionByName(rows.select(*POINT_KEY), allowMissingColumns=True)
+    guesses = materialize(_guesses(points, first_guess=F.lit(None)))
+    is_known = F.isnotnull("value")
+    ranges = _with_bounds(guesses.filter(~is_known), guesses.filter(is_known), coverage)
+    flag = F.when(F.isnull("lower_bound"), F.col("is_anomaly")).otherwise(_is_outside())
+    bounded = rows.join(ranges.select(*SERIES_KEY, *_BOUNDS), list(SERIES_KEY), "left")
+    return bounded.select(*rows.columns, *_BOUNDS).withColumn("is_anomaly", flag)
+
 
+def _is_outside() -> Column:
+    return F.col("value").cast("double").between(*map(F.col, _BOUNDS)).eqNullSafe(False)
 
-def _guesses(deltas: DataFrame) -> DataFrame:
-    """Each clean value with a ``guess`` and a ``spread`` that use only earlier periods."""
+
+def _guesses(points: DataFrame, first_guess: Column) -> DataFrame:
+    """Add a ``guess`` at each value and its ``spread``, both from earlier periods only."""
     along = Window.partitionBy(*SERIES_KEY).orderBy("period_end")
     earlier = along.rowsBetween(Window.unboundedPreceding, -1)
     level, guess = F.col("value").cast("double"), F.col("guess")
     gap = F.datediff("period_end", F.lag("period_end").over(along))
-    points = deltas.filter(clean_value().isNotNull()).withColumns(
+    guessed = points.withColumns(
         {
-            "guess": F.coalesce(F.lag(level).over(along), F.col("prior_value").cast("double")),
+            "guess": F.coalesce(F.lag(level).over(along), first_guess.cast("double")),
             "drift": F.sqrt(F.coalesce(gap, F.lit(PERIOD_DAYS))),
         }
     )
     step = F.abs(level - guess) / F.col("drift")
     usual_step, usual_level = F.avg(step).over(earlier), F.avg(F.abs(level)).over(earlier)
     growth = F.coalesce(ratio(F.abs(guess) + usual_step, usual_level + usual_step), F.lit(1.0))
-    is_seasoned = F.count(step).over(earlier) >= _MIN_STEPS
-    daily = F.when(is_seasoned, usual_step * F.sqrt(growth)).otherwise(F.abs(guess) * _ASSUMED_STEP)
-    return points.select(
-        *POINT_KEY,
-        "value",
-        "prior_value",
-        "guess",
-        (daily * F.col("drift")).alias("spread"),
-        is_seasoned.alias("is_seasoned"),
+    steps, assumed = F.count(step).over(earlier), F.abs(guess) * _ASSUMED_STEP
+    daily = _blend(usual_step * F.sqrt(growth), steps, assumed, _STEPS_ASSUMED)
+    return guessed.withColumn("spread", daily * F.col("drift")).drop("drift")
+
+
+def _with_bounds(guesses: DataFrame, training: DataFrame, coverage: float) -> DataFrame:
+    errors = F.coalesce("errors", F.lit(0))
+    reaches = (
+        _blend(F.col("down"), errors, F.lit(-_ASSUMED_REACH), _ERRORS_ASSUMED),
+        _blend(F.col("up"), errors, F.lit(_ASSUMED_REACH), _ERRORS_ASSUMED),
+    )
+    return lookup(guesses, _learn_reaches(training, coverage), _KIND, "left").withColumns(
+        {name: F.col("guess") + F.col("spread") * reach for name, reach in zip(_BOUNDS, reaches)}
     )
 
 
+def _blend(observed: Column, count: Column, assumed: Column, weight: int) -> Column:
+    return (F.coalesce(observed * count, F.lit(0.0)) + assumed * weight) / (count + weight)
+
+
 def _learn_reaches(training: DataFrame, coverage: float) -> DataFrame:
-    """How many spreads ``down`` and ``up`` hold the central share of each metric's errors.
+    """How many spreads ``down`` and ``up`` hold the central share of each metric's ``errors``.
 
     The quantiles come from a histogram, which is small and the same under any partitioning.
     """
     error = (F.col("value").cast("double") - F.col("guess")) / F.col("spread")
-    clipped = F.greatest(F.least(error, F.lit(_FARTHEST_ERROR)), F.lit(-_FARTHEST_ERROR))
-    histogram = (
-        training.filter(F.col("is_seasoned") & (F.col("spread") > 0))
-        .groupBy(*_KIND, (F.rint(clipped * _BINS_PER_STEP) / _BINS_PER_STEP).alias("error"))
-        .count()
-    )
+    binned = F.sinh(F.rint(F.asinh(error) * _BINS_PER_UNIT) / _BINS_PER_UNIT)
+    histogram = training.filter(F.col("spread") > 0).groupBy(*_KIND, binned.alias("error")).count()
     kind = Window.partitionBy(*_KIND)
     share = F.sum("count").over(kind.orderBy("error")) / F.sum("count").over(kind)
     tail = (1 - coverage) / 2
@@ -98,5 +114,4 @@ def _learn_reaches(training: DataFrame, coverage: float) -> DataFrame:
             F.min(F.when(F.col("share") >= 1 - tail, F.col("error"))).alias("up"),
             F.sum("count").alias("errors"),
         )
-        .filter(F.col("errors") >= _MIN_ERRORS)
     )

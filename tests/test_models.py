@@ -12,7 +12,7 @@ from squallmark.errors import NotConverged
 from squallmark.operators.digest.fields import POINT_KEY
 from squallmark.operators.models import conversions, thresholds, weather_effects
 from squallmark.operators.models.expected_ranges import expected_ranges
-from squallmark.plans import channels, metrics, models, sql, weather_reports
+from squallmark.plans import channels, digests, metrics, models, sql, weather_reports
 from squallmark.sources.inputs import Inputs
 from tests.building import june, pick, reading, rows_of, search_day, snapshot
 from tests.comparing import assert_same_rows, duckdb_over
@@ -234,8 +234,7 @@ def test_the_forecast_covers_odd_rows_and_never_sees_held_out_results(spark, awk
     assert len(honest) == (is_seasoned & ~is_training).sum() > 0
 
 
-def test_learned_ranges_are_calibrated_and_tighter_than_the_flat_rule(spark, larger_folder):
-    result = models.learned_anomaly_detector(spark, larger_folder).toArrow().to_pandas()
+def assert_calibrated_and_tighter_than_the_flat_rule(result):
     value, prior = result.value.astype(float), result.prior_value.astype(float)
 
     def loss(lower, upper):
@@ -247,6 +246,25 @@ def test_learned_ranges_are_calibrated_and_tighter_than_the_flat_rule(spark, lar
     assert 0.06 < result.is_anomaly.mean() < 0.14
 
 
+def test_learned_ranges_hold_on_later_periods(spark, larger_folder):
+    result = models.learned_anomaly_detector(spark, larger_folder).toArrow().to_pandas()
+    assert_calibrated_and_tighter_than_the_flat_rule(result)
+
+
+def test_learned_ranges_hold_in_a_digest_and_decide_what_it_stores(spark, larger_folder):
+    result = digests.digest_detector_swap(spark, larger_folder).toArrow().to_pandas()
+    assert result.is_anomaly.equals(result.in_events) and result.is_anomaly.equals(result.in_digest)
+    assert_calibrated_and_tighter_than_the_flat_rule(result[result.prior_value != 0].dropna())
+
+
+def test_a_heavy_tail_is_learned_however_far_it_reaches(run):
+    """Every series leaps from 100 to 1,000, which is over thirty times its assumed spread."""
+    weeks = [(client, -6 if client else 1) for client in range(300)]
+    rows = [snapshot(day + 7 * n, 100 * 10**n, client=who) for who, day in weeks for n in (0, 1)]
+    (row,) = run(models.learned_anomaly_detector, metric_snapshots=rows)
+    assert 950 < row["upper_bound"] < 1000
+
+
 def test_learned_ranges_cover_odd_rows_and_use_only_earlier_periods(spark, awkward_folder):
     deltas = metrics.wow_deltas(spark, awkward_folder)
     result = rows_of(expected_ranges(deltas, june(2)))
@@ -291,3 +309,25 @@ def test_suggestions_move_budget_away_from_a_coming_storm(run):
     spend = dict(pick(run(models.budget_suggestions, **tables), "location", "suggested_spend"))
     assert spend["Calm"] + spend["Storm"] == 1400
     assert 0.75 * 700 <= spend["Storm"] < 600
+
+
+def test_every_paid_channel_and_target_gets_a_suggestion(run):
+    budgets = {1: Decimal(3000), 2: Decimal(0), 3: None, 4: Decimal(300), 5: None}
+    open_to_all = {"channels": ["paid_search", "web"], "target_locations": ["Ash", "Elm", "Elm"]}
+    rows = run(
+        models.budget_suggestions,
+        workspaces=[{"client_id": n, "monthly_budget": budgets[n], **open_to_all} for n in budgets],
+        paid_search_feed=[search_day(20, 200, campaign=n, client=n) for n in (1, 2, 3)],
+    )
+    assert sorted(pick(rows, "client_id", "location", "budget_source", "suggested_spend")) == [
+        (1, "Ash", "monthly_budget", 665),
+        (1, "Elm", "monthly_budget", 35),
+        (2, "Ash", "monthly_budget", 0),
+        (2, "Elm", "monthly_budget", 0),
+        (3, "Ash", "last_week_spend", 190),
+        (3, "Elm", "last_week_spend", 10),
+        (4, "Ash", "monthly_budget", 35),
+        (4, "Elm", "monthly_budget", 35),
+        (5, "Ash", "none", 0),
+        (5, "Elm", "none", 0),
+    ]
