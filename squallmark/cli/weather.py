@@ -20,6 +20,7 @@ from squallmark.cli.options import (
 )
 from squallmark.errors import SquallmarkError
 from squallmark.functions.dates import business_today, days_before
+from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.fetch import fetch_weather
 from squallmark.jobs.weather import WeatherLoader, fact_table, merge_current_weather
 from squallmark.operators.weather import history, reports
@@ -82,6 +83,11 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     merge_current_weather(warehouse.keyed_table(tables.CURRENT_WEATHER), offered)
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Remove copies from the fact table and merge each day's small files."""
+    present(compact_facts(fact_table(open_warehouse(spark, options), options.table)), options)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Report on the fact table."""
     facts = fact_table(open_warehouse(spark, options), options.table).read()
@@ -154,6 +160,8 @@ def add_commands(new_parser: NewParser) -> None:
     add = add_command(new_parser, "merge-weather", _merge, _table_options).add_argument
     add("--since", type=date.fromisoformat, required=True, help="the first day to merge")
 
+    add_command(new_parser, "compact-weather", _compact, _table_options, result_options)
+
     add = add_command(new_parser, "report", _report, _table_options, result_options).add_argument
     add("name", choices=_REPORTS)
     add("--as-of", type=date.fromisoformat, help="the day to report on (default: today)")

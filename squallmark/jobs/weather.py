@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.functions.dates import utc_date
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import large, lookup
 from squallmark.operators.pruning import distinct_values
 from squallmark.operators.versions import earliest
 from squallmark.operators.weather import history, verdicts
@@ -167,10 +167,11 @@ class WeatherLoader:
 
 
 def start_current_weather(warehouse: Warehouse, observations: DataFrame) -> KeyedTable:
-    """Open the table of current weather. A new one starts with ``observations``, marked kept."""
+    """Open the table of current weather, and add the ``observations`` of days that it lacks."""
     current = warehouse.keyed_table(tables.CURRENT_WEATHER)
-    if current.revisions.is_unwritten():
-        current.upsert(observations.withColumn("merge_action", F.lit("kept")))
+    if current.revision():
+        observations = observations.join(large(current.read()), list(DAY_KEY), "left_anti")
+    current.upsert(observations.withColumn("merge_action", F.lit("kept")))
     return current
 
 

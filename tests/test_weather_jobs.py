@@ -2,18 +2,23 @@
 
 import pytest
 
+from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.weather import (
     Quarantine,
     WeatherLoader,
+    fact_table,
     merge_current_weather,
     start_current_weather,
 )
 from squallmark.operators.weather.fields import NEWER_SPELLINGS
 from squallmark.operators.weather.scoring import as_facts
 from squallmark.operators.weather.verdicts import LoadSettings
+from squallmark.session import scratch_name
 from squallmark.sources import tables
+from squallmark.sources.commits import CommitLog
+from squallmark.sources.warehouse import AppendTable, Warehouse
 from tests.building import ABSENT, at, june, payload, pick, reading, response, rows_of
-from tests.crashing import crash_before_writing
+from tests.crashing import crash_before_writing, crash_while_writing
 
 RENAMED = payload(3, windspeed_10m_max=ABSENT, wind_speed_10m_max=[60, 0, 0])
 
@@ -58,10 +63,13 @@ def test_a_run_loads_whole_or_not_at_all(inputs, loader):
     assert loader.load_runs(inputs["weather_responses"]).rows == (0, 4)
 
 
-def test_a_lenient_load_sets_bad_payloads_aside_once(inputs, loader):
-    with crash_before_writing(tables.DAILY_WEATHER):
+@pytest.mark.parametrize(
+    ("crash", "retry"), [(crash_before_writing, (6, 0)), (crash_while_writing, (3, 3))]
+)
+def test_a_lenient_load_sets_bad_payloads_aside_once(inputs, loader, crash, retry):
+    with crash(tables.DAILY_WEATHER):
         loader.load_payloads(inputs["weather_responses"])
-    assert loader.load_payloads(inputs["weather_responses"]) == (6, 0)
+    assert loader.load_payloads(inputs["weather_responses"]) == retry
     letters = rows_of(Quarantine(loader.warehouse).letters())
     assert sorted(pick(letters, "stage", "rule", "body")) == [
         ("fetch", "unreadable", "<html>"),
@@ -131,3 +139,43 @@ def test_a_late_batch_never_overwrites_newer_weather(given, warehouse):
     assert merge_current_weather(current, offered).isEmpty()
     final = rows_of(start_current_weather(warehouse, history).read().orderBy("fetch_date"))
     assert pick(final, "campaign_risk_index") == [0.1, 0.1, None, 0.1, 0.9]
+
+
+def test_a_half_committed_run_is_completed_by_its_retry(inputs, loader):
+    with crash_while_writing(tables.DAILY_WEATHER):
+        loader.load_runs(inputs["weather_responses"])
+    assert loader.load_runs(inputs["weather_responses"]).rows == (2, 2)
+
+
+def test_a_partial_first_load_of_current_weather_is_completed(given, warehouse):
+    history = as_facts(given(weather_readings=list(map(reading, range(6))))["weather_readings"])
+    with crash_while_writing(tables.CURRENT_WEATHER):
+        start_current_weather(warehouse, history)
+    start_current_weather(warehouse, history.limit(2))
+    assert start_current_weather(warehouse, history).read().count() == 6
+
+
+@pytest.mark.parametrize("step", [(CommitLog, "add"), (AppendTable, "_point_to")], ids=str)
+def test_compaction_removes_only_copies_and_survives_a_stop(spark, given, warehouse, step):
+    def reopened():
+        return fact_table(Warehouse(spark, warehouse.folder, scratch_name()))
+
+    def load(*readings):
+        reopened().append(as_facts(given(weather_readings=list(readings))["weather_readings"]))
+
+    load(reading(1), reading(1), reading(2), reading(3))
+    load(reading(2, run="w1"))
+    tidy_files = reopened().read_partitions([june(3)]).inputFiles()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(*step, lambda *_: 1 / 0)
+        compact_facts(reopened())
+    report = rows_of(compact_facts(reopened()))
+    assert pick(report, "rows_after", "files_after") == [(1, 1), (2, 1), (1, 1)]
+    assert reopened().read_partitions([june(3)]).inputFiles() == tidy_files
+
+    load(reading(1), reading(1, run="w2"))
+    report = rows_of(compact_facts(reopened()))
+    assert pick(report, "rows_before", "files_before") == [(3, 2), (2, 1), (1, 1)]
+    assert sorted(pick(rows_of(reopened().read()), "fetch_date", "pipeline_run_id")) == [
+        (june(day), run) for day, run in [(1, "w0"), (1, "w2"), (2, "w0"), (2, "w1"), (3, "w0")]
+    ]
