@@ -15,14 +15,25 @@ from squallmark.cli.options import (
     fetch_options,
     input_options,
     open_warehouse,
+    present,
+    result_options,
     warehouse_options,
 )
 from squallmark.errors import SquallmarkError
 from squallmark.functions.dates import business_today, days_before
-from squallmark.jobs.digest import DigestInputs, catch_up, fetch_and_digest, run_digest
+from squallmark.jobs.digest import (
+    DigestInputs,
+    catch_up,
+    fetch_and_digest,
+    learned_ranges,
+    run_digest,
+)
 from squallmark.jobs.fetch import PLATFORM_RETRIES, Platform
+from squallmark.jobs.history import DIGEST_HISTORIES, History
+from squallmark.jobs.morning import run_morning
+from squallmark.jobs.recovery import recover
 from squallmark.jobs.stores import ClientStore, DigestStore, Outbox
-from squallmark.operators.digest.adapters import FEED_TABLES, Feeds
+from squallmark.operators.digest.adapters import FEED_TABLES
 from squallmark.operators.digest.freshness import final_fetches
 from squallmark.sources import tables
 from squallmark.sources.http import HttpSource
@@ -30,11 +41,24 @@ from squallmark.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
+_DETECTORS = {"threshold": None, "learned": learned_ranges}
+
 
 def _digest(spark: SparkSession, options: Namespace) -> None:
     """Run the morning digest on the feeds in the input folder."""
-    inputs = DigestInputs.read(Inputs(spark, options.input))
-    run_digest(inputs, open_warehouse(spark, options), options.run)
+    inputs, warehouse = Inputs(spark, options.input), open_warehouse(spark, options)
+    run_digest(DigestInputs.read(inputs), warehouse, options.run, _DETECTORS[options.detector])
+
+
+def _morning(spark: SparkSession, options: Namespace) -> None:
+    """Load the weather, run the digest and report to each client from what both have stored."""
+    inputs, warehouse = Inputs(spark, options.input), open_warehouse(spark, options)
+    present(run_morning(inputs, warehouse, options.as_of or business_today()), options)
+
+
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Copy the input folder's histories into the warehouse, so that reports can read them there."""
+    History(open_warehouse(spark, options)).adopt(Inputs(spark, options.input))
 
 
 def _fetch(spark: SparkSession, options: Namespace) -> None:
@@ -51,11 +75,19 @@ def _fetch(spark: SparkSession, options: Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Copy the snapshot history into the warehouse and fill its missed periods."""
+    """Fill the periods that no run completed, from the input folder's feeds and fetched pages."""
+    inputs, warehouse = Inputs(spark, options.input), open_warehouse(spark, options)
+    history = History(warehouse)
+    history.adopt(inputs, DIGEST_HISTORIES)
+    catch_up(history.feeds(inputs), history.calendar(), warehouse)
+
+
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Catch up, and also log unfinished runs and tell each client of the days that it missed."""
     inputs, warehouse = Inputs(spark, options.input), open_warehouse(spark, options)
-    history = inputs.optional("metric_snapshots")
-    warehouse.table(tables.METRIC_SNAPSHOTS).append_new(history.distinct())
-    catch_up(Feeds.read(inputs), inputs["digest_runs"], warehouse)
+    history = History(warehouse)
+    history.adopt(inputs, DIGEST_HISTORIES)
+    present(recover(warehouse, history.feeds(inputs), inputs["workspaces"]), options)
 
 
 def _narrate(spark: SparkSession, options: Namespace) -> None:
@@ -94,6 +126,12 @@ def add_commands(new_parser: NewParser) -> None:
 
     parser = add_command(new_parser, "digest", _digest, *folders)
     parser.add_argument("--run", help="id of the run (default: the one that started last)")
+    parser.add_argument("--detector", choices=_DETECTORS, default="threshold", help="what flags")
+
+    parser = add_command(new_parser, "morning", _morning, *folders, result_options)
+    parser.add_argument("--as-of", type=date.fromisoformat, help="the day reported (default: today)")
+
+    add_command(new_parser, "adopt", _adopt, *folders)
 
     parser = add_command(new_parser, "fetch-digest", _fetch, *folders, fetch_options)
     add_pairs(parser, "--platform", required=True, help="a channel and the URL of its feed")
@@ -102,6 +140,7 @@ def add_commands(new_parser: NewParser) -> None:
     )
 
     add_command(new_parser, "catch-up", _catch_up, *folders)
+    add_command(new_parser, "recover", _recover, *folders, result_options)
 
     parser = add_command(new_parser, "narrate", _narrate, warehouse_options)
     parser.add_argument("--run", help="id of the run (default: all runs)")

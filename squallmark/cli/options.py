@@ -43,9 +43,9 @@ def input_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="folder with the input tables")
 
 
-def warehouse_options(parser: ArgumentParser) -> None:
+def warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
     """For a command that calls ``open_warehouse``."""
-    parser.add_argument("--warehouse", required=True, help="folder of the tables that jobs write")
+    parser.add_argument("--warehouse", required=required, help="folder of the jobs' tables")
     parser.add_argument("--namespace", default="squallmark", help="their name in the catalog")
 
 

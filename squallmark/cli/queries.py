@@ -12,20 +12,26 @@ from squallmark.cli.options import (
     add_command,
     add_pairs,
     input_options,
+    open_warehouse,
     present,
     result_options,
+    warehouse_options,
 )
 from squallmark.errors import SquallmarkError
 from squallmark.functions.dates import today
+from squallmark.jobs.history import History
 from squallmark.plans.catalogue import PLANS
+from squallmark.sources.inputs import Inputs
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on the input folder."""
-    plan = PLANS[options.name]
-    present(plan(spark, options.input, **_arguments(plan, dict(options.set))), options)
+    """Run a ready-made query on the input folder, or on the histories that a warehouse holds."""
+    plan, inputs = PLANS[options.name], Inputs(spark, options.input)
+    if options.warehouse:
+        inputs = History(open_warehouse(spark, options)).over(inputs)
+    present(plan(spark, inputs.folder, **_arguments(plan, dict(options.set))), options)
 
 
 def _arguments(plan: Callable[..., DataFrame], given: Mapping[str, str]) -> dict[str, object]:
@@ -47,4 +53,5 @@ def add_commands(new_parser: NewParser) -> None:
     """Add the query command."""
     parser = add_command(new_parser, "query", _query, input_options, result_options)
     parser.add_argument("name", choices=PLANS, metavar="NAME", help="one of: %(choices)s")
+    warehouse_options(parser, required=False)
     add_pairs(parser, "--set", help="a parameter of the query; as_of defaults to today")

@@ -1,7 +1,7 @@
 """The morning digest, and catching up on mornings that were missed."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from squallmark.errors import UnknownRun
 from squallmark.jobs.fetch import ChannelFetch, Platform
+from squallmark.jobs.history import History
 from squallmark.jobs.stores import DigestStore
 from squallmark.operators.digest import cards, changes, freshness, runs
 from squallmark.operators.digest.adapters import Feeds
@@ -22,6 +23,7 @@ from squallmark.operators.digest.fields import (
     SERIES_KEY,
     SNAPSHOT_COLUMNS,
 )
+from squallmark.operators.models.expected_ranges import flag_outside_ranges
 from squallmark.operators.pruning import distinct_values
 from squallmark.session import materialize
 from squallmark.sources import tables
@@ -30,6 +32,12 @@ from squallmark.sources.warehouse import Offer, Warehouse
 
 log = logging.getLogger(__name__)
 
+CATCH_UP_PREFIX = "catch-up-"
+
+# Takes a run and its metric rows as the threshold rule has judged them. Returns the same rows with
+# its own ``is_anomaly``, and any further columns.
+Detector = Callable[["DigestRun", DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class DigestInputs:
@@ -53,16 +61,26 @@ class DigestInputs:
         )
 
 
-def run_digest(inputs: DigestInputs, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+def learned_ranges(run: "DigestRun", judged: DataFrame) -> DataFrame:
+    """A detector that flags values outside the range learned from the feeds' earlier periods."""
+    earlier = run.inputs.calendar.filter(F.col("period_end") < run.period_end)
+    return flag_outside_ranges(judged, run.inputs.feeds.metric_rows(earlier))
+
+
+def run_digest(
+    inputs: DigestInputs,
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    detector: Detector | None = None,
+) -> DataFrame:
     """Execute the named run, or else the one that started last; see ``DigestRun.execute``."""
     named = inputs.calendar if run_id is None else inputs.calendar.filter(F.col("run_id") == run_id)
     if run := runs.newest_runs(named, 1).first():
-        return DigestRun(inputs, warehouse, run.run_id, run.period_end).execute()
+        return DigestRun(inputs, warehouse, run.run_id, run.period_end, detector).execute()
     if run_id is not None:
         raise UnknownRun(f"The run calendar has no run {run_id}.")
     log.warning("The run calendar is empty, so there is nothing to digest")
-    nothing = inputs.history.limit(0)
-    return _compared(nothing, nothing, inputs.overrides)
+    return DigestRun(inputs, warehouse, "", date.today(), detector).compare_with_prior_week()
 
 
 class DigestRun:
@@ -70,15 +88,22 @@ class DigestRun:
 
     Each step builds on what the step before has stored and skips what is there already. A restart
     under the same run id therefore finishes the same digest, even if the feeds have moved on.
+    Metrics are flagged by the threshold rule, unless a ``detector`` is given to overrule it.
     """
 
     def __init__(
-        self, inputs: DigestInputs, warehouse: Warehouse, run_id: str, period_end: date
+        self,
+        inputs: DigestInputs,
+        warehouse: Warehouse,
+        run_id: str,
+        period_end: date,
+        detector: Detector | None = None,
     ) -> None:
         self.inputs = inputs
         self.warehouse = warehouse
         self.run_id = run_id
         self.period_end = period_end
+        self.detector = detector
         self.snapshots = warehouse.table(tables.METRIC_SNAPSHOTS)
         self.run_log = warehouse.keyed_table(tables.RUN_LOG)
         self._is_this_run = F.col("run_id") == self.run_id
@@ -115,13 +140,18 @@ class DigestRun:
         stamped = feeds.metric_rows(self._run).join(
             delivered.select(*FETCH_KEY, "fetched_at", "is_stale"), list(CHANNEL_KEY)
         )
+        if not self.snapshots.is_unwritten():
+            # Adopted rows of this run may be filed under another period, where an append never looks.
+            elsewhere = self._is_this_run & (F.col("period_end") != self.period_end)
+            stamped = stamped.join(self.snapshots.read().filter(elsewhere), [*SERIES_KEY], "left_anti")
         return self.snapshots.append_new(stamped.select(*SNAPSHOT_COLUMNS))
 
     def compare_with_prior_week(self) -> DataFrame:
         """The run's stored rows against the newest stored values of the week before."""
         week_before = F.col("period_end") == self.period_end - timedelta(PERIOD_DAYS)
         priors = self._all_snapshots().filter(week_before)
-        return _compared(self._own_rows(), priors, self.inputs.overrides)
+        judged = _compared(self._own_rows(), priors, self.inputs.overrides)
+        return self.detector(self, judged) if self.detector else judged
 
     def store_events(self, judged: DataFrame) -> Offer:
         """Add the flagged metrics to the anomaly history."""
@@ -129,14 +159,21 @@ class DigestRun:
         return events.append_new(changes.anomaly_events(judged))
 
     def store_digests(self, judged: DataFrame) -> int:
-        """Store each client's digest. A channel without good data shows its last, marked stale."""
-        calendar = self.inputs.calendar
-        other_runs = self._all_snapshots().filter(~self._is_this_run)
-        snapshots = other_runs.unionByName(self._own_rows()).filter(cards.is_shown())
-        behind = cards.snapshots_behind(calendar, self._fetches, snapshots, self.run_id)
-        shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=behind)
+        """Store each client's digest. A channel without good data shows its last, marked stale.
+
+        Cards and anomaly strip come from one judgement of the run's rows: the detector's, or else
+        the threshold rule's against the priors that were known when the rows were fetched.
+        """
+        calendar, own, snapshots = self.inputs.calendar, self._own_rows(), self._all_snapshots()
+        carried = cards.carried_snapshots(calendar, self._fetches, own, snapshots, self.run_id)
+        unjudged = carried if self.detector else carried.unionByName(own)
+        shown = changes.judge_snapshots(snapshots, self.inputs.overrides, only=unjudged)
+        if self.detector:
+            shown = shown.unionByName(judged, allowMissingColumns=True)
+        shown = materialize(shown)
         views = cards.views_of_run(self._fetches, shown, self.run_id)
-        digests = cards.client_digests(calendar, views, changes.anomaly_events(judged))
+        events = changes.anomaly_events(shown.filter(self._is_this_run))
+        digests = cards.client_digests(calendar, views, events)
         return DigestStore(self.warehouse).store(self._run, digests)
 
     def close_log(self, judged: DataFrame) -> None:
@@ -149,7 +186,7 @@ class DigestRun:
         return materialize(freshness.final_fetches(self.inputs.attempts.filter(self._is_this_run)))
 
     def _logged_status(self) -> str | None:
-        if self.run_log.revisions.is_unwritten():
+        if not self.run_log.revision():
             return None
         entry = self.run_log.read(self._is_this_run).select("status").first()
         return entry and entry.status
@@ -175,21 +212,19 @@ def fetch_and_digest(
     run_id: str,
     period_end: date,
 ) -> DataFrame:
-    """A whole morning: enter the run in the calendar, fetch the feeds and digest them.
+    """Enter a run in the warehouse's calendar, fetch the feeds and digest them.
 
     A restart keeps the period and start time that the run was first entered with.
     """
-    own_runs = warehouse.table(tables.DIGEST_RUNS)
-    run = [(run_id, period_end, datetime.now(UTC))]
-    own_runs.append_new(warehouse.spark.createDataFrame(run, tables.DIGEST_RUNS.columns))
-    entered = own_runs.read().filter(F.col("run_id") == run_id).first()
-
+    history = History(warehouse)
+    entered = history.enter_run(run_id, period_end)
     fetch = ChannelFetch(platforms, warehouse, run_id, entered.period_end)
     attempts = fetch.execute(inputs["workspaces"], entered.started_at)
-    other_runs = inputs.optional("digest_runs").join(own_runs.read(), "run_id", "left_anti")
+    own_runs = history.calendar()
+    other_runs = inputs.optional("digest_runs").join(own_runs, "run_id", "left_anti")
     fetched = DigestInputs(
         feeds=fetch.feeds(),
-        calendar=other_runs.unionByName(own_runs.read(), allowMissingColumns=True),
+        calendar=materialize(other_runs.unionByName(own_runs)),
         attempts=attempts,
         history=inputs.optional("metric_snapshots"),
         overrides=inputs.optional("anomaly_thresholds"),
@@ -214,7 +249,7 @@ def catch_up(
         return snapshots.read_partitions([])
 
     started_at = F.lit(now or datetime.now(UTC))
-    run_id = F.concat(F.lit("catch-up-"), F.col("period_end").cast("string"))
+    run_id = F.concat(F.lit(CATCH_UP_PREFIX), F.col("period_end").cast("string"))
     periods = warehouse.spark.range(1).select(F.explode(F.lit(days)).alias("period_end"))
     rows = feeds.for_periods_ending(min(days), max(days)).metric_rows(periods)
     stamps = {"run_id": run_id, "fetched_at": started_at, "is_stale": F.lit(True)}

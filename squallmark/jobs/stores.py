@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.operators.digest.documents import from_documents, to_documents
-from squallmark.operators.digest.messages import chat_messages
+from squallmark.operators.digest.messages import chat_messages, missed_day_messages
 from squallmark.operators.digest.narrative import with_narrative
 from squallmark.operators.joins import lookup
 from squallmark.sources import tables
@@ -50,6 +50,10 @@ class Outbox:
         """Add the messages that these digests call for; see ``chat_messages``."""
         return self.messages.append_new(chat_messages(digests, fetches, workspaces))
 
+    def queue_missed(self, missed: DataFrame, workspaces: DataFrame) -> Offer:
+        """Add a message for each client and day in ``runs.missed_digests``."""
+        return self.messages.append_new(missed_day_messages(missed, workspaces))
+
 
 class ClientStore:
     """The snapshot history of current clients, laid out so that one client can be read alone.
@@ -62,18 +66,22 @@ class ClientStore:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table(tables.CLIENT_SNAPSHOTS)
+        self.clients = warehouse.keyed_table(tables.PUBLISHED_CLIENTS)
 
     def publish(self, workspaces: DataFrame, snapshots: DataFrame) -> Offer:
-        """Add the distinct, unpublished snapshots of the clients in ``workspaces``."""
+        """Add the new snapshots of the clients in ``workspaces``, and close all other clients."""
+        self.clients.overwrite(workspaces.select("client_id"))
         current = lookup(snapshots.distinct(), workspaces, ["client_id"], "left_semi")
         bucket = self._bucket(F.col("client_id"))
         return self.table.append_new(current.withColumn("client_bucket", bucket))
 
     def read(self, client_ids: Sequence[int]) -> DataFrame:
-        """The rows of these clients and of no other."""
+        """The rows of these clients, unless they have been closed, and of no other."""
         buckets = [self._bucket(F.lit(client).cast("bigint")) for client in client_ids]
-        is_theirs = F.col("client_bucket").isin(buckets) & F.col("client_id").isin(list(client_ids))
-        return self.table.read().filter(is_theirs).drop("client_bucket")
+        is_theirs = F.col("client_id").isin(list(client_ids))
+        rows = self.table.read().filter(F.col("client_bucket").isin(buckets) & is_theirs)
+        current = rows.join(self.clients.read(is_theirs), "client_id", "left_semi")
+        return current.select(*rows.columns).drop("client_bucket")
 
     def inventory(self, workspaces: DataFrame) -> DataFrame:
         """What has been published for each client."""
@@ -83,11 +91,12 @@ class ClientStore:
             "series_count": F.count_distinct("channel", "metric"),
             "stale_rows": F.count_if("is_stale"),
         }
-        held = self.table.read().groupBy("client_id").agg(
+        stored = self.table.read().groupBy("client_id").agg(
             *[count.alias(name) for name, count in counts.items()],
             F.min("period_end").alias("first_period_end"),
             F.max("period_end").alias("last_period_end"),
         )
+        held = stored.join(self.clients.read(), "client_id", "left_semi")
         clients = workspaces.select("client_id", "client_name")
         return clients.join(held, "client_id", "left").fillna(0, list(counts))
 

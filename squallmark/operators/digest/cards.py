@@ -11,11 +11,13 @@ from squallmark.operators.digest.fields import (
     RUN_ORDER,
     SERIES_KEY,
 )
-from squallmark.operators.joins import large
+from squallmark.operators.joins import large, sized
 from squallmark.operators.versions import latest
+from squallmark.session import materialize
 
 SUMMARY_METRICS = ("spend", "conversions")
 _SHOWN_METRICS = sorted({*SUMMARY_METRICS}.union(*HEADLINE_METRICS.values()))
+_SHARE_COLUMNS = ("value", "prior_value", "is_stale")
 _CARD_PLACES = range(1, max(map(len, HEADLINE_METRICS.values())) + 1)
 
 # Keys to join and group by. Sorting is fastest when the first has many values, so runs come last.
@@ -67,17 +69,38 @@ def shown_values(
     return _beside_fetches(attempts.join(slots, "run_id", "left_semi"), values)
 
 
-def snapshots_behind(
-    runs: DataFrame, attempts: DataFrame, snapshots: DataFrame, run_id: str | None
+def carried_snapshots(
+    runs: DataFrame, attempts: DataFrame, own: DataFrame, history: DataFrame, run_id: str | None
 ) -> DataFrame:
-    """All that one run's digest draws on: its own rows, and those carried over to its channels."""
+    """The last good snapshots that one run shows where its ``own`` rows have no good one.
+
+    There is no age limit, so the history is scanned, but only rows of the series that the run lacks
+    go on to a shuffle. If every channel is fresh, none does.
+    """
     is_that_run, order = F.col("run_id") == run_id, F.struct(*RUN_ORDER)
-    its_order = runs.filter(is_that_run).select(order).scalar()
-    so_far = runs.filter(order <= its_order).select(*RUN_ORDER)
-    good = snapshots.filter(is_shown() & ~F.col("is_stale")).join(so_far, "run_id")
-    carried = latest(good, SERIES_KEY, RUN_ORDER).filter(~is_that_run).drop("started_at")
+    is_good = is_shown() & ~F.col("is_stale")
     channels = attempts.filter(is_that_run).select(*CHANNEL_KEY).distinct()
-    return snapshots.filter(is_that_run).unionByName(carried.join(channels, list(CHANNEL_KEY)))
+    supplied = large(own.filter(is_good).select(*SERIES_KEY).distinct())
+    on_cards = channels.withColumn("metric", F.explode(_headline()))
+    lacking = materialize(on_cards.join(supplied, list(SERIES_KEY), "left_anti"))
+
+    its_order = runs.filter(is_that_run).select(order).scalar()
+    earlier = runs.filter(order < its_order).select(*RUN_ORDER)
+    # Spend or conversions that are on no card still count for the summary, should a channel have any.
+    is_off_card = ~F.array_contains(_headline(), F.col("metric")).eqNullSafe(True)
+    marked = sized(lacking.withColumn("is_lacking", F.lit(True)), lacking.count())
+    candidates = (
+        history.filter(is_good)
+        .join(marked, list(SERIES_KEY), "left")
+        .filter(F.col("is_lacking") | is_off_card & F.col("metric").isin(*SUMMARY_METRICS))
+        .join(earlier, "run_id")
+    )
+    return (
+        latest(candidates, SERIES_KEY, RUN_ORDER)
+        .join(supplied, list(SERIES_KEY), "left_anti")
+        .join(channels, list(CHANNEL_KEY), "left_semi")
+        .select(*history.columns)
+    )
 
 
 def channel_views(
@@ -92,7 +115,7 @@ def channel_views(
 
 
 def views_of_run(attempts: DataFrame, judged: DataFrame, run_id: str | None) -> DataFrame:
-    """As ``channel_views`` for one run, given its judged ``snapshots_behind``."""
+    """As ``channel_views`` for one run, given its own and ``carried_snapshots``, judged."""
     is_that_run = F.col("run_id") == run_id
     good = _card_entries(judged).filter(~F.col("is_stale"))
     values = good.withColumns({"is_stale": ~is_that_run, "run_id": F.lit(run_id).cast("string")})
@@ -167,10 +190,24 @@ def summary_bar() -> Column:
     return F.when(is_stale.isNotNull(), bar)
 
 
-def summaries(views: DataFrame) -> DataFrame:
-    """The summary bar of each run and client: spend, conversions and blended CPA, with changes."""
-    bars = views.groupBy(*_BY_DIGEST).agg(summary_bar().alias("summary"))
-    return bars.filter(F.isnotnull("summary")).select(*DIGEST_KEY, "summary.*")
+def summaries(runs: DataFrame, attempts: DataFrame, deltas: DataFrame) -> DataFrame:
+    """The summary bar of each run and client: spend, conversions and blended CPA, with changes.
+
+    ``deltas`` comes from ``changes.known_deltas``.
+    """
+    is_summed = F.col("metric").isin(*SUMMARY_METRICS)
+    needed = deltas.filter(is_summed).select("run_id", *SERIES_KEY, *_SHARE_COLUMNS)
+    shares = {
+        name: F.when(F.col("metric") == name, F.struct(*_SHARE_COLUMNS)) for name in SUMMARY_METRICS
+    }
+    return (
+        shown_values(runs, attempts, needed)
+        .filter(is_summed)
+        .withColumns(shares)
+        .groupBy(*_BY_DIGEST)
+        .agg(summary_bar().alias("summary"))
+        .select(*DIGEST_KEY, "summary.*")
+    )
 
 
 def channel_cards(views: DataFrame) -> DataFrame:

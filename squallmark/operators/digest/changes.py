@@ -17,8 +17,7 @@ from squallmark.operators.digest.fields import (
     SNAPSHOT_KEY,
     SNAPSHOT_ORDER,
 )
-from squallmark.operators.joins import lookup
-from squallmark.operators.pruning import distinct_values
+from squallmark.operators.joins import lookup, sized
 from squallmark.operators.versions import latest
 from squallmark.session import materialize
 
@@ -77,10 +76,13 @@ def known_deltas(distinct: DataFrame) -> DataFrame:
 
 
 def known_deltas_of(chosen: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """As ``known_deltas``, for a ``chosen`` few. Only their prior periods are read."""
+    """As ``known_deltas``, for a ``chosen`` few. Only their own priors are shuffled."""
     chosen = materialize(distinct_snapshots(chosen))
-    periods = distinct_values(chosen, F.date_sub("period_end", PERIOD_DAYS))
-    priors = distinct_snapshots(snapshots.filter(F.col("period_end").isin(periods)))
+    wanted = chosen.select(*SERIES_KEY, F.date_sub("period_end", PERIOD_DAYS).alias("period_end"))
+    periods = dict(wanted.groupBy("period_end").count().collect())
+    in_periods = snapshots.filter(F.col("period_end").isin(*periods))
+    theirs = in_periods.join(sized(wanted, sum(periods.values())), list(POINT_KEY), "left_semi")
+    priors = distinct_snapshots(theirs)
     filed = chosen.withColumn("days_on", F.lit(0)).unionByName(
         priors.withColumn("days_on", F.lit(PERIOD_DAYS))
     )

@@ -17,6 +17,14 @@ from squallmark.operators.digest.fields import DIGEST_KEY
 from squallmark.operators.digest.freshness import has_failed
 from squallmark.operators.joins import lookup
 
+MISSED = "missed"
+
+_WHY_MISSED = {
+    "no_run": "no run was started",
+    "run_incomplete": "its run stopped early",
+    "no_data": "no channel delivered data",
+}
+
 
 def chat_messages(digests: DataFrame, fetches: DataFrame, workspaces: DataFrame) -> DataFrame:
     """The ``text`` of each ``kind`` of message that a current client's digest calls for.
@@ -30,12 +38,6 @@ def chat_messages(digests: DataFrame, fetches: DataFrame, workspaces: DataFrame)
         .groupBy(*DIGEST_KEY)
         .agg(F.array_join(F.sort_array(F.collect_list(failure)), ", ").alias("failures"))
     )
-    name = F.coalesce(F.trim("client_name"), F.concat(F.lit("Client "), "client_id"))
-    named = lookup(digests, workspaces.select("client_id", name.alias("name")), ["client_id"])
-    parts = {
-        "title": F.concat("name", F.lit(", week ending "), "period_end"),
-        "moves": _moves(F.col("anomalies")),
-    }
     texts = {
         "digest": F.concat_ws(
             "\n",
@@ -49,13 +51,40 @@ def chat_messages(digests: DataFrame, fetches: DataFrame, workspaces: DataFrame)
     }
     by_kind = F.map_from_arrays(F.lit(list(texts)), F.array(*texts.values()))
     return (
-        named.join(failures, list(DIGEST_KEY), "left")
-        .withColumns(parts)
+        _with_title(digests, workspaces)
+        .join(failures, list(DIGEST_KEY), "left")
+        .withColumn("moves", _moves(F.col("anomalies")))
         .select(*DIGEST_KEY, F.explode(by_kind).alias("kind", "text"))
         .filter(F.isnotnull("text"))
     )
 
 
+def missed_day_id() -> Column:
+    """What a missed day's messages are filed under, since they belong to no run."""
+    return F.concat(F.lit(f"{MISSED}-"), "period_end")
+
+
+def missed_day_messages(missed: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """A message of the kind ``missed`` for each row of ``runs.missed_digests``."""
+    why = F.map_from_arrays(F.lit(list(_WHY_MISSED)), F.lit(list(_WHY_MISSED.values())))
+    text = F.concat_ws(
+        "\n",
+        "title",
+        F.concat(F.lit("The digest did not complete: "), why[F.col("reason")]),
+        F.concat(F.lit("The last one before it is for the week ending "), "last_served"),
+    )
+    return _with_title(missed, workspaces).select(
+        missed_day_id().alias("run_id"), "client_id", F.lit(MISSED).alias("kind"), text.alias("text")
+    )
+
+
+def _with_title(rows: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """The rows of current clients, each with a ``title`` that names its client and period."""
+    name = F.coalesce(F.trim("client_name"), F.concat(F.lit("Client "), "client_id"))
+    named = lookup(rows, workspaces.select("client_id", name.alias("name")), ["client_id"])
+    return named.withColumn("title", F.concat("name", F.lit(", week ending "), "period_end"))
+
+
 def _summary_line(bar: Column) -> Column:
     spend, conversions = bar["total_spend"], bar["total_conversions"]
     figures = F.concat_ws(

@@ -10,6 +10,7 @@ from squallmark.operators.digest.fields import DIGEST_KEY, FETCH_KEY, RUN_ORDER
 from squallmark.operators.digest.freshness import FAILED, PARTIAL, has_failed
 
 INCOMPLETE = "incomplete"
+PANEL_RUNS = 3
 
 
 def newest_runs(runs: DataFrame, count: int) -> DataFrame:
@@ -91,7 +92,7 @@ def recent_runs_panel(
     fetches: DataFrame,
     snapshots: DataFrame,
     overrides: DataFrame,
-    count: int = 3,
+    count: int = PANEL_RUNS,
 ) -> DataFrame:
     """Every current client's view of the last ``count`` runs, even of one that passed it by."""
     recent = newest_runs(runs, count).select("run_id", F.isnotnull("completed_at")).collect()

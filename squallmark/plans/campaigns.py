@@ -10,44 +10,44 @@ from squallmark.plans.channels import paid_campaign_days
 from squallmark.plans.defaults import CUSTOM_RANGE_START, LAST_FEED_DAY, PACING_START, REPORT_DAY
 from squallmark.plans.metrics import anomaly_flags
 from squallmark.plans.weather_reports import latest_observations
-from squallmark.sources.inputs import Inputs
+from squallmark.sources.inputs import Folder, Inputs
 
 
-def _days_and_weather(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _days_and_weather(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame]:
     return paid_campaign_days(spark, folder), latest_observations(spark, folder)
 
 
-def performance_by_risk_band(spark: SparkSession, folder: str) -> DataFrame:
+def performance_by_risk_band(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each client's paid results on days of low, medium and high risk."""
     return weather_impact.performance_by_risk_band(*_days_and_weather(spark, folder))
 
 
-def weather_performance_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def weather_performance_correlation(spark: SparkSession, folder: Folder) -> DataFrame:
     """How each weather factor goes with conversion rates, per category of client."""
     workspaces = Inputs(spark, folder)["workspaces"]
     rates = weather_impact.relative_rates(*_days_and_weather(spark, folder), workspaces)
     return weather_impact.factor_correlations(rates)
 
 
-def extreme_day_performance(spark: SparkSession, folder: str) -> DataFrame:
+def extreme_day_performance(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each campaign converted worse on its three riskiest days than on its calmest."""
     return weather_impact.extreme_day_performance(*_days_and_weather(spark, folder))
 
 
-def spend_at_risk(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def spend_at_risk(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """Where each client's spend will meet high-risk weather in the coming week."""
     workspaces = Inputs(spark, folder)["workspaces"]
     return weather_impact.spend_at_risk(workspaces, *_days_and_weather(spark, folder), as_of)
 
 
-def anomaly_weather_context(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_weather_context(spark: SparkSession, folder: Folder) -> DataFrame:
     """The weather behind each flagged change in conversions or CPA."""
     flags = anomaly_flags(spark, folder)
     return weather_impact.anomaly_weather_context(flags, *_days_and_weather(spark, folder))
 
 
 def budget_pacing(
-    spark: SparkSession, folder: str, first: date = PACING_START, last: date = LAST_FEED_DAY
+    spark: SparkSession, folder: Folder, first: date = PACING_START, last: date = LAST_FEED_DAY
 ) -> DataFrame:
     """Each client's month-to-date spend against an even share of its budget."""
     workspaces = Inputs(spark, folder)["workspaces"]
@@ -55,13 +55,13 @@ def budget_pacing(
 
 
 def custom_range_metrics(
-    spark: SparkSession, folder: str, first: date = CUSTOM_RANGE_START, last: date = LAST_FEED_DAY
+    spark: SparkSession, folder: Folder, first: date = CUSTOM_RANGE_START, last: date = LAST_FEED_DAY
 ) -> DataFrame:
     """Paid results for any range of days against the equally long range before it."""
     return budgets.range_comparison(paid_campaign_days(spark, folder), first, last)
 
 
-def client_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
+def client_monthly_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each client's months in one row: budget, paid results, weather, web traffic and leads."""
     inputs = Inputs(spark, folder)
     return reviews.monthly_report(
@@ -73,25 +73,25 @@ def client_monthly_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_movers(
-    spark: SparkSession, folder: str, period_end: date = LAST_FEED_DAY
+    spark: SparkSession, folder: Folder, period_end: date = LAST_FEED_DAY
 ) -> DataFrame:
     """The three campaigns behind most of each paid channel's weekly change in conversions."""
     return reviews.campaign_movers(paid_campaign_days(spark, folder), period_end)
 
 
-def export_settling(spark: SparkSession, folder: str) -> DataFrame:
+def export_settling(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many days each advertising platform goes on correcting its figures, and by how much."""
     inputs = Inputs(spark, folder)
     exports = feeds.paid_exports(inputs["paid_search_feed"], inputs["paid_social_feed"])
     return reviews.export_settling(exports)
 
 
-def goal_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def goal_attribution(spark: SparkSession, folder: Folder) -> DataFrame:
     """Web goals per traffic medium under three attribution rules, side by side."""
     return audience.goal_attribution(Inputs(spark, folder)["web_sessions"])
 
 
-def period_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+def period_visitors_approx(spark: SparkSession, folder: Folder) -> DataFrame:
     """About how many different people each client's site reached in each period."""
     inputs = Inputs(spark, folder)
     return audience.period_visitors(inputs["web_sessions"], inputs["digest_runs"])

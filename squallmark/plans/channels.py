@@ -3,52 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from squallmark.operators.digest import adapters, feeds, freshness
-from squallmark.sources.inputs import Inputs
+from squallmark.sources.inputs import Folder, Inputs
 
 
-def _final_fetches(spark: SparkSession, folder: str) -> DataFrame:
+def _final_fetches(spark: SparkSession, folder: Folder) -> DataFrame:
     return freshness.final_fetches(Inputs(spark, folder)["channel_fetches"])
 
 
-def paid_campaign_days(spark: SparkSession, folder: str) -> DataFrame:
+def paid_campaign_days(spark: SparkSession, folder: Folder) -> DataFrame:
     """Both advertising feeds in one schema, by the latest export of each campaign and day."""
     inputs = Inputs(spark, folder)
     return feeds.paid_campaign_days(inputs["paid_search_feed"], inputs["paid_social_feed"])
 
 
-def paid_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def paid_period_metrics(spark: SparkSession, folder: Folder) -> DataFrame:
     """Seven-day advertising metrics per client, for every period of the run calendar."""
     periods = Inputs(spark, folder)["digest_runs"]
     return adapters.paid_metrics(paid_campaign_days(spark, folder), periods)
 
 
-def web_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def web_period_metrics(spark: SparkSession, folder: Folder) -> DataFrame:
     """Seven-day organic web metrics per client, for every period of the run calendar."""
     inputs = Inputs(spark, folder)
     return adapters.web_metrics(inputs["web_sessions"], inputs["digest_runs"])
 
 
-def crm_period_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def crm_period_metrics(spark: SparkSession, folder: Folder) -> DataFrame:
     """Seven-day lead metrics per client, for every period of the run calendar."""
     inputs = Inputs(spark, folder)
     return adapters.crm_metrics(inputs["crm_lead_changes"], inputs["digest_runs"])
 
 
-def channel_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def channel_freshness(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every fetch as fresh, late, partial or failed, with the channel's last success."""
     return freshness.with_last_success(_final_fetches(spark, folder))
 
 
-def channel_outages(spark: SparkSession, folder: str) -> DataFrame:
+def channel_outages(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each stretch of failed fetches of a client's channel, with its cause and recovery."""
     return freshness.outages(_final_fetches(spark, folder))
 
 
-def platform_incidents(spark: SparkSession, folder: str) -> DataFrame:
+def platform_incidents(spark: SparkSession, folder: Folder) -> DataFrame:
     """The runs in which a whole platform was down, as opposed to single clients' connections."""
     return freshness.platform_incidents(_final_fetches(spark, folder))
 
 
-def fetch_delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_delay_quantiles_approx(spark: SparkSession, folder: Folder) -> DataFrame:
     """About how long each platform takes to deliver, week by week."""
     return freshness.delay_quantiles(_final_fetches(spark, folder))

@@ -1,20 +1,21 @@
 """Running the digest, what it shows, and the record of its runs."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squallmark.jobs.digest import DigestInputs, catch_up, run_digest
+from squallmark.jobs.digest import DigestInputs, catch_up, learned_ranges, run_digest
+from squallmark.jobs.morning import run_morning
 from squallmark.jobs.stores import ClientStore, DigestStore, Outbox
 from squallmark.operators.digest import cards, changes, freshness, portfolio, runs
 from squallmark.operators.digest.adapters import Feeds
 from squallmark.operators.digest.fields import DIGEST_KEY, SNAPSHOT_KEY
 from squallmark.operators.digest.narrative import with_narrative
-from squallmark.plans.defaults import REPORT_MOMENT
+from squallmark.plans.defaults import REPORT_DAY, REPORT_MOMENT
 from squallmark.session import materialize
 from squallmark.sources import tables
-from squallmark.sources.inputs import Inputs
+from squallmark.sources.inputs import Folder, Inputs
 from squallmark.sources.warehouse import Warehouse
 
 
@@ -38,19 +39,41 @@ def _completed_digests(inputs: Inputs) -> DataFrame:
     return cards.client_digests(inputs["digest_runs"], views, judged.filter("is_anomaly"))
 
 
-def digest_run(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def digest_run(spark: SparkSession, folder: Folder, run_id: str | None = None) -> DataFrame:
     """The metric rows of a whole digest run, from raw feeds to stored digests and run log."""
     return run_digest(DigestInputs.read(Inputs(spark, folder)), Warehouse.scratch(spark), run_id)
 
 
-def digest_catch_up(spark: SparkSession, folder: str, now: datetime = REPORT_MOMENT) -> DataFrame:
+def digest_detector_swap(spark: SparkSession, folder: Folder) -> DataFrame:
+    """A digest run judged by learned ranges, and whether its stored events and digests agree."""
+    inputs, warehouse = DigestInputs.read(Inputs(spark, folder)), Warehouse.scratch(spark)
+    judged = run_digest(inputs, warehouse, detector=learned_ranges)
+    digests = DigestStore(warehouse).read(fields=["client_id", "anomalies"])
+    stored = {
+        "in_events": warehouse.table(tables.ANOMALY_EVENTS).read(),
+        "in_digest": digests.select("client_id", F.inline("anomalies")),
+    }
+    for name, rows in stored.items():
+        judged = judged.join(rows.select(*SERIES_KEY, F.lit(True).alias(name)), [*SERIES_KEY], "left")
+    verdict = ("value", "prior_value", "lower_bound", "upper_bound", "is_anomaly")
+    return judged.fillna(False, list(stored)).select(*SERIES_KEY, *verdict, *stored)
+
+
+def morning_cycle(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
+    """Each client's morning report, from a warehouse that took the weather load and the digest."""
+    return run_morning(Inputs(spark, folder), Warehouse.scratch(spark), as_of)
+
+
+def digest_catch_up(
+    spark: SparkSession, folder: Folder, now: datetime = REPORT_MOMENT
+) -> DataFrame:
     """The rows that a copy of the snapshot history gains when its missed periods are filled."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     warehouse.table(tables.METRIC_SNAPSHOTS).append(inputs["metric_snapshots"])
     return catch_up(Feeds.read(inputs), inputs["digest_runs"], warehouse, now)
 
 
-def last_good_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def last_good_snapshot(spark: SparkSession, folder: Folder) -> DataFrame:
     """The values that each run shows; a channel without good data keeps its last, marked stale."""
     inputs = Inputs(spark, folder)
     snapshots = changes.distinct_snapshots(inputs["metric_snapshots"])
@@ -60,55 +83,55 @@ def last_good_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def digest_summary(spark: SparkSession, folder: str) -> DataFrame:
+def digest_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each run's summary bar per client: spend, conversions and blended CPA with their changes."""
     inputs = Inputs(spark, folder)
-    judged = _judged(inputs).filter(F.col("metric").isin(*cards.SUMMARY_METRICS))
-    return cards.summaries(_views(inputs, judged))
+    deltas = changes.known_deltas(changes.distinct_snapshots(inputs["metric_snapshots"]))
+    return cards.summaries(inputs["digest_runs"], inputs["channel_fetches"], deltas)
 
 
-def channel_cards(spark: SparkSession, folder: str) -> DataFrame:
+def channel_cards(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each run's card per client and channel: headline metrics, movement, flags and freshness."""
     inputs = Inputs(spark, folder)
     return cards.channel_cards(_views(inputs, _judged(inputs)))
 
 
-def client_digest(spark: SparkSession, folder: str) -> DataFrame:
+def client_digest(spark: SparkSession, folder: Folder) -> DataFrame:
     """The digest of each completed run and client, as read back from its stored document."""
     inputs, store = Inputs(spark, folder), DigestStore(Warehouse.scratch(spark))
     store.store(inputs["digest_runs"], _completed_digests(inputs))
     return store.read().drop("narrative")
 
 
-def digest_narrative(spark: SparkSession, folder: str) -> DataFrame:
+def digest_narrative(spark: SparkSession, folder: Folder) -> DataFrame:
     """The three-sentence summary stored with each digest."""
     inputs, store = Inputs(spark, folder), DigestStore(Warehouse.scratch(spark))
     store.store(inputs["digest_runs"], with_narrative(_completed_digests(inputs)))
     return store.read(fields=[*DIGEST_KEY, "period_end", "narrative"])
 
 
-def digest_messages(spark: SparkSession, folder: str) -> DataFrame:
+def digest_messages(spark: SparkSession, folder: Folder) -> DataFrame:
     """The outbox after queuing every completed digest, with its anomaly and channel alerts."""
     inputs, outbox = Inputs(spark, folder), Outbox(Warehouse.scratch(spark))
     outbox.queue(_completed_digests(inputs), _fetches(inputs), inputs["workspaces"])
     return outbox.messages.read()
 
 
-def anomaly_events(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_events(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored history of what each run flagged, going by the figures known at the time."""
     events = Warehouse.scratch(spark).table(tables.ANOMALY_EVENTS)
     events.append_new(changes.anomaly_events(_judged(Inputs(spark, folder))))
     return events.read()
 
 
-def run_log(spark: SparkSession, folder: str) -> DataFrame:
+def run_log(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored log entry of every run in the calendar."""
     inputs, log = Inputs(spark, folder), Warehouse.scratch(spark).keyed_table(tables.RUN_LOG)
     log.upsert(runs.run_log(inputs["digest_runs"], _fetches(inputs), _judged(inputs)))
     return log.read()
 
 
-def recent_runs_panel(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def recent_runs_panel(spark: SparkSession, folder: Folder, count: int = 3) -> DataFrame:
     """Each current client's view of the last few runs."""
     inputs = Inputs(spark, folder)
     return runs.recent_runs_panel(
@@ -121,13 +144,13 @@ def recent_runs_panel(spark: SparkSession, folder: str, count: int = 3) -> DataF
     )
 
 
-def run_alignment_audit(spark: SparkSession, folder: str) -> DataFrame:
+def run_alignment_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where the fetch log and the snapshot store disagree, as they may after a crash."""
     inputs = Inputs(spark, folder)
     return runs.alignment_audit(inputs["digest_runs"], _fetches(inputs), inputs["metric_snapshots"])
 
 
-def missed_digests(spark: SparkSession, folder: str) -> DataFrame:
+def missed_digests(spark: SparkSession, folder: Folder) -> DataFrame:
     """The days on which a current client got no digest, and why."""
     inputs = Inputs(spark, folder)
     return runs.missed_digests(
@@ -135,20 +158,21 @@ def missed_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def portfolio_health(spark: SparkSession, folder: str) -> DataFrame:
+def portfolio_health(spark: SparkSession, folder: Folder) -> DataFrame:
     """All current clients in the latest completed run, ranked by their need for attention."""
     inputs = Inputs(spark, folder)
     calendar, snapshots = inputs["digest_runs"], inputs["metric_snapshots"]
     newest = runs.newest_runs(calendar.filter(F.isnotnull("completed_at")), 1).first()
     run_id = newest and newest.run_id
-    behind = cards.snapshots_behind(calendar, inputs["channel_fetches"], snapshots, run_id)
-    judged = materialize(_judged(inputs, behind))
+    own = materialize(snapshots.filter(F.col("run_id") == run_id))
+    carried = cards.carried_snapshots(calendar, inputs["channel_fetches"], own, snapshots, run_id)
+    judged = materialize(_judged(inputs, own.unionByName(carried)))
     views = cards.views_of_run(inputs["channel_fetches"], judged, run_id)
     events = changes.anomaly_events(judged).filter(F.col("run_id") == run_id)
     return portfolio.portfolio_health(inputs["workspaces"], views, events)
 
 
-def client_scoped_store(spark: SparkSession, folder: str) -> DataFrame:
+def client_scoped_store(spark: SparkSession, folder: Folder) -> DataFrame:
     """What each workspace holds once the history is published for reading client by client."""
     inputs, store = Inputs(spark, folder), ClientStore(Warehouse.scratch(spark))
     store.publish(inputs["workspaces"], inputs["metric_snapshots"])

@@ -7,61 +7,61 @@ from pyspark.sql import DataFrame, SparkSession
 from squallmark.operators.digest import alerts, changes, portfolio, restatements, trends
 from squallmark.operators.digest.adapters import Feeds
 from squallmark.plans.defaults import DISPUTED_MOMENT
-from squallmark.sources.inputs import Inputs
+from squallmark.sources.inputs import Folder, Inputs
 
 
-def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def _snapshots(spark: SparkSession, folder: Folder) -> DataFrame:
     return Inputs(spark, folder)["metric_snapshots"]
 
 
-def wow_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def wow_deltas(spark: SparkSession, folder: Folder) -> DataFrame:
     """The week-over-week change of every metric, by each period's newest version."""
     return changes.period_deltas(_snapshots(spark, folder))
 
 
-def anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+def anomaly_flags(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each week-over-week change reaches its threshold, and where that comes from."""
     overrides = Inputs(spark, folder)["anomaly_thresholds"]
     flags = changes.flag_anomalies(wow_deltas(spark, folder), overrides)
     return flags.drop("run_id", "is_stale", "abs_change")
 
 
-def alert_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+def alert_fatigue(spark: SparkSession, folder: Folder) -> DataFrame:
     """Which metrics alert too often, and what other flat thresholds would have raised."""
     return alerts.alert_fatigue(anomaly_flags(spark, folder))
 
 
 def point_in_time(
-    spark: SparkSession, folder: str, moment: datetime = DISPUTED_MOMENT
+    spark: SparkSession, folder: Folder, moment: datetime = DISPUTED_MOMENT
 ) -> DataFrame:
     """The values on show at a given moment, and what they have become since."""
     return restatements.point_in_time(_snapshots(spark, folder), moment)
 
 
-def run_diff(spark: SparkSession, folder: str) -> DataFrame:
+def run_diff(spark: SparkSession, folder: Folder) -> DataFrame:
     """What each rerun of a period restated, added and removed."""
     pairs = restatements.reruns(Inputs(spark, folder)["digest_runs"])
     return restatements.run_diff(pairs, _snapshots(spark, folder))
 
 
-def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def feed_reconciliation(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where the stored metrics differ from what the raw feeds now give for the same periods."""
     inputs = Inputs(spark, folder)
     recounted = Feeds.read(inputs).metric_rows(inputs["digest_runs"])
     return restatements.reconcile(inputs["metric_snapshots"], recounted)
 
 
-def rolling_baseline(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+def rolling_baseline(spark: SparkSession, folder: Folder, days: int = 28) -> DataFrame:
     """Every metric against its own rolling mean and spread."""
     return trends.rolling_baseline(_snapshots(spark, folder), days)
 
 
-def metric_trends(spark: SparkSession, folder: str) -> DataFrame:
+def metric_trends(spark: SparkSession, folder: Folder) -> DataFrame:
     """Weekly points and their slope, for metrics with at least four clean weeks."""
     return trends.weekly_trends(_snapshots(spark, folder))
 
 
-def peer_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+def peer_benchmarks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each client's cost and rate metrics against the other clients of its category."""
     workspaces = Inputs(spark, folder)["workspaces"]
     return portfolio.peer_benchmarks(workspaces, _snapshots(spark, folder))

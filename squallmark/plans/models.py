@@ -12,21 +12,21 @@ from squallmark.plans.channels import paid_campaign_days
 from squallmark.plans.defaults import FORECAST_TRAINED_THROUGH, RANGES_TRAINED_THROUGH, REPORT_DAY
 from squallmark.plans.metrics import wow_deltas
 from squallmark.plans.weather_reports import latest_observations
-from squallmark.sources.inputs import Inputs
+from squallmark.sources.inputs import Folder, Inputs
 
 
-def _evidence(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _evidence(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame, DataFrame]:
     workspaces = Inputs(spark, folder)["workspaces"]
     return paid_campaign_days(spark, folder), latest_observations(spark, folder), workspaces
 
 
-def threshold_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_calibration(spark: SparkSession, folder: Folder) -> DataFrame:
     """An anomaly threshold per client and metric, proposed from its normal weekly movement."""
     return thresholds.calibrate_thresholds(wow_deltas(spark, folder))
 
 
 def threshold_backtest(
-    spark: SparkSession, folder: str, train_through: date = RANGES_TRAINED_THROUGH
+    spark: SparkSession, folder: Folder, train_through: date = RANGES_TRAINED_THROUGH
 ) -> DataFrame:
     """The alerts that proposed thresholds would have raised after training, beside the actual."""
     flags = flag_anomalies(wow_deltas(spark, folder), Inputs(spark, folder)["anomaly_thresholds"])
@@ -34,44 +34,44 @@ def threshold_backtest(
 
 
 def learned_anomaly_detector(
-    spark: SparkSession, folder: str, train_through: date = RANGES_TRAINED_THROUGH
+    spark: SparkSession, folder: Folder, train_through: date = RANGES_TRAINED_THROUGH
 ) -> DataFrame:
     """Anomalies by ranges learned from each metric's history, for the periods after training."""
     return expected_ranges(wow_deltas(spark, folder), train_through)
 
 
-def risk_band_lift(spark: SparkSession, folder: str) -> DataFrame:
+def risk_band_lift(spark: SparkSession, folder: Folder) -> DataFrame:
     """How much each risk band changes conversion rates, per category of client."""
     days, observations, workspaces = _evidence(spark, folder)
     days = weather_impact.with_category(days, workspaces)
     return weather_effects.risk_band_lift(weather_impact.with_weather(days, observations))
 
 
-def risk_weight_calibration(spark: SparkSession, folder: str) -> DataFrame:
+def risk_weight_calibration(spark: SparkSession, folder: Folder) -> DataFrame:
     """The weights of the risk index that best explain each category's lost conversions."""
     rates = weather_impact.relative_rates(*_evidence(spark, folder))
     return weather_effects.calibrate_weights(rates)
 
 
-def client_risk_outlook(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def client_risk_outlook(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """The coming week at each client's locations, scored with its category's fitted weights."""
     _, observations, workspaces = _evidence(spark, folder)
     weights = risk_weight_calibration(spark, folder)
     return weather_effects.client_outlook(workspaces, observations, weights, as_of)
 
 
-def spend_response_curves(spark: SparkSession, folder: str) -> DataFrame:
+def spend_response_curves(spark: SparkSession, folder: Folder) -> DataFrame:
     """How each campaign's clicks respond to its daily spend."""
     return conversions.spend_response_curves(paid_campaign_days(spark, folder))
 
 
 def conversion_forecast(
-    spark: SparkSession, folder: str, train_through: date = FORECAST_TRAINED_THROUGH
+    spark: SparkSession, folder: Folder, train_through: date = FORECAST_TRAINED_THROUGH
 ) -> DataFrame:
     """Daily conversions predicted from spend and weather, for the days after training."""
     return conversions.backtest(conversions.observed_days(*_evidence(spark, folder)), train_through)
 
 
-def budget_suggestions(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def budget_suggestions(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """How each client might spread next week's budget over channels and locations."""
     return allocation.suggest_budgets(*_evidence(spark, folder), as_of)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squallmark.functions.dates import days_before, week_start
+from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.weather import (
     Quarantine,
     WeatherLoader,
@@ -18,11 +19,11 @@ from squallmark.operators.weather.scoring import as_facts, score
 from squallmark.plans.defaults import REPORT_DAY, SECOND_LOAD_FROM
 from squallmark.session import materialize
 from squallmark.sources import tables
-from squallmark.sources.inputs import Inputs
-from squallmark.sources.warehouse import Warehouse
+from squallmark.sources.inputs import Folder, Inputs
+from squallmark.sources.warehouse import AppendTable, Warehouse
 
 
-def _responses(spark: SparkSession, folder: str) -> DataFrame:
+def _responses(spark: SparkSession, folder: Folder) -> DataFrame:
     return Inputs(spark, folder)["weather_responses"]
 
 
@@ -35,48 +36,57 @@ def _new_loader(inputs: Inputs) -> WeatherLoader:
     return WeatherLoader(Warehouse.scratch(inputs.spark), inputs["locations"])
 
 
-def request_table(spark: SparkSession, folder: str, past_days: int = 7) -> DataFrame:
+def _loaded_in_two_parts(inputs: Inputs, second_load_from: datetime) -> AppendTable:
+    rows = as_facts(inputs["weather_readings"])
+    facts = Warehouse.scratch(inputs.spark).table(tables.DAILY_WEATHER)
+    is_early = (F.col("ingested_at") < second_load_from).eqNullSafe(True)
+    facts.append(rows.filter(is_early))
+    facts.append(rows.filter(~is_early))
+    return facts
+
+
+def request_table(spark: SparkSession, folder: Folder, past_days: int = 7) -> DataFrame:
     """The weather request of every configured location."""
     return requests.request_table(Inputs(spark, folder)["locations"], past_days)
 
 
-def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_outcomes(spark: SparkSession, folder: Folder) -> DataFrame:
     """How each recorded request ended under the retry rules."""
     return requests.fetch_outcomes(_responses(spark, folder))
 
 
-def payload_violations(spark: SparkSession, folder: str) -> DataFrame:
+def payload_violations(spark: SparkSession, folder: Folder) -> DataFrame:
     """The answered replies whose shape is unsound, with the first rule that each breaks."""
     return payloads.shape_violations(_responses(spark, folder).filter(requests.is_answered()))
 
 
-def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+def payload_schema_drift(spark: SparkSession, folder: Folder) -> DataFrame:
     """Which daily fields the service sent on each day, to spot a change of format early."""
     return payloads.schema_drift(_responses(spark, folder).filter(requests.is_answered()))
 
 
-def flatten_daily(spark: SparkSession, folder: str) -> DataFrame:
+def flatten_daily(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each well-formed payload as typed rows, one per day."""
     days = payloads.flatten(verdicts.sound_payloads(_responses(spark, folder)))
     return days.select(*REQUEST_KEY, "day_index", "fetch_date", *MEASURES.values(), "ingested_at")
 
 
-def row_violations(spark: SparkSession, folder: str) -> DataFrame:
+def row_violations(spark: SparkSession, folder: Folder) -> DataFrame:
     """The payloads whose rows have missing dates, impossible scores or repeated dates."""
     return quality.row_violations(score(flatten_daily(spark, folder)))
 
 
-def batch_profile(spark: SparkSession, folder: str) -> DataFrame:
+def batch_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Rows, mean risk and unparseable values per run and location."""
     return verdicts.batch_profile(verdicts.judge_requests(_responses(spark, folder)))
 
 
-def weather_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def weather_run_outcomes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each weather run loads, which locations it skips and how many rows it writes."""
     return verdicts.run_outcomes(verdicts.judge_requests(_responses(spark, folder)))
 
 
-def weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def weather_ingest(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fact table after loading the landing log, each run whole or not at all."""
     inputs = Inputs(spark, folder)
     loader = _new_loader(inputs)
@@ -84,7 +94,7 @@ def weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return loader.facts.read()
 
 
-def weather_ingest_lenient(spark: SparkSession, folder: str) -> DataFrame:
+def weather_ingest_lenient(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fact table after loading every good payload and quarantining the bad ones."""
     inputs = Inputs(spark, folder)
     loader = _new_loader(inputs)
@@ -92,14 +102,14 @@ def weather_ingest_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return loader.facts.read()
 
 
-def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+def dead_letters(spark: SparkSession, folder: Folder) -> DataFrame:
     """The quarantine after setting aside every reply that cannot be loaded."""
     quarantine = Quarantine(Warehouse.scratch(spark))
     quarantine.add(verdicts.judge_requests(_responses(spark, folder)))
     return quarantine.letters()
 
 
-def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
+def dead_letter_replay(spark: SparkSession, folder: Folder) -> DataFrame:
     """What becomes of each quarantined reply once the service's newer spellings are accepted."""
     inputs, warehouse = Inputs(spark, folder), Warehouse.scratch(spark)
     Quarantine(warehouse).add(verdicts.judge_requests(inputs["weather_responses"]))
@@ -109,20 +119,25 @@ def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_roundtrip(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     as_of: date = REPORT_DAY,
     second_load_from: datetime = SECOND_LOAD_FROM,
 ) -> DataFrame:
     """The last 30 days of a fact table that was built from the history in two loads."""
-    rows = as_facts(Inputs(spark, folder)["weather_readings"])
-    facts = Warehouse.scratch(spark).table(tables.DAILY_WEATHER)
-    is_early = (F.col("ingested_at") < second_load_from).eqNullSafe(True)
-    facts.append(rows.filter(is_early))
-    facts.append(rows.filter(~is_early))
+    facts = _loaded_in_two_parts(Inputs(spark, folder), second_load_from)
     return facts.read_days(days_before(as_of, 30))
 
 
-def idempotent_append(spark: SparkSession, folder: str, offers: int = 2) -> DataFrame:
+def fact_table_compaction(
+    spark: SparkSession, folder: Folder, second_load_from: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """A fact table of two loads, after its copies are removed and each day's files are merged."""
+    facts = _loaded_in_two_parts(Inputs(spark, folder), second_load_from)
+    compact_facts(facts)
+    return facts.read()
+
+
+def idempotent_append(spark: SparkSession, folder: Folder, offers: int = 2) -> DataFrame:
     """The history after the landed rows were offered to it repeatedly, as retries would."""
     inputs = Inputs(spark, folder)
     facts = Warehouse.scratch(spark).table(tables.DAILY_WEATHER)
@@ -133,7 +148,7 @@ def idempotent_append(spark: SparkSession, folder: str, offers: int = 2) -> Data
     return facts.read()
 
 
-def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_load(spark: SparkSession, folder: Folder) -> DataFrame:
     """The rows that the history gains if only days that it lacks are loaded."""
     inputs = Inputs(spark, folder)
     loader = _new_loader(inputs)
@@ -141,7 +156,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return loader.load_new_days(inputs["weather_responses"])
 
 
-def current_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def current_weather_upsert(spark: SparkSession, folder: Folder) -> DataFrame:
     """The table of current weather after merging in the landed rows, with what befell each day."""
     inputs = Inputs(spark, folder)
     observations = history.latest_observations(inputs["weather_readings"])
@@ -150,7 +165,7 @@ def current_weather_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return current.read()
 
 
-def ingest_and_rank(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def ingest_and_rank(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """This week's ranking on the newest version of each day, landed replies included."""
     inputs = Inputs(spark, folder)
     this_week = F.col("fetch_date") >= week_start(F.lit(as_of))

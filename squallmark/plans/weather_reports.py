@@ -8,14 +8,14 @@ from squallmark.operators.weather import history, reports, requests
 from squallmark.operators.weather.fields import SCORE_COLUMNS
 from squallmark.operators.weather.scoring import score, with_finite_measures
 from squallmark.plans.defaults import HISTORY_START, REPORT_DAY
-from squallmark.sources.inputs import Inputs
+from squallmark.sources.inputs import Folder, Inputs
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
+def _readings(spark: SparkSession, folder: Folder) -> DataFrame:
     return Inputs(spark, folder)["weather_readings"]
 
 
-def risk_score(spark: SparkSession, folder: str) -> DataFrame:
+def risk_score(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every reading with its temperature range and midpoint, risk index and risk band."""
     return score(_readings(spark, folder)).select(
         "pipeline_run_id",
@@ -29,48 +29,48 @@ def risk_score(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def weekly_risk_summary(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def weekly_risk_summary(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """Campaign risk, temperature and rain per location and week over the last 30 days."""
     return reports.weekly_risk_summary(score(_readings(spark, folder)), as_of)
 
 
-def risk_ranking(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def risk_ranking(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """All locations ranked by this week's mean risk."""
     return reports.risk_ranking(score(_readings(spark, folder)), as_of)
 
 
-def risk_trend(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def risk_trend(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """The last 14 days row by row, with a moving mean and the change from the row before."""
     return reports.risk_trend(score(_readings(spark, folder)), as_of)
 
 
-def extreme_days(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def extreme_days(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """Each location's three worst and three best days of the last 30."""
     return reports.extreme_days(score(_readings(spark, folder)), as_of)
 
 
-def heat_stress(spark: SparkSession, folder: str, as_of: date = REPORT_DAY) -> DataFrame:
+def heat_stress(spark: SparkSession, folder: Folder, as_of: date = REPORT_DAY) -> DataFrame:
     """Each location's share of hot days in the last 30, with advice on the campaign mix."""
     return reports.heat_stress(with_finite_measures(_readings(spark, folder)), as_of)
 
 
-def run_audit(spark: SparkSession, folder: str, runs: int = 10) -> DataFrame:
+def run_audit(spark: SparkSession, folder: Folder, runs: int = 10) -> DataFrame:
     """Coverage and null rates of the latest weather runs."""
     return reports.run_audit(score(reports.latest_runs(_readings(spark, folder), runs)))
 
 
-def risk_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def risk_quantiles_approx(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each location's approximate median and tail risk over its whole history."""
     return reports.risk_quantiles(score(_readings(spark, folder)))
 
 
-def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
+def latest_observations(spark: SparkSession, folder: Folder) -> DataFrame:
     """The newest scored version of each location and day."""
     return history.latest_observations(_readings(spark, folder))
 
 
 def missing_dates(
-    spark: SparkSession, folder: str, first: date = HISTORY_START, last: date = REPORT_DAY
+    spark: SparkSession, folder: Folder, first: date = HISTORY_START, last: date = REPORT_DAY
 ) -> DataFrame:
     """The days that are still to be requested for each configured location."""
     inputs = Inputs(spark, folder)
@@ -78,7 +78,7 @@ def missing_dates(
 
 
 def backfill_requests(
-    spark: SparkSession, folder: str, first: date = HISTORY_START, last: date = REPORT_DAY
+    spark: SparkSession, folder: Folder, first: date = HISTORY_START, last: date = REPORT_DAY
 ) -> DataFrame:
     """The requests that would fill the history's holes; a complete location needs none."""
     inputs = Inputs(spark, folder)
@@ -86,16 +86,16 @@ def backfill_requests(
     return requests.backfill_requests(gaps)
 
 
-def duplicate_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_load_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """How much of each day's stored weather is refreshes, reloads and plain copies."""
     return history.duplicate_load_audit(_readings(spark, folder))
 
 
-def forecast_drift(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_drift(spark: SparkSession, folder: Folder) -> DataFrame:
     """How far risk forecasts missed the final score, per location and days ahead."""
     return history.forecast_drift(score(_readings(spark, folder)))
 
 
-def high_risk_spells(spark: SparkSession, folder: str) -> DataFrame:
+def high_risk_spells(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stretches of consecutive high-risk days in which to pull back outdoor spend."""
     return history.high_risk_spells(latest_observations(spark, folder))

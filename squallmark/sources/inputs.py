@@ -1,7 +1,7 @@
 """The input folder: one file or directory per table, read with declared schemas."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -70,14 +70,30 @@ def default_locations(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(_DEFAULT_LOCATIONS, SCHEMAS["locations"])
 
 
+@dataclass(frozen=True)
+class Overlay:
+    """An input folder in which ``tables`` from elsewhere stand in for those of the same names."""
+
+    folder: str
+    tables: Mapping[str, DataFrame]
+
+    def __str__(self) -> str:
+        return self.folder
+
+
+Folder = str | Overlay
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Reads the table ``name`` from ``<folder>/<name>.parquet``, or else ``.csv`` or ``.json``."""
 
     spark: SparkSession
-    folder: str
+    folder: Folder
 
     def __getitem__(self, name: str) -> DataFrame:
+        if isinstance(self.folder, Overlay) and name in self.folder.tables:
+            return self.folder.tables[name]
         return self._read(name, _FORMATS)
 
     def optional(self, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from squallmark.plans.sql import statement
 from squallmark.sources.inputs import SCHEMAS
 
 
@@ -30,6 +31,32 @@ def rows_by_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def folder_after(folder: str, target: Path, stored: str = "true", completed_at: str = "now()") -> str:
+    """A copy of ``folder`` whose histories hold the weather load and the latest digest run.
+
+    Of that run's rows, those that meet the SQL condition ``stored`` are added.
+    """
+    latest = "SELECT run_id FROM digest_runs ORDER BY started_at DESC, run_id DESC LIMIT 1"
+    changed = {
+        "digest_runs": f"""
+            SELECT * REPLACE (if(run_id = ({latest}), {completed_at}, completed_at) AS completed_at)
+            FROM digest_runs""",
+        "metric_snapshots": f"""
+            FROM metric_snapshots UNION ALL BY NAME
+            FROM ({statement("digest_run")}) AS added
+            ANTI JOIN metric_snapshots USING (run_id, client_id, channel, metric) WHERE {stored}""",
+        "weather_readings": f"""
+            FROM weather_readings UNION ALL BY NAME
+            FROM ({statement("weather_ingest")}) AS added
+            ANTI JOIN weather_readings USING (pipeline_run_id, location, fetch_date)""",
+    }
+    with duckdb_over(folder) as connection:
+        for name in SCHEMAS:
+            rows = connection.sql(changed.get(name, f"FROM {name}"))
+            rows.select(*connection.view(name).columns).write_parquet(f"{target}/{name}.parquet")
+    return str(target)
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> int:
     """Check names, types and rows, in any order. Returns the number of rows."""
     actual, expected = result.toArrow(), rows_by_sql(folder, statement)

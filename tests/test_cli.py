@@ -21,6 +21,7 @@ from tests.building import (
     reading,
     response,
     search_day,
+    snapshot,
 )
 
 
@@ -29,11 +30,11 @@ def command(spark, tmp_path, monkeypatch):
     """Runs a command as a new process would: same folders, but a catalog that knows no tables."""
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
 
-    def call(line, inputs=None):
+    def call(line, inputs=None, on_warehouse=False):
         words = shlex.split(line)
         if inputs:
             words += ["--input", inputs.folder]
-        if words[0] != "query":
+        if words[0] != "query" or on_warehouse:
             words += ["--warehouse", str(tmp_path / "out"), "--namespace", scratch_name()]
         return cli.main(words)
 
@@ -150,3 +151,20 @@ def test_a_query_takes_parameters_and_saves_its_result(command, given, stored, t
     assert stored("summary").count() == 1
     assert command(f"{query} --set as_of=soon", inputs) == 1
     assert command(f"{query} --set colour=red", inputs) == 1
+
+
+def test_reports_and_recovery_read_what_the_morning_stored(command, given, stored, tmp_path):
+    inputs = given(
+        workspaces=[{"client_id": 1}],
+        weather_responses=[response()],
+        digest_runs=[digest_run(18), digest_run(20, completed=False)],
+        channel_fetches=[fetch(20)],
+        metric_snapshots=[snapshot(18, 5)],
+        paid_search_feed=[search_day(19)],
+    )
+    assert command("morning", inputs) == command("recover", inputs) == command("compact-weather") == 0
+    query = f"query recent_runs_panel --save {tmp_path}/out/panel"
+    assert command(query, inputs, on_warehouse=True) == 0
+    panel = stored("panel").select("run_id", "is_complete", "rows_written")
+    assert sorted(panel.collect()) == [("r18", True, 1), ("r20", True, 5)]
+    assert stored("outbox").select("run_id", "kind").collect() == [("missed-2025-06-19", "missed")]

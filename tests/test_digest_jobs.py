@@ -7,6 +7,7 @@ from squallmark.jobs.digest import DigestInputs, DigestRun, catch_up, run_digest
 from squallmark.jobs.stores import ClientStore, DigestStore, Outbox
 from squallmark.operators.digest import cards, changes
 from squallmark.operators.digest.adapters import Feeds
+from squallmark.operators.digest.fields import HEADLINE_METRICS
 from squallmark.operators.digest.freshness import final_fetches
 from squallmark.plans import digests
 from squallmark.session import materialize
@@ -25,7 +26,7 @@ from tests.building import (
     snapshot,
 )
 from tests.comparing import assert_same_rows, physical_plan
-from tests.crashing import crash_before_writing
+from tests.crashing import crash_before_writing, crash_while_writing
 
 WRITTEN = (tables.METRIC_SNAPSHOTS, tables.ANOMALY_EVENTS, tables.CLIENT_DIGESTS, tables.RUN_LOG)
 
@@ -153,6 +154,8 @@ def test_catching_up_fills_holes_once_and_logs_them_last(given, warehouse):
     snapshots.append(inputs["metric_snapshots"])
     arguments = Feeds.read(inputs), inputs["digest_runs"], warehouse
 
+    with crash_while_writing(tables.METRIC_SNAPSHOTS):
+        catch_up(*arguments)
     with crash_before_writing(tables.CATCH_UP_LOG):
         catch_up(*arguments)
     added = rows_of(catch_up(*arguments))
@@ -193,3 +196,52 @@ def test_a_client_is_read_alone(given, warehouse):
     assert sorted(pick(rows_of(store.read([1, 2, 45])), "client_id")) == [1, 2]
     assert store.read([]).isEmpty()
     assert "InMemoryFileIndex(1 paths)" in physical_plan(store.read([7]))
+
+    store.publish(inputs["workspaces"].filter("client_id <> 2"), inputs["metric_snapshots"])
+    assert pick(rows_of(ClientStore(warehouse).read([1, 2])), "client_id") == [1]
+
+
+def test_cards_and_strip_agree_although_the_prior_was_restated_later(morning, warehouse):
+    land(morning.folder, "metric_snapshots", [snapshot(13, 99, run_id="again", fetched_at=at(22))])
+    start(morning, warehouse).execute()
+    document = json.loads(DigestStore(warehouse).document("r20", 1))
+    flagged = [entry for entry in document["cards"][0]["metrics"] if entry["is_anomaly"]]
+    moves = [pick(entries, "metric", "rel_change") for entries in (flagged, document["anomalies"])]
+    assert moves == [[("spend", 1.0)]] * 2
+
+
+def test_a_detector_decides_the_events_the_digest_and_the_log(morning, warehouse):
+    def only_cpa(_run, judged):
+        return judged.withColumn("is_anomaly", judged.metric == "cpa")
+
+    run_digest(DigestInputs.read(morning), warehouse, detector=only_cpa)
+    document = json.loads(DigestStore(warehouse).document("r20", 1))
+    assert pick(document["cards"][0]["metrics"], "is_anomaly") == [False, True, False]
+    assert pick(document["anomalies"], "metric") == ["cpa"]
+    assert pick(rows_of(warehouse.table(tables.ANOMALY_EVENTS).read()), "metric") == ["cpa"] * 2
+    assert warehouse.keyed_table(tables.RUN_LOG).read().first().anomalies_flagged == 2
+
+
+def test_the_summary_needs_no_thresholds(spark, tmp_path):
+    land(tmp_path, "digest_runs", [digest_run(1), digest_run(8)])
+    land(tmp_path, "channel_fetches", [fetch(8)])
+    land(tmp_path, "metric_snapshots", [snapshot(1, 40), snapshot(8, 50)])
+    bars = rows_of(digests.digest_summary(spark, str(tmp_path)))
+    assert pick(bars, "run_id", "total_spend", "spend_change") == [("r8", 50, 0.25)]
+
+
+def test_history_that_a_run_does_not_need_is_shed_before_any_shuffle(given):
+    metrics = HEADLINE_METRICS["paid_search"]
+    rows = [snapshot(day, 1, name, client) for day in (1, 2) for name in metrics for client in (1, 2)]
+    inputs = given(
+        digest_runs=[digest_run(1), digest_run(2)],
+        channel_fetches=[fetch(2), fetch(2, "failed", client=2)],
+        metric_snapshots=[row for row in rows if (row["run_id"], row["client_id"]) != ("r2", 2)],
+    )
+    history = inputs["metric_snapshots"]
+    carried = cards.carried_snapshots(
+        inputs["digest_runs"], inputs["channel_fetches"], history.filter("run_id = 'r2'"), history, "r2"
+    )
+    assert pick(rows_of(carried), "run_id", "client_id") == [("r1", 2)] * 3
+    below_the_shuffle = physical_plan(carried).partition("Partial")[2]
+    assert "is_lacking" in below_the_shuffle.partition("Exchange")[0]
