@@ -1,14 +1,15 @@
 """The main text of web pages, found by the distribution of text over blocks of lines.
 
 Without its markup a page is a list of lines, with blank ones wherever the layout steps into or out
-of a region. Summed over a sliding window of lines, the length of the text surges where the article
-begins and dives where it ends; menus and small print stay low, and link text counts for nothing.
-The heaviest stretch between a surge and a dive is the article. Headlines and closing lines are too
-short to show in the sums, so both ends are then moved to the edges of the region that holds it.
+of a container. Summed over a sliding window of lines, the length of the text surges where the
+article begins and dives where it ends; menus and small print stay low, and link text counts for
+nothing. The heaviest stretch between a surge and a dive is the article. Its short first and last
+lines do not show in the sums, and an inset may interrupt it, so both ends are then moved to the
+first and last line that is laid out like the stretch.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -16,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.llm.batches import text_portions
-from squallmark.llm.markup import Element, Line, text_lines
+from squallmark.llm.markup import Line, text_lines
 from squallmark.session import expose_package
 
 WINDOW_LINES = 3
 SURGE_CHARS = 120
 
 _PORTION_BYTES = 2 * 2**20
-# The share of a stretch's text that its region must hold, and of a menu line's that is links.
-_REGION_SHARE = 0.8
-_MENU_SHARE = 0.7
+# A menu has this many links or more, which make up this share of its lines.
+_MENU_LINKS, _MENU_SHARE = 3, 0.7
+# Text under the headline counts so many times, so that a long reader's comment does not beat it.
+_HEADLINE_FACTOR = 5
 
 
 def with_main_text(
@@ -35,7 +37,8 @@ def with_main_text(
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a
     space. A null or empty page, or one with only furniture, has the empty text. Broken or cut-off
-    markup is read as far as it goes. All rows and other columns are kept; nothing is shuffled.
+    markup is read as far as it goes, and of equally heavy stretches the first wins. All rows and
+    other columns are kept; nothing is shuffled.
     """
     if min(window_lines, surge_chars) < 1:
         raise ValueError("window_lines and surge_chars must be at least 1")
@@ -61,15 +64,13 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SU
     """
     lines = _declared_content(_without_menus(text_lines(page)))
     spaced = _with_blank_lines(lines, window_lines)
-    weights = [_weight(line) if line else 0 for line in spaced]
-    stretches = [
-        [line for line in spaced[surge:dive] if line]
-        for surge, dive in surges_and_dives(weights, window_lines, surge_chars)
-    ]
+    weights = _distribution(spaced, window_lines)
+    stretches = [slice(*ends) for ends in surges_and_dives(weights, window_lines, surge_chars)]
     if not stretches:
         return ""
-    article = _inside(_region(max(stretches, key=_prominence)), lines)
-    return " ".join(line.text for line in _with_headline(article, lines))
+    heaviest = max(stretches, key=lambda stretch: sum(weights[stretch]))
+    article = _whole_article([line for line in spaced[heaviest] if line], lines)
+    return " ".join(line.text for line in article)
 
 
 def surges_and_dives(
@@ -87,95 +88,85 @@ def surges_and_dives(
             surge = None
 
 
-def _weight(line: Line) -> int:
-    return max(len(line.text) - line.link_chars, 0)
-
-
-def _has_headline(lines: list[Line]) -> bool:
-    return any(line.heading == "h1" for line in lines)
-
-
-def _prominence(stretch: list[Line]) -> tuple[bool, int]:
-    """Text under the page's headline beats any other, such as a long discussion."""
-    return _has_headline(stretch[:-1]), sum(map(_weight, stretch))
-
-
-def _declared_content(lines: list[Line]) -> list[Line]:
-    """Where the page says which part is its content, or several, the search stays inside them."""
-    declared = [line for line in lines if line.container.in_article]
-    headlines = [line for line in declared if line.heading == "h1"]
-    if len(headlines) != 1:
-        return declared or lines
-    around = _with_ancestors([headlines[0].container])
-    return _inside(next(element for element in around if element.is_article), declared)
-
-
-def _with_headline(article: list[Line], lines: list[Line]) -> list[Line]:
-    """Take in a headline that stands just before the article's region."""
-    before = lines[: lines.index(article[0])][-1:]
-    return before + article if _has_headline(before) and not _has_headline(article) else article
-
-
 def _without_menus(lines: list[Line]) -> list[Line]:
-    """Drop runs of lines that are little but links, three or more, whatever the markup says."""
+    """Drop runs of lines that are little but links and separators, whatever the markup says."""
 
-    def is_link(line: Line) -> bool:
-        return not line.heading and line.link_chars + 3 * line.links > _MENU_SHARE * len(line.text)
+    def is_linked(line: Line) -> bool:
+        with_separators = line.link_chars + len(" | ") * line.links
+        return not line.heading and with_separators > _MENU_SHARE * len(line.text)
 
-    runs = [(linked, list(run)) for linked, run in groupby(lines, is_link)]
+    runs = [(linked, list(run)) for linked, run in groupby(lines, is_linked)]
     return [
         line
         for linked, run in runs
-        if not linked or sum(line.links for line in run) < 3
+        if not linked or sum(line.links for line in run) < _MENU_LINKS
         for line in run
     ]
 
 
+def _declared_content(lines: list[Line]) -> list[Line]:
+    """Where the page says which parts are its content, the search stays inside them."""
+    return [line for line in lines if line.container.in_content] or lines
+
+
 def _with_blank_lines(lines: list[Line], most: int) -> list[Line | None]:
-    """Put a blank between two lines for each container that ends or begins there, up to ``most``."""
+    """Put up to ``most`` blanks between two lines, for the containers that end or begin there.
+
+    A container with a single line may be no more than a paragraph, so it makes one blank, not two.
+    """
     spaced: list[Line | None] = lines[:1]
     for line in lines[1:]:
         ends, blanks = [spaced[-1].container, line.container], 0
         while ends[0] is not ends[1] and blanks < most:
             deeper = ends[1].depth > ends[0].depth
+            blanks += min(ends[deeper].lines, 2)
             ends[deeper] = ends[deeper].container
-            blanks += 1
-        spaced += [None] * blanks + [line]
+        spaced += [None] * min(blanks, most) + [line]
     return spaced
 
 
-def _region(stretch: list[Line]) -> Element:
-    """The article element around most of the stretch, or else the innermost container that is.
+def _weight(line: Line) -> int:
+    return max(len(line.text) - line.link_chars, 0)
+
+
+def _distribution(spaced: list[Line | None], window_lines: int) -> list[int]:
+    """The weight of each line. From a headline up to the next dive it is raised."""
+    weights, factor = [], 1
+    for place, line in enumerate(spaced):
+        if line and line.heading == "h1":
+            factor = _HEADLINE_FACTOR
+        elif not any(spaced[place : place + window_lines]):
+            factor = 1
+        weights.append(factor * _weight(line) if line else 0)
+    return weights
+
+
+def _layout(line: Line) -> Hashable:
+    """What the lines of one running text have in common.
 
-    A container with a single line is just a paragraph, unless that line is the whole stretch.
+    That is their ``article`` element or their container. Containers count as one if they stand side
+    by side, look alike, and are sections, are named, or hold just a paragraph each.
     """
-    weights, counts = Counter(), Counter()
+    box = line.container
+    if box.article:
+        return box.article
+    if box.lines == 1:
+        return box.outermost.container, box.outermost.style, "paragraphs"
+    is_repeatable = box.tag == "section" or box.style != box.tag
+    return (box.outermost.container, box.style) if is_repeatable else box
+
+
+def _whole_article(stretch: Iterable[Line], lines: list[Line]) -> list[Line]:
+    """The lines from the first to the last that has the stretch's main layout, and their headline."""
+    layouts = Counter()
     for line in stretch:
-        weights[line.container] += _weight(line)
-        counts[line.container] += 1
-    needed = _REGION_SHARE * weights.total()
-    holders = []
-    for element in sorted(_with_ancestors(list(counts)), key=lambda element: -element.depth):
-        if weights[element] >= needed and (element.is_article or counts[element] >= min(2, len(stretch))):
-            holders.append(element)
-        weights[element.container] += weights[element]
-        counts[element.container] += counts[element]
-    return next((element for element in holders if element.is_article), holders[0])
-
-
-def _with_ancestors(containers: list[Element]) -> list[Element]:
-    seen: dict[Element, None] = {}
-    for element in containers:
-        while element and element not in seen:
-            seen[element] = None
-            element = element.container
-    return list(seen)
-
-
-def _inside(region: Element, lines: list[Line]) -> list[Line]:
-    within = {region}
-    containers = _with_ancestors([line.container for line in lines])
-    for element in sorted(containers, key=lambda element: element.depth):
-        if element.container in within:
-            within.add(element)
-    return [line for line in lines if line.container in within]
+        layouts[_layout(line)] += _weight(line)
+    main_layout = max(layouts, key=layouts.get)
+    places = [place for place, line in enumerate(lines) if _layout(line) == main_layout]
+    first, stop = places[0], places[-1] + 1
+
+    headlines = [place for place in range(stop) if lines[place].heading == "h1"]
+    # Outside declared content, a headline that is further away is more likely the site's name.
+    if headlines and (headlines[-1] == first - 1 or lines[first].container.in_content):
+        first = min(first, headlines[-1])
+    return lines[first:stop]

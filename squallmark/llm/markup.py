@@ -53,25 +53,28 @@ _FURNITURE_WORDS = set(
 _QUALIFIERS = {"has", "no", "with", "without", "tag", "category"}
 
 
-@dataclass(eq=False, slots=True)
+@dataclass(eq=False, repr=False, slots=True)
 class Element:
     """An element, as far as the search for the article needs to know it."""
 
     tag: str
+    # The tag and the classes, which elements of the same look share.
+    style: str = ""
     parent: "Element | None" = None
-    furniture: bool = False
-    # A name or a form may also wrap the whole page, so such furniture is only suspected.
-    suspected: bool = False
-    is_article: bool = False
-    in_article: bool = False
+    # Whether it lays out a region of the page, and is not a piece of running text.
+    is_container: bool = True
     # The nearest enclosing container, and how many containers enclose the element.
     container: "Element | None" = None
     depth: int = 0
-
-    @property
-    def is_container(self) -> bool:
-        """Whether the element lays out a region of the page, and is not a piece of running text."""
-        return self.tag in _CONTAINERS or self.is_article or self.parent is None
+    furniture: bool = False
+    # A name or a form may also wrap the whole page, so such furniture is only suspected.
+    suspected: bool = False
+    # Whether it lies in a main or article element, and in which article.
+    in_content: bool = False
+    article: "Element | None" = None
+    # For a container: how many lines it holds, and the outermost container that holds no more.
+    lines: int = 0
+    outermost: "Element | None" = None
 
 
 @dataclass(slots=True)
@@ -125,7 +128,8 @@ class _Reader:
         if text:
             heading = min((tag for tag in _HEADINGS if self.open_tags[tag]), default=None)
             decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-            self.blocks[-1].append(_Piece(decoded, self.stack[-1], self.open_tags["a"] > 0, heading))
+            in_link = self.open_tags["a"] > 0
+            self.blocks[-1].append(_Piece(decoded, self.stack[-1], in_link, heading))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -158,8 +162,19 @@ class _Reader:
                 _, element, _, heading = pieces[0]
                 container = element if element.is_container else element.container
                 lines.append(Line(text, sum(map(len, links)), len(links), container, heading))
+                container.lines += 1
+        self._add_up_lines()
         return lines
 
+    def _add_up_lines(self) -> None:
+        root, containers = self.stack[0], [each for each in self.elements if each.is_container]
+        for element in reversed(containers):
+            element.container.lines += element.lines
+        root.outermost = root
+        for element in containers:
+            is_wrapped = element.container.lines == element.lines
+            element.outermost = element.container.outermost if is_wrapped else element
+
     def _settle_furniture(self) -> None:
         """Clear suspects that hold the page's main part, and pass the rest on to their children."""
         wrappers = set()
@@ -167,7 +182,7 @@ class _Reader:
             is_headline = element.tag == "h1" and element.container.tag != "header"
             if element.furniture:
                 continue
-            if element in wrappers or element.tag == "main" or is_headline and element.in_article:
+            if element in wrappers or element.tag == "main" or is_headline and element.in_content:
                 wrappers.update([element, element.parent])
             elif is_headline and not element.container.suspected:
                 wrappers.add(element.parent)
@@ -198,16 +213,19 @@ def _new_element(tag: str, attribute_text: str, parent: Element) -> Element:
 
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     # Inside an article, a header holds its headline and not the site's.
-    site_header = (tag == "header" or "header" in words) and not parent.in_article
-    is_article = tag in ("article", "main") or role in ("article", "main")
+    site_header = (tag == "header" or "header" in words) and not parent.in_content
+    is_content = not {tag, role}.isdisjoint(["article", "main"])
     container = parent if parent.is_container else parent.container
-    return Element(
+    element = Element(
         tag,
-        parent,
-        furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden,
-        suspected=tag == "form" or site_header or not words.isdisjoint(_FURNITURE_WORDS),
-        is_article=is_article,
-        in_article=is_article or parent.in_article,
+        style=" ".join([tag, *sorted(attributes.get("class", "").split())]),
+        parent=parent,
+        is_container=tag in _CONTAINERS or is_content,
         container=container,
         depth=container.depth + 1,
+        furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden,
+        suspected=tag == "form" or site_header or not words.isdisjoint(_FURNITURE_WORDS),
+        in_content=is_content or parent.in_content,
     )
+    element.article = element if "article" in (tag, role) else parent.article
+    return element

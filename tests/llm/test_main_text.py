@@ -27,18 +27,27 @@ LAYOUTS = {
         <div class="post">{BODY}</div><div id="comments"><p>{prose(4, 900)}</p></div>""",
     "unnamed": f"""<div>Site</div><div><ul>{LINKS}</ul></div><div>Buy now</div>
         <div><div>{BODY}</div></div>{COMMENTS}<div>Small print</div>""",
+    "flat and meaningless": f"""<div class="a1">{NOISE}</div><div class="a2">{BODY}</div>
+        <div class="a3"><h3>About</h3><p>{prose(6, 99)}</p></div>
+        <div class="a4">{COMMENTS * 9}</div><div class="a5">{NOISE}</div>""",
+    "one long comment": f"<div>{BODY}</div><div><p>Sam</p><p>{prose(7, 400)}</p></div>",
+    "in sections": f"""<div><h1>Title</h1><section><p>{FIRST.replace(" ", "<p>", 1)}</section>
+        <aside>{NOISE}</aside><section><p>{SECOND}<p>End.</section></div><div>{NOISE}</div>""",
+    "comments in the same box": f"<div>{BODY}{COMMENTS}</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{BODY}<td>Weather: fine</table>",
     "interrupted": f"""<article><header><h1>Title</h1></header><p>{FIRST}
         <div class="ad-slot"><div>{NOISE}</div></div><ul>{LINKS}</ul><p>{SECOND}
         <form><label>{NOISE}</label><input name=a></form><p hidden>{NOISE}</p><p>End.
         <footer>Tags</footer></article>""",
-    "a div per paragraph": f"<div>Site</div><div>{BODY.replace('p>', 'div>')}</div><div>Legal</div>",
+    "a div per paragraph": f"<div>Site</div><div>{BODY.replace('p>', 'div>')}</div><div>Legal",
     "line breaks": f"<div>Home</div><div>Title<br>{FIRST}<br><br>{SECOND}<br/>End.</div>",
     "inside a form": f'<form><div class="layout has-sidebar"><div>{BODY}</div></div></form>',
     "teasers": f"<article><p>{NOISE}</p></article><article>{BODY}</article><article>More</article>",
     "code": f"""<title>{NOISE}</title><style>p>a{{}}</style><SCRIPT>x="</p><p>{NOISE}"</SCRIPT>
         <!-- <p>{NOISE}</p> --><div title="a > b">{BODY}</div><script>never closed {NOISE}""",
 }
+TAGS_AND_WORDS = [*re.findall("<[^>]*>", " ".join(LAYOUTS.values())), *FIRST.split()]
+HOSTILE = ["<div>x ", "<a ", "<b>y</i>", "<!--", '<p a="', "<title ", "&#1"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -70,13 +79,13 @@ def test_a_stretch_runs_from_a_surge_to_the_next_dive():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|\w+", " ".join(LAYOUTS.values()))) | st.text()))
+@given(st.lists(st.sampled_from(TAGS_AND_WORDS) | st.text()))
 def test_any_soup_of_tags_gives_tidy_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ["<div>x ", "<a ", "<b>y</i>", "<!--", '<p a="', "<title ", "&#1"])
+@pytest.mark.parametrize("piece", HOSTILE)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     main_text(piece * 30_000 + "9" * 30_000)
