@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squallmark.errors import SquallmarkError
-from squallmark.llm.batches import offsets_of, text_portions
+from squallmark.llm.batches import offsets_of, portions, text_portions
 from squallmark.session import expose_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+PIECE_CHARS = 2**19
 
 _PORTION_BYTES = 2**19
 _MIN_TEXT_BYTES = 512
@@ -53,7 +54,20 @@ class ProfileSpace:
 
         Case is ignored, and whatever stands between words counts as one gap. An n-gram weighs the
         rounded root of its count in the text, so that one repeated line cannot outvote the rest.
+        A text of over ``PIECE_CHARS`` is the sum of its pieces, which bounds the memory needed.
         """
+        pieces = [
+            (row, text[start : start + PIECE_CHARS])
+            for row, text in zip(into.tolist(), texts)
+            for start in range(0, len(text), PIECE_CHARS)
+        ]
+        bundles = np.zeros((into.max() + 1, self.dimensions))
+        for part in portions(np.array([len(text) for _, text in pieces], int), PIECE_CHARS):
+            rows, chosen = zip(*pieces[part])
+            self._add_profiles(bundles, np.array(rows), chosen)
+        return bundles
+
+    def _add_profiles(self, bundles: np.ndarray, into: np.ndarray, texts: Sequence[str]) -> None:
         symbols, owner = _symbols(texts)
         count = max(len(symbols) - self.ngram + 1, 0)
         codes = symbols[:count].astype(np.uint64)
@@ -69,14 +83,12 @@ class ProfileSpace:
         pairs, counts = np.unique(ngram * len(texts) + owner[starts], return_counts=True)
         ngram, text = np.divmod(pairs, len(texts))
         weights = np.rint(np.sqrt(counts))
-        bundles = np.zeros((into.max() + 1, self.dimensions))
         for first in range(0, len(example), _NGRAMS_AT_ONCE):
             vectors = self._bind(symbols, example[first : first + _NGRAMS_AT_ONCE])
             part = slice(*np.searchsorted(ngram, [first, first + len(vectors)]))
             cells = into[text[part]] * len(vectors) + ngram[part] - first
             table = np.bincount(cells, weights[part], len(bundles) * len(vectors))
             bundles += table.astype(np.float32).reshape(len(bundles), -1) @ vectors
-        return bundles
 
     def _bind(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The vectors of the n-grams at ``starts``. On sign bits, multiplying is exclusive or."""

@@ -52,7 +52,8 @@ def test_odd_and_long_rows_are_predicted(spark, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "zz"), (2, "same words", "yy")])
-    assert tuples(with_language(docs, learn_languages(docs)), "lang_pred", "score") == [("yy", 1)] * 2
+    result = with_language(docs, learn_languages(docs))
+    assert tuples(result, "lang_pred", "score") == [("yy", 1)] * 2
 
 
 def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
