@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squallmark.functions.evaluation import once
 from squallmark.llm.columns import (
     BROADCAST_BYTES,
     ascii_lower,
@@ -153,9 +154,11 @@ def _shingles(windows: DataFrame, shingle_words: int, containment: float) -> Dat
     )
 
 
-def _find_shingles(docs: DataFrame, tokens: DataFrame, lengths: list[int], small: bool) -> DataFrame:
+def _find_shingles(
+    docs: DataFrame, tokens: DataFrame, lengths: list[int], small: bool
+) -> DataFrame:
     """Each ``position`` among a document's ``words`` at which a benchmark ``token`` starts."""
-    texts = docs.select(document_key().alias("document"), _words())
+    texts = docs.withColumn("document", once(document_key())).select("document", _words())
     hashes = [_token("words", F.col("position"), length) for length in lengths]
     everywhere = texts.withColumn(
         "position", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0))))
@@ -168,7 +171,8 @@ def _find_shingles(docs: DataFrame, tokens: DataFrame, lengths: list[int], small
         .groupBy("document")
         .agg(F.collect_set(F.struct("position", "token")).alias("places"))
     )
-    return lookup(texts, large(places), ["document"]).select("document", "words", F.inline("places"))
+    with_words = lookup(texts, large(places), ["document"])
+    return with_words.select("document", "words", F.inline("places"))
 
 
 def _with_context(found: DataFrame, before: int, after: int) -> DataFrame:
