@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.llm.batches import portions, text_portions
@@ -97,6 +97,15 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return rows.withColumn("decoded", decoded("ids"))
 
 
+def checksums() -> list[Column]:
+    """From ``ids`` and ``decoded``: ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
+    return [
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
 def halves(text: str, leaf_chars: int) -> list[str]:
     """Halve a text again and again until its pieces have at most ``leaf_chars`` characters."""
     middle = _clear_of_marks(text, len(text) // 2, 1)
@@ -167,7 +176,9 @@ def _encode_rows(
             yield rows.select(["kept", *outputs])
 
 
-def _cut_into_leaves(leaf_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_into_leaves(
+    leaf_chars: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text in enumerate(batch["text"]):
             leaves = halves(text.as_py(), leaf_chars)

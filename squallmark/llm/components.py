@@ -9,7 +9,7 @@ from squallmark.session import materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links from ``high`` to a smaller ``low`` node: each ``node`` and its component's ``root``.
+    """For links from ``high`` to a smaller ``low``: each ``node`` and its component's ``root``.
 
     The root is the smallest node of the component and has no row of its own. The graph is folded
     into stars by the alternating algorithm of Kiveris and others (2014), in a number of passes

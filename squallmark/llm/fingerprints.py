@@ -70,7 +70,7 @@ def first_difference(first: Column, second: Column) -> Column:
             return F.struct(*path, _first_unequal(ours, theirs).alias(level))
         return let(
             _first_unequal(ours["hash"], theirs["hash"]),
-            lambda at: descend(F.get(ours, at), F.get(theirs, at), deeper, [*path, at.alias(level)]),
+            lambda n: descend(F.get(ours, n), F.get(theirs, n), deeper, [*path, n.alias(level)]),
         )
 
     place = descend(first, second, ["section", "paragraph", "sentence"], [])

@@ -43,7 +43,10 @@ _NAMES = {
         for identifier, (title, version) in _GNU.items()
     },
     **{
-        f"CC-{short}-4.0": [f"CC {short} 4.0", f"a Creative Commons {full} 4.0 International License"]
+        f"CC-{short}-4.0": [
+            f"CC {short} 4.0",
+            f"a Creative Commons {full} 4.0 International License",
+        ]
         for short, full in _COMMONS.items()
     },
 }
@@ -74,8 +77,8 @@ _ISC = [
     NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
     OF THIS SOFTWARE.""",
 ]
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-    are permitted provided that the following conditions are met:
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met:
     1. Redistributions of source code must retain the above copyright notice, this list of
     conditions and the following disclaimer.
     2. Redistributions in binary form must reproduce the above copyright notice, this list of

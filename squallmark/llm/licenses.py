@@ -21,7 +21,7 @@ from squallmark.operators.joins import large, lookup
 from squallmark.operators.versions import earliest
 
 MIN_DICE = 0.8
-MAX_TEMPLATE_CHARS = 8 * 2**20
+MAX_TEMPLATE_CHARS = 4 * 2**20
 
 _WORD = r"[\p{L}\p{N}]+"
 # Between paragraphs, between lines, and between sentences.
@@ -61,13 +61,14 @@ def scan_licenses(
 
     size, template_size = F.size("bigrams").cast("long"), F.size("template").cast("long")
     shared = F.size(F.array_intersect("bigrams", "template"))
+    total = size + template_size
     scored = (
         _passages(docs, known, threshold)
         .withColumn("band", _band(size))
         .join(F.broadcast(_by_band(known, threshold)), "band")
-        .filter(_reaches(F.least(size, template_size), size + template_size, threshold))
-        .filter(_reaches(shared, size + template_size, threshold))
-        .select("document", "passage", "license", (2 * shared / (size + template_size)).alias("dice"))
+        .filter(_reaches(F.least(size, template_size), total, threshold))
+        .filter(_reaches(shared, total, threshold))
+        .select("document", "passage", "license", (2 * shared / total).alias("dice"))
     )
     found = F.coalesce("matches", F.array().cast(_MATCHES))
     return (

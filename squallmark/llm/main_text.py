@@ -157,7 +157,7 @@ def _layout(line: Line) -> Hashable:
 
 
 def _whole_article(stretch: Iterable[Line], lines: list[Line]) -> list[Line]:
-    """The lines from the first to the last that has the stretch's main layout, and their headline."""
+    """From the first to the last line that has the stretch's main layout, with the headline."""
     layouts = Counter()
     for line in stretch:
         layouts[_layout(line)] += _weight(line)

@@ -62,7 +62,8 @@ def unpack(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     for width, chosen, places in _by_width(headers, starts):
         bits = np.zeros((len(chosen) * BLOCK_VALUES, 32), np.uint8)
         bits[:, :width] = np.unpackbits(data[places], bitorder="little").reshape(-1, width)
-        distances[chosen] = np.packbits(bits, bitorder="little").view("<u4").reshape(len(chosen), -1)
+        low_bits = np.packbits(bits, bitorder="little").view("<u4")
+        distances[chosen] = low_bits.reshape(-1, BLOCK_VALUES)
 
     block, place_at, patch_at = _exceptions(headers, starts)
     patches = np.zeros(len(block), "<u4")

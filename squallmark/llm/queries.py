@@ -24,16 +24,11 @@ FOLDS = 5
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     encoded = bpe.encode(read_table(spark, folder, "documents"), with_decoded=True)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return encoded.select("doc_id", *bpe.checksums())
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark).select(
         "doc_id",

@@ -149,13 +149,15 @@ def covering_masks(varying: int, max_distance: int) -> list[int]:
     return np.unique(~np.array(hidden, np.uint64).view(np.int64)).tolist()
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, bucket_limit: int) -> DataFrame:
+def _members(
+    docs: DataFrame, shingle_words: int, max_distance: int, bucket_limit: int
+) -> DataFrame:
     """Each row's ``document`` key and ``fingerprint``, and the ``root`` of its component."""
     expose_package(docs.sparkSession)
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     members = materialize(docs.select(document_key().alias("document"), fingerprint))
     roots = component_roots(spanning_links(members, max_distance, bucket_limit))
-    linked = lookup(members, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
+    linked = lookup(members, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     return linked.withColumn("root", F.coalesce("root", "fingerprint"))
 
 

@@ -46,7 +46,8 @@ WITH words AS (
     SELECT doc_id, place, word, is_whole AND count(*) OVER (PARTITION BY passage) > 1 AS is_repeated
     FROM windows
 ), judged AS (
-    SELECT *, bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
+    SELECT *,
+        bool_or(is_repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS goes
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,

@@ -37,7 +37,8 @@ _DIGEST = "S16"
 _MESSAGE = "shard long, block long, payload binary"
 _SUSPECTS = "shard long, block long, digests binary, starts binary, certain binary"
 _RESULT = """
-    text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"""
+    text string, n_words long, n_removed long,
+    removed_spans array<struct<start: long, end: long>>"""
 
 
 def remove_repeated_passages(

@@ -71,11 +71,8 @@ class Codec:
 
     def decode_all(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids; a null list or id gives no text."""
-        lists = (ids.values.drop_null() if ids.is_valid else None for ids in id_lists)
-        texts = [
-            self._tokenizer.decode(ids.to_numpy().tolist(), skip_special_tokens=False) if ids else ""
-            for ids in lists
-        ]
+        lists = (ids.values.drop_null().to_numpy().tolist() for ids in id_lists.fill_null([]))
+        texts = [self._tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
         return pa.array(texts, pa.string())
 
     def _ask_library(self, texts: list[str]) -> pa.ListArray:

@@ -46,7 +46,7 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
 
 @pytest.mark.parametrize("part_messages", [1, 256])
 def test_nulls_ties_repeats_and_forged_markers(spark, part_messages):
-    rows = [(None, None, "a", "last"), (None, 1, "a", "y"), (None, 1, "a", "x"), (None, 1, "a", "x")]
+    rows = [(None, None, "a", "last"), (None, 1, "a", "y"), *[(None, 1, "a", "x")] * 2]
     rows += [(None, 2, None, f"{END}!"), (None, 3, "a", None), (2, 0, "system", "alone")]
     rows.append((2, 1, None, "who"))
     own, unknown = "assistant", "user name=unknown"

@@ -55,7 +55,7 @@ def test_standard_licences_are_told_apart(spark):
         whole["BSD-2-Clause"].upper(): ["BSD-2-Clause"],
         whole["BSD-3-Clause"]: ["BSD-3-Clause"],
         whole["LGPL-2.1"]: ["LGPL-2.1"],
-        "Hello.\nThis work is licenced under the GNU General Public Licence, version 3.": ["GPL-3.0"],
+        "Hi.\nThis work is licenced under the GNU General Public Licence, version 3.": ["GPL-3.0"],
         "By Jo. All rights reserved. Licensed under CC BY-NC 4.0.": [
             "CC-BY-NC-4.0",
             "LicenseRef-All-Rights-Reserved",

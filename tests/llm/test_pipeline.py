@@ -52,4 +52,5 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder, tokenizer)
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
+    assert result.isEmpty()

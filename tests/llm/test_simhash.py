@@ -79,10 +79,11 @@ def test_a_long_chain_and_a_hub_become_stars(spark):
 
 
 def test_groups_match_all_pairs_on_odd_and_long_rows(spark):
-    rows = [*ODD_ROWS, *near_copies(), (1, "ÄB cd"), (2, "Äb\vCD\n"), (3, "äb cd"), (4, "a\xa0b c d")]
-    rows.append((5, prose(9, 30_000)))
+    rows = [*ODD_ROWS, *near_copies(), (1, "ÄB cd"), (2, "Äb\vCD\n"), (3, "äb cd")]
+    rows += [(4, "a\xa0b c d"), (5, prose(9, 30_000))]
     groups = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, rows)))
-    assert tuples(groups) == ordered((n, signed(value), name) for n, value, name in plain_groups(rows))
+    expected = [(doc_id, signed(value), name) for doc_id, value, name in plain_groups(rows)]
+    assert tuples(groups) == ordered(expected)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
@@ -99,5 +100,5 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_the_query_matches_all_pairs(spark, sample_folder, sample_rows):
-    expected = [(doc_id, f"{value:016x}", name) for doc_id, value, name in plain_groups(sample_rows)]
+    expected = [(n, f"{value:016x}", name) for n, value, name in plain_groups(sample_rows)]
     assert tuples(queries.near_duplicates(spark, sample_folder)) == ordered(expected)

@@ -31,7 +31,7 @@ def plain_removal(rows, length):
         removed = {start + step for start in starts for step in range(length)}
         numbers = iter(range(len(own_words)))
         left = text and re.sub(
-            r"\S+\s*", lambda word: "" if next(numbers) in removed else word[0], text, flags=re.ASCII
+            r"(?a)\S+\s*", lambda word: "" if next(numbers) in removed else word[0], text
         )
         yield doc_id, left, len(own_words), sorted(removed)
 

@@ -46,7 +46,8 @@ def test_equal_values_take_only_a_header():
 
 
 def test_odd_and_long_rows_come_back_in_order(spark, tmp_path, tokenizer, many_slices):
-    rows = [*[(n * 7 % 40, prose(n, 30 + n)) for n in range(40)], (99, prose(99, 40_000)), *ODD_ROWS]
+    rows = [(n * 7 % 40, prose(n, 30 + n)) for n in range(40)]
+    rows += [(99, prose(99, 40_000)), *ODD_ROWS]
     docs, folder = with_clashing_columns(documents(spark, rows)), tmp_path / "a corpus"
     manifest = write_token_files(docs, str(folder), END, file_tokens=300)
     stream = stream_of(spark, folder)
