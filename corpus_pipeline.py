@@ -43,13 +43,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a short one."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``. A null text has no tokens."""
-    return bpe.encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's token ``ids``, with checksums of them and of the text that they decode to.
+
+    A null text has no tokens.
+    """
+    return bpe.encode(docs, with_decoded=True).select("doc_id", *bpe.checksums(), "ids")
 
 
 STAGES = [
