@@ -79,7 +79,7 @@ def _catch_up(spark: SparkSession, options: Namespace) -> None:
     inputs, warehouse = Inputs(spark, options.input), open_warehouse(spark, options)
     history = History(warehouse)
     history.adopt(inputs, DIGEST_HISTORIES)
-    catch_up(history.feeds(inputs), history.calendar(), warehouse)
+    catch_up(history.feeds_to_catch_up(inputs), history.calendar(), warehouse)
 
 
 def _recover(spark: SparkSession, options: Namespace) -> None:
@@ -87,7 +87,7 @@ def _recover(spark: SparkSession, options: Namespace) -> None:
     inputs, warehouse = Inputs(spark, options.input), open_warehouse(spark, options)
     history = History(warehouse)
     history.adopt(inputs, DIGEST_HISTORIES)
-    present(recover(warehouse, history.feeds(inputs), inputs["workspaces"]), options)
+    present(recover(warehouse, history.feeds_to_catch_up(inputs), inputs["workspaces"]), options)
 
 
 def _narrate(spark: SparkSession, options: Namespace) -> None:
@@ -129,7 +129,7 @@ def add_commands(new_parser: NewParser) -> None:
     parser.add_argument("--detector", choices=_DETECTORS, default="threshold", help="what flags")
 
     parser = add_command(new_parser, "morning", _morning, *folders, result_options)
-    parser.add_argument("--as-of", type=date.fromisoformat, help="the day reported (default: today)")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="day reported (default: today)")
 
     add_command(new_parser, "adopt", _adopt, *folders)
 

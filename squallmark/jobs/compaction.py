@@ -35,7 +35,7 @@ def compact_facts(facts: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> Dat
         after = after.unionByName(_census(facts, facts.read_partitions(days)))
 
     def sizes(census: DataFrame, when: str) -> DataFrame:
-        return census.select(day, *[F.col(name).alias(f"{name}_{when}") for name in ("rows", "files")])
+        return census.select(day, "rows", "files").toDF(day, f"rows_{when}", f"files_{when}")
 
     return sizes(before, "before").join(sizes(after, "after"), day).orderBy(day)
 

@@ -141,9 +141,9 @@ class DigestRun:
             delivered.select(*FETCH_KEY, "fetched_at", "is_stale"), list(CHANNEL_KEY)
         )
         if not self.snapshots.is_unwritten():
-            # Adopted rows of this run may be filed under another period, where an append never looks.
-            elsewhere = self._is_this_run & (F.col("period_end") != self.period_end)
-            stamped = stamped.join(self.snapshots.read().filter(elsewhere), [*SERIES_KEY], "left_anti")
+            # Adopted rows of this run may lie under another period, where an append never looks.
+            elsewhere = self.snapshots.read().filter(F.col("period_end") != self.period_end)
+            stamped = stamped.join(elsewhere.filter(self._is_this_run), [*SERIES_KEY], "left_anti")
         return self.snapshots.append_new(stamped.select(*SNAPSHOT_COLUMNS))
 
     def compare_with_prior_week(self) -> DataFrame:

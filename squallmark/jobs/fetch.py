@@ -165,7 +165,8 @@ class ChannelFetch:
         refusal = F.when(is_answered(), "unreadable").otherwise(F.concat(F.lit("http_"), "status"))
         problem = F.when(F.isnull("pages"), F.coalesce("error", refusal))
         asked, lost, misfits = F.count("*"), F.count(problem), F.sum("misfits")
-        outcome = F.when(lost + misfits == 0, "ok").when(lost < asked, "partial").otherwise("failed")
+        is_whole = lost + misfits == 0
+        outcome = F.when(is_whole, "ok").when(lost < asked, "partial").otherwise("failed")
         detail = F.concat_ws(
             "; ",
             F.when(lost > 0, F.format_string("%d of %d pages did not arrive", lost, asked)),

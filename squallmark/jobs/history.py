@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from squallmark.jobs.fetch import landed_feeds
 from squallmark.operators.digest.adapters import FEED_TABLES, Feeds
+from squallmark.operators.digest.fields import PERIOD_DAYS
+from squallmark.operators.digest.runs import missed_periods
+from squallmark.operators.pruning import distinct_values, matching
 from squallmark.operators.weather.fields import SCORE_COLUMNS
 from squallmark.operators.weather.scoring import as_facts
 from squallmark.session import materialize
@@ -60,10 +63,21 @@ class History:
             .drop("logged")
         )
 
-    def feeds(self, inputs: Inputs) -> Feeds:
-        """The input folder's feeds, if it has any, with the pages that runs have fetched."""
-        landed = landed_feeds(self.warehouse.table(tables.CHANNEL_PAGES).read())
-        pairs = zip(FEED_TABLES.values(), vars(landed).values())
+    def feeds_to_catch_up(self, inputs: Inputs) -> Feeds:
+        """The input folder's feeds, and the pages fetched for the days of unfilled periods.
+
+        A warehouse that fetches its own pages needs no feeds in the folder.
+        """
+        pages = self.warehouse.table(tables.CHANNEL_PAGES)
+        if pages.is_unwritten():
+            return Feeds.read(inputs)
+        calendar, filled = self.calendar(), self.warehouse.table(tables.CATCH_UP_LOG).read()
+        unfilled = missed_periods(calendar).join(filled, "period_end", "left_anti")
+        ends = [F.date_add("period_end", days) for days in (1 - PERIOD_DAYS, PERIOD_DAYS - 1)]
+        overlapping = unfilled.select(F.explode(F.sequence(*ends)).alias("period_end"))
+        run_ids = distinct_values(matching(calendar, overlapping, ["period_end"]), "run_id")
+        landed = vars(landed_feeds(pages.read_partitions(run_ids))).values()
+        pairs = zip(FEED_TABLES.values(), landed)
         return Feeds(*[inputs.optional(name).unionByName(rows) for name, rows in pairs])
 
     def over(self, inputs: Inputs) -> Inputs:

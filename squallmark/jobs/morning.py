@@ -48,7 +48,8 @@ def morning_report(inputs: Inputs, as_of: date) -> DataFrame:
     panel = runs.recent_runs_panel(workspaces, calendar, fetches, snapshots, overrides, count=1)
     missed = runs.missed_digests(workspaces, calendar, snapshots)
     paid = feeds.paid_campaign_days(inputs["paid_search_feed"], inputs["paid_social_feed"])
-    exposure = spend_at_risk(workspaces, paid, latest_observations(inputs["weather_readings"]), as_of)
+    weather = latest_observations(inputs["weather_readings"])
+    exposure = spend_at_risk(workspaces, paid, weather, as_of)
 
     sums = [F.sum(name).alias(name) for name in ("high_days", "exposed_spend")]
     report = workspaces.select("client_id", F.lit(run_id).cast("string").alias("run_id"))

@@ -86,7 +86,7 @@ def carried_snapshots(
 
     its_order = runs.filter(is_that_run).select(order).scalar()
     earlier = runs.filter(order < its_order).select(*RUN_ORDER)
-    # Spend or conversions that are on no card still count for the summary, should a channel have any.
+    # Spend and conversions count for the summary even where they are not on the card.
     is_off_card = ~F.array_contains(_headline(), F.col("metric")).eqNullSafe(True)
     marked = sized(lacking.withColumn("is_lacking", F.lit(True)), lacking.count())
     candidates = (

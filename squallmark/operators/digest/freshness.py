@@ -88,7 +88,9 @@ def revised_status(so_far: DataFrame, before: DataFrame, now: DataFrame) -> Data
 
     needs_history = fell(F.struct(*FETCH_ORDER)) | fell(F.col("last_success_at"))
     parts = old.unionByName(_as_status(now)).unionByName(standing.select(*old.columns))
-    return parts.groupBy(*CHANNEL_KEY).agg(*_status_of_parts(), needs_history.alias("needs_history"))
+    return parts.groupBy(*CHANNEL_KEY).agg(
+        *_status_of_parts(), needs_history.alias("needs_history")
+    )
 
 
 def _as_status(fetches: DataFrame) -> DataFrame:

@@ -74,7 +74,10 @@ def missed_day_messages(missed: DataFrame, workspaces: DataFrame) -> DataFrame:
         F.concat(F.lit("The last one before it is for the week ending "), "last_served"),
     )
     return _with_title(missed, workspaces).select(
-        missed_day_id().alias("run_id"), "client_id", F.lit(MISSED).alias("kind"), text.alias("text")
+        missed_day_id().alias("run_id"),
+        "client_id",
+        F.lit(MISSED).alias("kind"),
+        text.alias("text"),
     )
 
 

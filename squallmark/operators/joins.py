@@ -19,7 +19,7 @@ def large(side: DataFrame) -> DataFrame:
 
 
 def sized(keys: DataFrame, count: int) -> DataFrame:
-    """Mark a side of ``count`` short rows at most: it is broadcast if they are few, else shuffled."""
+    """Mark a side of ``count`` short rows at most: broadcast if they are few, else shuffled."""
     return F.broadcast(keys) if count <= _BROADCAST_ROWS else large(keys)
 
 

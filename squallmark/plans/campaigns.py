@@ -55,7 +55,10 @@ def budget_pacing(
 
 
 def custom_range_metrics(
-    spark: SparkSession, folder: Folder, first: date = CUSTOM_RANGE_START, last: date = LAST_FEED_DAY
+    spark: SparkSession,
+    folder: Folder,
+    first: date = CUSTOM_RANGE_START,
+    last: date = LAST_FEED_DAY,
 ) -> DataFrame:
     """Paid results for any range of days against the equally long range before it."""
     return budgets.range_comparison(paid_campaign_days(spark, folder), first, last)

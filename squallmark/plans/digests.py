@@ -10,7 +10,7 @@ from squallmark.jobs.morning import run_morning
 from squallmark.jobs.stores import ClientStore, DigestStore, Outbox
 from squallmark.operators.digest import cards, changes, freshness, portfolio, runs
 from squallmark.operators.digest.adapters import Feeds
-from squallmark.operators.digest.fields import DIGEST_KEY, SNAPSHOT_KEY
+from squallmark.operators.digest.fields import DIGEST_KEY, SERIES_KEY, SNAPSHOT_KEY
 from squallmark.operators.digest.narrative import with_narrative
 from squallmark.plans.defaults import REPORT_DAY, REPORT_MOMENT
 from squallmark.session import materialize
@@ -54,7 +54,8 @@ def digest_detector_swap(spark: SparkSession, folder: Folder) -> DataFrame:
         "in_digest": digests.select("client_id", F.inline("anomalies")),
     }
     for name, rows in stored.items():
-        judged = judged.join(rows.select(*SERIES_KEY, F.lit(True).alias(name)), [*SERIES_KEY], "left")
+        marks = rows.select(*SERIES_KEY, F.lit(True).alias(name))
+        judged = judged.join(marks, list(SERIES_KEY), "left")
     verdict = ("value", "prior_value", "lower_bound", "upper_bound", "is_anomaly")
     return judged.fillna(False, list(stored)).select(*SERIES_KEY, *verdict, *stored)
 

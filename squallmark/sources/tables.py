@@ -125,7 +125,7 @@ CLIENT_DIGESTS = TableSpec(
 
 OUTBOX = TableSpec(
     name="outbox",
-    description="The chat messages of each digest run or missed day, each once, ready to be posted.",
+    description="The chat messages of each run or missed day, each once, ready to be posted.",
     columns="run_id string, client_id bigint, kind string, text string",
     keys=("run_id", "client_id", "kind"),
     partition_by="run_id",

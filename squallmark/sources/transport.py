@@ -51,7 +51,8 @@ class KeepAliveTransport:
         self._connections: dict[tuple[str, str], HTTPConnection] = {}
 
     def get(self, request: Request, timeout: float) -> Reply:
-        url, first_url = urlsplit(request["url"]), urlsplit(request.get("first_url", request["url"]))
+        url = urlsplit(request["url"])
+        first_url = urlsplit(request.get("first_url", request["url"]))
         origin, proxy = url[:2], _proxy_for(url)
         if origin not in self._connections:
             self._connections[origin] = _connect(url, proxy, timeout)

@@ -249,7 +249,7 @@ class KeyedTable:
     Parquet files cannot be updated, so each upsert appends its rows under the next revision
     number and readers take the highest revision of each key. An upsert thus reads nothing and
     writes only the rows that it changes, however large the table. It counts only once its commit
-    record is written, so it happens whole or not at all. A partition column must be one of the keys.
+    record is written, so it happens whole or not at all. A partition column must be a key.
     """
 
     def __init__(self, warehouse: "Warehouse", spec: TableSpec) -> None:
@@ -320,7 +320,7 @@ class KeyedTable:
         return self.upsert(changed.select("*", "new.*"), remove_if=F.col("new").isNull())
 
     def compact(self) -> int:
-        """Write all current rows again, which makes reads cheap. Older files may then be expired."""
+        """Write all current rows again, which makes reads cheap. Older files may then expire."""
         return self.overwrite(self.read())
 
     def _state(self) -> _Commit:

@@ -36,7 +36,8 @@ def web_metrics(
         seen.append_new(batch)
 
         touched = materialize(batch.select(*days.spec.keys).distinct())
-        days.upsert(adapters.web_days(matching(seen.read_partitions(dates), touched, days.spec.keys)))
+        theirs = matching(seen.read_partitions(dates), touched, days.spec.keys)
+        days.upsert(adapters.web_days(theirs))
 
         reach = [timedelta(offset) for offset in range(1 - PERIOD_DAYS, PERIOD_DAYS)]
         nearby = days.read(F.col("day").isin({day + step for day in dates for step in reach}))

@@ -38,7 +38,8 @@ def anomaly_alerts(
         known = matching(stored, batch, ["client_id"])
         judged = changes.flag_anomalies(changes.known_deltas(known), overrides)
         is_affected = F.col("period_end").isin(periods)
-        affected = materialize(known.filter(is_affected).select(*DIGEST_KEY, "period_end").distinct())
+        scope = known.filter(is_affected).select(*DIGEST_KEY, "period_end")
+        affected = materialize(scope.distinct())
         events.replace(affected, changes.anomaly_events(judged.filter(is_affected)))
 
         digests = affected.select(*DIGEST_KEY).distinct()
@@ -72,8 +73,9 @@ def channel_status(
         stored = history.read_partitions(distinct_values(batch, "run_id"))
         theirs = materialize(matching(stored, batch, FETCH_KEY))
         before = freshness.final_fetches(theirs.filter(F.col("board_revision") < revision))
+        now = freshness.final_fetches(theirs)
         so_far = board.read_within(theirs.select(*CHANNEL_KEY).distinct())
-        status = materialize(freshness.revised_status(so_far, before, freshness.final_fetches(theirs)))
+        status = materialize(freshness.revised_status(so_far, before, now))
 
         unsettled = status.filter("needs_history")
         if not unsettled.isEmpty():

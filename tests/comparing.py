@@ -31,7 +31,9 @@ def rows_by_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def folder_after(folder: str, target: Path, stored: str = "true", completed_at: str = "now()") -> str:
+def folder_after(
+    folder: str, target: Path, stored: str = "true", completed_at: str = "now()"
+) -> str:
     """A copy of ``folder`` whose histories hold the weather load and the latest digest run.
 
     Of that run's rows, those that meet the SQL condition ``stored`` are added.

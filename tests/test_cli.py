@@ -162,7 +162,8 @@ def test_reports_and_recovery_read_what_the_morning_stored(command, given, store
         metric_snapshots=[snapshot(18, 5)],
         paid_search_feed=[search_day(19)],
     )
-    assert command("morning", inputs) == command("recover", inputs) == command("compact-weather") == 0
+    assert command("morning", inputs) == command("recover", inputs) == 0
+    assert command("compact-weather") == 0
     query = f"query recent_runs_panel --save {tmp_path}/out/panel"
     assert command(query, inputs, on_warehouse=True) == 0
     panel = stored("panel").select("run_id", "is_complete", "rows_written")

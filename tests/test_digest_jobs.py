@@ -232,16 +232,15 @@ def test_the_summary_needs_no_thresholds(spark, tmp_path):
 
 def test_history_that_a_run_does_not_need_is_shed_before_any_shuffle(given):
     metrics = HEADLINE_METRICS["paid_search"]
-    rows = [snapshot(day, 1, name, client) for day in (1, 2) for name in metrics for client in (1, 2)]
+    rows = [snapshot(day, 1, name, who) for day in (1, 2) for name in metrics for who in (1, 2)]
     inputs = given(
         digest_runs=[digest_run(1), digest_run(2)],
         channel_fetches=[fetch(2), fetch(2, "failed", client=2)],
         metric_snapshots=[row for row in rows if (row["run_id"], row["client_id"]) != ("r2", 2)],
     )
     history = inputs["metric_snapshots"]
-    carried = cards.carried_snapshots(
-        inputs["digest_runs"], inputs["channel_fetches"], history.filter("run_id = 'r2'"), history, "r2"
-    )
+    logs, own = (inputs["digest_runs"], inputs["channel_fetches"]), history.filter("run_id = 'r2'")
+    carried = cards.carried_snapshots(*logs, own, history, "r2")
     assert pick(rows_of(carried), "run_id", "client_id") == [("r1", 2)] * 3
     below_the_shuffle = physical_plan(carried).partition("Partial")[2]
     assert "is_lacking" in below_the_shuffle.partition("Exchange")[0]

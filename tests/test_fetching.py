@@ -54,7 +54,8 @@ def play(script, requests=1, **settings):
         ([MOVED, MOVED, 200], [(200, 0)]),
         ([MOVED] * 31 + [200], [("redirects", 0), (200, 2)]),
         ([busy("30"), busy("1"), 200], [(429, 0), (429, 30), (200, 34)]),
-        ([busy("Sat, 21 Jun 2025 03:01:00 GMT"), busy("soon"), 200], [(429, 0), (429, 60), (200, 64)]),
+        ([busy("Sat, 21 Jun 2025 03:01:00 GMT"), 200], [(429, 0), (200, 60)]),
+        ([busy("soon"), 200], [(429, 0), (200, 2)]),
         ([busy("86400"), 200], [(429, 0)]),
         *[([status, 200], [(status, 0)]) for status in (400, 401, 403, 404, 422)],
     ],
@@ -208,7 +209,8 @@ def test_a_digest_runs_on_freshly_fetched_feeds(given, warehouse, platforms):
 
 
 def test_a_stopped_fetch_keeps_the_waves_that_it_has_landed(given, warehouse):
-    requests = request_table(given(locations=[{"location": str(n)} for n in range(12)])["locations"])
+    inputs = given(locations=[{"location": str(number)} for number in range(12)])
+    requests = request_table(inputs["locations"])
 
     def fetch_with(status):
         waves = source(lambda _: (status, "body"), tasks=2, requests_per_commit=6)
@@ -229,7 +231,8 @@ def test_a_backfill_asks_for_each_gap_and_loads_no_day_twice(given, warehouse):
     loader.facts.append(as_facts(inputs["weather_readings"]))
 
     def service(query):
-        assert pick([query], "latitude", "longitude", "timezone") == [("1.5", "2.5", "Asia/Kolkata")]
+        assert (query["latitude"], query["longitude"]) == ("1.5", "2.5")
+        assert query["timezone"] == "Asia/Kolkata"
         first, last = (date.fromisoformat(query[end]) for end in ("start_date", "end_date"))
         return 200, payload((last - first).days + 1, first)
 
@@ -252,7 +255,8 @@ def test_a_mistyped_page_is_read_or_logged_as_partial(given, warehouse):
         return 200, json.dumps({"pages": 1, "rows": pages[int(query["client_id"])]}, default=str)
 
     channels = [*["paid_search"] * 3, *["paid_social"] * 3, "crm"]
-    inputs = given(workspaces=[{"client_id": n, "channels": [on]} for n, on in enumerate(channels, 1)])
+    workspaces = [{"client_id": n, "channels": [name]} for n, name in enumerate(channels, 1)]
+    inputs = given(workspaces=workspaces)
     platform = Platform("https://host.invalid", source(answer, tasks=2))
     fetch = ChannelFetch(dict.fromkeys(channels[:-1], platform), warehouse, "r20", june(20))
     entries = rows_of(fetch.execute(inputs["workspaces"], at(21)))

@@ -32,7 +32,7 @@ CLIENT = {"client_id": 1, "channels": ["paid_search"], "target_locations": ["Ash
 
 
 @pytest.mark.parametrize("data", ["sample_folder", "awkward_folder"])
-def test_the_morning_report_is_that_of_the_histories_after_both_jobs(request, spark, tmp_path, data):
+def test_the_morning_reports_on_the_histories_after_both_jobs(request, spark, tmp_path, data):
     folder = request.getfixturevalue(data)
     result = digests.morning_cycle(spark, folder)
     assert assert_matches_sql(result, folder_after(folder, tmp_path), statement("morning_report"))
@@ -78,7 +78,7 @@ def test_a_crashed_live_run_is_seen_reported_and_filled(spark, given, warehouse)
     panel = rows_of(digests.recent_runs_panel(spark, stored, count=1))
     assert pick(panel, "run_id", "is_complete", "rows_written") == [("live", False, 3)]
 
-    arguments = warehouse, history.feeds(inputs), inputs["workspaces"]
+    arguments = warehouse, history.feeds_to_catch_up(inputs), inputs["workspaces"]
     with crash_while_writing(tables.METRIC_SNAPSHOTS):
         recover(*arguments)
     for _ in range(2):

@@ -115,7 +115,7 @@ def test_new_fetches_add_to_a_status_once_and_a_retry_mends_it(given, feed):
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
-def test_a_batch_opens_no_file_that_it_does_not_touch(given, feed, warehouse, spec, old, first, late):
+def test_a_batch_opens_no_untouched_file(given, feed, warehouse, spec, old, first, late):
     inputs = given()
     feed(spec, inputs, [old])
     # Spoiled on purpose, so that any attempt to read the history fails.

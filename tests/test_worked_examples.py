@@ -32,10 +32,8 @@ def rows(run):
         return round(value, 9) if isinstance(value, float) else value
 
     def of(name, **tables):
-        return sorted((tuple(map(tidy, row.values())) for row in run(PLANS[name], **tables)), key=key)
-
-    def key(row):
-        return [(value is None, value) for value in row]
+        result = [tuple(map(tidy, row.values())) for row in run(PLANS[name], **tables)]
+        return sorted(result, key=lambda row: [(value is None, value) for value in row])
 
     return of
 
@@ -79,7 +77,8 @@ def test_forecast_leads_count_business_days_and_need_a_final_value(rows):
 
 def test_a_spell_ends_at_a_gap_a_null_or_a_lower_band(rows):
     indexes = {1: 0.7, 2: 0.9, 3: 0.9, 5: 0.8, 6: None, 7: 0.7, 8: 0.699}
-    assert rows("high_risk_spells", weather_readings=[reading(*day) for day in indexes.items()]) == [
+    readings = [reading(*day) for day in indexes.items()]
+    assert rows("high_risk_spells", weather_readings=readings) == [
         ("Ash", june(1), june(3), 3, 0.9, june(2), None),
         ("Ash", june(5), june(5), 1, 0.8, june(5), 2),
         ("Ash", june(7), june(7), 1, 0.7, june(7), 2),
@@ -246,7 +245,7 @@ def test_a_pace_of_exactly_thirty_percent_off_is_flagged(rows):
     result = rows(
         "budget_pacing",
         workspaces=clients(1, monthly_budget=Decimal(300)) + clients(2, monthly_budget=Decimal(0)),
-        paid_search_feed=[search_day(0, 99), search_day(1, 13), search_day(2, 9), search_day(3, -1)],
+        paid_search_feed=[search_day(day, spend) for day, spend in enumerate([99, 13, 9, -1])],
     )
     assert len(result) == 31 + 24
     assert result[31:34] == [
