@@ -26,13 +26,14 @@ from pyspark.sql.types import StructType
 
 from squallmark.llm.batches import Words
 from squallmark.llm.count_min import ShardedSketch
-from squallmark.session import expose_package
+from squallmark.session import expose_package, materialize
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 4 * 2**20
 
 _SKETCH_DEPTH = 2
 _BLOCKS_PER_SHARD = 4
+_ROW_BYTES = 64
 _DIGEST = "S16"
 _MESSAGE = "shard long, block long, payload binary"
 _SUSPECTS = "shard long, block long, digests binary, starts binary, certain binary"
@@ -82,17 +83,13 @@ def find_repeated_passages(
         raise ValueError("window_words must be at least 1")
     spark = docs.sparkSession
     expose_package(spark)
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes, largest_repeat = _measure(docs)
     blocks = max(text_bytes // block_bytes + 1, 4 * spark.sparkContext.defaultParallelism)
     shards = -(-blocks // _BLOCKS_PER_SHARD)
     width = int(text_bytes * counters_per_byte) + 1
     passes = _Passes(window_words, ShardedSketch(width, _SKETCH_DEPTH, shards))
 
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
-        "text",
-    )
+    dealt = _deal(docs, blocks, salted=largest_repeat > block_bytes)
     by_block = dealt.groupBy("block")
     answers = (
         by_block.applyInArrow(lambda block: passes.sketch_block(block), _MESSAGE)
@@ -111,6 +108,32 @@ def find_repeated_passages(
     )
 
 
+def _measure(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all texts, and of the largest set of rows that repeat another's id and text."""
+    length = F.coalesce(F.octet_length("text"), F.lit(0)).alias("length")
+    equal_rows = docs.groupBy(F.xxhash64("doc_id", "text"), length).count()
+    total, repeated = equal_rows.agg(
+        F.sum(F.col("count") * F.col("length")),
+        F.max((F.col("count") - 1) * (F.col("length") + _ROW_BYTES)),
+    ).first()
+    return total or 0, repeated or 0
+
+
+def _deal(docs: DataFrame, blocks: int, salted: bool) -> DataFrame:
+    """Give each row a ``block``, which is the same in every pass and after any retry.
+
+    A hash of its id and text does that for free. Rows that repeat both can only be told apart by
+    their position, which a retry may change, so a salted deal is stored.
+    """
+    salt = [F.monotonically_increasing_id()] if salted else []
+    dealt = docs.select(
+        F.pmod(F.xxhash64("doc_id", "text", *salt), F.lit(blocks)).alias("block"),
+        F.struct("*").withField("text", F.lit(None).cast("string")).alias("row"),
+        "text",
+    )
+    return materialize(dealt) if salted else dealt
+
+
 @dataclass(frozen=True)
 class _Passes:
     """What tasks do with a block. A window is known by the number of its first word there."""

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from squallmark.llm import queries
 from squallmark.llm.count_min import ShardedSketch
@@ -80,6 +81,14 @@ def test_the_result_is_exact_however_small_the_sketch(spark, counters_per_byte,
     assert ordered(result) == ordered(plain_removal(rows, 5))
 
 
+def test_a_mass_of_repeated_rows_is_spread_over_the_blocks(spark, many_slices):
+    rows = [(None, prose(1, 40))] * 900 + [(1, f"{prose(1, 35)} end"), (2, prose(2, 40))]
+    result = remove_repeated_passages(documents(spark, rows), block_bytes=10_000)
+    placed = tuples(result.select("text", F.spark_partition_id()))
+    assert Counter(text for text, _ in placed) == {"": 900, "end": 1, prose(2, 40): 1}
+    assert max(Counter(task for _, task in placed).values()) < 450
+
+
 def test_other_columns_stay_and_the_text_is_shuffled_once(spark, sample_folder):
     docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
     result = remove_repeated_passages(docs)
