@@ -142,7 +142,9 @@ class _Reader:
             self._pop_through("a")
         if tag in _VOID or tag not in _BLOCKS and attributes.endswith(('"/', "'/", " /")):
             return
-        element = _new_element(tag, attributes, self.stack[-1])
+        # Headings are named after their subject and pieces of code after their syntax.
+        names_mislead = tag in _HEADINGS or tag in ("html", "body") or self.open_tags["pre"] > 0
+        element = _new_element(tag, attributes, self.stack[-1], names_mislead)
         self.stack.append(element)
         self.elements.append(element)
         self.open_tags[tag] += 1
@@ -200,12 +202,12 @@ class _Reader:
             self.open_tags[self.stack.pop().tag] -= 1
 
 
-def _new_element(tag: str, attribute_text: str, parent: Element) -> Element:
+def _new_element(tag: str, attribute_text: str, parent: Element, names_mislead: bool) -> Element:
     found = _ATTRIBUTE.findall(attribute_text)
     attributes = {name.lower(): "".join(values) for name, *values in found}
     role = attributes.get("role", "").lower()
     words = set()
-    if tag not in ("html", "body"):
+    if not names_mislead:
         for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
             parts = [part.lower() for part in _NAME_PART.findall(name)]
             if _QUALIFIERS.isdisjoint(parts[:-1]):

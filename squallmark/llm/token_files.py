@@ -10,6 +10,7 @@ is written last, and readers open only what it lists. Every attempt of a task us
 so what a lost or speculative task leaves behind is never read.
 """
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -254,4 +255,4 @@ def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a full URI, so that PyArrow takes it for the same place as Spark does."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())

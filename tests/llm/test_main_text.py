@@ -64,6 +64,7 @@ def test_the_article_is_found_in_any_layout(layout):
         (f'<div class="ad">{NOISE}</div><article>Hi.</article><div>{NOISE}</div>', "Hi."),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
+        ('<h2 id="related-work">Work</h2><pre>x <i class="comment"># y</i></pre>', "Work x # y"),
         ("plain text", "plain text"),
         ('<p>cut off <a href="', "cut off"),
     ],
