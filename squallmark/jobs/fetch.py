@@ -4,10 +4,10 @@ Replies are landed raw before anything looks at them, and a request that has lan
 again, so a restart under the same run id only fetches what is missing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.http import HttpSource, RetryPolicy
 from squallmark.sources.inputs import SCHEMAS
-from squallmark.sources.warehouse import AppendTable, Warehouse
+from squallmark.sources.warehouse import Warehouse
 
 PAGE_KEY = (*FETCH_KEY, "page")
 PLATFORM_RETRIES = RetryPolicy(max_attempts=4)
@@ -44,18 +44,11 @@ def _url(endpoint: str, **parameters: Column) -> Column:
     return F.concat(F.lit(endpoint + separator), F.concat_ws("&", *pairs))
 
 
-def _land(
-    pending: DataFrame,
-    keys: Sequence[str],
-    send: Callable[[DataFrame], DataFrame],
-    table: AppendTable,
-    per_commit: int,
-) -> None:
-    """Send requests in waves of about ``per_commit``, and store each wave before the next."""
-    pending = materialize(pending)
-    waves = -(-pending.count() // per_commit)
-    for wave in range(waves):
-        table.append(send(pending.filter(F.pmod(F.xxhash64(*keys), F.lit(waves)) == wave)))
+def _waves(requests: DataFrame, keys: Sequence[str], size: int) -> list[DataFrame]:
+    """The requests in parts of about ``size``, each to be stored before the next is sent."""
+    requests = materialize(requests)
+    count = -(-requests.count() // size)
+    return [requests.filter(F.pmod(F.xxhash64(*keys), F.lit(count)) == n) for n in range(count)]
 
 
 def fetch_weather(
@@ -74,8 +67,8 @@ def fetch_weather(
 
     landing = warehouse.table(tables.WEATHER_RESPONSES)
     pending = requests.join(landing.read_partitions(run_ids), list(REQUEST_KEY), "left_anti")
-    send = partial(source.fetch, keys=REQUEST_KEY)
-    _land(pending, REQUEST_KEY, send, landing, source.requests_per_commit)
+    for wave in _waves(pending, REQUEST_KEY, source.requests_per_commit):
+        landing.append(source.fetch(wave, REQUEST_KEY))
     return landing.read_partitions(run_ids)
 
 
@@ -147,18 +140,15 @@ class ChannelFetch:
             "last_day": F.lit(self.period_end),
             "page": F.col("page"),
         }
-
-        def send(wave: DataFrame) -> DataFrame:
+        served = pending.filter(F.col("channel").isin(*self.platforms))
+        sizes = [platform.source.requests_per_commit for platform in self.platforms.values()]
+        for wave in _waves(served, PAGE_KEY, min(sizes, default=1)):
             attempts = []
             for channel, platform in self.platforms.items():
                 own = wave.filter(F.col("channel") == channel)
                 addressed = own.withColumn("url", _url(platform.endpoint, **parameters))
                 attempts.append(platform.source.fetch(addressed, PAGE_KEY))
-            return reduce(DataFrame.unionByName, attempts)
-
-        served = pending.filter(F.col("channel").isin(*self.platforms))
-        sizes = [platform.source.requests_per_commit for platform in self.platforms.values()]
-        _land(served, PAGE_KEY, send, self.pages, min(sizes, default=1))
+            self.pages.append(reduce(DataFrame.unionByName, attempts))
 
     def _log_entries(self, scheduled_at: datetime) -> DataFrame:
         """One entry per client and channel: ``ok`` only if all its pages and rows can be read."""
