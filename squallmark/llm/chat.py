@@ -5,12 +5,18 @@ assistant's, the others are users with their names, and the loss mask covers onl
 assistant says. So every message that is not a system prompt is learned exactly once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from squallmark.llm.batches import text_portions
 from squallmark.llm.columns import fits_broadcast
+from squallmark.llm.vocabulary import Vocabulary
 from squallmark.operators.joins import large, lookup
 from squallmark.operators.ordered import in_slices, with_running_totals
 from squallmark.session import materialize
@@ -19,6 +25,7 @@ SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 PART_MESSAGES = 256
 
+_PORTION_BYTES = 2**20
 _ORDER = ["undated", "turn", "speaker", "text"]
 
 
@@ -92,6 +99,30 @@ def rotate_perspectives(
     return _rendered(whole.unionByName(in_parts), template)
 
 
+def with_token_masks(rendered: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Add or replace the ``ids`` of each rendered ``text``, and a ``loss_mask`` of equal length.
+
+    A token is learned if it starts inside one of the ``loss_spans``. Nulls count as empty.
+    """
+    vocabulary = Vocabulary.load(rendered.sparkSession, tokenizer_path)
+    result = pa.struct({"ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
+
+    def tokens_of(text: str, edges: list[int]) -> dict[str, list]:
+        ids, starts = vocabulary.codec().encode_with_starts(text)
+        return {"ids": ids, "loss_mask": np.searchsorted(edges, starts, side="right") % 2 == 1}
+
+    @F.arrow_udf(from_arrow_type(result))
+    def masked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, edges in batches:
+            for part in text_portions(texts, _PORTION_BYTES):
+                rows = map(tokens_of, texts[part].to_pylist(), edges[part].to_pylist())
+                yield pa.array(list(rows), result)
+
+    edges = F.flatten(F.transform("loss_spans", lambda span: F.array(span["start"], span["end"])))
+    tokens = masked(F.coalesce("text", F.lit("")), F.coalesce(edges, F.array()))
+    return rendered.withColumns({name: tokens[name] for name in result.names})
+
+
 def _gathered() -> Column:
     return F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("messages")
 

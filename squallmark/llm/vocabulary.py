@@ -58,6 +58,11 @@ class Codec:
         """The ids of one text."""
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_with_starts(self, text: str) -> tuple[list[int], list[int]]:
+        """The ids of one text, and the code point at which each token starts."""
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return encoding.ids, [start for start, _ in encoding.offsets]
+
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         texts = texts.fill_null("")

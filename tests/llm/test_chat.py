@@ -1,11 +1,13 @@
 """All the conversations here are made up for the tests."""
 
 from collections import defaultdict
+from itertools import compress
 
 import pytest
+from tokenizers import Tokenizer
 
 from squallmark.llm import queries
-from squallmark.llm.chat import rotate_perspectives
+from squallmark.llm.chat import rotate_perspectives, with_token_masks
 from squallmark.llm.sql import CHAT_PERSPECTIVES
 from tests.llm.corpus import prose, tuples, tuples_by_sql, with_clashing_columns
 
@@ -64,6 +66,15 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, many_slices
     assert len(in_parts) == 5 and in_parts == views(table, part_messages=1000)
 
 
+def test_the_masked_tokens_are_what_the_assistant_says(spark, byte_level_path):
+    table = turns(spark, [(1, 0, "a", "Grüße 😀"), (1, 1, "b", "Hi there."), (1, 2, "a", None)])
+    rows = with_token_masks(rotate_perspectives(table), byte_level_path).collect()
+    decode = Tokenizer.from_file(byte_level_path).decode
+    assert all(decode(row.ids) == row.text for row in rows)
+    learned = {row.perspective: decode(list(compress(row.ids, row.loss_mask))) for row in rows}
+    assert learned == {"a": f"Grüße 😀{END}{END}", "b": f"Hi there.{END}"}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert views(turns(spark, [])) == {}
 
