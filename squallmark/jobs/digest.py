@@ -211,6 +211,7 @@ def fetch_and_digest(
     warehouse: Warehouse,
     run_id: str,
     period_end: date,
+    detector: Detector | None = None,
 ) -> DataFrame:
     """Enter a run in the warehouse's calendar, fetch the feeds and digest them.
 
@@ -229,7 +230,7 @@ def fetch_and_digest(
         history=inputs.optional("metric_snapshots"),
         overrides=inputs.optional("anomaly_thresholds"),
     )
-    return DigestRun(fetched, warehouse, run_id, entered.period_end).execute()
+    return DigestRun(fetched, warehouse, run_id, entered.period_end, detector).execute()
 
 
 def catch_up(

@@ -173,6 +173,17 @@ def test_the_alignment_audit_finds_each_kind_of_problem(rows):
     ]
 
 
+def test_a_day_is_missed_without_a_run_a_completion_or_any_data(rows):
+    runs = [digest_run(1), digest_run(3, completed=False), digest_run(4), digest_run(5)]
+    snapshots = [snapshot(1, 1), snapshot(3, 1), snapshot(5, None, is_stale=True)]
+    tables = {"workspaces": clients(1, 2), "digest_runs": runs, "metric_snapshots": snapshots}
+    assert rows("missed_digests", **tables) == [
+        (1, june(2), "no_run", june(1)),
+        (1, june(3), "run_incomplete", june(1)),
+        (1, june(4), "no_data", june(1)),
+    ]
+
+
 def test_portfolio_ranks_share_ties_and_leave_gaps(rows):
     assert rows(
         "portfolio_health",
