@@ -8,7 +8,7 @@ between m * t / (2 - t) and m * (2 - t) / t. A passage meets only the templates
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,8 @@ def scan_licenses(
     known = (
         docs.sparkSession.range(1, numPartitions=1)
         .select(pair.alias("pair"))
-        .select(F.col("pair")[0].alias("license"), _bigrams(F.col("pair")[1]).alias("template"))
+        .select(F.col("pair")[0], _longest_first(F.col("pair")[1]))
+        .toDF("license", "template")
     )
 
     size, template_size = F.size("bigrams").cast("long"), F.size("template").cast("long")
@@ -83,17 +84,26 @@ def scan_licenses(
     )
 
 
-def _bigrams(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words, with either spelling of "licence"."""
+def _bigrams(text: Column, combine: Callable[[Column, Column], Column] = F.xxhash64) -> Column:
+    """Each pair of neighbouring words, by default as a hash. "Licence" has either spelling."""
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
     def pairs(words: Column) -> Column:
-        hashes = F.transform(words, lambda word, at: F.xxhash64(F.get(words, at - 1), word))
-        return F.array_distinct(F.slice(hashes, 2, F.size(words)))
+        combined = F.transform(words, lambda word, at: combine(F.get(words, at - 1), word))
+        return F.slice(combined, 2, F.size(words))
 
     return let(matches(normalised, _WORD), pairs)
 
 
+def _longest_first(text: Column) -> Column:
+    """The hashes of a template's distinct bigrams. Long ones, rare in prose, come first."""
+
+    def sortable(first: Column, second: Column) -> Column:
+        return F.struct(-F.length(F.concat(first, second)), F.xxhash64(first, second).alias("hash"))
+
+    return F.array_distinct(F.sort_array(_bigrams(text, sortable))["hash"])
+
+
 def _reaches(shared: Column, total: Column, threshold: Fraction) -> Column:
     """Whether 2 * shared / total is at least the threshold, in whole numbers."""
     return shared.cast("long") * (2 * threshold.denominator) >= total * threshold.numerator
@@ -112,17 +122,24 @@ def _by_band(templates: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _passages(docs: DataFrame, templates: DataFrame, threshold: Fraction) -> DataFrame:
-    """The passages, with their bigrams, of which enough occur in any template to allow a match."""
-    vocabulary = templates.select(F.explode("template")).distinct().collect()
-    listed = ", ".join(f"{bigram}L" for (bigram,) in vocabulary) or "NULL"
-    familiar = F.expr(f"size(filter(bigrams, bigram -> bigram IN ({listed})))").cast("long")
+    """The passages that could match a template, with their distinct ``bigrams``.
+
+    A match lacks only so many of a template's bigrams, so it holds one of the longest few, and so
+    does its document. Most documents hold none of those and need not be cut up at all.
+    """
+    may_lack = F.ceil(F.size("template") * float(1 - threshold / (2 - threshold))).cast("int")
+    telling = templates.select(F.explode(F.slice("template", 1, may_lack + 1))).distinct().collect()
+    listed = ", ".join(f"{bigram}L" for (bigram,) in telling) or "NULL"
+    could_match = F.expr(f"exists(bigrams, bigram -> bigram IN ({listed}))")
     cuts = [F.split("text", pattern) for pattern in _BREAKS]
     return (
-        docs.select(once(document_key()).alias("document"), "text")
+        docs.select("doc_id", "text", once(_bigrams(F.col("text"))).alias("bigrams"))
+        .filter(could_match)
+        .select(once(document_key()).alias("document"), "text")
         .select("document", F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))))
         .toDF("document", "passage")
-        .withColumn("bigrams", once(_bigrams(F.col("passage"))))
-        .filter(let(familiar, lambda n: (n > 0) & _reaches(n, F.size("bigrams") + n, threshold)))
+        .withColumn("bigrams", once(F.array_distinct(_bigrams(F.col("passage")))))
+        .filter(could_match)
     )
 
 
