@@ -1,6 +1,7 @@
 """A tokenizer file of the ``tokenizers`` library, as tasks use it."""
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import islice
@@ -26,6 +27,9 @@ _ENTRY_BYTES = 120
 # Words that would be encoded differently beside each other if white space did not isolate them.
 _PROBE_WORDS = ["It", "'s", "12", "3.", "...", "e", "́", "ΟΔΟΣ", "日本", "語", "(end)"]
 
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+_PLAIN_PROBES = ["Tokenizers,", "zqxjwvk.", "camelCaseABC", "I", "the"]
+
 
 def default_path() -> str:
     """The standard vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -51,6 +55,11 @@ class Codec:
         self._by_word = all(token.split() == [token] for token in added) and all(
             self.encode(gap.join(["", *_PROBE_WORDS, ""])) == separately for gap in " \t\n\v\f\r"
         )
+        self._model = self._tokenizer.model
+        self._endings = {ending: self.encode(ending) for ending in ("", ".", ",")}
+        self._has_shortcut = not any(re.fullmatch("[A-Za-z.,]+", token) for token in added) and all(
+            self._plain_word_ids(word) == self.encode(word) for word in _PLAIN_PROBES
+        )
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -67,7 +76,7 @@ class Codec:
         """The ids of each text; a null text has none."""
         texts = texts.fill_null("")
         if not self._by_word:
-            return self._ask_library(texts.to_pylist())
+            return pa.array(self._ask_library(texts.to_pylist()), pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         data, offsets = flat_bytes(self._word_ids(coded.dictionary).take(coded.indices))
@@ -80,13 +89,25 @@ class Codec:
         texts = [self._tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
         return pa.array(texts, pa.string())
 
-    def _ask_library(self, texts: list[str]) -> pa.ListArray:
+    def _ask_library(self, texts: list[str]) -> list[list[int]]:
         ids = []
         for start in range(0, len(texts), 512):
             batch = texts[start : start + 512]
             encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             ids += [encoding.ids for encoding in encoded]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return ids
+
+    def _plain_word_ids(self, word: str) -> list[int] | None:
+        """Ask the library's model directly, for a word that needs only lowering; else ``None``."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].lower())
+            return [token.id for token in tokens] + self._endings[plain[2]]
+        return None
+
+    def _new_word_ids(self, words: list[str]) -> pa.ListArray:
+        direct = [self._has_shortcut and self._plain_word_ids(word) for word in words]
+        others = iter(self._ask_library([word for word, ids in zip(words, direct) if not ids]))
+        return pa.array([ids or next(others) for ids in direct], pa.list_(pa.int32()))
 
     def _word_ids(self, distinct_words: pa.Array) -> pa.Array:
         """The ids of each word, as the bytes of 32-bit integers."""
@@ -97,7 +118,7 @@ class Codec:
         words = distinct_words.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.equal(found, None)
-        ids = self._ask_library(words[new].tolist())
+        ids = self._new_word_ids(words[new].tolist())
         data, cuts = ids.values.to_numpy().tobytes(), (ids.offsets.to_numpy() * 4).tolist()
         learned = {word: data[start:end] for word, start, end in zip(words[new], cuts, cuts[1:])}
         found[new] = np.fromiter(learned.values(), object, len(learned))
