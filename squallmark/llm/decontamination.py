@@ -30,6 +30,8 @@ SHINGLE_WORDS = 5
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 _ROW_BYTES = 64
+# The three bits that a token sets in its 64-bit cell of a Bloom filter, chosen by its lowest 18.
+_BLOOM_BITS = " | ".join(f"shiftleft(1L, int(shiftright(token, {n}) & 63))" for n in (0, 6, 12))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
@@ -93,7 +95,8 @@ def window_occurrences(
     shingles in their places. At 1 the words are equal, and ``shingle_words`` affects only speed.
 
     A benchmark that measures ``broadcast_bytes`` at most is broadcast, and the corpus is then not
-    shuffled. A larger one is joined by shuffles, with the same result.
+    shuffled. Of a larger one only a Bloom filter of that size is broadcast, and the shingles that
+    pass it are joined by shuffles, with the same result.
     """
     if min(window_words, shingle_words) < 1 or not 0 < containment <= 1:
         raise ValueError("lengths must be at least 1, and containment above 0 and at most 1")
@@ -106,7 +109,7 @@ def window_occurrences(
     side = F.broadcast if small else large
 
     tokens = shingles.select("token").distinct()
-    found = _find_shingles(docs, tokens, sorted(lengths) or [shingle_words], small)
+    found = _find_shingles(docs, tokens, sorted(lengths) or [shingle_words], small, broadcast_bytes)
     found = materialize(_with_context(found, window_words - shingle_words, window_words))
     size, start = F.size("window"), F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= size
@@ -121,6 +124,19 @@ def window_occurrences(
     )
 
 
+def possibly_among(rows: DataFrame, tokens: DataFrame, filter_bytes: int) -> DataFrame:
+    """All rows whose ``token``, a 64-bit hash, is in ``tokens``, and by chance some others.
+
+    The rows are not shuffled. They meet a Bloom filter, broadcast as a table of cells that takes
+    about ``filter_bytes`` however many tokens there are; more tokens only let more rows through.
+    """
+    cell = F.pmod(F.shiftright("token", 18), F.lit(max(filter_bytes // _ROW_BYTES, 1)))
+    bits = F.expr(_BLOOM_BITS)
+    cells = tokens.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
+    passes = (cell == F.col("cell")) & (F.col("cell_bits").bitwiseAND(bits) == bits)
+    return rows.withColumn("token", once(F.col("token"))).join(F.broadcast(cells), passes, "semi")
+
+
 def _words() -> Column:
     return matches(ascii_lower(F.col("text")), WORD).alias("words")
 
@@ -155,7 +171,7 @@ def _shingles(windows: DataFrame, shingle_words: int, containment: float) -> Dat
 
 
 def _find_shingles(
-    docs: DataFrame, tokens: DataFrame, lengths: list[int], small: bool
+    docs: DataFrame, tokens: DataFrame, lengths: list[int], small: bool, filter_bytes: int
 ) -> DataFrame:
     """Each ``position`` among a document's ``words`` at which a benchmark ``token`` starts."""
     texts = docs.withColumn("document", once(document_key())).select("document", _words())
@@ -166,8 +182,9 @@ def _find_shingles(
     if small:
         return everywhere.join(F.broadcast(tokens), "token", "left_semi")
     # The words must not travel with each of their shingles, so they are fetched afterwards.
+    likely = possibly_among(everywhere.drop("words"), tokens, filter_bytes)
     places = (
-        lookup(everywhere.drop("words"), large(tokens), ["token"], "left_semi")
+        lookup(likely, large(tokens), ["token"], "left_semi")
         .groupBy("document")
         .agg(F.collect_set(F.struct("position", "token")).alias("places"))
     )

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from squallmark.llm import queries
-from squallmark.llm.decontamination import contamination, drop_contaminated
+from squallmark.llm.decontamination import contamination, drop_contaminated, possibly_among
 from squallmark.llm.sql import BENCHMARK_CONTAMINATION
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -38,7 +38,7 @@ def plain_contamination(rows, items):
         yield doc_id, len(words), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**25])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**11, 2**25])
 def test_hits_match_a_plain_search_on_odd_and_long_rows(spark, broadcast_bytes):
     chance = random.Random(2)
 
@@ -56,6 +56,13 @@ def test_hits_match_a_plain_search_on_odd_and_long_rows(spark, broadcast_bytes):
     assert tuples(result, "doc_id", "n_words", "n_hit", "item_ids") == expected
 
 
+def test_the_bloom_filter_keeps_every_known_token_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("id", "xxhash64(id) AS token")
+    passed = possibly_among(rows, rows.filter("id < 5000").select("token"), filter_bytes=2**16)
+    known, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert known == 5000 and others < 3000
+
+
 def test_a_lower_containment_forgives_a_changed_word(spark):
     items = benchmark(spark, [(1, "one two three four five six")])
     rows = [(1, "x one two three four five SIX y one two three FOR five six"), (2, "one two three")]
