@@ -3,14 +3,25 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the input folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given, whatever
 those are called. Ids may be null or reused, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py --input /data/in --output /data/corpus
 """
 
+import logging
+import sys
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squallmark.errors import SquallmarkError
 from squallmark.llm import bpe, decontamination, language, simhash, substrings
 from squallmark.llm.tables import read_table
-from squallmark.session import scratch_name, shared_folder
+from squallmark.session import build_session, scratch_name, shared_folder
+from squallmark.sources.commits import CommitLog
+
+log = logging.getLogger("squallmark.corpus_pipeline")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +77,46 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    folder = f"{shared_folder(spark)}/{scratch_name()}"
-    docs = read_table(spark, sf_dir, "documents")
+    return run_into(spark, sf_dir, f"{shared_folder(spark)}/{scratch_name()}")
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As ``run``, with the results under ``output``. Stages that are finished there are skipped.
+
+    Every attempt at a stage writes a new folder, which counts only once a commit record names it,
+    so what a stopped attempt leaves is never read. An ``output`` belongs to one input folder and
+    is refused for any other; take a new one, too, when the input or the stages have changed.
+    """
+    records = CommitLog(spark, f"{output}/_stages")
+    record = records.newest() or {"input": sf_dir.rstrip("/"), "finished": {}}
+    if record["input"] != sf_dir.rstrip("/"):
+        raise SquallmarkError(f"{output} holds the results for {record['input']}, not {sf_dir}.")
+    docs, finished = read_table(spark, sf_dir, "documents"), record["finished"]
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if name not in finished:
+            finished[name] = f"{name}/{scratch_name()}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{finished[name]}")
+            records.add(record)
+        docs = spark.read.parquet(f"{output}/{finished[name]}")
+        log.info("%s kept %d documents, in %s/%s", name, docs.count(), output, finished[name])
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the pipeline, or finish a run that was stopped, and return the exit code."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        run_into(build_session(), options.input, options.output)
+    except SquallmarkError as error:
+        log.error("%s", error)
+        return 1
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

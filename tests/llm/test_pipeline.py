@@ -1,6 +1,8 @@
 import pytest
 
 import corpus_pipeline
+from squallmark.errors import SquallmarkError
+from squallmark.sources.commits import CommitLog
 from tests.llm.corpus import ODD_ROWS, documents, ordered, prose, tuples, with_clashing_columns
 
 SHARED, QUESTION, ORIGINAL = prose(1, 60), prose(2, 30), prose(3, 3000)
@@ -54,3 +56,33 @@ def test_an_empty_corpus_runs_through(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
     assert result.isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch):
+    documents(spark, [(n, prose(n, 5)) for n in range(6)]).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    calls, add_record = [], CommitLog.add
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.filter(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def stop_before_the_second_record(records, record):
+        if calls == [0, 1]:
+            raise InterruptedError
+        add_record(records, record)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), dropping(2)])
+    monkeypatch.setattr(CommitLog, "add", stop_before_the_second_record)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, folder, f"{folder}/out")
+    for _ in range(2):
+        result = corpus_pipeline.run_into(spark, folder, f"{folder}/out")
+        assert tuples(result, "doc_id") == [(3,), (4,), (5,)]
+    assert calls == [0, 1, 1, 2]
+    with pytest.raises(SquallmarkError, match="holds the results for"):
+        corpus_pipeline.run_into(spark, f"{folder}/another", f"{folder}/out")
