@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from squallmark.errors import SquallmarkError
 from squallmark.llm.batches import offsets_of, portions, text_portions
+from squallmark.llm.workers import make_room
 from squallmark.session import expose_package
 
 UNDETERMINED = "und"
@@ -186,6 +187,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def nearest_language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        make_room()
         for texts in batches:
             for part in text_portions(texts, _PORTION_BYTES, _MIN_TEXT_BYTES):
                 names, scores = shared.value.predict(texts[part].fill_null("").to_pylist())
@@ -198,6 +200,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 def _bundle_by_language(
     space: ProfileSpace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    make_room()
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for part in text_portions(batch["text"], _PORTION_BYTES, _MIN_TEXT_BYTES):

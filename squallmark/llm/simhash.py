@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from squallmark.llm.batches import Words, portions, text_portions
 from squallmark.llm.columns import document_key
 from squallmark.llm.components import component_roots, unite
+from squallmark.llm.workers import make_room
 from squallmark.operators.joins import lookup
 from squallmark.operators.versions import earliest
 from squallmark.session import expose_package, materialize
@@ -83,6 +84,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        make_room()
         for texts in batches:
             for part in text_portions(texts, _PORTION_BYTES, 256):
                 yield pa.array(_fingerprints(texts[part], shingle_words))

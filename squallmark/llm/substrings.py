@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from squallmark.llm.batches import Words
 from squallmark.llm.count_min import ShardedSketch
+from squallmark.llm.workers import make_room
 from squallmark.session import expose_package, materialize
 
 WINDOW_WORDS = 35
@@ -217,6 +218,7 @@ def _confirm_repeats(suspects: pa.Table) -> pa.Table:
 
 def _in_order(block: pa.Table) -> tuple[pa.Table, Words]:
     """Sort by text, so that every pass numbers the words alike in whatever order rows arrive."""
+    make_room()
     block = block.sort_by("text")
     return block, Words(block["text"].combine_chunks())
 

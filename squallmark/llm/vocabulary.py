@@ -3,7 +3,6 @@
 import os
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import islice
 from pathlib import Path
 
@@ -16,6 +15,7 @@ from tokenizers import Tokenizer
 
 from squallmark.errors import SquallmarkError
 from squallmark.llm.batches import flat_bytes
+from squallmark.llm.workers import resident
 from squallmark.session import expose_package
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -131,7 +131,6 @@ def _cache_size(entries: dict[str, bytes]) -> int:
     return _ENTRY_BYTES * len(entries) + sum(map(len, entries)) + sum(map(len, entries.values()))
 
 
-@lru_cache(maxsize=2)
 def _worker_codec(definition: str) -> Codec:
     # Spark gives a task one core, so the library must not start threads for all of them.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -155,4 +154,4 @@ class Vocabulary:
 
     def codec(self) -> Codec:
         """The codec of this worker process, which its later tasks reuse."""
-        return _worker_codec(self.definition.value)
+        return resident(_worker_codec, self.definition.value)
