@@ -1,10 +1,13 @@
 """A tokenizer file of the ``tokenizers`` library, as tasks use it."""
 
 import os
-import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
+from operator import attrgetter
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +30,11 @@ _ENTRY_BYTES = 120
 # Words that would be encoded differently beside each other if white space did not isolate them.
 _PROBE_WORDS = ["It", "'s", "12", "3.", "...", "e", "́", "ΟΔΟΣ", "日本", "語", "(end)"]
 
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
-_PLAIN_PROBES = ["Tokenizers,", "zqxjwvk.", "camelCaseABC", "I", "the"]
+# The cased letters of Latin-1, which are composed already and are lowered one by one.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_LETTERS}]+[.,]?$"
+_ENDINGS = ["", ".", ","]
+_PLAIN_PROBES = ["Tokenizers,", "zqxjwvk.", "camelCaseABC", "I", "the", _LETTERS, *_LETTERS]
 
 
 def default_path() -> str:
@@ -56,9 +62,11 @@ class Codec:
             self.encode(gap.join(["", *_PROBE_WORDS, ""])) == separately for gap in " \t\n\v\f\r"
         )
         self._model = self._tokenizer.model
-        self._endings = {ending: self.encode(ending) for ending in ("", ".", ",")}
-        self._has_shortcut = not any(re.fullmatch("[A-Za-z.,]+", token) for token in added) and all(
-            self._plain_word_ids(word) == self.encode(word) for word in _PLAIN_PROBES
+        self._endings = _as_bytes(pa.array(map(self.encode, _ENDINGS), pa.list_(pa.int32())))
+        self._spelling = {ord(letter): self._as_model_reads(letter) for letter in _LETTERS}
+        self._has_shortcut = all(token.strip(f"{_LETTERS}.,") for token in added) and (
+            self._plain_word_ids(pa.array(_PLAIN_PROBES), self._ask_model)
+            == self._other_word_ids(pa.array(_PLAIN_PROBES))
         )
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -79,7 +87,7 @@ class Codec:
             return pa.array(self._ask_library(texts.to_pylist()), pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        data, offsets = flat_bytes(self._word_ids(coded.dictionary).take(coded.indices))
+        data, offsets = flat_bytes(self._distinct_word_ids(coded.dictionary).take(coded.indices))
         text_offsets = offsets[words.offsets.to_numpy()] // 4
         return pa.ListArray.from_arrays(text_offsets.astype(np.int32), data.view(np.int32))
 
@@ -97,19 +105,40 @@ class Codec:
             ids += [encoding.ids for encoding in encoded]
         return ids
 
-    def _plain_word_ids(self, word: str) -> list[int] | None:
-        """Ask the library's model directly, for a word that needs only lowering; else ``None``."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            tokens = self._model.tokenize(plain[1].lower())
-            return [token.id for token in tokens] + self._endings[plain[2]]
-        return None
-
-    def _new_word_ids(self, words: list[str]) -> pa.ListArray:
-        direct = [self._has_shortcut and self._plain_word_ids(word) for word in words]
-        others = iter(self._ask_library([word for word, ids in zip(words, direct) if not ids]))
-        return pa.array([ids or next(others) for ids in direct], pa.list_(pa.int32()))
-
-    def _word_ids(self, distinct_words: pa.Array) -> pa.Array:
+    def _as_model_reads(self, letter: str) -> str:
+        splitter = self._tokenizer.pre_tokenizer
+        pieces = splitter.pre_tokenize_str(letter) if splitter is not None else [(letter, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    def _ask_model(self, stems: pa.Array) -> pa.Array:
+        """Runs of lower-case letters need no normalising or splitting before the model."""
+        ids, ends, token_id = [], [0], attrgetter("id")
+        for stem in stems.to_numpy(zero_copy_only=False):
+            spelled = stem if stem.isascii() else stem.translate(self._spelling)
+            ids += map(token_id, self._model.tokenize(spelled))
+            ends.append(len(ids))
+        return _as_bytes(pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
+
+    def _plain_word_ids(self, words: pa.Array, stem_ids: Callable) -> pa.Array:
+        """Words that need only lowering share the ids of their stem, whatever ends them."""
+        stems = pc.utf8_lower(pc.ascii_rtrim(words, ".,")).dictionary_encode()
+        endings = pc.index_in(pc.utf8_ltrim(words, _LETTERS), pa.array(_ENDINGS))
+        parts = stem_ids(stems.dictionary).take(stems.indices), self._endings.take(endings)
+        return pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+
+    def _other_word_ids(self, words: pa.Array) -> pa.Array:
+        return _as_bytes(pa.array(self._ask_library(words.to_pylist()), pa.list_(pa.int32())))
+
+    def _distinct_word_ids(self, words: pa.Array) -> pa.Array:
+        if not self._has_shortcut:
+            return self._cached(self._other_word_ids, words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = self._plain_word_ids(words.filter(is_plain), partial(self._cached, self._ask_model))
+        others = self._cached(self._other_word_ids, words.filter(~is_plain))
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _cached(self, encode: Callable, distinct_words: pa.Array) -> pa.Array:
         """The ids of each word, as the bytes of 32-bit integers."""
         while self._known_bytes > _CACHE_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
@@ -118,15 +147,20 @@ class Codec:
         words = distinct_words.to_numpy(zero_copy_only=False)
         found = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.equal(found, None)
-        ids = self._new_word_ids(words[new].tolist())
-        data, cuts = ids.values.to_numpy().tobytes(), (ids.offsets.to_numpy() * 4).tolist()
-        learned = {word: data[start:end] for word, start, end in zip(words[new], cuts, cuts[1:])}
-        found[new] = np.fromiter(learned.values(), object, len(learned))
+        found[new] = encode(distinct_words.filter(new)).to_numpy(zero_copy_only=False)
+        learned = dict(zip(words[new], found[new]))
         self._known.update(learned)
         self._known_bytes += _cache_size(learned)
         return pa.array(found, pa.large_binary())
 
 
+def _as_bytes(ids: pa.ListArray) -> pa.Array:
+    """Each list of 32-bit ids as one binary value."""
+    offsets = ids.offsets.to_numpy().astype(np.int64) * 4
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.values.to_numpy())]
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers)
+
+
 def _cache_size(entries: dict[str, bytes]) -> int:
     return _ENTRY_BYTES * len(entries) + sum(map(len, entries)) + sum(map(len, entries.values()))
 

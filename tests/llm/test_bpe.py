@@ -93,3 +93,12 @@ def test_the_query_digests_what_the_library_gives(spark, sample_folder, sample_r
         texts = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
         expected.append((doc_id, len(ids), *[sha256(one.encode()).hexdigest() for one in texts]))
     assert tuples(queries.bpe_round_trip(spark, sample_folder)) == ordered(expected)
+
+
+def test_words_of_latin_letters_are_encoded_as_the_library_does(tokenizer):
+    letters = list(map(chr, range(0x20, 0x100)))
+    texts = [" ".join(f"{a}{b} x{b}{a}. {a}É{b}," for b in letters) for a in letters]
+    codec = Codec(tokenizer.to_str())
+    for batch in (texts, ["only plain"], ["?!"], [""]):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert codec.encode_all(pa.array(batch)).to_pylist() == expected
