@@ -29,6 +29,7 @@ from squallmark.llm import packing
 from squallmark.llm.batches import offsets_of, portions, text_portions
 from squallmark.llm.packing import BLOCK_VALUES
 from squallmark.llm.vocabulary import Vocabulary
+from squallmark.llm.workers import make_room
 from squallmark.operators.ordered import SLICE, with_running_totals
 from squallmark.session import expose_package, materialize
 
@@ -228,6 +229,7 @@ def _write_slice(
 def _read_files(
     folder: str, id_range: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    make_room()
     file_system, path = pyarrow.fs.FileSystem.from_uri(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with file_system.open_input_file(f"{path}/{entry['file']}") as source:
