@@ -1,87 +1,60 @@
 """A count-min sketch that is too large for one machine, and only has to tell once from twice.
 
-The counters of all rows form one long array, which is cut into shards. A partition of the data
-touches few of them, so its sketch is kept sparse: for each shard, a fragment that lists the
-counters that are not zero. The owner of a shard adds up the fragments of all partitions, and tells
-each partition which of its counters have reached two. No one ever holds the whole sketch.
+The counters of all rows form one long array. A partition of the data touches few of them, so its
+sketch is kept sparse, as the numbers of the counters that are not zero. A ``tally`` over these
+numbers merges the sketches of all partitions, and tells each which of its counters have reached
+two. No one ever holds the whole sketch.
 """
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from squallmark.llm.tally import Counted, read_numbers, write_numbers
+
 
 @dataclass(frozen=True)
-class ShardedSketch:
-    """The shape of the sketch: ``depth`` rows of ``width`` counters, cut into ``shards``."""
+class SparseSketch:
+    """The shape of the sketch: ``depth`` rows of ``width`` counters."""
 
     width: int
     depth: int
-    shards: int
 
     def __post_init__(self):
-        if min(self.width, self.depth, self.shards) < 1 or self.shard_counters > 2**31:
-            raise ValueError("a sketch needs counters, and at most 2 ** 31 of them in a shard")
-
-    @property
-    def shard_counters(self) -> int:
-        """How many counters a shard has; merging it takes one byte for each."""
-        return -(-self.width * self.depth // self.shards)
+        if min(self.width, self.depth) < 1 or self.width * self.depth > 2**62:
+            raise ValueError("a sketch needs counters, and at most 2 ** 62 of them")
 
-    def fragments(self, hashes: np.ndarray) -> dict[int, bytes]:
-        """The sketch of one partition's 64-bit item ``hashes``, by shard."""
+    def touched(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sketch of a partition's 64-bit ``hashes``: its counters, and which exceed one."""
         counters, counts = np.unique(self._counters(hashes), return_counts=True)
-        return {
-            shard: _write_fragment(counters[part] % self.shard_counters, counts[part])
-            for shard, part in self._by_shard(counters).items()
-        }
-
-    def merge(self, fragments: Sequence[bytes]) -> list[bytes]:
-        """Add up a shard's fragments. Answer each with one bit per counter: has it reached two?"""
-        totals = np.zeros(self.shard_counters, np.uint8)
-        for counters, counts in map(_read_fragment, fragments):
-            totals[counters] = np.minimum(totals[counters] + counts, 2)
-        return [
-            np.packbits(totals[counters] == 2).tobytes()
-            for counters, _ in map(_read_fragment, fragments)
-        ]
+        return counters, counts > 1
 
-    def seems_repeated(self, hashes: np.ndarray, answers: Mapping[int, bytes]) -> np.ndarray:
-        """Whether each item's smallest merged counter has reached two, given each shard's answer.
+    def seems_repeated(self, hashes: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """Whether each item's smallest counter is two or more, given which ``touched`` ones are.
 
         Counters only overestimate, so this holds for every item that does repeat.
         """
-        counters, which = np.unique(self._counters(hashes), return_inverse=True)
-        reached = np.zeros(len(counters), bool)
-        for shard, part in self._by_shard(counters).items():
-            bits = np.frombuffer(answers[shard], np.uint8)
-            reached[part] = np.unpackbits(bits, count=part.stop - part.start)
+        which = Counted.of(self._counters(hashes)).which
         return reached[which].reshape(self.depth, -1).all(axis=0)
 
+    def shard_of(self, keys: np.ndarray, shards: int) -> np.ndarray:
+        """Cut the array of counters into equal stretches."""
+        return keys // -(-self.width * self.depth // shards)
+
+    def write(self, keys: np.ndarray, twice: np.ndarray) -> bytes:
+        """The first counter, then the gaps between counters, each with a bit for "twice"."""
+        entries = twice.astype(np.int64)
+        entries[1:] += 2 * (keys[1:] - keys[:-1])
+        return keys[:1].astype("<i8").tobytes() + write_numbers(entries)
+
+    def read(self, payload: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The counters and bits that ``write`` was given."""
+        first, entries = int.from_bytes(payload[:8], "little"), read_numbers(payload[8:])
+        return first + (entries >> 1).cumsum(), entries & 1 == 1
+
     def _counters(self, hashes: np.ndarray) -> np.ndarray:
         """Each item's counter in each row, row after row, by double hashing."""
         stride = hashes >> np.uint64(32) | hashes << np.uint64(32)
         rows = np.arange(self.depth, dtype=np.uint64)[:, None]
         width = np.uint64(self.width)
         return (rows * width + (hashes + rows * stride) % width).astype(np.int64).ravel()
-
-    def _by_shard(self, sorted_counters: np.ndarray) -> dict[int, slice]:
-        shards = sorted_counters // self.shard_counters
-        firsts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-        stops = [*firsts[1:], len(shards)]
-        return {int(shards[first]): slice(first, stop) for first, stop in zip(firsts, stops)}
-
-
-def _write_fragment(counters: np.ndarray, counts: np.ndarray) -> bytes:
-    """Gaps between counters, each with a bit for "twice", with bytes of equal rank together.
-
-    The high bytes are then long runs of zeros, which the compression of the shuffle removes.
-    """
-    entries = (np.diff(counters, prepend=0) * 2 + (counts > 1)).astype("<u4")
-    return entries.view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _read_fragment(fragment: bytes) -> tuple[np.ndarray, np.ndarray]:
-    entries = np.frombuffer(fragment, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-    return np.cumsum(entries >> 1, dtype=np.int64), (entries & 1).astype(np.uint8) + 1

@@ -8,12 +8,12 @@ windows occur once. So the documents are dealt into blocks, which are read three
    words. The sketch never underestimates, so none is lost; its false alarms fall away here.
 3. Each block cuts out the words that a repeated window covers.
 
-The text is shuffled once, and all three passes read that shuffle. However often a block holds a
-window, it reports it twice at most, so a very common passage makes no hot key.
+The text is shuffled once, and all three passes read that shuffle. Counters and digests are both
+added up by a ``tally``. However often a block holds a window, it reports it once, so a very common
+passage makes no hot key.
 """
 
 import hashlib
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from squallmark.llm import tally
 from squallmark.llm.batches import Words
-from squallmark.llm.count_min import ShardedSketch
+from squallmark.llm.count_min import SparseSketch
+from squallmark.llm.tally import MAX_FAN_OUT, MESSAGE, Counted, Tally
 from squallmark.llm.workers import make_room
 from squallmark.session import expose_package, materialize
 
@@ -33,11 +35,9 @@ WINDOW_WORDS = 35
 BLOCK_BYTES = 4 * 2**20
 
 _SKETCH_DEPTH = 2
-_BLOCKS_PER_SHARD = 4
+_BLOCKS_PER_SHARD = 2
 _ROW_BYTES = 64
 _DIGEST = "S16"
-_MESSAGE = "shard long, block long, payload binary"
-_SUSPECTS = "shard long, block long, digests binary, starts binary, certain binary"
 _RESULT = """
     text string, n_words long, n_removed long,
     removed_spans array<struct<start: long, end: long>>"""
@@ -49,6 +49,7 @@ def remove_repeated_passages(
     *,
     block_bytes: int = BLOCK_BYTES,
     counters_per_byte: float = 2,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Cut from ``text`` every word in a window of ``window_words`` that also starts elsewhere.
 
@@ -61,9 +62,10 @@ def remove_repeated_passages(
     stay unchanged. Repeated rows repeat each other's windows. ``doc_id`` may be null or reused.
 
     ``block_bytes`` sets the memory of a task, which is some forty times that or the longest text.
-    ``counters_per_byte`` of text sets the width of the sketch. Neither affects the result.
+    ``counters_per_byte`` of text sets the width of the sketch, and ``max_fan_out`` the number of
+    messages that a block may send. None of the three affects the result.
     """
-    result = find_repeated_passages(docs, window_words, block_bytes, counters_per_byte)
+    result = find_repeated_passages(docs, window_words, block_bytes, counters_per_byte, max_fan_out)
     row = F.col("row")
     for name in result.columns[1:]:
         row = row.withField(name, F.col(name))
@@ -75,6 +77,7 @@ def find_repeated_passages(
     window_words: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
     counters_per_byte: float = 2,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """As ``remove_repeated_passages``, but with the input columns apart, in the struct ``row``.
 
@@ -87,24 +90,18 @@ def find_repeated_passages(
     text_bytes, largest_repeat = _measure(docs)
     blocks = max(text_bytes // block_bytes + 1, 4 * spark.sparkContext.defaultParallelism)
     shards = -(-blocks // _BLOCKS_PER_SHARD)
-    width = int(text_bytes * counters_per_byte) + 1
-    passes = _Passes(window_words, ShardedSketch(width, _SKETCH_DEPTH, shards))
+    sketch = SparseSketch(int(text_bytes * counters_per_byte) + 1, _SKETCH_DEPTH)
+    counters, digests = (Tally.spanning(keys, shards, max_fan_out) for keys in (sketch, _Digests()))
+    passes = _Passes(window_words, sketch, counters, digests)
 
     dealt = _deal(docs, blocks, salted=largest_repeat > block_bytes)
     by_block = dealt.groupBy("block")
-    answers = (
-        by_block.applyInArrow(lambda block: passes.sketch_block(block), _MESSAGE)
-        .groupBy("shard")
-        .applyInArrow(lambda fragments: passes.merge_shard(fragments), _MESSAGE)
-    )
-    repeats = (
-        by_block.cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, mail: passes.name_suspects(block, mail), _SUSPECTS)
-        .groupBy("shard")
-        .applyInArrow(_confirm_repeats, _MESSAGE)
+    sketches = by_block.applyInArrow(lambda block: passes.sketch_block(block), MESSAGE)
+    suspects = by_block.cogroup(counters.answers(sketches).groupBy("receiver")).applyInArrow(
+        lambda block, mail: passes.name_suspects(block, mail), MESSAGE
     )
     schema = StructType([dealt.schema["row"], *StructType.fromDDL(_RESULT)])
-    return by_block.cogroup(repeats.groupBy("block")).applyInArrow(
+    return by_block.cogroup(digests.answers(suspects).groupBy("receiver")).applyInArrow(
         lambda block, mail: passes.cut(block, mail), schema
     )
 
@@ -135,53 +132,51 @@ def _deal(docs: DataFrame, blocks: int, salted: bool) -> DataFrame:
     return materialize(dealt) if salted else dealt
 
 
+class _Digests:
+    """The digests of windows as the keys of a tally. They sort by their leading bytes."""
+
+    def shard_of(self, keys: np.ndarray, shards: int) -> np.ndarray:
+        return keys.view(">u4")[::4].astype(np.int64) * shards >> 32
+
+    def write(self, keys: np.ndarray, twice: np.ndarray) -> bytes:
+        return keys.tobytes() + np.packbits(twice).tobytes()
+
+    def read(self, payload: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.frombuffer(payload, _DIGEST, size)
+        twice = np.unpackbits(np.frombuffer(payload[keys.nbytes :], np.uint8), count=size)
+        return keys, twice.view(bool)
+
+
 @dataclass(frozen=True)
 class _Passes:
     """What tasks do with a block. A window is known by the number of its first word there."""
 
     window_words: int
-    sketch: ShardedSketch
+    sketch: SparseSketch
+    counters: Tally
+    digests: Tally
 
     def sketch_block(self, block: pa.Table) -> pa.Table:
         _, words = _in_order(block)
-        fragments = self.sketch.fragments(self._windows(words)[1])
-        return _addressed(list(fragments), block, {"payload": list(fragments.values())})
-
-    def merge_shard(self, fragments: pa.Table) -> pa.Table:
-        return _replies(fragments, self.sketch.merge(fragments["payload"].to_pylist()))
+        _, hashes = self._windows(words)
+        return self.counters.questions(block["block"][0].as_py(), *self.sketch.touched(hashes))
 
     def name_suspects(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """The digests and starts of the windows that seem repeated, by the shard of the digest.
-
-        A third occurrence in this block is ``certain`` and needs no digest. It travels by way of a
-        shard that depends on the block instead.
-        """
+        """Ask about the digests of the windows that seem repeated, and note where those start."""
         _, words = _in_order(block)
         starts, hashes = self._windows(words)
-        by_shard = dict(zip(answers["shard"].to_pylist(), answers["payload"].to_pylist()))
-        starts = starts[self.sketch.seems_repeated(hashes, by_shard)]
-        digests = words.hashed(starts, self.window_words, _digest, _DIGEST)
-
-        shard_of = (digests.view("<u8")[::2] % np.uint64(self.sketch.shards)).astype(np.int64)
-        group = _group_numbers(digests)
-        order = np.lexsort([group, shard_of])
-        third = np.zeros(len(order), bool)
-        third[2:] = group[order[2:]] == group[order[:-2]]
-        asked, certain = order[~third], _as_bytes(np.sort(starts[order[third]]))
-
-        own_shard = block["block"][0].as_py() % self.sketch.shards
-        shards = np.union1d(shard_of, [own_shard])
-        parts = np.split(asked, np.searchsorted(shard_of[asked], shards[1:]))
-        payloads = {
-            "digests": [digests[part].tobytes() for part in parts],
-            "starts": [_as_bytes(starts[part]) for part in parts],
-            "certain": [certain if shard == own_shard else b"" for shard in shards],
-        }
-        return _addressed(shards, block, payloads)
-
-    def cut(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
+        starts = starts[self.sketch.seems_repeated(hashes, tally.verdicts(answers))]
+        keys, twice, which = Counted.of(words.hashed(starts, self.window_words, _digest, _DIGEST))
+        note = tally.write_numbers(np.append(np.diff(starts, prepend=0), which))
+        number = block["block"][0].as_py()
+        return pa.concat_tables(
+            [self.digests.questions(number, keys, twice), self.digests.reminder(number, note)]
+        )
+
+    def cut(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         block, words = _in_order(block)
-        starts = np.sort(np.frombuffer(b"".join(repeats["payload"].to_pylist()), "<i4"))
+        gaps, which = np.split(tally.read_numbers(answers["note"].drop_null()[0].as_py()), 2)
+        starts = np.cumsum(gaps)[tally.verdicts(answers)[which]]
         owner = words.owner[starts]
         opens = np.ones(len(starts), bool)
         opens[1:] = (np.diff(starts) > self.window_words) | (np.diff(owner) > 0)
@@ -206,16 +201,6 @@ class _Passes:
         return starts, words.hashed(starts, self.window_words, xxhash.xxh3_64_intdigest, "<u8")
 
 
-def _confirm_repeats(suspects: pa.Table) -> pa.Table:
-    """Group one shard's digests, and tell each block which of its windows occur twice or more."""
-    group = _group_numbers(np.frombuffer(b"".join(suspects["digests"].to_pylist()), _DIGEST))
-    repeated = np.bincount(group)[group] > 1
-    starts = [np.frombuffer(payload, "<i4") for payload in suspects["starts"].to_pylist()]
-    verdicts = np.split(repeated, np.cumsum([len(part) for part in starts]))
-    replies = zip(starts, verdicts, suspects["certain"].to_pylist())
-    return _replies(suspects, [part[hit].tobytes() + certain for part, hit, certain in replies])
-
-
 def _in_order(block: pa.Table) -> tuple[pa.Table, Words]:
     """Sort by text, so that every pass numbers the words alike in whatever order rows arrive."""
     make_room()
@@ -242,27 +227,3 @@ def _without_spans(
 
 def _digest(window: bytes) -> bytes:
     return hashlib.blake2b(window, digest_size=16).digest()
-
-
-def _group_numbers(digests: np.ndarray) -> np.ndarray:
-    """The same small number for equal digests."""
-    values = pa.Array.from_buffers(pa.binary(16), len(digests), [None, pa.py_buffer(digests)])
-    return values.dictionary_encode().indices.to_numpy()
-
-
-def _as_bytes(starts: np.ndarray) -> bytes:
-    return starts.astype("<i4").tobytes()
-
-
-def _addressed(
-    shards: list[int] | np.ndarray, block: pa.Table, payloads: Mapping[str, list[bytes]]
-) -> pa.Table:
-    """One row from this block to each of the shards."""
-    columns = {name: pa.array(values, pa.binary()) for name, values in payloads.items()}
-    sender = pa.repeat(block["block"][0], len(shards))
-    return pa.table({"shard": pa.array(shards, pa.int64()), "block": sender, **columns})
-
-
-def _replies(messages: pa.Table, payloads: list[bytes]) -> pa.Table:
-    addresses = messages.select(["shard", "block"])
-    return addresses.append_column("payload", pa.array(payloads, pa.binary()))

@@ -1,15 +1,16 @@
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from squallmark.llm import queries
-from squallmark.llm.count_min import ShardedSketch
+from squallmark.llm.count_min import SparseSketch
 from squallmark.llm.sql import REPEATED_PASSAGES
 from squallmark.llm.substrings import remove_repeated_passages
+from squallmark.llm.tally import Tally
 from tests.comparing import physical_plan
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
     tuples_by_sql,
     with_clashing_columns,
 )
+from tests.llm.tallying import tallied
 
 
 def plain_removal(rows, length):
@@ -46,17 +48,12 @@ def removal(docs, length, **settings):
         yield doc_id, text, n_words, removed
 
 
-def test_the_merged_sketch_flags_every_repeat_and_few_others():
+def test_the_merged_sketch_flags_every_repeat_and_few_others(spark):
     hashes = np.random.default_rng(1).integers(0, 2**64, 9000, np.uint64)
     parts = [hashes[:3000], hashes[2900:6000], np.append(hashes[6000:], hashes[-50:])]
-    sketch, mail, answers = ShardedSketch(120_000, 2, 5), defaultdict(dict), defaultdict(dict)
-    for sender, part in enumerate(parts):
-        for shard, fragment in sketch.fragments(part).items():
-            mail[shard][sender] = fragment
-    for shard, fragments in mail.items():
-        for sender, answer in zip(fragments, sketch.merge(list(fragments.values()))):
-            answers[sender][shard] = answer
-    flagged = np.hstack([sketch.seems_repeated(part, answers[n]) for n, part in enumerate(parts)])
+    sketch = SparseSketch(120_000, 2)
+    answers = tallied(spark, Tally(sketch, 5, 1), [sketch.touched(part) for part in parts])
+    flagged = np.hstack(list(map(sketch.seems_repeated, parts, answers)))
     repeated = np.isin(np.hstack(parts), np.append(hashes[2900:3000], hashes[-50:]))
     assert flagged[repeated].all() and flagged[~repeated].mean() < 0.02
 
@@ -70,14 +67,18 @@ def test_a_passage_goes_from_both_documents_and_the_layout_stays(spark):
     ]
 
 
-@pytest.mark.parametrize("counters_per_byte", [0, 0.01, 2])
-def test_the_result_is_exact_however_small_the_sketch(spark, counters_per_byte, many_slices):
+@pytest.mark.parametrize(
+    ("counters_per_byte", "max_fan_out"), [(0, 4096), (0.01, 4096), (2, 4096), (0.01, 3), (2, 4)]
+)
+def test_the_result_is_exact_however_small_the_sketch_or_the_fan_out(
+    spark, counters_per_byte, max_fan_out, many_slices
+):
     chance, words = random.Random(3), ["a", "b", "ß", "c\xa0d", "\0", "e\n", "\tf"]
     rows = [(n, " ".join(chance.choices(words, k=chance.randint(0, 60)))) for n in range(120)]
     rows += [*ODD_ROWS, (200, "ha " * 500), (201, f"{prose(1, 30_000)} {prose(1, 9)}")]
     rows += [(300 + n, f"{prose(n + 5, 6)} {prose(2, 8)}") for n in range(100)]
     docs = with_clashing_columns(documents(spark, rows))
-    result = removal(docs, 5, counters_per_byte=counters_per_byte)
+    result = removal(docs, 5, counters_per_byte=counters_per_byte, max_fan_out=max_fan_out)
     assert ordered(result) == ordered(plain_removal(rows, 5))
 
 
@@ -89,9 +90,10 @@ def test_a_mass_of_repeated_rows_is_spread_over_the_blocks(spark, many_slices):
     assert max(Counter(task for _, task in placed).values()) < 450
 
 
-def test_other_columns_stay_and_the_text_is_shuffled_once(spark, sample_folder):
+@pytest.mark.parametrize("max_fan_out", [4, 4096])
+def test_other_columns_stay_and_the_text_is_shuffled_once(spark, sample_folder, max_fan_out):
     docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
-    result = remove_repeated_passages(docs)
+    result = remove_repeated_passages(docs, max_fan_out=max_fan_out)
     kept = ordered((row.doc_id, row.source) for row in result.collect())
     assert kept == tuples(docs, "doc_id", "source")
     assert physical_plan(result).partition("Initial Plan")[0].count("FileScan") == 1
