@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -51,6 +52,13 @@ _FURNITURE_WORDS = set(
 )
 # A name that starts so describes the state or subject of its element, not what the element is.
 _QUALIFIERS = {"has", "no", "with", "without", "tag", "category"}
+# A name that joins a region to a frame or a state, such as "nav-closed", may be the whole page's.
+_REGIONS = {"header", "menu", "nav", "navbar", "navigation", "side", "sidebar", "widget"}
+_FRAMES = set("closed collapsed container expanded layout open page widget wrap wrapper".split())
+# A header that is named after one of these holds the headline.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+# So much running text is taken for an article, and less for small print.
+_ARTICLE_CHARS = 200
 
 
 @dataclass(eq=False, repr=False, slots=True)
@@ -69,6 +77,8 @@ class Element:
     furniture: bool = False
     # A name or a form may also wrap the whole page, so such furniture is only suspected.
     suspected: bool = False
+    # Whether all that makes it suspected is also usual for a wrapper.
+    may_wrap: bool = False
     # Whether it lies in a main or article element, and in which article.
     in_content: bool = False
     article: "Element | None" = None
@@ -96,6 +106,11 @@ class _Piece(NamedTuple):
     in_link: bool
     heading: str | None
 
+    def is_prose(self) -> bool:
+        """Whether it is neither a link nor the wording of a form."""
+        box = self.element if self.element.is_container else self.element.container
+        return not (self.in_link or self.element.tag == "label" or box.tag == "form")
+
 
 def text_lines(page: str) -> list[Line]:
     """The page's blocks in order, without markup, scripts, styles and marked furniture.
@@ -155,10 +170,10 @@ class _Reader:
         self._pop_through(tag)
 
     def lines(self) -> list[Line]:
-        self._settle_furniture()
+        furniture = self._furniture()
         lines = []
         for block in self.blocks:
-            pieces = [piece for piece in block if not piece.element.furniture]
+            pieces = [piece for piece in block if piece.element not in furniture]
             if text := " ".join("".join(piece.text for piece in pieces).split()):
                 links = [piece.text.strip() for piece in pieces if piece.in_link]
                 _, element, _, heading = pieces[0]
@@ -177,8 +192,36 @@ class _Reader:
             is_wrapped = element.container.lines == element.lines
             element.outermost = element.container.outermost if is_wrapped else element
 
-    def _settle_furniture(self) -> None:
-        """Clear suspects that hold the page's main part, and pass the rest on to their children."""
+    def _furniture(self) -> set[Element]:
+        """The elements whose text goes. Possible wrappers stay if the article would go too."""
+        wrappers = self._around_main_part()
+
+        def is_marked(element: Element) -> bool:
+            return element.furniture or element.suspected and element not in wrappers
+
+        marked = self._with_children(is_marked)
+        has_headline = any(each.tag == "h1" and each not in marked for each in self.elements)
+        if has_headline or self._leaves_article(marked):
+            return marked
+        certain = self._with_children(lambda element: is_marked(element) and not element.may_wrap)
+        return certain if self._leaves_article(certain) else marked
+
+    def _with_children(self, is_chosen: Callable[[Element], bool]) -> set[Element]:
+        chosen = set()
+        for element in self.elements:
+            if element.parent in chosen or is_chosen(element):
+                chosen.add(element)
+        return chosen
+
+    def _leaves_article(self, dropped: set[Element]) -> bool:
+        """Whether declared content or enough running text lies outside these elements."""
+        if any(each.in_content and each not in dropped for each in self.elements):
+            return True
+        kept = (piece for block in self.blocks for piece in block if piece.element not in dropped)
+        return sum(len(piece.text.strip()) for piece in kept if piece.is_prose()) >= _ARTICLE_CHARS
+
+    def _around_main_part(self) -> set[Element]:
+        """The elements that hold the main element or the headline, and so are no furniture."""
         wrappers = set()
         for element in reversed(self.elements):
             is_headline = element.tag == "h1" and element.container.tag != "header"
@@ -188,9 +231,7 @@ class _Reader:
                 wrappers.update([element, element.parent])
             elif is_headline and not element.container.suspected:
                 wrappers.add(element.parent)
-        for element in self.elements:
-            element.furniture |= element.parent.furniture
-            element.furniture |= element.suspected and element not in wrappers
+        return wrappers
 
     def _end_block(self) -> None:
         if self.blocks[-1]:
@@ -215,7 +256,11 @@ def _new_element(tag: str, attribute_text: str, parent: Element, names_mislead:
 
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     # Inside an article, a header holds its headline and not the site's.
-    site_header = (tag == "header" or "header" in words) and not parent.in_content
+    in_article = parent.in_content or not words.isdisjoint(_ARTICLE_WORDS)
+    marks = words & _FURNITURE_WORDS
+    if (tag == "header" or "header" in words) and not in_article:
+        marks.add("header")
+    furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden
     is_content = not {tag, role}.isdisjoint(["article", "main"])
     container = parent if parent.is_container else parent.container
     element = Element(
@@ -225,8 +270,9 @@ def _new_element(tag: str, attribute_text: str, parent: Element, names_mislead:
         is_container=tag in _CONTAINERS or is_content,
         container=container,
         depth=container.depth + 1,
-        furniture=tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or hidden,
-        suspected=tag == "form" or site_header or not words.isdisjoint(_FURNITURE_WORDS),
+        furniture=furniture,
+        suspected=tag == "form" or bool(marks),
+        may_wrap=not furniture and marks <= (_REGIONS if words & _FRAMES else set()),
         in_content=is_content or parent.in_content,
     )
     element.article = element if "article" in (tag, role) else parent.article

@@ -42,10 +42,18 @@ LAYOUTS = {
     "a div per paragraph": f"<div>Site</div><div>{BODY.replace('p>', 'div>')}</div><div>Legal",
     "line breaks": f"<div>Home</div><div>Title<br>{FIRST}<br><br>{SECOND}<br/>End.</div>",
     "inside a form": f'<form><div class="layout has-sidebar"><div>{BODY}</div></div></form>',
+    "a header of its own": f"""<div id="header"><h1>Site</h1></div><div class="post">
+        <div class="post-header"><h1>Title</h1></div><p>{FIRST}<p>{SECOND}<p>End.</div>""",
     "teasers": f"<article><p>{NOISE}</p></article><article>{BODY}</article><article>More</article>",
     "code": f"""<title>{NOISE}</title><style>p>a{{}}</style><SCRIPT>x="</p><p>{NOISE}"</SCRIPT>
         <!-- <p>{NOISE}</p> --><div title="a > b">{BODY}</div><script>never closed {NOISE}""",
 }
+WRAPPERS = [
+    '<form id="page"><div id="menu">{links}</div><div>{body}</div><div id="footer">{noise}</form>',
+    '<div class="content-sidebar-wrap"><article>{body}</article><div class="sidebar">{noise}',
+    '<div>Site</div><div class="widget"><div class="widget-container">{body}</div></div>',
+    '<div class="page nav-closed"><nav>{links}</nav><div>{body}</div><div id="comments">{noise}',
+]
 TAGS_AND_WORDS = [*re.findall("<[^>]*>", " ".join(LAYOUTS.values())), *FIRST.split()]
 HOSTILE = ["<div>x ", "<a ", "<b>y</i>", "<!--", '<p a="', "<title ", "&#1"]
 
@@ -55,6 +63,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_a_wrapper_that_sounds_like_furniture_does_not_take_the_article_along(wrapper):
+    page = wrapper.format(links=LINKS, body=BODY.replace("h1", "h2"), noise=prose(8, 300))
+    assert main_text(page) == ARTICLE
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -64,6 +78,10 @@ def test_the_article_is_found_in_any_layout(layout):
         (f'<div class="ad">{NOISE}</div><article>Hi.</article><div>{NOISE}</div>', "Hi."),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
         (f"<ul>{LINKS}</ul>", ""),
+        (f'<div class="sidebar-left">{FIRST}</div><div class="comment-wrap">{FIRST}</div>', ""),
+        (f"<form><p>{FIRST}</p><div><label>{FIRST}</label></div></form>", ""),
+        (f'<article></article><div class="sidebar-wrap">{FIRST}</div>', ""),
+        (f'<div><h1>Hi</h1>Bye.</div><div class="widget">{FIRST}</div>', "Hi Bye."),
         ('<h2 id="related-work">Work</h2><pre>x <i class="comment"># y</i></pre>', "Work x # y"),
         ("plain text", "plain text"),
         ('<p>cut off <a href="', "cut off"),
