@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 BUCKETS = 16
 
+_REVISION = "revision"
 _NULL_REFUSED = "null in the required column"
 
 
@@ -95,6 +96,12 @@ class AppendTable:
             return self._sql("SHOW PARTITIONS IDENTIFIER(:table)").first() is None
         return not self.read().inputFiles()
 
+    def discover_partition(self, column: str, value: int) -> None:
+        """List the table's folders anew, unless the catalog has a partition with this value."""
+        show = f"SHOW PARTITIONS IDENTIFIER(:table) PARTITION ({column} = {value})"
+        if self._sql(show).first() is None:
+            self.spark.catalog.recoverPartitions(self.name)
+
     def append(self, rows: DataFrame) -> int:
         """Append all rows and return their number.
 
@@ -196,6 +203,9 @@ class AppendTable:
                 self._create("LOCATION :folder", folder=self.folder)
             elif error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
+            elif self.spec.subpartition_by == _REVISION:
+                # The commit records of a keyed table tell whether the catalog lacks anything.
+                return
             # A job may also have stopped between storing files and telling the catalog of them.
             if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
                 self.spark.catalog.recoverPartitions(self.name)
@@ -256,11 +266,12 @@ class KeyedTable:
         self.spec = spec
         self.columns = StructType.fromDDL(spec.columns).fieldNames()
         columns = f"{spec.columns}, is_removed boolean, revision bigint"
-        stored = replace(spec, columns=columns, subpartition_by="revision")
+        stored = replace(spec, columns=columns, subpartition_by=_REVISION)
         if spec.bucket_by:
             stored = replace(stored, columns=f"{columns}, bucket int", partition_by="bucket")
         self.revisions = warehouse.table(stored)
         self._commits = CommitLog(warehouse.spark, f"{self.revisions.folder}/_commits")
+        self._in_catalog = 0
         partition = stored.partition_by
         self._partition = F.col(partition).cast("string") if partition else F.lit("")
 
@@ -324,7 +335,12 @@ class KeyedTable:
         return self.overwrite(self.read())
 
     def _state(self) -> _Commit:
-        return _Commit(**self._commits.newest())
+        """The newest commit, which a process with a catalog of its own may have made."""
+        state = _Commit(**self._commits.newest())
+        if state.last != self._in_catalog:
+            self.revisions.discover_partition(_REVISION, state.last)
+            self._in_catalog = state.last
+        return state
 
     def _reserve(self) -> _Commit:
         """Take a new revision number, so that what a stopped upsert has left is never counted."""
@@ -341,6 +357,7 @@ class KeyedTable:
         rows = rows.observe(touched, F.collect_set(self._partition).alias("partitions"))
         count = self.revisions.append(rows.select(*self.revisions.columns))
         self._commits.add(asdict(state.after(set(touched.get["partitions"] if count else ()))))
+        self._in_catalog = state.reserved
         return count
 
     def _bucket(self) -> Column:

@@ -137,6 +137,27 @@ def test_upserts_replace_remove_and_revive_across_handles(warehouse, notes):
     assert table.revisions.read().select("revision").distinct().count() == 4
 
 
+def test_a_reader_with_its_own_catalog_follows_upserts_and_compactions(spark, warehouse, notes):
+    writer = warehouse.keyed_table(NOTES)
+    writer.upsert(notes((1, "a", "old")))
+    reader = Warehouse(spark, warehouse.folder, scratch_name()).keyed_table(NOTES)
+    assert texts(reader) == ["old"]
+    writer.upsert(notes((1, "a", "new"), (2, "a", "added")))
+    writer.upsert(notes())
+    assert texts(reader) == ["added", "new"]
+    writer.compact()
+    assert texts(reader) == ["added", "new"]
+
+
+def test_a_keyed_table_that_the_catalog_knows_is_not_listed(spark, warehouse, notes, monkeypatch):
+    warehouse.keyed_table(NOTES).upsert(notes((1, "a", "old"), (2, "a", "kept")))
+    listed = []
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", listed.append)
+    reopened = Warehouse(spark, warehouse.folder, warehouse.namespace).keyed_table(NOTES)
+    reopened.upsert(notes((1, "a", "new")))
+    assert texts(reopened) == ["kept", "new"] and listed == []
+
+
 def test_a_read_sees_no_later_upsert_and_shuffles_only_revised_partitions(warehouse, notes):
     table = warehouse.keyed_table(NOTES)
     table.upsert(notes((1, "a", "old"), (2, "a", "settled")))
