@@ -1,7 +1,9 @@
 """Licence scans by the Dice coefficient over word bigrams, in DataFrame code only.
 
 A licence may be a whole document or one line of it, so the whole text and each of its paragraphs,
-lines and sentences is compared with the templates. Both are first reduced to lowercase words.
+lines and sentences is compared with the templates. Both are first reduced to lowercase words. It
+may also span paragraphs or stand in mid-sentence, so each template is compared as well with the
+windows of as many words as it has, whatever breaks lie in them.
 
 Sets of n and m bigrams share min(n, m) at most, so they reach a coefficient of t only if n lies
 between m * t / (2 - t) and m * (2 - t) / t. A passage meets only the templates within those bounds.
@@ -11,7 +13,7 @@ import json
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squallmark.functions.evaluation import let, once
@@ -24,6 +26,9 @@ MIN_DICE = 0.8
 MAX_TEMPLATE_CHARS = 4 * 2**20
 
 _WORD = r"[\p{L}\p{N}]+"
+# A word as written, with all that leads up to it. In lower case, a dotted capital I ends its word.
+_WRITTEN_WORD = r"\G[^\p{L}\p{N}]*+(?:[\p{L}\p{N}&&[^\u0130]]++\u0130?|\u0130)"
+_BEFORE_WORDS = r"^[^\p{L}\p{N}]+"
 # Between paragraphs, between lines, and between sentences.
 _BREAKS = [r"\n[^\p{L}\p{N}\n]*+\n", "\n", r"\n|[.!?] "]
 _MATCHES = "array<struct<license: string, dice: double, passage: string>>"
@@ -38,8 +43,9 @@ def scan_licenses(
 
     A passage counts for the one licence whose template it is nearest to, if that reaches
     ``min_dice``. A passage that is equally near to several licences names none of them, as when a
-    notice is cut off before the name. ``matches`` has each licence found, with its best ``dice``
-    and ``passage``, best first and then by name; ``license`` and ``dice`` repeat the first.
+    notice is cut off before the name. A window counts for its template's licence, unless another
+    licence explains the same words as well. ``matches`` has each licence found, with its best
+    ``dice`` and ``passage``, best first and then by name; ``license`` and ``dice`` are the first's.
     ``templates`` are pairs of a name and a text, ``MAX_TEMPLATE_CHARS`` in all, and are broadcast.
 
     Every input row gives one row, also if it is repeated or its id is null or reused. Without a
@@ -53,28 +59,33 @@ def scan_licenses(
         raise ValueError(f"templates may hold {MAX_TEMPLATE_CHARS} characters in all")
     threshold = Fraction(min_dice).limit_denominator(10_000)
     pair = F.explode(F.from_json(F.lit(json.dumps(templates)), "array<array<string>>"))
+    wording = F.col("pair")[1]
+    may_lack = F.ceil(F.size("template") * float(1 - threshold / (2 - threshold))).cast("int")
     known = (
         docs.sparkSession.range(1, numPartitions=1)
         .select(pair.alias("pair"))
-        .select(F.col("pair")[0], _longest_first(F.col("pair")[1]))
-        .toDF("license", "template")
+        .select(F.col("pair")[0], _longest_first(wording), F.size(_bigrams(wording)))
+        .toDF("license", "template", "length")
+        .withColumn("telling", F.slice("template", 1, may_lack + 1))
     )
+    listed = [row.asDict() for row in known.collect() if row.template]
 
     size, template_size = F.size("bigrams").cast("long"), F.size("template").cast("long")
     shared = F.size(F.array_intersect("bigrams", "template"))
     total = size + template_size
     scored = (
-        _passages(docs, known, threshold)
+        _passages(docs, listed)
         .withColumn("band", _band(size))
         .join(F.broadcast(_by_band(known, threshold)), "band")
         .filter(_reaches(F.least(size, template_size), total, threshold))
         .filter(_reaches(shared, total, threshold))
         .select("document", "passage", "license", (2 * shared / total).alias("dice"))
     )
+    windows = _unrivalled(_windows(docs, listed, threshold), listed)
     found = F.coalesce("matches", F.array().cast(_MATCHES))
     return (
         docs.select(document_key().alias("document"))
-        .transform(lookup, large(_best_matches(scored)), ["document"], "left")
+        .transform(lookup, large(_best_matches(scored, windows)), ["document"], "left")
         .select(
             "document.doc_id",
             F.get(found, 0)["license"].alias("license"),
@@ -121,30 +132,147 @@ def _by_band(templates: DataFrame, threshold: Fraction) -> DataFrame:
     return templates.filter(size > 0).withColumn("band", F.explode(bands))
 
 
-def _passages(docs: DataFrame, templates: DataFrame, threshold: Fraction) -> DataFrame:
-    """The passages that could match a template, with their distinct ``bigrams``.
+def _is_among(templates: list[dict], field: str) -> str:
+    """An SQL lambda that tells whether a bigram is in this field of any template."""
+    bigrams = sorted({bigram for template in templates for bigram in template[field]})
+    listed = ", ".join(f"{bigram}L" for bigram in bigrams) or "NULL"
+    return f"bigram -> bigram IN ({listed})"
 
-    A match lacks only so many of a template's bigrams, so it holds one of the longest few, and so
-    does its document. Most documents hold none of those and need not be cut up at all.
-    """
-    may_lack = F.ceil(F.size("template") * float(1 - threshold / (2 - threshold))).cast("int")
-    telling = templates.select(F.explode(F.slice("template", 1, may_lack + 1))).distinct().collect()
-    listed = ", ".join(f"{bigram}L" for (bigram,) in telling) or "NULL"
-    could_match = F.expr(f"exists(bigrams, bigram -> bigram IN ({listed}))")
-    cuts = [F.split("text", pattern) for pattern in _BREAKS]
+
+def _could_match(templates: list[dict]) -> Column:
+    """A match lacks only so many of a template's bigrams, so it holds one of the longest few."""
+    return F.expr(f"exists(bigrams, {_is_among(templates, 'telling')})")
+
+
+def _candidates(docs: DataFrame, templates: list[dict]) -> DataFrame:
+    """The documents with a telling bigram. Most hold none and need not be cut up at all."""
     return (
         docs.select("doc_id", "text", once(_bigrams(F.col("text"))).alias("bigrams"))
-        .filter(could_match)
-        .select(once(document_key()).alias("document"), "text")
+        .filter(_could_match(templates))
+        .select(once(document_key()).alias("document"), "text", "bigrams")
+    )
+
+
+def _passages(docs: DataFrame, templates: list[dict]) -> DataFrame:
+    """The passages that could match a template, with their distinct ``bigrams``."""
+    cuts = [F.split("text", pattern) for pattern in _BREAKS]
+    return (
+        _candidates(docs, templates)
         .select("document", F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))))
         .toDF("document", "passage")
         .withColumn("bigrams", once(F.array_distinct(_bigrams(F.col("passage")))))
-        .filter(could_match)
+        .filter(_could_match(templates))
     )
 
 
-def _best_matches(scored: DataFrame) -> DataFrame:
-    """Settle each passage on its nearest licence, and each licence on its best passage."""
+def _windows(docs: DataFrame, templates: list[dict], threshold: Fraction) -> DataFrame:
+    """The matching windows. A document is searched for the templates that it holds enough of."""
+    fields = "license: string, template: array<long>, length: int, telling: array<long>"
+    known = F.from_json(F.lit(json.dumps(templates)), f"array<struct<{fields}>>")
+    held = F.array_distinct(F.expr(f"filter(bigrams, {_is_among(templates, 'template')})"))
+
+    def is_possible(each: Column) -> Column:
+        shared = F.size(F.array_intersect(each["template"], "held"))
+        return _reaches(shared, shared + F.size(each["template"]), threshold)
+
+    def quoted(window: Column) -> Column:
+        words = _part(F.col("words"), window["start"], F.col("length") + 1)
+        passage = F.regexp_replace(F.array_join(words, ""), _BEFORE_WORDS, "")
+        return window.withField("passage", passage)
+
+    windows = F.transform(let(_matching_windows(threshold), _peaks), quoted)
+    return (
+        _candidates(docs, templates)
+        .withColumn("held", once(held))
+        .withColumn("possible", once(F.filter(known, is_possible)))
+        .filter(F.size("possible") > 0)
+        .withColumn("words", once(matches(F.col("text"), _WRITTEN_WORD)))
+        .select("document", "bigrams", "words", F.inline("possible"))
+        .withColumn("length", F.least("length", F.size("bigrams")))
+        .select("document", "license", "template", "length", F.inline(windows))
+    )
+
+
+def _part(items: Column, start: Column, length: Column) -> Column:
+    """So many items from ``start``, counted from 0. In a lambda, ``slice`` would copy all items."""
+    return F.transform(F.sequence(start, start + length - 1), lambda at: F.get(items, at))
+
+
+def _matching_windows(threshold: Fraction) -> Column:
+    """Each window of ``length`` bigrams around a ``telling`` one that matches the ``template``."""
+    bigrams, length = F.col("bigrams"), F.col("length")
+
+    def starts_around(places: Column) -> Column:
+        def not_yet_listed(place: Column, number: Column) -> Column:
+            first = F.greatest(F.get(places, number - 1) + 1, place - length + 1, F.lit(0))
+            return F.sequence(first, place)
+
+        starts = F.flatten(F.transform(places, not_yet_listed))
+        return F.filter(starts, lambda start: start + length <= F.size(bigrams))
+
+    def match_at(start: Column) -> Column:
+        def scored(own: Column) -> Column:
+            shared = F.array_intersect(own, "template")
+            total = F.size(own).cast("long") + F.size("template")
+            dice = 2 * F.size(shared) / total
+            window = F.struct(start.alias("start"), shared.alias("shared"), dice.alias("dice"))
+            return F.when(_reaches(F.size(shared), total, threshold), window)
+
+        return let(F.array_distinct(_part(bigrams, start, length)), scored)
+
+    places = F.transform(bigrams, lambda each, at: F.when(F.array_contains("telling", each), at))
+    return F.array_compact(F.transform(let(F.array_compact(places), starts_around), match_at))
+
+
+def _peaks(windows: Column) -> Column:
+    """Of one template's windows, those that no overlapping one beats. Of equals, the first wins."""
+    length = F.col("length")
+
+    def is_peak(window: Column, number: Column) -> Column:
+        def beats(other: Column) -> Column:
+            ahead = window["start"] - other["start"]
+            wins_tie = (other["dice"] == window["dice"]) & (ahead > 0)
+            is_better = (other["dice"] > window["dice"]) | wins_tie
+            return other.isNotNull() & (F.abs(ahead) < length) & is_better
+
+        return ~F.exists(_part(windows, number - length, 2 * length), beats)
+
+    return F.filter(windows, is_peak)
+
+
+def _unrivalled(windows: DataFrame, templates: list[dict]) -> DataFrame:
+    """Drop the windows whose words another licence explains as well; related ones read alike.
+
+    A rival overlaps the window and weighs no less, in shared bigrams times coefficient. Its
+    template has most of the window's shared bigrams and fits as closely, or else has all of them,
+    as three BSD clauses contain two.
+    """
+    reach = max((template["length"] for template in templates), default=0)
+    nearby = Window.partitionBy("document").orderBy("start").rangeBetween(-reach, reach)
+    others = F.collect_list(F.struct("license", "template", "start", "stop", "dice", "weight"))
+
+    def is_rival(other: Column) -> Column:
+        common = F.size(F.array_intersect("shared", other["template"]))
+        fits_as_closely = (2 * common > F.size("shared")) & (other["dice"] >= F.col("dice"))
+        return (
+            (other["license"] != F.col("license"))
+            & (F.greatest(other["start"], "start") < F.least(other["stop"], "stop"))
+            & (other["weight"] >= F.col("weight"))
+            & (fits_as_closely | (common == F.size("shared")))
+        )
+
+    return (
+        windows.distinct()
+        .withColumn("stop", F.col("start") + F.col("length"))
+        .withColumn("weight", F.size("shared") * F.col("dice"))
+        .withColumn("others", others.over(nearby))
+        .filter(~F.exists("others", is_rival))
+        .select("document", "license", "dice", "passage")
+    )
+
+
+def _best_matches(scored: DataFrame, windows: DataFrame) -> DataFrame:
+    """Settle each passage on its nearest licence, and each licence on its best match."""
     nearest = (
         scored.groupBy("document", "passage")
         .agg(
@@ -154,7 +282,10 @@ def _best_matches(scored: DataFrame) -> DataFrame:
         .filter(F.col("first.license") == F.col("last.license"))
         .select("document", "last.license", "last.dice", "passage")
     )
-    best = earliest(nearest, ["document", "license"], [F.desc("dice"), "passage"])
+    found = nearest.withColumn("is_window", F.lit(False)).unionByName(
+        windows.withColumn("is_window", F.lit(True))
+    )
+    best = earliest(found, ["document", "license"], [F.desc("dice"), "is_window", "passage"])
     ranked = F.struct(-F.col("dice"), F.struct("license", "dice", "passage").alias("match"))
     return best.groupBy("document").agg(
         F.sort_array(F.collect_list(ranked))["match"].alias("matches")

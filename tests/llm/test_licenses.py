@@ -1,5 +1,6 @@
 import random
 import re
+from collections import namedtuple
 
 import pytest
 
@@ -9,14 +10,43 @@ from squallmark.llm.licenses import scan_licenses
 from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, ordered, prose, tuples, with_clashing_columns
 
+Match = namedtuple("Match", "name template places shared dice")
 
-def bigrams(text):
+
+def word_pairs(text):
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text):
+    return set(word_pairs(text))
+
+
+def plain_peaks(pairs, name, wording, min_dice):
+    """Slide a template over every word, and keep the best of the windows that overlap."""
+    its, length, found = bigrams(wording), min(len(word_pairs(wording)), len(pairs)), []
+    for start in range(0 if its.isdisjoint(pairs) else len(pairs) - length + 1):
+        own = set(pairs[start : start + length])
+        if (dice := 2 * len(own & its) / (len(own) + len(its))) >= min_dice:
+            found.append(Match(name, its, set(range(start, start + length)), own & its, dice))
+    for match in found:
+        overlapping = [other for other in found if other.places & match.places]
+        if max(overlapping, key=lambda other: other.dice) is match:
+            yield match
+
+
+def is_rival(other, match):
+    share = len(match.shared & other.template) / len(match.shared)
+    return (
+        other.name != match.name
+        and other.places & match.places
+        and len(other.shared) * other.dice >= len(match.shared) * match.dice
+        and (share == 1 or share > 0.5 and other.dice >= match.dice)
+    )
 
 
 def plain_scan(rows, templates, min_dice):
-    """Compare every passage with every template, without any bounds."""
+    """Compare every passage and window with every template, without any bounds."""
     known = [(name, bigrams(text)) for name, text in templates if bigrams(text)]
     for doc_id, text in rows:
         cuts = [re.split(pattern, text or "") for pattern in (r"\n\W*?\n", r"\n", r"\n|[.!?] ")]
@@ -26,6 +56,11 @@ def plain_scan(rows, templates, min_dice):
             dice, name = max(scores)
             if dice >= min_dice and {other for score, other in scores if score == dice} == {name}:
                 best[name] = max(dice, best.get(name, 0))
+        pairs = word_pairs(text or "")
+        peaks = [peak for template in templates for peak in plain_peaks(pairs, *template, min_dice)]
+        for peak in peaks:
+            if not any(is_rival(other, peak) for other in peaks):
+                best[peak.name] = max(peak.dice, best.get(peak.name, 0))
         ranked = sorted(best.items(), key=lambda match: (-match[1], match[0]))
         yield doc_id, [name for name, _ in ranked], [dice for _, dice in ranked]
 
@@ -69,6 +104,46 @@ def test_standard_licences_are_told_apart(spark):
     ]
 
 
+def test_a_licence_of_many_paragraphs_is_found_inside_a_long_text(spark):
+    whole = dict(reversed(standard_templates()))
+    spaced = {name: re.sub(r"\n\s*(?=\d\. )", "\n\n", text) for name, text in whole.items()}
+    two, three = spaced["BSD-2-Clause"], spaced["BSD-3-Clause"]
+    # The holder and the texts around the licences are made up for the test.
+    cases = {text: [name] for name, text in spaced.items()} | {
+        three.replace("the copyright holder nor", "Jo Example and Sons Ltd nor"): ["BSD-3-Clause"],
+        f"All rights reserved.\n\n{two}": ["BSD-2-Clause", "LicenseRef-All-Rights-Reserved"],
+        f"{two}\n\n{three}": ["BSD-2-Clause", "BSD-3-Clause"],
+    }
+    rows = [(n, f"{prose(1, 400)}\n\n{text}\n\n{prose(2, 400)}") for n, text in enumerate(cases)]
+    result = scan_licenses(documents(spark, rows))
+    assert tuples(result, "doc_id", "matches.license") == ordered(enumerate(cases.values()))
+
+
+def test_a_notice_is_found_and_quoted_in_mid_sentence(spark):
+    # The holders and sentences are made up for the test.
+    cases = {
+        "This software is released under the MIT License.": [
+            ("MIT", "released under the MIT License")
+        ],
+        "This project is licensed under the MIT License - see the LICENSE file for details": [
+            ("MIT", "licensed under the MIT License")
+        ],
+        "Copyright 2020 İzmİr Example, all rights reserved": [
+            ("LicenseRef-All-Rights-Reserved", "all rights reserved")
+        ],
+        "Text is licenced under CC BY-NC 4.0 and code released\nunder the ISC License too": [
+            ("CC-BY-NC-4.0", "licenced under CC BY-NC 4.0"),
+            ("ISC", "released\nunder the ISC License"),
+        ],
+        "We hear that this project is licensed under the terms of the Example License now": [],
+    }
+    result = scan_licenses(documents(spark, list(enumerate(cases))))
+    assert tuples(result, "doc_id", "matches") == [
+        (number, [{"license": name, "dice": 1.0, "passage": passage} for name, passage in found])
+        for number, found in enumerate(cases.values())
+    ]
+
+
 def test_empty_tables_give_no_match(spark):
     assert tuples(scan_licenses(documents(spark, []))) == []
     assert tuples(scan_licenses(documents(spark, [(1, "a b")]), [])) == [(1, None, None, [])]
