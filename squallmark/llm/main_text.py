@@ -3,21 +3,22 @@
 Without its markup a page is a list of lines, with blank ones wherever the layout steps into or out
 of a container. Summed over a sliding window of lines, the length of the text surges where the
 article begins and dives where it ends; menus and small print stay low, and link text counts for
-nothing. The heaviest stretch between a surge and a dive is the article. Its short first and last
-lines do not show in the sums, and an inset may interrupt it, so both ends are then moved to the
-first and last line that is laid out like the stretch.
+nothing. The heaviest stretch between a surge and a dive is the core of the article. Its short first
+and last lines do not show in the sums, and an inset may interrupt it, so both ends are then moved
+to the first and last line that is laid out like the stretch. An article may go on in containers of
+another look, so the neighbouring stretches of running text are added, with all that lies between.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squallmark.llm.batches import text_portions
-from squallmark.llm.markup import Line, text_lines
+from squallmark.llm.markup import Element, Line, text_lines
 from squallmark.session import expose_package
 
 WINDOW_LINES = 3
@@ -28,6 +29,7 @@ _PORTION_BYTES = 2 * 2**20
 _MENU_LINKS, _MENU_SHARE = 3, 0.7
 # Text under the headline counts so many times, so that a long reader's comment does not beat it.
 _HEADLINE_FACTOR = 5
+_SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 
 def with_main_text(
@@ -69,8 +71,12 @@ def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SU
     if not stretches:
         return ""
     heaviest = max(stretches, key=lambda stretch: sum(weights[stretch]))
-    article = _whole_article([line for line in spaced[heaviest] if line], lines)
-    return " ".join(line.text for line in article)
+    article = _laid_out_alike([line for line in spaced[heaviest] if line], lines)
+    if lines[article.start].container.article:
+        article = _with_headline(article, lines)
+    else:
+        article = _Surroundings(spaced, weights, window_lines, surge_chars).whole_article(article)
+    return " ".join(lines[place].text for place in article)
 
 
 def surges_and_dives(
@@ -156,17 +162,130 @@ def _layout(line: Line) -> Hashable:
     return (box.outermost.container, box.style) if is_repeatable else box
 
 
-def _whole_article(stretch: Iterable[Line], lines: list[Line]) -> list[Line]:
-    """From the first to the last line that has the stretch's main layout, with the headline."""
+def _laid_out_alike(stretch: Iterable[Line], lines: list[Line]) -> range:
+    """From the first to the last line that has the stretch's main layout."""
     layouts = Counter()
     for line in stretch:
         layouts[_layout(line)] += _weight(line)
     main_layout = max(layouts, key=layouts.get)
     places = [place for place, line in enumerate(lines) if _layout(line) == main_layout]
-    first, stop = places[0], places[-1] + 1
+    return range(places[0], places[-1] + 1)
 
+
+def _with_headline(article: range, lines: list[Line]) -> range:
+    first, stop = article.start, article.stop
     headlines = [place for place in range(stop) if lines[place].heading == "h1"]
     # Outside declared content, a headline that is further away is more likely the site's name.
     if headlines and (headlines[-1] == first - 1 or lines[first].container.in_content):
         first = min(first, headlines[-1])
-    return lines[first:stop]
+    return range(first, stop)
+
+
+def _spans(lines: list[Line]) -> dict[Element, range]:
+    """Which of the lines each container holds, directly or further down."""
+    firsts, lasts = {}, {}
+    for found, places in ((firsts, range(len(lines))), (lasts, reversed(range(len(lines))))):
+        for place in places:
+            box = lines[place].container
+            while box and box not in found:
+                found[box], box = place, box.container
+    return {box: range(first, lasts[box] + 1) for box, first in firsts.items()}
+
+
+class _Surroundings:
+    """The stretches of a page, as ranges of its lines, and which of them continue an article."""
+
+    def __init__(
+        self, spaced: list[Line | None], weights: list[int], window_lines: int, surge_chars: int
+    ):
+        self.lines = [line for line in spaced if line]
+        self.surge_chars = surge_chars
+        self.spans = _spans(self.lines)
+        places = list(accumulate(map(bool, spaced), initial=0))
+        # Opening and closing words may be too few for a surge, so any text starts a stretch here.
+        ends = surges_and_dives(weights, window_lines, 1)
+        self.stretches = [range(places[surge], places[dive]) for surge, dive in ends]
+
+    def whole_article(self, core: range) -> range:
+        """The core with its neighbours. Those next to it show how far its region reaches."""
+        article = _with_headline(core, self.lines)
+        comments = self._comments(core)
+        for _ in range(2):
+            article = _with_headline(self._widened(article, comments), self.lines)
+        return article
+
+    def _widened(self, article: range, comments: set[int]) -> range:
+        """Go outwards. Beyond the region, the first long text of another kind ends the search."""
+        before = [range(each.start, min(each.stop, article.start)) for each in self.stretches]
+        after = [range(max(each.start, article.stop), each.stop) for each in self.stretches]
+        region, kept = self._region(article), [article[0], article[-1]]
+        for side in (reversed(before), after):
+            for stretch in filter(None, side):
+                own = self._without_strays([place for place in stretch if place not in comments])
+                kept += [place for place in own if place in region]
+                beyond = [place for place in own if place not in region]
+                if self._is_running_text(beyond):
+                    kept += beyond
+                elif self._is_long(place for place in stretch if place not in region):
+                    break
+        return range(min(kept), max(kept) + 1)
+
+    def _region(self, article: range) -> range:
+        """The declared content, or the article's container with the wrappers that it opens."""
+        box = self.lines[article.start].container
+        if box.in_content:
+            return range(len(self.lines))
+        while article[-1] not in self.spans[box]:
+            box = box.container
+        if box.tag in ("", "body"):
+            return range(article.start, self.spans[box].stop)
+        start = self.spans[box].start
+        while box.container.tag not in ("", "body") and self.spans[box.container].start == start:
+            box = box.container
+        return self.spans[box]
+
+    def _without_strays(self, places: list[int]) -> list[int]:
+        """Leave out containers with only a few loose words, unless they are declared content."""
+        groups = [list(own) for _, own in groupby(places, lambda at: self.lines[at].container)]
+        return [place for own in groups if not self._is_stray(own) for place in own]
+
+    def _is_stray(self, places: list[int]) -> bool:
+        line = self.lines[places[0]]
+        is_marked_up = line.container.in_content or line.in_paragraph or line.heading
+        return len(places) == 1 and not is_marked_up and self._is_label(places[0])
+
+    def _is_running_text(self, places: list[int]) -> bool:
+        """Whether the lines are more than a bare note or a box of a label and one paragraph."""
+        if len(places) < 2:
+            return self._is_long(places) and self.lines[places[0]].in_paragraph
+        first, last = self.lines[places[0]], self.lines[places[-1]]
+        opens_text = first.heading in ("h1", "h2") or not self._is_label(places[0])
+        if self._is_long(places):
+            return opens_text or len(places) > 2
+        return opens_text and last.in_paragraph
+
+    def _comments(self, core: range) -> set[int]:
+        """The lines of later containers that hold only like boxes, each a name and then a text."""
+        entries = defaultdict(list)
+        for box, span in self.spans.items():
+            if box.container and self.spans[box.container].start >= core.stop and len(span) > 1:
+                is_named = self._is_label(span[0]) and not self.lines[span[0]].heading
+                if is_named and box.tag != "section":
+                    entries[box.container, box.style].append(span)
+        threads = []
+        for (thread, _), boxes in entries.items():
+            span = self.spans[thread]
+            has_title = bool(self.lines[span[0]].heading)
+            if len(boxes) > 1 and sum(map(len, boxes)) + has_title == len(span):
+                threads.append(span)
+        comments = set()
+        for span in sorted(threads, key=len, reverse=True):
+            if span[0] not in comments and not self.lines[span[0]].container.in_content:
+                comments.update(span)
+        return comments
+
+    def _is_label(self, place: int) -> bool:
+        return not self._is_long([place]) and not self.lines[place].text.endswith(_SENTENCE_ENDS)
+
+    def _is_long(self, places: Iterable[int]) -> bool:
+        return sum(_weight(self.lines[place]) for place in places) >= self.surge_chars

@@ -96,6 +96,7 @@ class Line:
     links: int
     container: Element
     heading: str | None
+    in_paragraph: bool
 
 
 class _Piece(NamedTuple):
@@ -105,6 +106,7 @@ class _Piece(NamedTuple):
     element: Element
     in_link: bool
     heading: str | None
+    in_paragraph: bool
 
     def is_prose(self) -> bool:
         """Whether it is neither a link nor the wording of a form."""
@@ -143,8 +145,8 @@ class _Reader:
         if text:
             heading = min((tag for tag in _HEADINGS if self.open_tags[tag]), default=None)
             decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
-            in_link = self.open_tags["a"] > 0
-            self.blocks[-1].append(_Piece(decoded, self.stack[-1], in_link, heading))
+            in_link, in_paragraph = self.open_tags["a"] > 0, self.open_tags["p"] > 0
+            self.blocks[-1].append(_Piece(decoded, self.stack[-1], in_link, heading, in_paragraph))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -176,9 +178,10 @@ class _Reader:
             pieces = [piece for piece in block if piece.element not in furniture]
             if text := " ".join("".join(piece.text for piece in pieces).split()):
                 links = [piece.text.strip() for piece in pieces if piece.in_link]
-                _, element, _, heading = pieces[0]
+                _, element, _, heading, in_paragraph = pieces[0]
                 container = element if element.is_container else element.container
-                lines.append(Line(text, sum(map(len, links)), len(links), container, heading))
+                link_chars = sum(map(len, links))
+                lines.append(Line(text, link_chars, len(links), container, heading, in_paragraph))
                 container.lines += 1
         self._add_up_lines()
         return lines

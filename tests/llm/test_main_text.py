@@ -54,6 +54,12 @@ WRAPPERS = [
     '<div>Site</div><div class="widget"><div class="widget-container">{body}</div></div>',
     '<div class="page nav-closed"><nav>{links}</nav><div>{body}</div><div id="comments">{noise}',
 ]
+FRAMES = [
+    "<div>{noise}</div><main><h1>Title</h1>{parts}</main><div><p>{noise}</p></div>",
+    "<div>{noise}</div><div><h1>Title</h1>{parts}{comments}</div><div>{noise}</div>",
+    "<div>Site</div><h1>Title</h1>{parts}{comments}<div>Small print</div>",
+    "<div>Site</div><div>{titled_parts}</div>{comments}<div>{noise}</div>",
+]
 TAGS_AND_WORDS = [*re.findall("<[^>]*>", " ".join(LAYOUTS.values())), *FIRST.split()]
 HOSTILE = ["<div>x ", "<a ", "<b>y</i>", "<!--", '<p a="', "<title ", "&#1"]
 
@@ -69,6 +75,33 @@ def test_a_wrapper_that_sounds_like_furniture_does_not_take_the_article_along(wr
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("frame", FRAMES)
+@pytest.mark.parametrize("names", [("intro", "body", "conclusion"), ("", "", "")])
+@pytest.mark.parametrize(
+    "lengths",
+    [
+        [(36, 36), (115, 115, 115), (30, 30)],
+        [(15, 15), (300, 300, 300), (30, 30)],
+        [(5,), (300, 300), (3, 2)],
+        [(90, 90), (200,), (40,)],
+    ],
+)
+def test_an_article_split_over_unlike_containers_is_kept_whole(frame, names, lengths):
+    blocks = [[f"{prose(n + size, size)}." for n, size in enumerate(own)] for own in lengths]
+    parts = "".join(
+        f'<div class="{name}"><p>{"<p>".join(block)}</div>' for name, block in zip(names, blocks)
+    )
+    titled_parts = parts.replace("<p>", "<h1>Title</h1><p>", 1)
+    page = frame.format(parts=parts, titled_parts=titled_parts, noise=NOISE, comments=COMMENTS)
+    assert main_text(f"<body>{page}") == " ".join(["Title", *map(" ".join, blocks)])
+
+
+def test_an_article_goes_on_beside_its_container_after_an_inset():
+    rest = f'<div>Photo</div><div class="more"><p>{SECOND}<p>{FIRST}</div>'
+    page = f"<body><div>Site</div><div>{BODY}</div>{rest}{COMMENTS}<div>Small print</div>"
+    assert main_text(page) == f"{ARTICLE} Photo {SECOND} {FIRST}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
