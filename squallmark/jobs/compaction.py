@@ -1,15 +1,19 @@
 """Tidying the weather fact table: copies left by retried loads go, and small files are merged."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squallmark.operators.pruning import distinct_values
+from squallmark.operators.joins import sized
 from squallmark.operators.versions import earliest
-from squallmark.session import materialize
+from squallmark.session import materialize, scratch_name, shared_folder
 from squallmark.sources.warehouse import AppendTable
 
 ROWS_PER_FILE = 5_000_000
 
+_KEY_HASH = "key_hash"
+
 
 def compact_facts(facts: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite each day that has copies, or more files than its rows need; leave the other days.
@@ -17,22 +21,38 @@ def compact_facts(facts: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> Dat
     Every run keeps its version of a day. All rewritten days take effect together, so a compaction
     that stops has changed nothing or everything. The replaced files stay, to be expired.
 
+    Only rows whose key's hash occurs twice in a day are compared, by their keys. The others go
+    straight from the old files to the new. A clash of hashes may cost a rewrite, but never a row.
+
     Returns each day's ``rows_before``, ``files_before``, ``rows_after`` and ``files_after``.
     """
-    day, keys = facts.spec.partition_by, facts.spec.keys
-    files_needed = F.ceil(F.col("distinct_rows") / rows_per_file)
-    before = materialize(_census(facts, facts.read()).withColumn("files_needed", files_needed))
-    is_untidy = (F.col("rows") > F.col("distinct_rows")) | (F.col("files") > F.col("files_needed"))
-    after = before.filter(~is_untidy).drop("files_needed")
-    if days := distinct_values(before.filter(is_untidy), day):
-        rows = (
-            earliest(facts.read_partitions(days), keys, ["ingested_at"])
-            .join(before.select(day, "files_needed"), day)
-            .repartition(day, F.pmod(F.xxhash64(*keys), "files_needed"))
-            .select(*facts.columns)
-        )
-        facts.rewrite_partitions(days, rows)
-        after = after.unionByName(_census(facts, facts.read_partitions(days)))
+    day, stored = facts.spec.partition_by, facts.read()
+    key_hash = F.xxhash64(*facts.spec.keys).alias(_KEY_HASH)
+    repeats = _repeats(stored.select(day, key_hash), day)
+    totals = repeats.groupBy(day).agg(F.count("*").alias("keys"), F.sum("copies").alias("copies"))
+    before = materialize(
+        _census(stored, day)
+        .join(totals, day, "left")
+        .fillna(0, ["keys", "copies"])
+        .withColumn("files_needed", F.ceil((F.col("rows") - F.col("copies")) / rows_per_file))
+    )
+    is_untidy = (F.col("copies") > 0) | (F.col("files") > F.col("files_needed"))
+    untidy = {census[day]: census for census in before.filter(is_untidy).collect()}
+
+    def tidied(value: date) -> DataFrame:
+        census, is_that_day = untidy[value], F.col(day) == value
+        rows = stored.filter(is_that_day).select("*", key_hash)
+        if census["copies"]:
+            repeated = sized(repeats.filter(is_that_day).select(_KEY_HASH), census["keys"])
+            suspects = rows.join(repeated, _KEY_HASH, "left_semi")
+            originals = earliest(suspects, facts.spec.keys, ["ingested_at"])
+            rows = rows.join(repeated, _KEY_HASH, "left_anti").unionByName(originals)
+        return rows.select(*facts.columns).coalesce(census["files_needed"])
+
+    after = before.filter(~is_untidy).select(day, "rows", "files")
+    if days := sorted(untidy):
+        facts.rewrite_partitions(days, tidied)
+        after = after.unionByName(_census(facts.read_partitions(days), day))
 
     def sizes(census: DataFrame, when: str) -> DataFrame:
         return census.select(day, "rows", "files").toDF(day, f"rows_{when}", f"files_{when}")
@@ -40,10 +60,16 @@ def compact_facts(facts: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> Dat
     return sizes(before, "before").join(sizes(after, "after"), day).orderBy(day)
 
 
-def _census(facts: AppendTable, rows: DataFrame) -> DataFrame:
-    """The ``rows``, ``distinct_rows`` and ``files`` of each day."""
-    day = facts.spec.partition_by
+def _census(rows: DataFrame, day: str) -> DataFrame:
+    """The ``rows`` and ``files`` of each day."""
     per_file = rows.groupBy(day, F.col("_metadata.file_path")).count()
-    stored = per_file.groupBy(day).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
-    distinct = rows.select(*facts.spec.keys).distinct()
-    return stored.join(distinct.groupBy(day).agg(F.count("*").alias("distinct_rows")), day)
+    return per_file.groupBy(day).agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+
+
+def _repeats(hashes: DataFrame, day: str) -> DataFrame:
+    """The hashes that a day holds more than once, stored so that each day's can be read alone."""
+    counts = hashes.groupBy(day, _KEY_HASH).agg((F.count("*") - 1).alias("copies"))
+    spark = hashes.sparkSession
+    folder = f"{shared_folder(spark)}/{scratch_name()}"
+    counts.filter(F.col("copies") > 0).hint("rebalance", day).write.partitionBy(day).parquet(folder)
+    return spark.read.schema(counts.schema).parquet(folder)

@@ -37,11 +37,11 @@ def _new_loader(inputs: Inputs) -> WeatherLoader:
 
 
 def _loaded_in_two_parts(inputs: Inputs, second_load_from: datetime) -> AppendTable:
-    rows = as_facts(inputs["weather_readings"])
+    rows = inputs["weather_readings"]
     facts = Warehouse.scratch(inputs.spark).table(tables.DAILY_WEATHER)
     is_early = (F.col("ingested_at") < second_load_from).eqNullSafe(True)
-    facts.append(rows.filter(is_early))
-    facts.append(rows.filter(~is_early))
+    facts.append(rows.filter(is_early), derive=as_facts)
+    facts.append(rows.filter(~is_early), derive=as_facts)
     return facts
 
 

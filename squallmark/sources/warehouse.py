@@ -9,12 +9,14 @@ import logging
 import os.path
 import re
 import secrets
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,14 @@ BUCKETS = 16
 
 _REVISION = "revision"
 _NULL_REFUSED = "null in the required column"
+_CODEC = "zstd"
+
+# Computes further columns row by row, and leaves keys, required and partition columns as they are.
+Derivation = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -102,17 +112,19 @@ class AppendTable:
         if self._sql(show).first() is None:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, *, derive: Derivation = _unchanged) -> int:
         """Append all rows and return their number.
 
+        ``derive`` completes the rows after the shuffle, which then does not carry what it adds.
+
         Raises ``InvalidRows``, with nothing written, if the columns or types are not the table's
         or a required column holds a null.
         """
         stored_types = dict(self.spark.table(self.name).dtypes)
-        if misfits := sorted(set(rows.dtypes) ^ set(stored_types.items())):
+        if misfits := sorted(set(derive(rows).dtypes) ^ set(stored_types.items())):
             raise InvalidRows(f"The load and the table {self.name} differ in {misfits}.")
         written = Observation()
-        counted = self._in_file_order(self._refusing_nulls(rows), written)
+        counted = self._in_file_order(derive(self._dealt(self._refusing_nulls(rows))), written)
         try:
             self._insert(counted.select(*stored_types))
         except PySparkException as error:
@@ -137,16 +149,29 @@ class AppendTable:
         """The rows whose ``keys`` the table does not hold yet."""
         return _without_keys_of(self._partitions_of(rows)[1], rows, keys)
 
-    def rewrite_partitions(self, values: Sequence[date | int], rows: DataFrame) -> None:
-        """Make ``rows``, of which each of the partitions has some, their whole content at once.
+    def rewrite_partitions(
+        self, values: Sequence[date | int], content: Callable[[date | int], DataFrame]
+    ) -> None:
+        """Make ``content(value)`` the whole content of each of the partitions, all at once.
 
         The rows go to new folders, to which the catalog then points. The old folders stay as they
-        are and may be expired.
+        are and may be expired. Each partition is a job of its own, run beside the others, so no
+        row has to be shuffled or sorted to find its folder.
         """
-        target, partition = f"{self.folder}/_rewritten/{scratch_name()}", self.spec.partition_by
-        rows.write.partitionBy(partition).parquet(target)
-        relative = target.removeprefix(self.folder)
-        moved = {str(value): f"{relative}/{partition}={value}" for value in values}
+        target, partition = f"/_rewritten/{scratch_name()}", self.spec.partition_by
+        moved = {str(value): f"{target}/{partition}={value}" for value in values}
+
+        def write(value: date | int) -> None:
+            folder = self.folder + moved[str(value)]
+            content(value).drop(partition).write.parquet(folder, compression=_CODEC)
+
+        as_callers_job = inheritable_thread_target(self.spark)
+        pool = ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism)
+        try:
+            for job in [pool.submit(as_callers_job(write), value) for value in values]:
+                job.result()
+        finally:
+            pool.shutdown(cancel_futures=True)
         self._moves.add(self._moves.newest() | moved)
         self._point_to(moved)
 
@@ -174,13 +199,14 @@ class AppendTable:
             }
         )
 
-    def _in_file_order(self, rows: DataFrame, written: Observation) -> DataFrame:
-        """Merge small partitions and split large ones, so that files come out evenly sized.
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Merge small partitions and split large ones, so that files come out evenly sized."""
+        return rows.hint("rebalance", *self.spec.partition_columns)
 
-        Rows are counted after the shuffle, where a retried task does not count twice.
-        """
+    def _in_file_order(self, rows: DataFrame, written: Observation) -> DataFrame:
+        """Count and sort the rows after the shuffle, where a retried task does not count twice."""
         partition = self.spec.partition_columns
-        rows = rows.hint("rebalance", *partition).observe(written, F.count("*").alias("rows"))
+        rows = rows.observe(written, F.count("*").alias("rows"))
         if self.spec.sort_by:
             return rows.sortWithinPartitions(*partition, *self.spec.sort_by)
         return rows
@@ -191,7 +217,8 @@ class AppendTable:
         In the default one, finished tasks of a job that was killed would be committed as well.
         """
         staging = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
-        insert = f"INSERT INTO IDENTIFIER(:table) WITH ({staging}) SELECT * FROM {{rows}}"
+        options = f"{staging}, 'compression' = '{_CODEC}'"
+        insert = f"INSERT INTO IDENTIFIER(:table) WITH ({options}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(insert, args={"table": self.name}, rows=rows)
 
     def _open(self) -> None:
