@@ -40,9 +40,11 @@ class History:
         hold a history again once it has been adopted, only what has been added to it.
         """
         for name in names:
-            rows = inputs.optional(name).distinct()
-            stored = as_facts(rows) if name == "weather_readings" else rows
-            self.warehouse.table(HISTORIES[name]).append_new(stored)
+            rows, table = inputs.optional(name), self.warehouse.table(HISTORIES[name])
+            if name == "weather_readings":
+                table.append_new(rows, distinct=True, derive=as_facts)
+            else:
+                table.append_new(rows, distinct=True)
 
     def enter_run(self, run_id: str, period_end: date) -> Row:
         """Put a run that starts now in the calendar, unless it is there, and return its entry."""

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A side that is one column of whole numbers can be broadcast up to this many rows.
+BROADCAST_NUMBERS = 2_000_000
+
 _KEY_HASH = "_key_hash"
 _BROADCAST_ROWS = 200_000
 

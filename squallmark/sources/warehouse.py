@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from squallmark.errors import InvalidRows
-from squallmark.operators.joins import large
+from squallmark.operators.joins import BROADCAST_NUMBERS, large
 from squallmark.operators.pruning import distinct_values, matching
-from squallmark.operators.versions import latest
+from squallmark.operators.versions import earliest, latest
 from squallmark.session import materialize, scratch_name, shared_folder
 from squallmark.sources.commits import CommitLog
 
@@ -34,6 +34,7 @@ log = logging.getLogger(__name__)
 BUCKETS = 16
 
 _REVISION = "revision"
+_LEAD = "_lead"
 _NULL_REFUSED = "null in the required column"
 _CODEC = "zstd"
 
@@ -112,8 +113,10 @@ class AppendTable:
         if self._sql(show).first() is None:
             self.spark.catalog.recoverPartitions(self.name)
 
-    def append(self, rows: DataFrame, *, derive: Derivation = _unchanged) -> int:
-        """Append all rows and return their number.
+    def append(
+        self, rows: DataFrame, *, distinct: bool = False, derive: Derivation = _unchanged
+    ) -> int:
+        """Append all rows, or only the ``distinct`` ones, and return their number.
 
         ``derive`` completes the rows after the shuffle, which then does not carry what it adds.
 
@@ -124,7 +127,8 @@ class AppendTable:
         if misfits := sorted(set(derive(rows).dtypes) ^ set(stored_types.items())):
             raise InvalidRows(f"The load and the table {self.name} differ in {misfits}.")
         written = Observation()
-        counted = self._in_file_order(derive(self._dealt(self._refusing_nulls(rows))), written)
+        deal = self._dealt_without_copies if distinct else self._dealt
+        counted = self._in_file_order(derive(deal(self._refusing_nulls(rows))), written)
         try:
             self._insert(counted.select(*stored_types))
         except PySparkException as error:
@@ -135,19 +139,30 @@ class AppendTable:
         log.info("Appended %d rows to %s", count, self.name)
         return count
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Offer:
-        """Append the rows, one per key, whose key is not stored yet. A retry adds nothing twice."""
+    def append_new(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str] | None = None,
+        *,
+        distinct: bool = False,
+        derive: Derivation = _unchanged,
+    ) -> Offer:
+        """Append the rows, one per key, whose key is not stored yet. A retry adds nothing twice.
+
+        With ``distinct`` the rows may have copies, which do not count. See also ``append``.
+        """
         if self.is_unwritten():
-            return Offer(self.append(rows), 0)
-        rows = materialize(rows)
+            return Offer(self.append(rows, distinct=distinct, derive=derive), 0)
+        rows = materialize(derive(rows.distinct() if distinct else rows))
         offered, stored = self._partitions_of(rows)
-        appended = self.append(_without_keys_of(stored, rows, keys or self.spec.keys))
+        appended = self.append(_without_keys_of(stored, rows, keys or self.spec.keys, offered))
         log.info("Skipped %d rows that %s already holds", offered - appended, self.name)
         return Offer(appended, offered - appended)
 
     def not_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose ``keys`` the table does not hold yet."""
-        return _without_keys_of(self._partitions_of(rows)[1], rows, keys)
+        offered, stored = self._partitions_of(rows)
+        return _without_keys_of(stored, rows, keys, offered)
 
     def rewrite_partitions(
         self, values: Sequence[date | int], content: Callable[[date | int], DataFrame]
@@ -203,6 +218,13 @@ class AppendTable:
         """Merge small partitions and split large ones, so that files come out evenly sized."""
         return rows.hint("rebalance", *self.spec.partition_columns)
 
+    def _dealt_without_copies(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into even ranges in file order. Copies meet there, so one shuffle does."""
+        spec = self.spec
+        order = list(dict.fromkeys([*spec.partition_columns, *spec.sort_by, *spec.keys]))
+        whole_row = list(dict.fromkeys([*order, *rows.columns]))
+        return earliest(rows.repartitionByRange(*order), whole_row, order[:1])
+
     def _in_file_order(self, rows: DataFrame, written: Observation) -> DataFrame:
         """Count and sort the rows after the shuffle, where a retried task does not count twice."""
         partition = self.spec.partition_columns
@@ -253,7 +275,26 @@ class AppendTable:
         return self.spark.sql(statement, args={"table": self.name, **arguments})
 
 
-def _without_keys_of(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _without_keys_of(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], count: int
+) -> DataFrame:
+    """Those of the ``count`` rows whose keys are not among the stored ones.
+
+    A batch shares few values of its first key, usually the run, with the history. Only the rows
+    of those values are shuffled and compared, unless the batch has too many to broadcast.
+    """
+    lead = F.xxhash64(F.col(keys[0]).cast("string"))
+    is_listed = lead == F.col(_LEAD)
+    offered = rows.select(lead.alias(_LEAD)).distinct()
+    if count > BROADCAST_NUMBERS and offered.count() > BROADCAST_NUMBERS:
+        return _unmatched(stored, rows, keys)
+    rivals = stored.join(F.broadcast(offered), is_listed, "left_semi")
+    shared = F.broadcast(rivals.select(lead.alias(_LEAD)).distinct())
+    compared = _unmatched(rivals, rows.join(shared, is_listed, "left_semi"), keys)
+    return compared.unionByName(rows.join(shared, is_listed, "left_anti"))
+
+
+def _unmatched(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Stored keys may repeat without limit; ``distinct`` folds the copies before the shuffle.
     return rows.join(large(stored.select(*keys).distinct()), list(keys), "left_anti")
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from squallmark.jobs.compaction import compact_facts
+from squallmark.jobs.history import History
 from squallmark.jobs.weather import fact_table
 from squallmark.operators.weather.scoring import as_facts
+from squallmark.sources.inputs import Inputs
 from tests.building import june, pick, reading, rows_of
 from tests.measuring import measured
 
@@ -29,6 +31,18 @@ def readings(spark, given):
     return build
 
 
+@pytest.fixture
+def landed(spark, tmp_path):
+    """Builds an input folder from DataFrames."""
+
+    def build(**tables):
+        for name, rows in tables.items():
+            rows.write.parquet(f"{tmp_path}/landed/{name}.parquet")
+        return Inputs(spark, f"{tmp_path}/landed")
+
+    return build
+
+
 def test_compaction_does_not_shuffle_rows_that_have_no_copy(spark, warehouse, readings):
     facts = fact_table(warehouse)
     facts.append(as_facts(readings()))
@@ -46,3 +60,14 @@ def test_compaction_keeps_rows_whose_keys_share_a_hash(warehouse, readings, monk
     monkeypatch.setattr(F, "xxhash64", lambda *keys: F.hash(*keys).cast("bigint") % 2)
     compact_facts(facts)
     assert sorted(facts.read().collect()) == sorted(as_facts(readings(40)).collect())
+
+
+def test_a_history_is_adopted_without_copies_in_one_shuffle(spark, warehouse, readings, landed):
+    differing = readings(1).withColumn("windspeed_kmh", F.lit(None).cast("double"))
+    inputs = landed(weather_readings=readings().union(readings(40)).union(differing))
+    with measured(spark) as cost:
+        History(warehouse).adopt(inputs, ["weather_readings"])
+    stored = fact_table(warehouse).read()
+    assert stored.count() == ROWS + 1
+    assert as_facts(readings().union(differing)).exceptAll(stored).isEmpty()
+    assert cost.shuffled_rows == ROWS + 41
