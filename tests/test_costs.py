@@ -71,3 +71,22 @@ def test_a_history_is_adopted_without_copies_in_one_shuffle(spark, warehouse, re
     assert stored.count() == ROWS + 1
     assert as_facts(readings().union(differing)).exceptAll(stored).isEmpty()
     assert cost.shuffled_rows == ROWS + 41
+
+
+def test_an_offer_does_not_shuffle_the_keys_of_other_runs(spark, warehouse, readings):
+    facts = fact_table(warehouse)
+    facts.append(as_facts(readings(ROWS - 10)))
+    batch = spark.createDataFrame(as_facts(readings(ROWS + 20)).tail(60), facts.spec.columns)
+    with measured(spark) as cost:
+        assert [facts.append_new(batch) for _ in range(2)] == [(30, 30), (0, 60)]
+    assert as_facts(readings(ROWS + 20)).exceptAll(facts.read()).isEmpty()
+    assert 0 < cost.shuffled_rows < ROWS / 10
+
+
+def test_an_offer_of_more_runs_than_a_broadcast_holds_is_exact(warehouse, readings, monkeypatch):
+    monkeypatch.setattr("squallmark.sources.warehouse.BROADCAST_NUMBERS", 2)
+    facts = fact_table(warehouse)
+    facts.append(readings(30), derive=as_facts)
+    batch = readings(80).union(readings(80))
+    assert facts.append_new(batch, distinct=True, derive=as_facts) == (50, 30)
+    assert sorted(facts.read().collect()) == sorted(as_facts(readings(80)).collect())
