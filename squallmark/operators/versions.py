@@ -1,11 +1,23 @@
 """Picking rows out of groups of any size."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_passes(stored: DataFrame, number: Column, passes: int = 4) -> DataFrame:
+    """The same rows, with each input split shared among ``passes`` tasks by a whole ``number``.
+
+    ``top_rows`` sorts all that a task reads, and a split of a well compressed history unpacks to
+    gigabytes. Scanning it again costs less than shuffling it unreduced, and a hot key is still cut
+    down where it is read. The number should follow from the key, and the rows come from files.
+    """
+    share = F.pmod(F.coalesce(number, F.lit(0)), F.lit(passes))
+    return reduce(DataFrame.union, [stored.filter(share == turn) for turn in range(passes)])
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from squallmark.functions.numbers import thousandths
 from squallmark.functions.risk import HIGH
 from squallmark.operators.joins import large, lookup
 from squallmark.operators.streaks import streak_id
-from squallmark.operators.versions import earliest, latest
+from squallmark.operators.versions import earliest, in_passes, latest
 from squallmark.operators.weather.fields import DAY_KEY, FACT_COLUMNS, VERSION_ORDER
 from squallmark.operators.weather.scoring import as_facts
 
@@ -27,7 +27,7 @@ def first_days(history: DataFrame) -> DataFrame:
 
 def latest_observations(readings: DataFrame) -> DataFrame:
     """The newest reading of each location and day as a fact row. Only the winners are scored."""
-    return as_facts(latest_days(readings))
+    return as_facts(latest_days(in_passes(readings, F.unix_date("fetch_date"))))
 
 
 def merge_days(stored: DataFrame, offered: DataFrame) -> DataFrame:

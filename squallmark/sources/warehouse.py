@@ -358,7 +358,9 @@ class KeyedTable:
         current = self.revisions.read().filter(is_live if where is None else is_live & where)
         if state.revised:
             is_revised = self._partition.isin(*state.revised)
-            newest = latest(current.filter(is_revised), self.spec.keys, ["revision"])
+            # A key has one row per revision at most, so sorting whole splits first saves little.
+            versions = current.filter(is_revised).repartition(*self.spec.keys)
+            newest = latest(versions, self.spec.keys, ["revision"])
             current = newest.unionByName(current.filter(~is_revised))
         return current.filter(~F.col("is_removed")).select(*self.columns)
 

@@ -7,8 +7,9 @@ from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.history import History
 from squallmark.jobs.weather import fact_table
 from squallmark.operators.weather.scoring import as_facts
-from squallmark.sources.inputs import Inputs
-from tests.building import june, pick, reading, rows_of
+from squallmark.plans.catalogue import PLANS
+from squallmark.sources.inputs import Inputs, Overlay
+from tests.building import june, pick, reading, rows_of, search_day
 from tests.measuring import measured
 
 ROWS = 12_000
@@ -90,3 +91,21 @@ def test_an_offer_of_more_runs_than_a_broadcast_holds_is_exact(warehouse, readin
     batch = readings(80).union(readings(80))
     assert facts.append_new(batch, distinct=True, derive=as_facts) == (50, 30)
     assert sorted(facts.read().collect()) == sorted(as_facts(readings(80)).collect())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "current_weather_upsert",
+    ],
+)
+def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, landed, name):
+    count = 1_000_000
+    history = landed(weather_readings=readings(count))["weather_readings"]
+    others = given(
+        workspaces=[{"client_id": 1, "category": "cafes", "target_locations": ["place 1"]}],
+        paid_search_feed=[search_day(day, location="place 1") for day in (1, 2, 20)],
+    )
+    with measured(spark) as cost:
+        PLANS[name](spark, Overlay(others.folder, {"weather_readings": history})).collect()
+    assert 0 < cost.scan_memory < 120 * count
