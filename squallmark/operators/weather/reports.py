@@ -16,7 +16,7 @@ from squallmark.functions.dates import days_before, today, utc_date, week_start
 from squallmark.functions.numbers import percent, rounded_mean, rounded_sum, thousandths
 from squallmark.functions.risk import BANDS
 from squallmark.operators.ordered import sorted_with_next, with_rank
-from squallmark.operators.versions import top_rows
+from squallmark.operators.versions import in_passes, top_rows
 from squallmark.operators.weather.fields import VERSION_ORDER
 
 INDEX = "campaign_risk_index"
@@ -141,7 +141,7 @@ def extreme_days(
 ) -> DataFrame:
     """Each location's ``count`` worst and best rows, most extreme first, earlier dates first."""
     contenders = (
-        _looking_back(facts, as_of, days)
+        in_passes(_looking_back(facts, as_of, days), F.hash("location"))
         .filter(F.isnotnull(INDEX))
         .select("location", "fetch_date", INDEX, "risk_category")
         .withColumn("sign", F.explode(F.lit([-1, 1])))
