@@ -71,9 +71,9 @@ class ClientStore:
     def publish(self, workspaces: DataFrame, snapshots: DataFrame) -> Offer:
         """Add the new snapshots of the clients in ``workspaces``, and close all other clients."""
         self.clients.overwrite(workspaces.select("client_id"))
-        current = lookup(snapshots.distinct(), workspaces, ["client_id"], "left_semi")
+        current = lookup(snapshots, workspaces, ["client_id"], "left_semi")
         bucket = self._bucket(F.col("client_id"))
-        return self.table.append_new(current.withColumn("client_bucket", bucket))
+        return self.table.append_new(current.withColumn("client_bucket", bucket), distinct=True)
 
     def read(self, client_ids: Sequence[int]) -> DataFrame:
         """The rows of these clients, unless they have been closed, and of no other."""

@@ -37,6 +37,8 @@ _REVISION = "revision"
 _LEAD = "_lead"
 _NULL_REFUSED = "null in the required column"
 _CODEC = "zstd"
+_FEWEST_TASK_ROWS = 25_000
+_MOST_TASK_ROWS = 1_000_000
 
 # Computes further columns row by row, and leaves keys, required and partition columns as they are.
 Derivation = Callable[[DataFrame], DataFrame]
@@ -219,11 +221,16 @@ class AppendTable:
         return rows.hint("rebalance", *self.spec.partition_columns)
 
     def _dealt_without_copies(self, rows: DataFrame) -> DataFrame:
-        """Cut the rows into even ranges in file order. Copies meet there, so one shuffle does."""
-        spec = self.spec
+        """Cut the rows into even ranges in file order. Copies meet there, so one shuffle does.
+
+        Ranges go by a count of rows, since compressed bytes say little about what a sort holds.
+        """
+        spec, count = self.spec, rows.count()
+        for_speed = min(self.spark.sparkContext.defaultParallelism, count // _FEWEST_TASK_ROWS)
+        ranges = max(for_speed, count // _MOST_TASK_ROWS + 1)
         order = list(dict.fromkeys([*spec.partition_columns, *spec.sort_by, *spec.keys]))
         whole_row = list(dict.fromkeys([*order, *rows.columns]))
-        return earliest(rows.repartitionByRange(*order), whole_row, order[:1])
+        return earliest(rows.repartitionByRange(ranges, *order), whole_row, order[:1])
 
     def _in_file_order(self, rows: DataFrame, written: Observation) -> DataFrame:
         """Count and sort the rows after the shuffle, where a retried task does not count twice."""

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.history import History
+from squallmark.jobs.stores import ClientStore
 from squallmark.jobs.weather import fact_table
 from squallmark.operators.weather.scoring import as_facts
 from squallmark.plans.catalogue import PLANS
 from squallmark.sources.inputs import Inputs, Overlay
-from tests.building import june, pick, reading, rows_of, search_day
+from tests.building import june, pick, reading, rows_of, search_day, snapshot
 from tests.measuring import measured
 
 ROWS = 12_000
+CLIENTS = ROWS // 20
 
 
 @pytest.fixture
@@ -71,7 +73,8 @@ def test_a_history_is_adopted_without_copies_in_one_shuffle(spark, warehouse, re
     stored = fact_table(warehouse).read()
     assert stored.count() == ROWS + 1
     assert as_facts(readings().union(differing)).exceptAll(stored).isEmpty()
-    assert cost.shuffled_rows == ROWS + 41
+    # Every row once, and their count.
+    assert cost.shuffled_rows == ROWS + 41 + 1
 
 
 def test_an_offer_does_not_shuffle_the_keys_of_other_runs(spark, warehouse, readings):
@@ -111,3 +114,28 @@ def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, land
     with measured(spark) as cost:
         PLANS[name](spark, Overlay(others.folder, {"weather_readings": history})).collect()
     assert 0 < cost.scan_memory < 120 * count
+
+
+@pytest.fixture
+def snapshots(spark, given):
+    """Ten metrics of every client in two weeks, of which only the spend of client 0 moves."""
+    metrics = ["spend", *[f"metric {number}" for number in range(9)]]
+    weeks = given(metric_snapshots=[snapshot(d, 100, name) for d in (10, 17) for name in metrics])
+    clients = spark.range(CLIENTS).toDF("client_id")
+    rows = weeks["metric_snapshots"].drop("client_id").crossJoin(clients)
+    has_moved = F.expr("client_id = 0 AND metric = 'spend' AND run_id = 'r17'")
+    return rows.withColumn("value", F.when(has_moved, 200).otherwise(F.col("value")))
+
+
+def test_publishing_drops_copies_in_one_shuffle_of_bounded_tasks(
+    spark, warehouse, snapshots, landed, monkeypatch
+):
+    monkeypatch.setattr("squallmark.sources.warehouse._MOST_TASK_ROWS", 1000)
+    monkeypatch.setattr(ClientStore, "BUCKETS", 1)
+    history = landed(metric_snapshots=snapshots.union(snapshots.limit(40)))["metric_snapshots"]
+    store, clients = ClientStore(warehouse), spark.range(CLIENTS).toDF("client_id")
+    with measured(spark) as cost:
+        assert store.publish(clients, history) == (ROWS, 0)
+    assert cost.shuffled_rows - clients.count() < 1.1 * ROWS
+    files = store.table.read().groupBy("_metadata.file_path").count()
+    assert files.agg(F.max("count")).first()[0] < 1500
