@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import BROADCAST_NUMBERS, lookup
+from squallmark.session import materialize
 
 
 def distinct_values(rows: DataFrame, partition: Column | str) -> list:
@@ -15,3 +17,14 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
 def matching(rows: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """Exactly the rows that agree with some row of ``batch`` in the columns ``on``."""
     return lookup(rows, batch.select(*on).distinct(), on, "left_semi")
+
+
+def matching_ids(rows: DataFrame, batch: DataFrame, on: str) -> DataFrame:
+    """As ``matching``, by one column of whole numbers. If they are few, ``rows`` need no shuffle.
+
+    They are counted, since Spark takes the distinct ids of a large batch to be as many as its rows.
+    """
+    ids = materialize(batch.select(on).distinct())
+    if ids.count() > BROADCAST_NUMBERS:
+        return lookup(rows, ids, [on], "left_semi")
+    return rows.join(F.broadcast(ids), on, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from squallmark.operators.digest import alerts, changes, freshness
 from squallmark.operators.digest.fields import CHANNEL_KEY, DIGEST_KEY, FETCH_KEY, PERIOD_DAYS
-from squallmark.operators.pruning import distinct_values, matching
+from squallmark.operators.pruning import distinct_values, matching, matching_ids
 from squallmark.session import materialize
 from squallmark.sources import tables
 from squallmark.sources.warehouse import Warehouse
@@ -30,12 +30,12 @@ def anomaly_alerts(
     board = warehouse.keyed_table(tables.ANOMALY_ALERTS)
 
     def update(batch: DataFrame) -> None:
-        history.append_new(batch.distinct())
+        history.append_new(batch, distinct=True)
 
         landed = distinct_values(batch, "period_end")
         periods = {*landed, *[end + _WEEK for end in landed]}
         stored = history.read_partitions([*periods, *[end - _WEEK for end in landed]])
-        known = matching(stored, batch, ["client_id"])
+        known = matching_ids(stored, batch, "client_id")
         judged = changes.flag_anomalies(changes.known_deltas(known), overrides)
         is_affected = F.col("period_end").isin(periods)
         scope = known.filter(is_affected).select(*DIGEST_KEY, "period_end")

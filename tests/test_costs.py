@@ -7,6 +7,7 @@ from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.history import History
 from squallmark.jobs.stores import ClientStore
 from squallmark.jobs.weather import fact_table
+from squallmark.operators.pruning import matching_ids
 from squallmark.operators.weather.scoring import as_facts
 from squallmark.plans.catalogue import PLANS
 from squallmark.sources.inputs import Inputs, Overlay
@@ -139,3 +140,21 @@ def test_publishing_drops_copies_in_one_shuffle_of_bounded_tasks(
     assert cost.shuffled_rows - clients.count() < 1.1 * ROWS
     files = store.table.read().groupBy("_metadata.file_path").count()
     assert files.agg(F.max("count")).first()[0] < 1500
+
+
+def test_alerts_shuffle_a_batch_once_to_store_it_and_once_to_judge_it(
+    spark, snapshots, landed, configure
+):
+    inputs = landed(metric_snapshots=snapshots)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with measured(spark) as cost:
+        alerts = rows_of(PLANS["stream_anomaly_alerts"](spark, inputs.folder))
+    assert pick(alerts, "run_id", "client_id", "top_change") == [("r17", 0, 1.0)]
+    assert ROWS < cost.shuffled_rows < 3 * ROWS
+
+
+@pytest.mark.parametrize("most", [2, 3])
+def test_ids_match_exactly_whether_or_not_they_are_broadcast(spark, monkeypatch, most):
+    monkeypatch.setattr("squallmark.operators.pruning.BROADCAST_NUMBERS", most)
+    matched = matching_ids(spark.range(9), spark.range(3).union(spark.range(2)), "id")
+    assert sorted(row.id for row in matched.collect()) == [0, 1, 2]
