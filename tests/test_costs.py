@@ -104,6 +104,7 @@ def test_an_offer_of_more_runs_than_a_broadcast_holds_is_exact(warehouse, readin
         "extreme_days",
         "latest_observations",
         "client_risk_outlook",
+        "conversion_forecast",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, landed, name):
