@@ -106,6 +106,7 @@ def test_an_offer_of_more_runs_than_a_broadcast_holds_is_exact(warehouse, readin
         "client_risk_outlook",
         "conversion_forecast",
         "extreme_day_performance",
+        "high_risk_spells",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, landed, name):
