@@ -107,6 +107,7 @@ def test_an_offer_of_more_runs_than_a_broadcast_holds_is_exact(warehouse, readin
         "conversion_forecast",
         "extreme_day_performance",
         "high_risk_spells",
+        "risk_weight_calibration",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, landed, name):
