@@ -26,8 +26,11 @@ def first_days(history: DataFrame) -> DataFrame:
 
 
 def latest_observations(readings: DataFrame) -> DataFrame:
-    """The newest reading of each location and day as a fact row. Only the winners are scored."""
-    return as_facts(latest_days(in_passes(readings, F.unix_date("fetch_date"))))
+    """The newest reading of each location and day as a fact row. Only the winners are scored.
+
+    Tasks share a split by the whole key, since a table stored by day may have one date in a split.
+    """
+    return as_facts(latest_days(in_passes(readings, F.xxhash64(*DAY_KEY))))
 
 
 def merge_days(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -122,6 +122,26 @@ def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, land
     assert 0 < cost.scan_memory < 120 * count
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_observations",
+    ],
+)
+def test_a_split_that_holds_a_single_day_is_shared_too(spark, readings, landed, name):
+    count = 1_000_000
+    stormy_day = {
+        "fetch_date": F.lit(june(1)),
+        "precipitation_prob": F.lit(100.0),
+        "windspeed_kmh": F.lit(60.0),
+    }
+    inputs = landed(weather_readings=readings(count).withColumns(stormy_day))
+    with measured(spark) as cost:
+        places = [row.location for row in PLANS[name](spark, inputs.folder).collect()]
+    assert sorted(places) == sorted(f"place {number}" for number in range(100))
+    assert 0 < cost.scan_memory < 120 * count
+
+
 @pytest.fixture
 def snapshots(spark, given):
     """Ten metrics of every client in two weeks, of which only the spend of client 0 moves."""
