@@ -9,13 +9,14 @@ from squallmark.functions.dates import business_date
 from squallmark.functions.numbers import AMOUNT
 from squallmark.functions.text import parse_amount, plain_label
 from squallmark.operators.digest.fields import PAID_SEARCH, PAID_SOCIAL
-from squallmark.operators.versions import latest
+from squallmark.operators.versions import in_passes, latest
 
 
 def paid_campaign_days(search: DataFrame, social: DataFrame) -> DataFrame:
     """Both advertising feeds in one schema. The latest export of a campaign's day wins whole."""
     day_key = ["campaign_id", "report_date", "channel"]
-    return latest(paid_exports(search, social), day_key, ["exported_at"]).drop("exported_at")
+    exports = in_passes(paid_exports(search, social), F.xxhash64("campaign_id", "report_date"))
+    return latest(exports, day_key, ["exported_at"]).drop("exported_at")
 
 
 def paid_exports(search: DataFrame, social: DataFrame) -> DataFrame:

@@ -142,6 +142,30 @@ def test_a_split_that_holds_a_single_day_is_shared_too(spark, readings, landed,
     assert 0 < cost.scan_memory < 120 * count
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "paid_campaign_days",
+        "client_risk_outlook",
+    ],
+)
+def test_no_task_sorts_a_whole_split_of_a_feed(spark, given, landed, name):
+    count = 1_500_000
+    others = given(
+        workspaces=[{"client_id": 1, "category": "cafes", "target_locations": ["Ash"]}],
+        weather_readings=[{**reading(), "location": "Ash", "fetch_date": june(1)}],
+        paid_search_feed=[search_day(1)],
+    )
+    numbers = spark.range(0, count, numPartitions=1)
+    exports = numbers.crossJoin(F.broadcast(others["paid_search_feed"])).withColumns(
+        {"campaign_id": F.col("id") % 100, "exported_at": F.timestamp_seconds("id")}
+    )
+    feed = landed(paid_search_feed=exports.drop("id"))["paid_search_feed"]
+    with measured(spark) as cost:
+        PLANS[name](spark, Overlay(others.folder, {"paid_search_feed": feed})).collect()
+    assert 0 < cost.scan_memory < 80 * count
+
+
 @pytest.fixture
 def snapshots(spark, given):
     """Ten metrics of every client in two weeks, of which only the spend of client 0 moves."""
