@@ -14,7 +14,7 @@ from squallmark.functions.numbers import ratio, varies
 from squallmark.functions.risk import DEFAULT_RISK_MODEL, risk_inputs
 from squallmark.operators.campaigns.weather_impact import with_category, with_weather
 from squallmark.operators.digest.fields import CAMPAIGN_KEY
-from squallmark.operators.joins import lookup
+from squallmark.operators.joins import lookup, sized
 from squallmark.operators.models.linear import with_solution
 from squallmark.session import materialize
 
@@ -80,8 +80,10 @@ def fit_conversions(days: DataFrame) -> DataFrame:
         "weight": usual / (1 + usual / _FULL_WEIGHT),
     }
     days = materialize(days.withColumns(of_campaign))
+    # Left to its estimates, Spark would shuffle all days of a category into one task's sort.
+    effects = materialize(_category_effects(days))
     return (
-        lookup(days, _category_effects(days), ["category"])
+        lookup(days, sized(effects, effects.count()), ["category"])
         .groupBy(*CAMPAIGN_KEY)
         .agg(
             F.count("*").alias("training_days"),

@@ -7,6 +7,7 @@ from squallmark.jobs.compaction import compact_facts
 from squallmark.jobs.history import History
 from squallmark.jobs.stores import ClientStore
 from squallmark.jobs.weather import fact_table
+from squallmark.operators.models.conversions import FEATURES, fit_conversions
 from squallmark.operators.pruning import matching_ids
 from squallmark.operators.weather.scoring import as_facts
 from squallmark.plans.catalogue import PLANS
@@ -147,6 +148,7 @@ def test_a_split_that_holds_a_single_day_is_shared_too(spark, readings, landed,
     [
         "paid_campaign_days",
         "client_risk_outlook",
+        "conversion_forecast",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_a_feed(spark, given, landed, name):
@@ -166,6 +168,35 @@ def test_no_task_sorts_a_whole_split_of_a_feed(spark, given, landed, name):
     assert 0 < cost.scan_memory < 80 * count
 
 
+@pytest.fixture
+def training_days(spark):
+    """Sixty days of every campaign, in two categories."""
+    return spark.range(ROWS).selectExpr(
+        "'paid_search' AS channel",
+        "id div 60 AS campaign_id",
+        "string(id div 60 % 2) AS category",
+        "id % 7 AS conversions",
+        *[f"id % {7 + place} / 10 AS {name}" for place, name in enumerate(FEATURES)],
+    )
+
+
+def test_a_fit_does_not_shuffle_its_days_by_category(spark, training_days, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with measured(spark) as cost:
+        model = fit_conversions(training_days).collect()
+    assert [row.training_days for row in model] == [60] * (ROWS // 60)
+    assert ROWS <= cost.shuffled_rows < 1.5 * ROWS
+
+
+def test_a_fit_of_more_categories_than_a_broadcast_holds_is_the_same(training_days, monkeypatch):
+    def levels():
+        return dict(fit_conversions(training_days).select("campaign_id", "level").collect())
+
+    expected = levels()
+    monkeypatch.setattr("squallmark.operators.joins._BROADCAST_ROWS", 1)
+    assert levels() == pytest.approx(expected)
+
+
 @pytest.fixture
 def snapshots(spark, given):
     """Ten metrics of every client in two weeks, of which only the spend of client 0 moves."""
