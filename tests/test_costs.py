@@ -127,6 +127,7 @@ def test_no_task_sorts_a_whole_split_of_the_history(spark, given, readings, land
     "name",
     [
         "latest_observations",
+        "high_risk_spells",
     ],
 )
 def test_a_split_that_holds_a_single_day_is_shared_too(spark, readings, landed, name):
